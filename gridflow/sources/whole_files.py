@@ -1,0 +1,63 @@
+"""Deliveries: many modest CSV files, each with its own header, as rows of `file_id, file_name, file_bytes`.
+
+A higher `file_id` arrived later, and a name comes again when its file is delivered anew. Spark limits one binary
+value to 2 GB; files beyond that belong to `csv_files`, which splits them between tasks.
+"""
+
+from __future__ import annotations
+
+from itertools import groupby
+from operator import attrgetter
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridflow.functions.csv_text import first_record, split_fields, split_records
+from gridflow.operators.filters import filter_parsed
+from gridflow.sources.csv_files import LATIN_1, Patterns, list_files
+from gridflow.sources.filesystem import escape_glob
+
+_IDS_PER_MILLISECOND = 1_000_000
+
+
+def read_deliveries(spark: SparkSession, patterns: Patterns) -> DataFrame:
+    """The matching files as deliveries, empty ones included. Ids follow the time of the last change, then the path."""
+    files = sorted(set(list_files(spark, patterns)), key=attrgetter("modified_ms", "path"))
+    numbered = [
+        (modified_ms * _IDS_PER_MILLISECOND + rank, file.name, file.path)
+        for modified_ms, together in groupby(files, attrgetter("modified_ms"))
+        for rank, file in enumerate(together)
+    ]
+    listing = spark.createDataFrame(numbered, "file_id long, file_name string, path string")
+    contents = spark.read.format("binaryFile").load([escape_glob(file.path) for file in files])
+    return listing.join(contents, "path", "left").select(
+        "file_id", "file_name", F.coalesce("content", F.lit(b"")).alias("file_bytes")
+    )
+
+
+def is_csv_name() -> Column:
+    """True for deliveries whose name ends in `.csv`, in lower case."""
+    return F.col("file_name").endswith(".csv")
+
+
+def with_header(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
+    """Add `header`: the names in each file's first record as written, or null if it has no record."""
+    first = files.withColumn("header", first_record(F.decode("file_bytes", encoding)))
+    return filter_parsed(first.withColumn("header", split_fields(F.col("header"))), F.lit(True), "header")
+
+
+def file_records(files: DataFrame, encoding: str = LATIN_1, keep_header: bool = False) -> DataFrame:
+    """Replace `file_bytes` by one row per record, with `record_no` from 1 and the array `fields`.
+
+    With `keep_header`, the header comes too, as record 0.
+    """
+    carried = [name for name in files.columns if name != "file_bytes"]
+    records = files.select(*carried, F.posexplode(split_records(F.decode("file_bytes", encoding))).alias("at", "text"))
+    return records.where(F.col("at") >= (0 if keep_header else 1)).select(
+        *carried, F.col("at").cast("long").alias("record_no"), split_fields(F.col("text")).alias("fields")
+    )
+
+
+def field(name: str | Column) -> Column:
+    """A record's text under the header name `name`; null if the file has no such column or the record is short."""
+    return F.get("fields", (F.array_position("header", name) - 1).cast("int"))
