@@ -18,6 +18,10 @@ SUBJECTS = (
     "plans.flow",
     "plans.countries",
     "plans.spatial",
+    "plans.estimates",
+    "plans.models",
+    "plans.steps",
+    "streaming",
 )
 
 

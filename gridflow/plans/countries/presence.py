@@ -24,13 +24,16 @@ def counted_lists(readings: DataFrame, *keys: str | Column) -> DataFrame:
     return filter_parsed(parsed, F.array_size("countries") > 0, "countries")
 
 
-def cell_country_counts(readings: DataFrame) -> DataFrame:
-    """`grid_id, country, readings`: how many of a cell's active readings list each country."""
+def cell_country_vectors(readings: DataFrame) -> DataFrame:
+    """`id, terms, weights`: each cell's different countries in order, and how many of its readings list each."""
     return (
         counted_lists(readings, "grid_id")
-        .select("grid_id", F.explode("countries").alias("country"), "readings")
-        .groupBy("grid_id", "country")
-        .agg(F.sum("readings").alias("readings"))
+        .select(F.col("grid_id").alias("id"), F.explode("countries").alias("country"), "readings")
+        .groupBy("id", "country")
+        .agg(F.sum("readings").cast("double").alias("readings"))
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(F.struct("country", "readings"))).alias("entries"))
+        .select("id", F.col("entries.country").alias("terms"), F.col("entries.readings").alias("weights"))
     )
 
 

@@ -13,7 +13,7 @@ from gridflow.plans.deliveries.records import delivered_readings
 from gridflow.plans.exports.flows import first_study_readings
 from gridflow.session import materialize
 from gridflow.sources.filesystem import Storage
-from gridflow.sources.sinks import empty_table, read_csv_export, read_table, write_csv_per_source
+from gridflow.sources.sinks import empty_table, read_csv_export, read_table_or_empty, write_csv_per_source
 
 LEDGER_SCHEMA = "file_id long, file_name string, status string, reason string"
 SNAPSHOT_SCHEMA = (
@@ -36,10 +36,7 @@ class FileSnapshots:
 
     def ledger(self) -> DataFrame:
         """Each delivery dealt with: `finished`, `superseded` by a later one before its turn, or not accepted."""
-        schema = StructType.fromDDL(LEDGER_SCHEMA)
-        if not Storage(self._spark).exists(self._ledger):
-            return empty_table(self._spark, schema)
-        return read_table(self._spark, self._ledger, schema)
+        return read_table_or_empty(self._spark, self._ledger, StructType.fromDDL(LEDGER_SCHEMA))
 
     def rows(self) -> DataFrame:
         """The rows of all outputs."""

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridflow.operators.columns import profile_columns
 from gridflow.plans.exports import calendar, flows
 from gridflow.session import materialize
-from gridflow.sources.csv_files import list_files, tag_source_file
+from gridflow.sources.csv_files import file_name_of, list_files, tag_source_file
 from gridflow.sources.inputs import holiday_table, is_table, open_dimension, open_readings, open_season
 from gridflow.sources.sinks import write_csv, write_csv_per_source
 from gridflow.sources.tables import typed_readings
@@ -87,7 +87,8 @@ def export_hourly_snapshot(
     if is_table(readings):
         files = raw.select("source_file").distinct()
     else:
-        files = spark.createDataFrame([(file.name,) for file in list_files(spark, readings)], "source_file string")
+        names = [(file_name_of(file.path),) for file in list_files(spark, readings)]
+        files = spark.createDataFrame(names, "source_file string")
     snapshot = materialize(snapshot)
     write_csv_per_source(snapshot, output, all_sources=tag_source_file(files))
     return snapshot

@@ -1,30 +1,52 @@
-"""Run the loads on paths. `readings` is a `.parquet` table in the layout that `import_csv` writes."""
+"""Fill a folder of tables from CSV files, and derive the validated and the current readings from it."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridflow.plans.loading.current import current_table, merge_readings
+from gridflow.plans.loading.numbering import number_records
 from gridflow.plans.loading.validation import load_validated
-from gridflow.sources.inputs import open_readings
-from gridflow.sources.tables import typed_readings
+from gridflow.sources.csv_files import list_files
+from gridflow.sources.inputs import open_deliveries, open_dimension, open_readings
+from gridflow.sources.sinks import read_table_or_empty, write_table
+from gridflow.sources.tables import SCHEMAS, Tables
 
 
-def validate_readings(spark: SparkSession, readings: str, output: str) -> DataFrame:
-    """Split raw readings into a typed table and a quarantine, and return the quarantine."""
-    return load_validated(open_readings(spark, readings), output)
+def import_table(spark: SparkSession, name: str, files: str, tables: str) -> None:
+    """Load CSV files into the table `name` of the folder `tables`, on which all reports and streams run.
+
+    Readings are appended, with ids that go on from the stored ones, the oldest file first. Any other table is replaced.
+    """
+    target = f"{tables}/{name}.parquet"
+    if name == "readings":
+        stored = read_table_or_empty(spark, target, StructType.fromDDL(SCHEMAS[name]))
+        (last_id,) = stored.agg(F.zeroifnull(F.max("record_id"))).first()
+        paths = [file.path for file in sorted(list_files(spark, files), key=attrgetter("modified_ms", "path"))]
+        number_records(open_readings(spark, files), paths, last_id + 1).write.mode("append").parquet(target)
+    elif name in ("reading_files", "note_files"):
+        write_table(open_deliveries(spark, files), target)
+    else:
+        write_table(open_dimension(spark, name, files), target)
+
+
+def validate_readings(spark: SparkSession, tables: str, output: str) -> DataFrame:
+    """Split the raw readings into a typed table and a quarantine, and return the quarantine."""
+    return load_validated(Tables(spark, tables).raw_readings, output)
 
 
 def upsert_readings(
-    spark: SparkSession, readings: str, output: str, source_files: Sequence[str] | None = None, grain: str = "month"
+    spark: SparkSession, tables: str, output: str, source_files: Sequence[str] | None = None, grain: str = "month"
 ) -> DataFrame:
     """Merge monthly files, by default all of them, into the table of current readings in `output`."""
-    raw = open_readings(spark, readings)
+    readings = Tables(spark, tables).readings
     if source_files is not None:
-        raw = raw.where(F.col("source_file").isin(list(source_files)))
+        readings = readings.where(F.col("source_file").isin(list(source_files)))
     table = current_table(spark, output, grain)
-    merge_readings(table, typed_readings(raw))
+    merge_readings(table, readings)
     return table.read()

@@ -1,0 +1,34 @@
+"""Give the records of CSV files ids that follow their order of arrival."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gridflow.operators.joins import lookup
+from gridflow.operators.ordered import sum_before
+from gridflow.session import materialize, materialize_as_table, run_folder
+from gridflow.sources.csv_files import decoded_path
+
+
+def number_records(raw: DataFrame, paths: Sequence[str], first_id: int = 1) -> DataFrame:
+    """Replace the `record_id` struct of readings from CSV by successive integers, through `paths` in that order.
+
+    Nothing is sorted. The scan numbers each split's rows successively, so every split only needs an offset.
+    """
+    scanned = materialize(raw.select("record_id.*", *raw.drop("record_id").columns))
+    split = ["file_path", "file_block_start"]
+    files = raw.sparkSession.createDataFrame(list(enumerate(paths)), "file_number int, path string")
+    offsets = (
+        scanned.groupBy(*split)
+        .agg(F.min("row").alias("first_row"), F.count("*").alias("rows"))
+        .withColumn("path", decoded_path(F.col("file_path")))
+        .join(files, "path", "left")
+        .withColumn("file_number", F.coalesce("file_number", F.raise_error(F.format_string("Unlisted file %s", "path"))))
+        .transform(sum_before, [], "file_block_start", F.col("file_number"), "rows", "rows_before")
+        .select(*split, (first_id + F.col("rows_before") - F.col("first_row")).alias("offset"))
+    )
+    numbered = lookup(scanned, materialize_as_table(offsets, run_folder(raw.sparkSession, "offsets")), split)
+    return numbered.withColumn("record_id", F.col("row") + F.col("offset")).select(*raw.columns)

@@ -13,8 +13,7 @@ from gridflow.sources.tables import Tables
 
 def validate_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Store the sound readings as a typed table, and list the quarantined ones with their faults."""
-    inputs = Tables(spark, folder).paths("readings")
-    quarantine = jobs.validate_readings(spark, *inputs, run_folder(spark, "validated-readings"))
+    quarantine = jobs.validate_readings(spark, folder, run_folder(spark, "validated-readings"))
     return quarantine.select("record_id", "source_file", "reasons")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote, unquote
@@ -35,6 +36,9 @@ MONTH_NAMES = (
 # Columns that say where a record came from. `record_order` sorts a file's records as they stand in it.
 ORIGIN = ("source_file", "record_order")
 
+# The last part of a path. The part files in a folder called `*.csv` count as one file of that name.
+_FILE_NAME = r"(?<=/)(?:[^/]*\.csv(?=/[^/]*$)|[^/]*$)"
+
 Patterns = str | Sequence[str]
 
 
@@ -145,8 +149,17 @@ def _scan_alike(
 
 
 def _scanned_file_name() -> Column:
-    """Spark reports the name percent-encoded, but leaves a plus sign as it is."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(decoded_path(F.col("_metadata.file_path")), _FILE_NAME, 0)
+
+
+def decoded_path(uri: Column) -> Column:
+    """A path as a scan reports it, which is percent-encoded except for plus signs, in the spelling of a listing."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def file_name_of(path: str) -> str:
+    """The `source_file` that the records at `path` get."""
+    return re.search(_FILE_NAME, path).group()
 
 
 def scan_csv_columns(

@@ -40,7 +40,7 @@ class MergedTable:
         self._partition = partition
         self._storage = Storage(spark)
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._columns = columns.names
+        self.columns = columns.names
         self._empty = empty_table(spark, columns).withColumn("part", partition)
 
     def is_new(self) -> bool:
@@ -64,7 +64,7 @@ class MergedTable:
             self._publish(note.name)
         if not partitions or self._storage.exists(f"{self._folder}/done/{change}"):
             return
-        rows = revision(self.read(partitions)).select(*self._columns).withColumn("part", self._partition)
+        rows = revision(self.read(partitions)).select(*self.columns).withColumn("part", self._partition)
         stage = self._storage.new_folder(f"{self._folder}/staged")
         if self.is_new():
             # There is nothing to lose yet, and the table counts as empty until `done` appears with its first note.

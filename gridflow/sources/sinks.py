@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from gridflow.functions.times import as_utc_clock
 from gridflow.operators.columns import named
-from gridflow.sources.filesystem import escape_glob
+from gridflow.sources.filesystem import Storage, escape_glob
 
 # Left to its defaults, Spark would trim text and escape quotes with a backslash.
 CSV_DIALECT = {
@@ -91,3 +91,8 @@ def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a table holds before its first write. The optimizer knows it to be empty and drops joins with it."""
     return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
+
+
+def read_table_or_empty(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Like `read_table`, for a table that may not have been written yet."""
+    return read_table(spark, folder, schema) if Storage(spark).exists(folder) else empty_table(spark, schema)
