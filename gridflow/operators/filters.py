@@ -24,6 +24,11 @@ def filter_parsed(df: DataFrame, condition: Column, *parsed: str) -> DataFrame:
     return df.select(*others, kept).select(*map(named, df.columns))
 
 
+def compute_once(df: DataFrame, *columns: str) -> DataFrame:
+    """Keep all rows, but have `columns` computed once each, however many later expressions or exploded rows use them."""
+    return filter_parsed(df, F.lit(True), *columns)
+
+
 def filter_positive(df: DataFrame, column: str) -> DataFrame:
     """Keep the rows whose `column` is above zero. Null goes, and so does NaN, which Spark ranks above any number."""
     return filter_parsed(df, (named(column) > 0) & ~F.isnan(named(column)), column)

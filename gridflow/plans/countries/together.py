@@ -2,29 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.countries import SEPARATOR
+from gridflow.operators.itemsets import frequent_itemsets
 from gridflow.plans.countries.presence import counted_lists
 from gridflow.session import materialize
 
 
-def _country_sets(readings: DataFrame) -> tuple[DataFrame, int]:
-    """`countries, readings` with each list sorted, and the number of readings that have a list."""
-    sets = materialize(counted_lists(readings).withColumn("countries", F.sort_array("countries")))
-    (total,) = sets.agg(F.zeroifnull(F.sum("readings"))).first()
-    return sets, total
-
-
 def country_pairs(readings: DataFrame) -> DataFrame:
-    """For every two countries that share a reading: how often they do, and the lift over independence."""
-    sets, total = _country_sets(readings)
-    later = F.slice("countries", F.col("at") + 1, F.array_size("countries"))
+    """For every two countries that share a reading: how often they do, and the lift over independence.
+
+    Pairs are formed inside one list, once per distinct list, and summed in the same task: a task sends on one row
+    per pair of the result, however many readings it saw. A country paired with itself gives its own count.
+    """
+    lists = materialize(counted_lists(readings).withColumn("countries", F.sort_array("countries")))
+    (total,) = lists.agg(F.zeroifnull(F.sum("readings"))).first()
+    from_here = F.slice("countries", F.col("at") + 1, F.array_size("countries"))
     counts = materialize(
-        sets.select("*", F.posexplode("countries").alias("at", "country_a"))
-        .select("country_a", F.explode(later).alias("country_b"), "readings")
+        lists.select("*", F.posexplode("countries").alias("at", "country_a"))
+        .select("country_a", F.explode(from_here).alias("country_b"), "readings")
         .groupBy("country_a", "country_b")
         .agg(F.sum("readings").alias("together"))
     )
@@ -40,12 +38,10 @@ def country_pairs(readings: DataFrame) -> DataFrame:
 
 def frequent_country_sets(readings: DataFrame, min_percent: int = 2) -> DataFrame:
     """Every set of countries, of any size, that at least `min_percent` of the lists contain."""
-    sets, total = _country_sets(readings)
-    baskets = sets.select("countries", F.explode(F.sequence(F.lit(1), "readings")))
-    found = FPGrowth(itemsCol="countries", minSupport=min_percent / 100 * (1 - 1e-9)).fit(baskets).freqItemsets
-    return found.where(F.col("freq") * 100 >= total * min_percent).select(
+    baskets = materialize(counted_lists(readings).select("countries", "readings").toDF("items", "weight"))
+    return frequent_itemsets(baskets, min_percent).select(
         F.array_join(F.sort_array("items"), SEPARATOR).alias("countries"),
         F.array_size("items").alias("set_size"),
-        F.col("freq").alias("readings"),
-        (F.col("freq") / total).alias("support"),
+        F.col("weight").alias("readings"),
+        "support",
     )

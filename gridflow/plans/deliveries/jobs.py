@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridflow.plans.deliveries import audit, json_records, records
 from gridflow.plans.deliveries.snapshots import FileSnapshots
 from gridflow.plans.exports.flows import enriched_readings
-from gridflow.session import materialize
+from gridflow.session import materialize, shuffle_tasks
 from gridflow.sources.csv_files import scan_headers
 from gridflow.sources.inputs import REQUIRED_COLUMNS, is_table, open_deliveries, open_dimension
 from gridflow.sources.sinks import as_text, write_csv, write_json, write_table
@@ -79,7 +79,7 @@ def convert_csv_to_json(spark: SparkSession, files: str, output: str) -> DataFra
     deliveries = open_deliveries(spark, files)
     write_csv(json_records.undecodable_files(deliveries), f"{output}/undecodable")
     # Opening one output per file costs more than converting it, so the files are dealt out to all tasks first.
-    objects = json_records.to_json_objects(deliveries.repartition(spark.sparkContext.defaultParallelism, "file_id"))
+    objects = json_records.to_json_objects(deliveries.repartition(shuffle_tasks(spark), "file_id"))
     lines = objects.sortWithinPartitions("file_name", "file_id", "record_no").select("file_name", "file_id", "json")
     lines.write.mode("overwrite").partitionBy("file_name", "file_id").text(f"{output}/json")
     return objects

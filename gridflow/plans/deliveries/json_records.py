@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.operators.filters import filter_parsed
+from gridflow.operators.filters import compute_once
 from gridflow.sources.csv_files import UTF_8
 from gridflow.sources.whole_files import file_records, with_header
 
@@ -29,7 +29,7 @@ def to_json_objects(files: DataFrame) -> DataFrame:
         with_header(decodable, UTF_8)
         .withColumn("names", F.array_distinct("header"))
         .withColumn("places", F.transform("names", lambda name: width - F.array_position(F.reverse("header"), name)))
-        .transform(filter_parsed, F.lit(True), "names", "places")
+        .transform(compute_once, "names", "places")
     )
     values = F.transform("places", lambda place: F.get("fields", place.cast("int")))
     records = file_records(layouts, UTF_8).withColumn("named", F.to_json(F.map_from_arrays("names", values)))

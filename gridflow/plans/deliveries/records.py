@@ -13,7 +13,7 @@ from gridflow.functions.values import (
     text_or_null,
     to_number_or_null,
 )
-from gridflow.operators.filters import filter_parsed
+from gridflow.operators.filters import compute_once, filter_parsed
 from gridflow.operators.ordered import max_before
 from gridflow.plans.deliveries.audit import accepted_files
 from gridflow.session import materialize
@@ -60,7 +60,7 @@ def union_drifted_files(files: DataFrame) -> DataFrame:
     """
     dated = with_header(files.where(is_csv_name())).where(F.array_contains("header", "Datetime"))
     others = dated.withColumn("other_names", F.array_except("header", F.lit(list(READING_COLUMNS))))
-    return file_records(filter_parsed(others, F.lit(True), "other_names")).select(
+    return file_records(compute_once(others, "other_names")).select(
         "file_id",
         "record_no",
         *(text_or_null(field(name)).alias(name.lower()) for name in READING_COLUMNS),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.operators.filters import filter_parsed
+from gridflow.operators.filters import compute_once
 from gridflow.operators.nearest import nearest_by_cosine
 from gridflow.plans.countries.presence import cell_country_vectors
 
@@ -16,7 +16,7 @@ def similar_cells(readings: DataFrame, count: int = 3) -> DataFrame:
     vectors = (
         cell_country_vectors(readings)
         .withColumn("length", length)
-        .transform(filter_parsed, F.lit(True), "length")
+        .transform(compute_once, "length")
         .select("id", "terms", F.transform("weights", lambda weight: weight / F.col("length")).alias("weights"))
     )
     return nearest_by_cosine(vectors, count).toDF("grid_id", "rank", "similar_id", "similarity")

@@ -14,13 +14,14 @@ from gridflow.operators.filters import active, filter_parsed
 from gridflow.operators.joins import lookup
 from gridflow.operators.levels import reading_date, reading_month
 from gridflow.operators.subtotals import subtotals
+from gridflow.session import materialize
 
 # A KLL sketch of this size places a quantile within about 0.15% of its true rank.
 QUANTILE_SKETCH_SIZE = 2048
 # A HyperLogLog sketch with 2**14 registers has a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
 # A frequent-items sketch of this size miscounts by less than 0.022% of all items.
-TRACKED_TRIOS = 10_000
+TRACKED_TRIOS = 24_576
 SKETCHES_PER_MERGE = 1_000
 
 
@@ -91,17 +92,22 @@ def common_country_trios(readings: DataFrame) -> DataFrame:
     """The most common openings of three countries, with estimated counts and the exact number of lists that long.
 
     Every trio with 0.1% of those lists is reported and none with under 0.05%: the line is drawn midway, further from
-    either than the sketch can be off. The tasks' sketches are merged in two steps, so no task merges them all.
+    either than the sketches can be off. Tasks merge their sketches in groups, whose estimates are then added up.
     """
     lists = active(readings).select(country_list(F.col("d1")).alias("countries"))
     trio = F.array_join(F.slice("countries", 1, 3), SEPARATOR)
     tracked = F.lit(TRACKED_TRIOS)
-    return (
+    merged = materialize(
         filter_parsed(lists, F.array_size("countries") >= 3, "countries")
         .select(trio.alias("trio"), F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("merge"))
         .groupBy("merge")
-        .agg(F.call_function("approx_top_k_accumulate", "trio", tracked).alias("sketch"), F.count("*").alias("total"))
-        .agg(F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"), F.sum("total").alias("total"))
-        .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", tracked)).alias("trio", "estimate"), "total")
+        .agg(F.call_function("approx_top_k", "trio", tracked, tracked).alias("trios"), F.count("*").alias("lists"))
+    )
+    (total,) = merged.agg(F.sum("lists")).first()
+    return (
+        merged.select(F.inline("trios").alias("trio", "estimate"))
+        .groupBy("trio")
+        .agg(F.sum("estimate").alias("estimate"))
+        .withColumn("total", F.lit(total).cast("long"))
         .where(F.col("estimate") >= 0.00075 * F.col("total"))
     )

@@ -13,7 +13,7 @@ from gridflow.functions.aggregates import non_negative
 from gridflow.functions.bands import band_name, band_number
 from gridflow.functions.times import hour_of, is_weekend
 from gridflow.operators.dimensions import daily_weather
-from gridflow.operators.filters import active, filter_parsed
+from gridflow.operators.filters import active, compute_once
 from gridflow.operators.joins import flag_holidays, flag_study_cells, lookup, with_town
 from gridflow.operators.levels import monthly_levels, reading_date, reading_month
 from gridflow.operators.subtotals import subtotals
@@ -124,7 +124,7 @@ def visitor_mix_ratios(readings: DataFrame, grid: DataFrame, study_cells: DataFr
         for role, count in (("part", part), ("whole", whole))
     ]
     return (
-        filter_parsed(active(readings), F.lit(True), "c1", "c4", "c7")
+        compute_once(active(readings), "c1", "c4", "c7")
         .groupBy("grid_id", reading_month())
         .agg(F.count("*").alias("readings"), *sums)
         .transform(with_town, grid)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.values import is_bad
-from gridflow.operators.filters import filter_parsed
+from gridflow.operators.filters import compute_once
 from gridflow.operators.levels import reading_month
 from gridflow.sources.sinks import write_table
 from gridflow.sources.tables import COUNTS, typed_readings
@@ -26,7 +26,7 @@ def check_readings(raw: DataFrame) -> DataFrame:
         "inconsistent_counts": (F.col("c4") > F.col("c2")) | (F.col("c2") > F.col("c1")),
     }
     reasons = F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in faults.items())))
-    return filter_parsed(typed, F.lit(True), "clock_time", *COUNTS).withColumn("reasons", reasons)
+    return compute_once(typed, "clock_time", *COUNTS).withColumn("reasons", reasons)
 
 
 def load_validated(raw: DataFrame, folder: str) -> DataFrame:

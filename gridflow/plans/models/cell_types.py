@@ -29,7 +29,8 @@ def band_profiles(readings: DataFrame) -> DataFrame:
 def cluster_cell_profiles(readings: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """`band_profiles` with a k-means `cluster` and the `distance` from that cluster's mean profile."""
     profiles = materialize(band_profiles(readings))
-    if profiles.isEmpty():
+    # MLlib cannot fit fewer than two different points.
+    if profiles.select(*BANDS).distinct().limit(2).count() < 2:
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector(F.array(*BANDS)))
     model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points)

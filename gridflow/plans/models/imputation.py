@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.times import date_of
-from gridflow.operators.filters import active, filter_parsed
+from gridflow.operators.filters import active, compute_once
 from gridflow.operators.joins import lookup
 from gridflow.plans.models.forecast import CUTOFF
 from gridflow.session import materialize
@@ -25,7 +25,7 @@ def impute_remaining_terminals(readings: DataFrame, cutoff: dt.date = CUTOFF) ->
     seen, the more the second guess counts. The baseline applies one overall share to every reading.
     """
     c2, known, hint = F.col("c2"), F.col("known_c4"), F.col("hint")
-    described = filter_parsed(active(readings), F.lit(True), "c4", "c7").withColumns(
+    described = compute_once(active(readings), "c4", "c7").withColumns(
         {
             "known_c4": F.when(F.col("c4").between(0, c2), F.col("c4")),
             "hint": F.when(F.col("c7") >= 0, 1 - F.least("c7", "c2") / c2),

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridflow.operators.filters import filter_parsed
+from gridflow.operators.filters import compute_once
 from gridflow.operators.nearest import as_matrix
 from gridflow.plans.countries.presence import cell_country_vectors
 from gridflow.session import materialize
@@ -27,7 +27,7 @@ def visitor_segments(readings: DataFrame, segments: int = 8, passes: int = 6) ->
     """For every cell and every country: the country's share of the cell's mentions, and the model's fit of it."""
     mentions = F.aggregate("weights", F.lit(0.0), lambda total, count: total + count)
     mixes = materialize(
-        filter_parsed(cell_country_vectors(readings).withColumn("mentions", mentions), F.lit(True), "mentions").select(
+        compute_once(cell_country_vectors(readings).withColumn("mentions", mentions), "mentions").select(
             "id", "terms", F.transform("weights", lambda count: count / F.col("mentions")).alias("weights")
         )
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.times import date_of, hour_number, start_of_hour
 from gridflow.operators.dimensions import cell_directory, cell_outlines
-from gridflow.operators.filters import active, filter_allow_list, filter_parsed
+from gridflow.operators.filters import active, compute_once, filter_allow_list
 from gridflow.plans.spatial.shapes import neighbour_pairs
 from gridflow.session import materialize
 
@@ -31,7 +31,7 @@ def hourly_balance(readings: DataFrame) -> DataFrame:
     present_before = F.when(F.lag("hour").over(series) == F.col("hour") - 1, F.lag("present").over(series))
     remaining = F.col("present") - F.col("arrivals")
     return (
-        filter_parsed(active(readings), F.lit(True), "c4", "c7")
+        compute_once(active(readings), "c4", "c7")
         .groupBy("grid_id", hour_number(F.col("clock_time")).alias("hour"))
         .agg(F.avg(c2).alias("present"), (F.avg(c2) * new_share).alias("arrivals"))
         .withColumn("before", present_before)

@@ -35,6 +35,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Into how many tasks the session cuts a shuffle before adaptive execution merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from gridflow.functions.times import as_utc_clock
 from gridflow.operators.columns import named
+from gridflow.session import shuffle_tasks
 from gridflow.sources.filesystem import Storage, escape_glob
 
 # Left to its defaults, Spark would trim text and escape quotes with a backslash.
@@ -31,17 +32,13 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*(render(named(name), type_name).alias(name) for name, type_name in df.dtypes))
 
 
-def partitioned(df: DataFrame, column: str, keep_others: bool = False) -> DataFrameWriter:
-    """A writer with one subfolder per value of `column`; `keep_others` spares the subfolders that get no rows.
+def partitioned(df: DataFrame, column: str) -> DataFrameWriter:
+    """A writer that replaces its whole target, with one subfolder per value of `column`.
 
     Rebalancing gathers a small value's rows in one file and spreads a large value over many tasks.
     """
-    return (
-        df.hint("rebalance", column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(column)
-    )
+    writer = df.hint("rebalance", column).write.mode("overwrite")
+    return writer.option("partitionOverwriteMode", "static").partitionBy(column)
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
@@ -56,12 +53,18 @@ def write_csv_per_source(
 
     A source that is in `all_sources` but has no rows gets a bare header, so that its earlier rows do not live on.
     """
-    text = as_text(df)
-    partitioned(text, source, keep_others=True).csv(folder, header=True, **CSV_DIALECT)
+    _replace_sources(as_text(df), folder, source, header=True)
     if all_sources is not None:
         emptied = all_sources.select(source).distinct().join(df.select(source).distinct(), source, "left_anti")
-        headers = emptied.select(source, *(F.lit(name).alias(name) for name in df.columns if name != source))
-        partitioned(headers, source, keep_others=True).csv(folder, header=False, **CSV_DIALECT)
+        names = emptied.select(source, *(F.lit(name).alias(name) for name in df.columns if name != source))
+        _replace_sources(names, folder, source, header=False)
+
+
+def _replace_sources(text: DataFrame, folder: str, source: str, header: bool) -> None:
+    """Ranges split a large source between tasks. Their number is fixed, since many tiny sources are much work too."""
+    spread = text.repartitionByRange(shuffle_tasks(text.sparkSession), source, F.hash(*map(named, text.columns)))
+    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(source)
+    writer.csv(folder, header=header, **CSV_DIALECT)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.functions.csv_text import first_record, split_fields, split_records
-from gridflow.operators.filters import filter_parsed
+from gridflow.operators.filters import compute_once
 from gridflow.sources.csv_files import LATIN_1, Patterns, list_files
 from gridflow.sources.filesystem import escape_glob
 
@@ -43,7 +43,7 @@ def is_csv_name() -> Column:
 def with_header(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
     """Add `header`: the names in each file's first record as written, or null if it has no record."""
     first = files.withColumn("header", first_record(F.decode("file_bytes", encoding)))
-    return filter_parsed(first.withColumn("header", split_fields(F.col("header"))), F.lit(True), "header")
+    return compute_once(first.withColumn("header", split_fields(F.col("header"))), "header")
 
 
 def file_records(files: DataFrame, encoding: str = LATIN_1, keep_header: bool = False) -> DataFrame:

@@ -7,9 +7,11 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from gridflow.expected_sql import with_common_tables
 from gridflow.sources.tables import SCHEMAS
 
 DUCKDB_TYPES = {
@@ -44,7 +46,7 @@ def rows_of(df: DataFrame) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that noise in the last digits of a float cannot pair up the wrong rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     floats = [(value is None, f"{value + 0.0:.6g}" if isinstance(value, float) else "") for value in row]
     return exact, floats
 
@@ -74,3 +76,9 @@ def assert_matches_sql(df: DataFrame, statement: str, folder: str) -> None:
 def at(text: str) -> dt.datetime:
     """A clock time from its ISO text."""
     return dt.datetime.fromisoformat(text)
+
+
+def select(folder: str, statement: str) -> pd.DataFrame:
+    """The result of a statement over the common table expressions, as input for a brute-force check."""
+    with connect(folder) as connection:
+        return connection.sql(with_common_tables(statement)).to_arrow_table().to_pandas()
