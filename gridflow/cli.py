@@ -7,7 +7,7 @@ import datetime as dt
 import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from gridflow.plans.loading import jobs as loading
 from gridflow.plans.spatial.jobs import export_map_layers
 from gridflow.session import build_session
 from gridflow.sources.csv_files import MONTH_NAMES
-from gridflow.sources.inputs import REQUIRED_COLUMNS
+from gridflow.sources.inputs import REQUIRED_COLUMNS, CsvStyle
 from gridflow.sources.merged_table import GRAINS
 from gridflow.sources.sinks import write_csv, write_json, write_table
 from gridflow.sources.tables import SCHEMAS
@@ -93,6 +93,7 @@ OPTIONS = {
         "help": "whether quoted fields hold line breaks; found out in an extra pass if not given",
         "action": argparse.BooleanOptionalAction,
     },
+    "time_pattern": {"help": "how times are spelled, if not the ISO way, such as 'dd/MM/yyyy HH:mm'"},
     "source_files": {"help": "the names of the monthly files to merge", "nargs": "+"},
     "grain": {"help": "the period that one partition of the output covers", "choices": GRAINS},
     "waves": {"help": "in how many separately recorded parts to work", "type": int},
@@ -106,6 +107,15 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _parameters(job: Callable) -> Iterator[inspect.Parameter]:
+    """What the command line must supply: no session, and a `CsvStyle` field by field."""
+    for name, parameter in inspect.signature(job).parameters.items():
+        if name == "style":
+            yield from _parameters(CsvStyle)
+        elif name != "spark":
+            yield parameter
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each of `COMMANDS`, and `list`."""
     names = {"import": SCHEMAS, "stream": LIVE_TABLES, "report": all_queries()}
@@ -114,7 +124,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the queries that `report` can run.")
     for command, job in COMMANDS.items():
         options = commands.add_parser(command, help=_summary(job), description=inspect.getdoc(job))
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        for parameter in _parameters(job):
             if parameter.name == "name":
                 options.add_argument("name", choices=list(names[command]))
                 continue
@@ -132,6 +142,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name:28} {_summary(query)}")
         return 0
+    if style := {field.name: options.pop(field.name) for field in _parameters(CsvStyle) if field.name in options}:
+        options["style"] = CsvStyle(**style)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gridflow").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"gridflow {command}")

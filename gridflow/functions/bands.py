@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +23,12 @@ DAYTIME_START, DAYTIME_END = 9, 24
 
 def band_number(time: Column) -> Column:
     """The position in `BANDS`, from 0, of the band that holds `time`."""
-    by_hour = [sum(hour >= end for end in BAND_ENDS) for hour in range(24)]
-    return F.get(F.lit(by_hour), hour_of(time))
+    return _per_band(range(len(BANDS)), time)
+
+
+def _per_band(values: Sequence[int], time: Column) -> Column:
+    by_hour = [values[bisect_right(BAND_ENDS, hour)] for hour in range(24)]
+    return F.get(F.expr(f"array{tuple(by_hour)}"), hour_of(time))
 
 
 def band_name(number: Column) -> Column:
@@ -31,7 +38,7 @@ def band_name(number: Column) -> Column:
 
 def band_hours(time: Column) -> Column:
     """The exports' divisor: 4 in the morning, 5 in the afternoon, and 6 otherwise, an unknown time included."""
-    return F.coalesce(F.get(F.lit(list(BAND_DIVISORS)), band_number(time)), F.lit(BAND_DIVISORS[-1]))
+    return F.coalesce(_per_band(BAND_DIVISORS, time), F.lit(BAND_DIVISORS[-1]))
 
 
 def band_rate(value: Column, time: Column) -> Column:

@@ -69,11 +69,21 @@ def parse_timestamp_or_null(text: Column, pattern: str | None = None) -> Column:
     ISO dates and times from 1900 to 2099 are understood; `pattern` is a Spark datetime pattern for other spellings.
     """
     if pattern:
-        readable = F.try_to_timestamp(F.trim(text), F.lit(pattern)).isNotNull()
-        return F.when(readable, F.to_timestamp_ntz(F.trim(text), F.lit(pattern)))
+        text = respell_time(text, pattern)
     return F.nullif(F.regexp_extract(text, _TIME, 1), F.lit("")).try_cast("timestamp_ntz")
 
 
+def respell_time(text: Column, pattern: str) -> Column:
+    """Text that fits the Spark datetime `pattern` as an ISO time; any other text as it is.
+
+    A pattern for times with an offset must end in `XXX`.
+    """
+    trimmed = F.trim(text)
+    offset = F.regexp_extract(trimmed, rf"(?:{_OFFSET})\z", 0) if pattern.endswith("XXX") else F.lit("")
+    iso = F.concat(F.to_timestamp_ntz(trimmed, F.lit(pattern)).cast("string"), offset)
+    return F.when(F.try_to_timestamp(trimmed, F.lit(pattern)).isNotNull(), iso).otherwise(text)
+
+
 def offset_minutes(text: Column) -> Column:
     """Minutes by which a valid time runs ahead of UTC: 60 for `+01:00`, 0 for `Z` or no offset."""
     tail = F.substring(F.rtrim(text), -6, 6)
@@ -83,14 +93,11 @@ def offset_minutes(text: Column) -> Column:
 
 
 def utc_clock(text: Column, pattern: str | None = None, strict: bool = False) -> Column:
-    """What a clock in UTC showed at the written time; a time without an offset is taken to be UTC already.
-
-    A `pattern` for times with an offset must end in `XXX`.
-    """
-    clock = parse_timestamp_or_null(text, pattern)
-    if strict:
-        clock = _or_fail(text, clock, "time")
-    return clock if pattern and not pattern.endswith("XXX") else clock - minutes(offset_minutes(text))
+    """What a clock in UTC showed at the written time; a time without an offset is taken to be UTC already."""
+    if pattern:
+        text = respell_time(text, pattern)
+    clock = parse_timestamp_or_null(text)
+    return (_or_fail(text, clock, "time") if strict else clock) - minutes(offset_minutes(text))
 
 
 def parse_timestamp_utc(text: Column, pattern: str | None = None, strict: bool = True) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -9,9 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> str:
+    """The name as Spark must be given it, so that a dot in a CSV header is not taken for a path into a struct."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name; a dot in a CSV header is not a path into a struct."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def require_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -24,7 +30,7 @@ def require_columns(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep `columns`, in that order."""
-    return require_columns(df, columns).select(*map(named, columns))
+    return require_columns(df, columns).selectExpr(*map(quoted, columns))
 
 
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -46,14 +52,12 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column with its position, type, the row count and the non-null count, from a single pass."""
-    profiles = [
-        F.struct(
-            F.lit(position).alias("position"),
-            F.lit(name).alias("column_name"),
-            F.lit(type_name).alias("type_name"),
-            F.count("*").alias("row_count"),
-            F.count(named(name)).alias("filled"),
-        )
-        for position, (name, type_name) in enumerate(df.dtypes, start=1)
-    ]
-    return df.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    counts = df.agg(F.count("*").alias("row_count"), F.array(*map(F.count, map(quoted, df.columns))).alias("counts"))
+    layout = F.from_json(F.lit(json.dumps(df.dtypes)), "array<array<string>>")[F.col("at")]
+    return counts.select("row_count", F.posexplode("counts").alias("at", "filled")).select(
+        (F.col("at") + 1).alias("position"),
+        layout[0].alias("column_name"),
+        layout[1].alias("type_name"),
+        "row_count",
+        "filled",
+    )

@@ -38,9 +38,14 @@ def daily_weather(weather: DataFrame) -> DataFrame:
 
 def holiday_dates(holidays: DataFrame) -> DataFrame:
     """The distinct dates that stand, spelled `YYYY-MM-DD`, in the list of their own year."""
+    return holidays.select(listed_date().alias("date")).dropna().distinct()
+
+
+def listed_date() -> Column:
+    """The holiday that a row of the holiday lists stands for; null if the row does not count."""
     text = F.col("holiday_date")
     in_own_year = text.rlike(r"\A\d{4}-\d\d-\d\d\z") & (F.substring(text, 1, 4) == F.col("list_year"))
-    return holidays.where(in_own_year).select(text.try_cast("date").alias("date")).dropna().distinct()
+    return F.when(in_own_year, text.try_cast("date"))
 
 
 def _least_usable_shapes(grid: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.bands import DAYTIME_END, DAYTIME_START, within_hours
-from gridflow.operators.columns import named
+from gridflow.operators.columns import named, quoted
 from gridflow.operators.joins import lookup
 
 
@@ -19,13 +19,14 @@ def filter_parsed(df: DataFrame, condition: Column, *parsed: str) -> DataFrame:
     would be parsed once per mention, and a scan cannot use such a filter anyway. Here the kept values come out of a
     generator, which neither this filter nor a later one can pass: every text is parsed once.
     """
-    kept = F.inline(F.when(condition, F.array(F.struct(*map(named, parsed)))))
-    others = [named(name) for name in df.columns if name not in parsed]
-    return df.select(*others, kept).select(*map(named, df.columns))
+    copies = {name: f"_parsed_{position}" for position, name in enumerate(parsed)}
+    kept = F.inline(F.when(condition, F.array(F.struct(*map(quoted, parsed))))).alias(*copies.values())
+    in_place = (f"{copies[name]} AS {quoted(name)}" if name in copies else quoted(name) for name in df.columns)
+    return df.select("*", kept).selectExpr(*in_place)
 
 
 def compute_once(df: DataFrame, *columns: str) -> DataFrame:
-    """Keep all rows, but have `columns` computed once each, however many later expressions or exploded rows use them."""
+    """Keep all rows, but compute `columns` once, however many later expressions or exploded rows use them."""
     return filter_parsed(df, F.lit(True), *columns)
 
 

@@ -128,7 +128,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def _spread(key: tuple, edges: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
-    """The best path that `offers` give to each node of one block. A label is steps and source in one sortable number."""
+    """The best path that `offers` give to each node of one block. A label holds steps and source in one number."""
     nodes = np.union1d(edges["node"].to_numpy(np.int64), offers["node"].to_numpy(np.int64))
     start, end = np.searchsorted(nodes, edges["node"]), np.searchsorted(nodes, edges["other"])
     sources, source = _numbered(offers["source"].to_numpy(np.int64))

@@ -94,7 +94,8 @@ def _solve_across_tasks(edges: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.sum("direction").alias("pull"))
         )
-        state = state.join(pulls, "node", "left").withColumn("image", F.col("degree") * direction - F.zeroifnull("pull"))
+        state = state.join(pulls, "node", "left")
+        state = state.withColumn("image", F.col("degree") * direction - F.zeroifnull("pull"))
         state = materialize_as_table(state.drop("pull"), f"{folder}/{step % 2}")
         length = squares / state.agg(F.sum(direction * image)).first()[0]
         state = state.withColumns({"estimate": estimate + length * direction, "residual": residual - length * image})

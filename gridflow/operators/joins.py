@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.functions.times import date_of
-from gridflow.operators.columns import named
+from gridflow.operators.columns import named, quoted, select_columns
 from gridflow.operators.dimensions import cell_directory, holiday_dates
 
 SALTS = 16
@@ -34,10 +34,10 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
         joined = facts.join(F.broadcast(dimension), keys, how)
     else:
         identity = ["record_id"] if "record_id" in own_columns else own_columns
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*map(named, identity)), F.lit(SALTS)))
+        salted = facts.withColumn("_salt", F.pmod(F.hash(*map(quoted, identity)), F.lit(SALTS)))
         copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-    return joined.select(*map(named, dict.fromkeys([*own_columns, *joined.columns])))
+    return joined.selectExpr(*map(quoted, dict.fromkeys([*own_columns, *joined.columns])))
 
 
 def join_grid_using(df: DataFrame, grid: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:
@@ -45,7 +45,7 @@ def join_grid_using(df: DataFrame, grid: DataFrame, on: str, columns: Sequence[s
 
     Rows of unknown cells stay, with nulls. A cell that the grid lists twice doubles its rows.
     """
-    return lookup(df, grid.select(named(on), *map(named, columns)), on)
+    return lookup(df, select_columns(grid, [on, *columns]), on)
 
 
 def join_grid(

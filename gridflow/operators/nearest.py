@@ -112,25 +112,27 @@ def _matches(seeking: pd.DataFrame, filed: pd.DataFrame, count: int) -> pd.DataF
         return pd.DataFrame()
     filed = filed.sort_values("id")
     terms = pd.Index(_flat(filed["terms"])).unique().intersection(pd.unique(_flat(seeking["terms"])))
-    targets, others = as_matrix(filed, terms).T, filed["id"].to_numpy()
+    targets, others, homes = as_matrix(filed, terms).T, filed["id"].to_numpy(), filed["home"].to_numpy()
     found = []
     for start in range(0, len(seeking), _CHUNK):
         chunk = seeking.iloc[start : start + _CHUNK]
         ids = chunk["id"].to_numpy()
         # Twelve digits make equal vectors tie exactly, whatever order the products were added in.
         scores = np.where(ids[:, None] == others, -np.inf, (as_matrix(chunk, terms) @ targets).round(12))
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        columns = {
-            "id": np.repeat(ids, best.shape[1]),
-            "other": others[best].ravel(),
-            "similarity": np.take_along_axis(scores, best, axis=1).ravel(),
-            "home": filed["home"].to_numpy()[best].ravel(),
-        }
-        found.append(pd.DataFrame(columns))
-    return pd.concat(found).query("id != other")
-
-
-def _probes_needed(tests: pd.DataFrame, filed: DataFrame, pivots: np.ndarray, count: int, tolerance: float) -> list[int]:
+        rows = np.arange(len(ids))
+        for _ in range(count):
+            best = scores.argmax(axis=1)
+            found.append(
+                pd.DataFrame({"id": ids, "other": others[best], "similarity": scores[rows, best], "home": homes[best]})
+            )
+            scores[rows, best] = -np.inf
+    matches = pd.concat(found)
+    return matches[np.isfinite(matches["similarity"])]
+
+
+def _probes_needed(
+    tests: pd.DataFrame, filed: DataFrame, pivots: np.ndarray, count: int, tolerance: float
+) -> list[int]:
     """For each test vector and rank, under how many pivots it must look for that rank to come out good enough."""
     depth = max(TEST_NEIGHBOURS, count)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridflow.operators.columns import union_by_name
 from gridflow.operators.joins import lookup
-from gridflow.session import materialize
+from gridflow.session import materialize, materialize_as_table
 
 
 def max_before(df: DataFrame, keys: Sequence[str], order: str, block: Column, value: str, name: str) -> DataFrame:
@@ -107,7 +107,7 @@ def exact_percentiles(
             return union_by_name(settled).select(*keys, "size", "percent", F.col("low").alias("value"))
         narrower = F.floor((number - F.col("low")) / (F.col("high") - F.col("low")) * blocks)
         wanted = (
-            lookup(df, unsettled, keys, "inner")
+            lookup(df, materialize_as_table(unsettled), keys, "inner")
             .where(number.between(F.col("low"), F.col("high")))
             .groupBy(*keys, "size", "percent", "position", narrower.alias("block"))
             .agg(*summary)

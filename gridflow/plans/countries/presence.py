@@ -96,7 +96,8 @@ def top_countries_per_town(readings: DataFrame, grid: DataFrame, count: int = 5)
         top_per_group(points, ["town"], [F.desc("points"), "country"], count)
         .join(in_town, F.col("town").eqNullSafe(F.col("of_town")))
         .join(overall, "country")
-        .select("town", "rank", "country", "points", share.alias("share"), (share / F.col("overall_share")).alias("quotient"))
+        .withColumns({"share": share, "quotient": share / F.col("overall_share")})
+        .select("town", "rank", "country", "points", "share", "quotient")
     )
 
 

@@ -72,7 +72,7 @@ def update_file_snapshots(
 
 
 def convert_csv_to_json(spark: SparkSession, files: str, output: str) -> DataFrame:
-    """Convert UTF-8 CSV files to JSON Lines, one folder per file under `<output>/json`, in record order.
+    """Convert UTF-8 CSV files to JSON Lines, in record order, as `<output>/json/file=<name>@<id>`.
 
     Files that are not valid UTF-8 are listed in `<output>/undecodable`. Returns the objects that were written.
     """
@@ -80,6 +80,8 @@ def convert_csv_to_json(spark: SparkSession, files: str, output: str) -> DataFra
     write_csv(json_records.undecodable_files(deliveries), f"{output}/undecodable")
     # Opening one output per file costs more than converting it, so the files are dealt out to all tasks first.
     objects = json_records.to_json_objects(deliveries.repartition(shuffle_tasks(spark), "file_id"))
-    lines = objects.sortWithinPartitions("file_name", "file_id", "record_no").select("file_name", "file_id", "json")
-    lines.write.mode("overwrite").partitionBy("file_name", "file_id").text(f"{output}/json")
+    labelled = objects.withColumn("file", F.concat_ws("@", "file_name", "file_id"))
+    lines = labelled.sortWithinPartitions("file", "record_no").select("file", "json")
+    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("file").text(f"{output}/json")
     return objects

@@ -40,7 +40,8 @@ def load_quantiles(readings: DataFrame, grid: DataFrame) -> DataFrame:
         F.sum("readings").alias("readings"),
         F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
-    quantiles = {f"p{percent}": F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)) for percent in (50, 90, 99)}
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for name, share in shares.items()}
     return merged.withColumns(quantiles).drop("sketch")
 
 
@@ -63,7 +64,8 @@ _SKETCHED = ("cell_hours", "country_lists")
 
 
 def _merged_summaries() -> list[Column]:
-    return [F.zeroifnull(F.sum("readings")).alias("readings"), *(F.hll_union_agg(name).alias(name) for name in _SKETCHED)]
+    unions = [F.hll_union_agg(name).alias(name) for name in _SKETCHED]
+    return [F.zeroifnull(F.sum("readings")).alias("readings"), *unions]
 
 
 def distinct_counts_between(summaries: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -1,7 +1,6 @@
 """Run the exports from input paths to an output folder. Each job returns the rows that it wrote.
 
-An input is a Parquet table if its path ends in `.parquet`, and Latin-1 CSV otherwise. For `multiline`, see
-`sources.csv_files.scan_csv_glob`.
+An input is a Parquet table if its path ends in `.parquet`, and Latin-1 CSV otherwise.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from gridflow.operators.columns import profile_columns
 from gridflow.plans.exports import calendar, flows
 from gridflow.session import materialize
 from gridflow.sources.csv_files import file_name_of, list_files, tag_source_file
-from gridflow.sources.inputs import holiday_table, is_table, open_dimension, open_readings, open_season
+from gridflow.sources.inputs import CsvStyle, holiday_table, is_table, open_dimension, open_readings, open_season
 from gridflow.sources.sinks import write_csv, write_csv_per_source
 from gridflow.sources.tables import typed_readings
 
@@ -31,14 +30,14 @@ def export_daytime_flow(
     output: str,
     months: Sequence[str] = flows.SUMMER_MONTHS,
     start_year: int = flows.FIRST_YEAR,
-    multiline: bool | None = None,
+    style: CsvStyle = CsvStyle(),
 ) -> DataFrame:
     """Strict export of a season's daytime readings, from a table or a folder of monthly files.
 
     The export's profile is computed and logged first. That pass converts every value, so bad text stops the job
     while the earlier export is still untouched.
     """
-    raw = open_season(spark, readings, months, start_year, multiline)
+    raw = open_season(spark, readings, months, start_year, style)
     export = flows.daytime_flow(raw, *_open_dimensions(spark, grid, weather), months, start_year)
     profile = profile_columns(export).collect()
     log.info("The export has %d rows.", profile[0].row_count)
@@ -49,20 +48,20 @@ def export_daytime_flow(
 
 
 def export_all_hours_flow(
-    spark: SparkSession, readings: str, grid: str, weather: str, output: str, multiline: bool | None = None
+    spark: SparkSession, readings: str, grid: str, weather: str, output: str, style: CsvStyle = CsvStyle()
 ) -> DataFrame:
     """Lenient export of all positive readings, with band rates and country counts."""
-    typed = typed_readings(open_readings(spark, readings, multiline))
+    typed = typed_readings(open_readings(spark, readings, style))
     export = flows.all_hours_flow(typed, *_open_dimensions(spark, grid, weather))
     write_csv(export, output)
     return export
 
 
 def export_enriched_readings(
-    spark: SparkSession, readings: str, grid: str, weather: str, output: str, multiline: bool | None = None
+    spark: SparkSession, readings: str, grid: str, weather: str, output: str, style: CsvStyle = CsvStyle()
 ) -> DataFrame:
     """Lenient export of all positive readings, without derived columns."""
-    typed = typed_readings(open_readings(spark, readings, multiline))
+    typed = typed_readings(open_readings(spark, readings, style))
     export = flows.enriched_readings(typed, *_open_dimensions(spark, grid, weather))
     write_csv(export, output)
     return export
@@ -75,13 +74,13 @@ def export_hourly_snapshot(
     grid: str,
     weather: str,
     output: str,
-    multiline: bool | None = None,
+    style: CsvStyle = CsvStyle(),
 ) -> DataFrame:
     """Export the first reading of each study cell and hour, as one CSV output per source file.
 
     `cells` is a list of ids or the path of a table of them. Outputs of files that `readings` does not match stay.
     """
-    raw = open_readings(spark, readings, multiline)
+    raw = open_readings(spark, readings, style)
     allowed = open_dimension(spark, "study_cells", cells) if isinstance(cells, str) else cells
     snapshot = flows.hourly_snapshot(typed_readings(raw), allowed, *_open_dimensions(spark, grid, weather))
     if is_table(readings):

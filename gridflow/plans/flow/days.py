@@ -50,7 +50,7 @@ def temperature_sensitivity(readings: DataFrame, weather: DataFrame, min_days: i
 
 
 def rolling_week_trend(readings: DataFrame) -> DataFrame:
-    """Each cell's mean daily level over the last seven calendar days, against the seven before. Silent days are skipped."""
+    """Each cell's mean level on the reported days among the last seven, against that of the seven before."""
     by_day = Window.partitionBy("grid_id").orderBy("day")
     week, prior_week = by_day.rangeBetween(-6, 0), by_day.rangeBetween(-13, -7)
     return (

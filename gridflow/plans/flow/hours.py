@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridflow.functions.aggregates import non_negative
 from gridflow.functions.bands import band_name, band_number
-from gridflow.functions.countries import country_list
+from gridflow.functions.countries import country_of, tokens
 from gridflow.functions.times import hour_number, hour_of, start_of_hour
 from gridflow.operators.filters import active
 from gridflow.operators.levels import CROWDED_LEVEL, hourly_levels, levels, reading_date
@@ -35,35 +35,21 @@ def cell_hourly_flow(readings: DataFrame) -> DataFrame:
 
 
 def band_averages(readings: DataFrame) -> DataFrame:
-    """Per cell, date and day band: true means of the counts, and the number of different home countries.
-
-    Each reading is spread into one row per country, and only the first of these carries its counts, so one scan
-    serves both the means and the distinct count.
-    """
-    is_first = F.coalesce("at", F.lit(0)) == 0
-    return (
-        active(readings)
-        .select("grid_id", reading_date(), band_number(F.col("clock_time")).alias("band"), "c2", "c4", "c7", "d1")
-        .groupBy("grid_id", "reading_date", "band", "d1")
-        .agg(
-            F.count("*").alias("readings"),
-            *(F.sum(non_negative(name)).alias(f"sum_{name}") for name in ("c2", "c4", "c7")),
-            *(F.count(non_negative(name)).alias(f"count_{name}") for name in ("c2", "c4", "c7")),
-        )
-        .select("*", F.posexplode_outer(country_list(F.col("d1"))).alias("at", "country"))
-        .groupBy("grid_id", "reading_date", "band")
-        .agg(
-            F.sum(F.when(is_first, F.col("readings"))).alias("readings"),
-            *(
-                F.try_divide(
-                    F.sum(F.when(is_first, F.col(f"sum_{name}"))), F.sum(F.when(is_first, F.col(f"count_{name}")))
-                ).alias(f"mean_{name}")
-                for name in ("c2", "c4", "c7")
-            ),
-            F.count_distinct("country").alias("countries"),
-        )
-        .withColumn("band", band_name(F.col("band")))
+    """Per cell, date and day band: true means of the counts, and the number of different home countries."""
+    keys = ["grid_id", "reading_date", "band"]
+    banded = active(readings).select("*", reading_date(), band_number(F.col("clock_time")).alias("band"))
+    means = banded.groupBy(*keys).agg(
+        F.count("*").alias("readings"),
+        *(F.avg(non_negative(name)).alias(f"mean_{name}") for name in ("c2", "c4", "c7")),
+    )
+    countries = (
+        banded.select(*keys, "d1")
+        .distinct()
+        .select(*keys, F.explode(tokens(F.col("d1"))).alias("token"))
+        .groupBy(*keys)
+        .agg(F.count_distinct(F.nullif(country_of(F.col("token")), F.lit(""))).alias("countries"))
     )
+    return means.join(countries, keys, "left").fillna({"countries": 0}).withColumn("band", band_name(F.col("band")))
 
 
 def daily_peak_hour(readings: DataFrame) -> DataFrame:
@@ -104,12 +90,12 @@ def crowding_episodes(readings: DataFrame, crowded_level: float = CROWDED_LEVEL,
 def fill_short_gaps(readings: DataFrame, max_gap_hours: int = 3) -> DataFrame:
     """Each cell's hourly levels, with gaps of up to `max_gap_hours` bridged by a straight line and marked `filled`."""
     series = Window.partitionBy("grid_id").orderBy("hour")
-    distance, step = F.col("distance"), F.col("step")
+    distance, step = F.col("next_hour") - F.col("hour"), F.col("step")
     steps = F.sequence(F.lit(0), F.when(distance <= max_gap_hours + 1, distance - 1).otherwise(0))
     bridged = F.col("level") + (F.col("next_level") - F.col("level")) * step / distance
     return (
         hourly_levels(readings)
-        .withColumns({"distance": F.lead("hour").over(series) - F.col("hour"), "next_level": F.lead("level").over(series)})
+        .withColumns({f"next_{name}": F.lead(name).over(series) for name in ("hour", "level")})
         .withColumn("step", F.explode(steps))
         .select(
             "grid_id",
@@ -127,5 +113,7 @@ def cell_load_percentiles(readings: DataFrame) -> DataFrame:
     return (
         exact_percentiles(loads, ["grid_id", "band"], "c2", list(names))
         .groupBy("grid_id", band_name(F.col("band")).alias("band"), F.col("size").alias("readings"))
-        .agg(*(F.max(F.when(F.col("percent") == percent, F.col("value"))).alias(name) for percent, name in names.items()))
+        .pivot("percent", list(names))
+        .max("value")
+        .withColumnsRenamed({str(percent): name for percent, name in names.items()})
     )

@@ -40,7 +40,7 @@ def town_daily_flow(readings: DataFrame, grid: DataFrame, weather: DataFrame, ho
 
 
 def flow_rollup(readings: DataFrame, grid: DataFrame) -> DataFrame:
-    """Roaming counts by town, place and month with subtotals. `level` tells a subtotal from an unknown town or place."""
+    """Roaming counts by town, place and month with subtotals. `level` tells a subtotal from an unknown name."""
     return (
         active(readings)
         .groupBy("grid_id", reading_month())
@@ -138,9 +138,10 @@ def visitor_mix_ratios(readings: DataFrame, grid: DataFrame, study_cells: DataFr
 
 
 def monthly_growth(readings: DataFrame, grid: DataFrame) -> DataFrame:
-    """Each town's growth on the month before and on the year before, over the cells that have a level in both months."""
+    """Each town's growth on the month before and on the year before, over the cells seen in both months."""
     by_month = Window.partitionBy("grid_id").orderBy("month_number")
     lags = {"month": 1, "year": 12}
+    earlier = {f"{name}_ago": F.max("level").over(by_month.rangeBetween(-lag, -lag)) for name, lag in lags.items()}
     comparisons = []
     for name in lags:
         then = F.col(f"{name}_ago")
@@ -149,7 +150,7 @@ def monthly_growth(readings: DataFrame, grid: DataFrame) -> DataFrame:
     return (
         monthly_levels(readings)
         .withColumn("month_number", F.year("month") * 12 + F.month("month"))
-        .withColumns({f"{name}_ago": F.max("level").over(by_month.rangeBetween(-lag, -lag)) for name, lag in lags.items()})
+        .withColumns(earlier)
         .transform(with_town, grid)
         .groupBy("town", "month")
         .agg(F.count("*").alias("cells"), F.sum("level").alias("total_level"), *comparisons)

@@ -28,9 +28,5 @@ def merge_readings(table: MergedTable, readings: DataFrame) -> None:
     The highest `record_id` of a key wins whether it is stored or new. The order of merges therefore does not matter,
     and repeating one changes nothing.
     """
-    arrived = located(readings)
-    table.revise(
-        uuid.uuid4().hex,
-        table.partitions_of(arrived),
-        lambda stored: current_readings(stored.unionByName(arrived.select(*stored.columns))),
-    )
+    arrived = located(readings).select(*table.columns)
+    table.revise(uuid.uuid4().hex, arrived, lambda stored: current_readings(stored.unionByName(arrived)))

@@ -13,12 +13,12 @@ from gridflow.plans.loading.current import current_table, merge_readings
 from gridflow.plans.loading.numbering import number_records
 from gridflow.plans.loading.validation import load_validated
 from gridflow.sources.csv_files import list_files
-from gridflow.sources.inputs import open_deliveries, open_dimension, open_readings
+from gridflow.sources.inputs import CsvStyle, open_deliveries, open_dimension, open_readings
 from gridflow.sources.sinks import read_table_or_empty, write_table
 from gridflow.sources.tables import SCHEMAS, Tables
 
 
-def import_table(spark: SparkSession, name: str, files: str, tables: str) -> None:
+def import_table(spark: SparkSession, name: str, files: str, tables: str, style: CsvStyle = CsvStyle()) -> None:
     """Load CSV files into the table `name` of the folder `tables`, on which all reports and streams run.
 
     Readings are appended, with ids that go on from the stored ones, the oldest file first. Any other table is replaced.
@@ -28,7 +28,7 @@ def import_table(spark: SparkSession, name: str, files: str, tables: str) -> Non
         stored = read_table_or_empty(spark, target, StructType.fromDDL(SCHEMAS[name]))
         (last_id,) = stored.agg(F.zeroifnull(F.max("record_id"))).first()
         paths = [file.path for file in sorted(list_files(spark, files), key=attrgetter("modified_ms", "path"))]
-        number_records(open_readings(spark, files), paths, last_id + 1).write.mode("append").parquet(target)
+        number_records(open_readings(spark, files, style), paths, last_id + 1).write.mode("append").parquet(target)
     elif name in ("reading_files", "note_files"):
         write_table(open_deliveries(spark, files), target)
     else:

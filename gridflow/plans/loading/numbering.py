@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridflow.operators.joins import lookup
 from gridflow.operators.ordered import sum_before
-from gridflow.session import materialize, materialize_as_table, run_folder
+from gridflow.session import materialize, materialize_as_table
 from gridflow.sources.csv_files import decoded_path
 
 
@@ -21,14 +21,15 @@ def number_records(raw: DataFrame, paths: Sequence[str], first_id: int = 1) -> D
     scanned = materialize(raw.select("record_id.*", *raw.drop("record_id").columns))
     split = ["file_path", "file_block_start"]
     files = raw.sparkSession.createDataFrame(list(enumerate(paths)), "file_number int, path string")
+    unlisted = F.raise_error(F.format_string("%s arrived during the import", "path"))
     offsets = (
         scanned.groupBy(*split)
         .agg(F.min("row").alias("first_row"), F.count("*").alias("rows"))
         .withColumn("path", decoded_path(F.col("file_path")))
         .join(files, "path", "left")
-        .withColumn("file_number", F.coalesce("file_number", F.raise_error(F.format_string("Unlisted file %s", "path"))))
+        .withColumn("file_number", F.coalesce("file_number", unlisted))
         .transform(sum_before, [], "file_block_start", F.col("file_number"), "rows", "rows_before")
         .select(*split, (first_id + F.col("rows_before") - F.col("first_row")).alias("offset"))
     )
-    numbered = lookup(scanned, materialize_as_table(offsets, run_folder(raw.sparkSession, "offsets")), split)
+    numbered = lookup(scanned, materialize_as_table(offsets), split)
     return numbered.withColumn("record_id", F.col("row") + F.col("offset")).select(*raw.columns)

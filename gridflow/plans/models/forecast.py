@@ -27,7 +27,7 @@ _MAX_EXPONENT = 700.0
 
 
 def _described_hours(readings: DataFrame, weather: DataFrame, holidays: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Hourly levels with their weather and `habit`: the log level that the cell's training hours suggest for such an hour."""
+    """Hourly levels with their weather and `habit`: the log level that the cell's training hours suggest."""
     hours = (
         hourly_levels(readings)
         .withColumn("hour_start", start_of_hour(F.col("hour")))
@@ -78,8 +78,10 @@ def forecast_hourly_flow(
     )
 
 
-def predict_crowding(readings: DataFrame, weather: DataFrame, holidays: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """For each hour from `cutoff` on that follows a reported one: the probability that it is crowded, and whether it was.
+def predict_crowding(
+    readings: DataFrame, weather: DataFrame, holidays: DataFrame, cutoff: dt.date = CUTOFF
+) -> DataFrame:
+    """For each hour from `cutoff` on that follows a reported one: the chance that it is crowded, and the outcome.
 
     The log level is regressed on the hour before, the cell's habit in both hours and the weather. The probability is
     the chance that a logistic error, as wide as the training errors, carries it over the line.

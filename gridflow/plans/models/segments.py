@@ -31,7 +31,7 @@ def visitor_segments(readings: DataFrame, segments: int = 8, passes: int = 6) ->
             "id", "terms", F.transform("weights", lambda count: count / F.col("mentions")).alias("weights")
         )
     )
-    shares = mixes.select(F.col("id").alias("grid_id"), F.inline(F.arrays_zip("terms", "weights")).alias("country", "share"))
+    shares = mixes.select("id", F.inline(F.arrays_zip("terms", "weights"))).toDF("grid_id", "country", "share")
     common = shares.groupBy("country").agg(F.sum("share").alias("mass")).orderBy(F.desc("mass"), "country")
     steering = common.limit(STEERING_COUNTRIES).toPandas()
     countries = pd.Index(steering["country"])
@@ -45,7 +45,7 @@ def visitor_segments(readings: DataFrame, segments: int = 8, passes: int = 6) ->
     def weigh(batch: pd.DataFrame) -> pd.Series:
         return pd.Series(list(_best_weights(as_matrix(batch, countries), loadings)))
 
-    cells = materialize(mixes.select(F.col("id").alias("grid_id"), weigh(F.struct("terms", "weights")).alias("weights")))
+    cells = materialize(mixes.select("id", weigh(F.struct("terms", "weights"))).toDF("grid_id", "weights"))
     return _full_table(cells, _all_loadings(shares, cells, segments), shares, segments)
 
 
@@ -81,7 +81,9 @@ def _improve_loadings(mixes: DataFrame, countries: pd.Index, loadings: np.ndarra
 def _all_loadings(shares: DataFrame, cells: DataFrame, segments: int) -> DataFrame:
     """`country, loadings`: the best loadings of every country, however rare, for the cells' final weights."""
     weights = [F.col("weights")[segment] for segment in range(segments)]
-    gram = np.reshape(cells.agg(*(F.sum(left * right) for left in weights for right in weights)).first(), (segments, -1))
+    each = cells.select("weights", F.posexplode("weights").alias("segment", "own"))
+    rows = each.groupBy("segment").agg(*(F.sum(F.col("own") * weight) for weight in weights)).collect()
+    gram = np.array([row[1:] for row in sorted(rows)])
 
     @F.pandas_udf("array<double>")
     def load(products: pd.Series) -> pd.Series:
@@ -103,5 +105,6 @@ def _full_table(cells: DataFrame, countries: DataFrame, shares: DataFrame, segme
         cells.withColumn("slice", F.pmod(F.hash("grid_id"), F.lit(slices)))
         .join(countries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))), "slice")
         .join(shares, ["grid_id", "country"], "left")
-        .select("grid_id", "country", F.zeroifnull("share").alias("share"), fitted.alias("fitted"), "weights", "loadings")
+        .fillna({"share": 0.0})
+        .select("grid_id", "country", "share", fitted.alias("fitted"), "weights", "loadings")
     )

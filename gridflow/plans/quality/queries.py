@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.plans.quality import fields, reporting
+from gridflow.plans.quality import dimensions, fields, reporting
 from gridflow.sources.tables import Tables
 
 
@@ -25,6 +25,12 @@ def join_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     return fields.join_key_audit(tables.readings, tables.grid, tables.weather)
 
 
+def dimension_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """List what should be corrected in the grid, the study cells, the weather and the holiday lists."""
+    tables = Tables(spark, folder)
+    return dimensions.dimension_issues(tables.grid, tables.study_cells, tables.weather, tables.holidays)
+
+
 def time_convention_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Count the readings on which UTC and clock time disagree about date, band or daytime."""
     return fields.time_convention_shift(Tables(spark, folder).readings)

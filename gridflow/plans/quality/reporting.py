@@ -13,13 +13,19 @@ from gridflow.operators.joins import lookup
 from gridflow.operators.levels import reading_date
 from gridflow.operators.ordered import max_before, number_runs
 from gridflow.plans.exports.calendar import STUDY_END, STUDY_START
+from gridflow.session import materialize_as_table
 
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
-    """The instants that a cell reported more than once. One version means plain repeats; more mean a conflict."""
+    """The instants that a cell reported more than once. One version means plain repeats; more mean a conflict.
+
+    Few instants repeat, so they are found from the keys alone, and only their records are compared in full.
+    """
     instant = ["grid_id", "clock_time"]
+    records = located(readings)
+    repeated = materialize_as_table(records.groupBy(*instant).count().where(F.col("count") > 1).drop("count"))
     return (
-        located(readings)
+        lookup(records, repeated, instant, "left_semi")
         .groupBy(*instant)
         .agg(
             F.count("*").alias("records"),
@@ -29,7 +35,6 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
             F.max("c2").alias("max_c2"),
             F.max("record_id").alias("last_record_id"),
         )
-        .where(F.col("records") > 1)
     )
 
 
@@ -39,8 +44,8 @@ def late_record_report(readings: DataFrame, busy_rows: int = 50_000, block_bits:
     The records of a cell with more than `busy_rows` are cut into blocks of `2 ** block_bits` successive ids. Ids are
     unique, so no task sorts more than that many rows of one cell.
     """
-    busy_cells = readings.groupBy("grid_id").count().where(F.col("count") > busy_rows)
-    arrivals = located(lookup(readings.select("record_id", "source_file", "grid_id", "clock_time"), busy_cells, "grid_id"))
+    busy_cells = materialize_as_table(readings.groupBy("grid_id").count().where(F.col("count") > busy_rows))
+    arrivals = located(lookup(readings, busy_cells, "grid_id"))
     block = F.when(F.col("count").isNotNull(), F.shiftright("record_id", block_bits))
     lateness = F.col("lateness")
     return (

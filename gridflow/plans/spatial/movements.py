@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridflow.functions.times import date_of, hour_number, start_of_hour
+from gridflow.functions.times import date_of, hour_number, month_of, start_of_hour
 from gridflow.operators.dimensions import cell_directory, cell_outlines
 from gridflow.operators.filters import active, compute_once, filter_allow_list
 from gridflow.plans.spatial.shapes import neighbour_pairs
-from gridflow.session import materialize
+from gridflow.session import materialize, materialize_as_table
 
 
 def hourly_balance(readings: DataFrame) -> DataFrame:
@@ -58,10 +58,11 @@ def _moves(balance: DataFrame, neighbours: DataFrame) -> DataFrame:
     coming = balance.where(F.col("arrivals") > noise).select(F.col("grid_id").alias("neighbour_id"), "hour", "arrivals")
     departures_around = F.sum("departures").over(Window.partitionBy("neighbour_id", "hour"))
     arrivals_around = F.sum("arrivals").over(Window.partitionBy("grid_id", "hour"))
+    moved = F.col("departures") * F.col("arrivals") / F.greatest(departures_around, arrivals_around)
     return (
-        leaving.join(neighbours.select("grid_id", "neighbour_id"), "grid_id")
+        leaving.join(neighbours, "grid_id")
         .join(coming, ["neighbour_id", "hour"])
-        .withColumn("visitors", F.col("departures") * F.col("arrivals") / F.greatest(departures_around, arrivals_around))
+        .withColumn("visitors", moved)
     )
 
 
@@ -77,6 +78,26 @@ def visitor_movements(readings: DataFrame, grid: DataFrame) -> DataFrame:
     )
 
 
+def town_movements(readings: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per month and pair of different towns: the visitors who crossed from one into the other, and where most did."""
+    pairs = neighbour_pairs(cell_outlines(grid), "town")
+    return (
+        _moves(materialize(hourly_balance(readings)), pairs)
+        .where(F.col("town") != F.col("neighbour_town"))
+        .withColumn("month", month_of(start_of_hour(F.col("hour"))))
+        .groupBy("month", "town", "neighbour_town", "grid_id", "neighbour_id")
+        .agg(F.sum("visitors").alias("visitors"))
+        .groupBy("month", F.col("town").alias("from_town"), F.col("neighbour_town").alias("to_town"))
+        .agg(
+            F.sum("visitors").alias("visitors"),
+            F.count("*").alias("crossings"),
+            F.max(F.struct("visitors", "grid_id", "neighbour_id")).alias("main"),
+        )
+        .withColumns({"main_from_id": F.col("main.grid_id"), "main_to_id": F.col("main.neighbour_id")})
+        .drop("main")
+    )
+
+
 def distinct_visitor_estimate(readings: DataFrame, grid: DataFrame, study_cells: DataFrame) -> DataFrame:
     """Per attraction (a named place within the study) and date: its different visitors, and how long they stayed.
 
@@ -92,7 +113,7 @@ def distinct_visitor_estimate(readings: DataFrame, grid: DataFrame, study_cells:
     pairs = neighbour_pairs(cell_outlines(grid)).select("grid_id", "neighbour_id")
     outward = materialize(pairs.join(members, "grid_id", "left_semi"))
     neighbours = outward.union(outward.select("neighbour_id", "grid_id")).distinct()
-    needed = members.select("grid_id").union(outward.select("neighbour_id"))
+    needed = materialize_as_table(members.select("grid_id").union(outward.select("neighbour_id")).distinct())
     balance = materialize(hourly_balance(filter_allow_list(readings, "grid_id", needed)))
 
     moved_inside = (

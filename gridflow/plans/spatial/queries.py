@@ -67,6 +67,12 @@ def visitor_movements(spark: SparkSession, folder: str) -> DataFrame:
     return movements.visitor_movements(tables.readings, tables.grid)
 
 
+def town_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate the monthly flow of visitors across each town border."""
+    tables = Tables(spark, folder)
+    return movements.town_movements(tables.readings, tables.grid)
+
+
 def distinct_visitor_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each attraction's daily visitors and their length of stay."""
     tables = Tables(spark, folder)

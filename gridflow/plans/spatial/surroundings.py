@@ -49,7 +49,8 @@ def study_catchments(readings: DataFrame, grid: DataFrame, study_cells: DataFram
         .agg(F.sum("cells").alias("cells"), F.sum("total_level").alias("total_level"))
         .join(study, ["x", "y"])
         .join(cell_levels, ["grid_id", "month"], "left")
-        .select("grid_id", "month", "cells", "total_level", (F.zeroifnull("level") / F.col("total_level")).alias("own_share"))
+        .withColumn("own_share", F.zeroifnull("level") / F.col("total_level"))
+        .select("grid_id", "month", "cells", "total_level", "own_share")
     )
 
 

@@ -11,8 +11,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,19 +25,24 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One sketch per date or per town and month fits in memory; the default of 128 groups would sort the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state has a row per cell, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 
 def build_session(
     app_name: str = "gridflow", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the library's defaults; `settings` take precedence over them."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    """Start a session. `SQL_DEFAULTS` apply only where neither `settings` nor the cluster says otherwise."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in SQL_DEFAULTS.items():
+        if not configured.contains(key) and key not in (settings or {}):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -67,11 +77,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_as_table(df: DataFrame, folder: str) -> DataFrame:
-    """Like `materialize`, but through Parquet files in `folder`.
+def materialize_as_table(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like `materialize`, but through Parquet files, so that Spark knows the result's true size.
 
-    Loops with self-joins need this form. A checkpoint inherits the size estimate of its plan, which such a loop
-    multiplies without end, whereas a table starts again from its true size.
+    A checkpoint inherits the estimate of its plan instead. That is far too high for a small result of a large scan,
+    and a loop with self-joins multiplies it without end. Such a loop can name a `folder` to use again.
     """
+    folder = folder or run_folder(df.sparkSession, "table")
     df.write.mode("overwrite").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

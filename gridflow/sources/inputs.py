@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridflow.functions.values import align_key, parse_timestamp_or_null, to_number_or_null
+from gridflow.functions.values import align_key, parse_timestamp_or_null, respell_time, to_number_or_null
 from gridflow.sources.csv_files import scan_csv_glob, scan_months
 from gridflow.sources.tables import SCHEMAS
 from gridflow.sources.whole_files import read_deliveries
@@ -42,24 +43,40 @@ def open_dimension(spark: SparkSession, name: str, path: str) -> DataFrame:
     )
 
 
-def open_readings(spark: SparkSession, pattern: str, multiline: bool | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class CsvStyle:
+    """What is known about the operator's CSV files of readings.
+
+    `multiline` says whether quoted fields hold line breaks; left open, an extra pass finds out.
+    `time_pattern` is a Spark datetime pattern for times that are not spelled the ISO way.
+    """
+
+    multiline: bool | None = None
+    time_pattern: str | None = None
+
+
+def open_readings(spark: SparkSession, pattern: str, style: CsvStyle = CsvStyle()) -> DataFrame:
     """Raw readings. Every CSV file must have the `REQUIRED_COLUMNS`, in any order."""
     if is_table(pattern):
         return spark.read.schema(SCHEMAS["readings"]).parquet(pattern)
-    return _as_readings(scan_csv_glob(spark, pattern, READING_COLUMNS, REQUIRED_COLUMNS, multiline=multiline))
+    text = scan_csv_glob(spark, pattern, READING_COLUMNS, REQUIRED_COLUMNS, multiline=style.multiline)
+    return _as_readings(text, style.time_pattern)
 
 
 def open_season(
-    spark: SparkSession, path: str, months: Sequence[str], start_year: int, multiline: bool | None = None
+    spark: SparkSession, path: str, months: Sequence[str], start_year: int, style: CsvStyle = CsvStyle()
 ) -> DataFrame:
     """Raw readings from a table, or from the season's monthly files in a folder, which need only `Datetime`."""
     if is_table(path):
         return open_readings(spark, path)
-    return _as_readings(scan_months(spark, path, months, start_year, READING_COLUMNS, ["Datetime"], multiline))
+    text = scan_months(spark, path, months, start_year, READING_COLUMNS, ["Datetime"], style.multiline)
+    return _as_readings(text, style.time_pattern)
 
 
-def _as_readings(text: DataFrame) -> DataFrame:
+def _as_readings(text: DataFrame, time_pattern: str | None) -> DataFrame:
     """The layout of the readings table, except that `record_id` is a struct that sorts in file order."""
+    if time_pattern:
+        text = text.withColumn("Datetime", respell_time(F.col("Datetime"), time_pattern))
     return text.select(
         F.col("record_order").alias("record_id"),
         "source_file",

@@ -58,26 +58,30 @@ class MergedTable:
         """The partitions in which `rows` belong."""
         return [value for (value,) in rows.select(self._partition).distinct().collect()]
 
-    def revise(self, change: str | int, partitions: Sequence[Any], revision: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of `partitions` by `revision` of them, exactly once for each name of a `change`."""
+    def revise(
+        self, change: str | int, touched: DataFrame | Sequence[Any], revision: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the rows of some partitions by `revision` of them, exactly once for each name of a `change`.
+
+        `touched` lists those partitions, or holds rows that belong in them.
+        """
         for note in self._storage.files(escape_glob(f"{self._folder}/pending")):
             self._publish(note.name)
-        if not partitions or self._storage.exists(f"{self._folder}/done/{change}"):
-            return
-        rows = revision(self.read(partitions)).select(*self.columns).withColumn("part", self._partition)
-        stage = self._storage.new_folder(f"{self._folder}/staged")
         if self.is_new():
             # There is nothing to lose yet, and the table counts as empty until `done` appears with its first note.
-            partitioned(rows, "part").parquet(f"{self._folder}/rows")
-            self._storage.write_text(f"{stage.path}/{change}", "")
-            self._storage.rename(stage.path, f"{self._folder}/done")
-            return
-        partitioned(rows, "part").parquet(f"{stage.path}/rows")
-        plan = {"stage": stage.path.rpartition("/")[2], "partitions": [str(value) for value in partitions]}
-        self._storage.write_text(f"{stage.path}/plan", json.dumps(plan))
-        self._storage.rename(f"{stage.path}/plan", f"{self._folder}/pending/{change}")
-        self._publish(change)
-        stage.remove()
+            self._write(revision(self.read()), f"{self._folder}/rows")
+            notes = self._storage.new_folder(f"{self._folder}/staged")
+            self._storage.write_text(f"{notes.path}/{change}", "")
+            self._storage.rename(notes.path, f"{self._folder}/done")
+        elif not self._storage.exists(f"{self._folder}/done/{change}"):
+            partitions = self.partitions_of(touched) if isinstance(touched, DataFrame) else touched
+            stage = self._storage.new_folder(f"{self._folder}/staged")
+            self._write(revision(self.read(partitions)), f"{stage.path}/rows")
+            plan = {"stage": stage.path.rpartition("/")[2], "partitions": [str(value) for value in partitions]}
+            self._storage.write_text(f"{stage.path}/plan", json.dumps(plan))
+            self._storage.rename(f"{stage.path}/plan", f"{self._folder}/pending/{change}")
+            self._publish(change)
+            stage.remove()
 
     def upsert(self, change: str | int, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert `rows`, each in place of any stored row with the same `keys`. Null keys are equal."""
@@ -86,7 +90,10 @@ class MergedTable:
             same_key = [stored[key].eqNullSafe(rows[key]) for key in keys]
             return stored.join(rows, same_key, "left_anti").unionByName(rows)
 
-        self.revise(change, self.partitions_of(rows), replace)
+        self.revise(change, rows, replace)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        partitioned(rows.select(*self.columns).withColumn("part", self._partition), "part").parquet(folder)
 
     def _publish(self, change: str | int) -> None:
         """Copy a staged change into the table. Doing so twice gives the same table."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridflow.functions.times import as_utc_clock
-from gridflow.operators.columns import named
+from gridflow.operators.columns import named, quoted
 from gridflow.session import shuffle_tasks
 from gridflow.sources.filesystem import Storage, escape_glob
 
@@ -29,7 +29,7 @@ def as_text(df: DataFrame) -> DataFrame:
             return F.concat(as_utc_clock(value).cast("string"), F.lit("+00:00"))
         return F.to_json(value) if type_name.startswith(("array", "map", "struct")) else value.cast("string")
 
-    return df.select(*(render(named(name), type_name).alias(name) for name, type_name in df.dtypes))
+    return df.withColumns({name: render(named(name), kind) for name, kind in df.dtypes if kind != "string"})
 
 
 def partitioned(df: DataFrame, column: str) -> DataFrameWriter:
@@ -62,14 +62,14 @@ def write_csv_per_source(
 
 def _replace_sources(text: DataFrame, folder: str, source: str, header: bool) -> None:
     """Ranges split a large source between tasks. Their number is fixed, since many tiny sources are much work too."""
-    spread = text.repartitionByRange(shuffle_tasks(text.sparkSession), source, F.hash(*map(named, text.columns)))
+    spread = text.repartitionByRange(shuffle_tasks(text.sparkSession), source, F.hash(*map(quoted, text.columns)))
     writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(source)
     writer.csv(folder, header=header, **CSV_DIALECT)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv` or `write_csv_per_source` wrote from a frame with this `schema`."""
-    all_text = ", ".join(f"`{name}` string" for name in schema.names)
+    all_text = ", ".join(f"{quoted(name)} string" for name in schema.names)
     text = spark.read.csv(escape_glob(folder), schema=all_text, header=True, multiLine=True, **CSV_DIALECT)
     return text.select(*(named(column.name).cast(column.dataType) for column in schema))
 
@@ -93,7 +93,7 @@ def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFram
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a table holds before its first write. The optimizer knows it to be empty and drops joins with it."""
-    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 def read_table_or_empty(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

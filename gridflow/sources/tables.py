@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.functions.values import parse_timestamp_or_null, text_or_null, to_number_or_null
@@ -29,10 +30,16 @@ COUNTS = ("c1", "c2", "c4", "c7")
 
 def typed_readings(raw: DataFrame) -> DataFrame:
     """Read raw readings leniently: add `clock_time`, make the counts doubles and a missing `d1` null."""
-    counts = {name: to_number_or_null(F.col(name)) for name in COUNTS if name in raw.columns}
-    return raw.withColumns(
-        {**counts, "d1": text_or_null(F.col("d1")), "clock_time": parse_timestamp_or_null(F.col("datetime"))}
-    )
+    return raw.withColumns(_conversions(tuple(name for name in COUNTS if name in raw.columns)))
+
+
+@cache
+def _conversions(counts: tuple[str, ...]) -> dict[str, Column]:
+    return {
+        **{name: to_number_or_null(F.col(name)) for name in counts},
+        "d1": text_or_null(F.col("d1")),
+        "clock_time": parse_timestamp_or_null(F.col("datetime")),
+    }
 
 
 @dataclass(frozen=True)
@@ -52,7 +59,8 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that picks up Parquet files as they are added."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        # By default Spark would pass over a new file whose time stamp is a week older than the others'.
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A plain path would have to be a folder; a pattern may also match a single file.

@@ -9,11 +9,13 @@ from __future__ import annotations
 from itertools import groupby
 from operator import attrgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.functions.csv_text import first_record, split_fields, split_records
 from gridflow.operators.filters import compute_once
+from gridflow.operators.joins import lookup
 from gridflow.sources.csv_files import LATIN_1, Patterns, list_files
 from gridflow.sources.filesystem import escape_glob
 
@@ -24,15 +26,16 @@ def read_deliveries(spark: SparkSession, patterns: Patterns) -> DataFrame:
     """The matching files as deliveries, empty ones included. Ids follow the time of the last change, then the path."""
     files = sorted(set(list_files(spark, patterns)), key=attrgetter("modified_ms", "path"))
     numbered = [
-        (modified_ms * _IDS_PER_MILLISECOND + rank, file.name, file.path)
+        {"file_id": modified_ms * _IDS_PER_MILLISECOND + rank, "file_name": file.name, **file._asdict()}
         for modified_ms, together in groupby(files, attrgetter("modified_ms"))
         for rank, file in enumerate(together)
     ]
-    listing = spark.createDataFrame(numbered, "file_id long, file_name string, path string")
+    listing = spark.createDataFrame(pa.Table.from_pylist(numbered))
     contents = spark.read.format("binaryFile").load([escape_glob(file.path) for file in files])
-    return listing.join(contents, "path", "left").select(
-        "file_id", "file_name", F.coalesce("content", F.lit(b"")).alias("file_bytes")
-    )
+    filled = lookup(contents.select("path", F.col("content").alias("file_bytes")), listing, "path", "inner")
+    # A scan gives no row for an empty file.
+    empty = listing.where(F.col("size") == 0).withColumn("file_bytes", F.lit(b""))
+    return filled.where(F.col("size") > 0).unionByName(empty).select("file_id", "file_name", "file_bytes")
 
 
 def is_csv_name() -> Column:

@@ -13,13 +13,13 @@ from gridflow.streaming.live import LiveTable
 from gridflow.streaming.revising import CrowdingIncidents, HourlySnapshot, SurgeAlerts
 
 LIVE_TABLES: dict[str, Callable[[Tables, str, str], LiveTable]] = {
-    "file-intake": lambda tables, output, grain: FileIntake(tables.spark, output),
-    "enriched-readings": lambda tables, output, grain: EnrichedExport(tables.spark, output, tables.grid, tables.weather),
-    "hourly-snapshot": lambda tables, output, grain: HourlySnapshot(tables.spark, output, tables.study_cells, grain),
-    "town-windows": lambda tables, output, grain: TownWindows(tables.spark, output, tables.grid, grain),
-    "cell-status": lambda tables, output, grain: CellStatus(tables.spark, output),
-    "crowding-incidents": lambda tables, output, grain: CrowdingIncidents(tables.spark, output, grain),
-    "surge-alerts": lambda tables, output, grain: SurgeAlerts(tables.spark, output, grain),
+    "file-intake": lambda tables, out, grain: FileIntake(tables.spark, out),
+    "enriched-readings": lambda tables, out, grain: EnrichedExport(tables.spark, out, tables.grid, tables.weather),
+    "hourly-snapshot": lambda tables, out, grain: HourlySnapshot(tables.spark, out, tables.study_cells, grain),
+    "town-windows": lambda tables, out, grain: TownWindows(tables.spark, out, tables.grid, grain),
+    "cell-status": lambda tables, out, grain: CellStatus(tables.spark, out),
+    "crowding-incidents": lambda tables, out, grain: CrowdingIncidents(tables.spark, out, grain),
+    "surge-alerts": lambda tables, out, grain: SurgeAlerts(tables.spark, out, grain),
 }
 
 

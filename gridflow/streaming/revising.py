@@ -48,7 +48,7 @@ class HourlySnapshot(LiveTable):
             return first_per_group(stored.unionByName(records), ["grid_id", "hour_start"], "record_id")
 
         with cached(records):
-            self._firsts.revise(batch, self._firsts.partitions_of(records), firsts)
+            self._firsts.revise(batch, records, firsts)
 
 
 class CrowdingIncidents(LiveTable):
@@ -81,8 +81,8 @@ class CrowdingIncidents(LiveTable):
             .select(*self._incidents.columns)
         )
         with cached(pieces):
-            periods = self._incidents.partitions_of(pieces.unionByName(self._stored_near(pieces)))
-            self._incidents.revise(batch, periods, lambda stored: self._string_together(stored.unionByName(pieces)))
+            touched = pieces.unionByName(self._stored_near(pieces))
+            self._incidents.revise(batch, touched, lambda stored: self._string_together(stored.unionByName(pieces)))
 
     def _stored_near(self, pieces: DataFrame) -> DataFrame:
         """The stored incidents that `pieces` might join, however long ago they began."""
@@ -147,16 +147,20 @@ class SurgeAlerts(LiveTable):
             self._alerts.revise(batch, periods, lambda stored: self._judge_again(stored, added, periods))
 
     def _judge_again(self, alerts: DataFrame, changed: DataFrame, periods: list) -> DataFrame:
-        """`alerts` with those of the `changed` hours, and of the hours after them, worked out anew."""
+        """`alerts` with those of the `changed` hours, and of the hours after them, worked out anew.
+
+        The others are kept as stored, because the hour on which one of them rests may lie outside `periods`.
+        """
         hour = ["grid_id", "hour_start"]
         start = F.col("hour_start")
         affected = changed.select("grid_id", F.explode(F.array(start, start + hours(1))).alias("hour_start"))
         series = Window.partitionBy("grid_id").orderBy("hour_start")
+        follows = F.lag(start).over(series) == start - hours(1)
         level, previous = F.col("level"), F.col("previous_level")
         raised = (
             self._totals.read(periods)
             .select(*hour, (F.col("total") / F.col("readings")).alias("level"))
-            .withColumn("previous_level", F.when(F.lag(start).over(series) == start - hours(1), F.lag(level).over(series)))
+            .withColumn("previous_level", F.when(follows, F.lag(level).over(series)))
             .where((level >= self._min_level) & (level >= self._factor * previous))
             .withColumn("ratio", level / previous)
         )

@@ -25,7 +25,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def awkward_spark(spark):
-    """A session as a cluster might hand it over: daylight saving, no ANSI mode, and nothing small enough to broadcast."""
+    """A session as a cluster might hand it over: daylight saving, no ANSI mode, and no broadcasts."""
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     session.conf.set("spark.sql.ansi.enabled", "false")

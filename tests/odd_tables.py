@@ -35,7 +35,8 @@ BAD_TIMES = [
     "2022-07-01 10:00\n",
     "Datetime",
 ]
-TOKENS = ["Alba", "ALBA", " alba ", "Éire", "éire", "Eire", "Côte, d'Or", 'The "Isles"', "", " ", "NA", "𝔸", "ｚ", "\tx"]
+COUNTRIES = ["Alba", "ALBA", " alba ", "Éire", "éire", "Eire", "Côte, d'Or", 'The "Isles"']
+TOKENS = [*COUNTRIES, "", " ", "NA", "𝔸", "ｚ", "\tx"]
 TOWNS = ["North", "North", "North ", "NORTH", "Évora", "Évora", "", None]
 HEADER = ["Grid_ID", "Datetime", "C2", "C4", "C7", "D1"]
 HOT_CELL = 8
@@ -83,7 +84,8 @@ def _fields(rng: random.Random, cell: int | None, time: dt.datetime, may_be_bad:
     level = 30 + 25 * ((cell or 0) % 5)
     written = time.isoformat(rng.choice(" T")) + rng.choice(["", "", "Z", "+01:00", "-09:30"])
     countries = ";".join(rng.choices(TOKENS, k=rng.choice([1, 2, 3, 4, 5]) if rng.random() < 0.995 else 300))
-    return [spoil(written, ODD_TIMES, BAD_TIMES), *map(number, (3 * level, level, 15, 10)), spoil(countries, [";"], [";;"])]
+    counts = map(number, (3 * level, level, 15, 10))
+    return [spoil(written, ODD_TIMES, BAD_TIMES), *counts, spoil(countries, [";"], [";;"])]
 
 
 def _readings(rng: random.Random) -> list[tuple]:
@@ -104,7 +106,7 @@ def _readings(rng: random.Random) -> list[tuple]:
 
 def _grid(rng: random.Random) -> list[tuple]:
     rows = [
-        (cell, rng.choice([f"Place {cell}", f"Place {cell}", f"Place {cell // 2}"]), rng.choice(TOWNS), square(n % 7 - 3, n // 7))
+        (cell, f"Place {rng.choice([cell, cell, cell // 2])}", rng.choice(TOWNS), square(n % 7 - 3, n // 7))
         for n, cell in enumerate(CELLS)
     ]
     return rows + [
@@ -149,7 +151,8 @@ def _reading_files(rng: random.Random) -> list[tuple]:
         writer.writerow(header)
         for _ in range(rng.choice([0, 3, 30, 30])):
             time = dt.datetime(2022, 6, 1, rng.randint(9, 11), rng.choice([0, 30]))
-            values = dict(zip(["Datetime", "C1", "C2", "C4", "C7", "D1"], _fields(random.Random(rng.randint(0, 25)), 1, time, True)))
+            fields = _fields(random.Random(rng.randint(0, 25)), 1, time, may_be_bad=True)
+            values = dict(zip(["Datetime", "C1", "C2", "C4", "C7", "D1"], fields))
             values["Grid_ID"] = rng.choice(["1", "1", "8", " 08", "+8", "8.0", "", "9" * 20, "33"])
             values["D1"] = rng.choice([values["D1"]] * 5 + ['two\r\nlines, "quoted"\\', " padded "])
             record = [values.get(name, "extra\nline") for name in header] + ["surplus"]

@@ -7,7 +7,7 @@ from gridflow.sources import csv_files, sinks
 from tests.compare import assert_same_rows, at, rows_of
 from tests.files import csv_records, json_records, listing, put
 
-AWKWARD_TEXT = [" padded ", 'a "quote", a comma', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", "#1 é😀", "NA"]
+AWKWARD_TEXT = [" padded ", '"quote", comma', "back\\slash\\", "l\nf", "cr\r\nlf", "lone\rcr", "#1 é😀", "NA"]
 
 
 def test_drifting_headers_are_bound_by_name(spark, tmp_path):

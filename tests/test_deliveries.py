@@ -26,16 +26,19 @@ def test_header_audit_reports_every_file(spark, tmp_path, capsys):
     }
     assert "observação" in capsys.readouterr().out
     assert main(["audit-headers", "--files", f"{tmp_path}/in/empty.csv"]) == 1
-    assert main(["audit-headers", "--files", f"{tmp_path}/in/sh*", "--required", "Datetime", "Grid_ID", "C2", "C4"]) == 0
+    fewer = ["--required", "Datetime", "Grid_ID", "C2", "C4"]
+    assert main(["audit-headers", "--files", f"{tmp_path}/in/sh*", *fewer]) == 0
 
 
 def test_deliveries_are_published_as_csv_and_json_and_refusals_explained(spark, tmp_path):
-    put(tmp_path / "in/good [é].csv", "D1,C7,C4,C2,Datetime,Grid_ID", '"a\r\nb",1,x,2.5,2022-07-01T10:00Z, 07', ",,,0,,7")
+    records = ['"a\r\nb",1,x,2.5,2022-07-01T10:00Z, 07', ",,,0,,7"]
+    put(tmp_path / "in/good [é].csv", "D1,C7,C4,C2,Datetime,Grid_ID", *records)
     put(tmp_path / "in/short.csv", "Grid_ID,Datetime,C2,C4", "7,2022-07-01,1,1")
     put(tmp_path / "in/empty.csv")
     put(tmp_path / "in/notes.txt", HEADER)
     grid = put(tmp_path / "grid.csv", "grelha_id,nome,freguesia,wkt", "7,Praça,Sé,")
-    jobs.export_deliveries(spark, f"{tmp_path}/in", grid, put(tmp_path / "w.csv", "datetime,temp,precip"), f"{tmp_path}/out")
+    weather = put(tmp_path / "weather.csv", "datetime,temp,precip")
+    jobs.export_deliveries(spark, f"{tmp_path}/in", grid, weather, f"{tmp_path}/out")
 
     (as_csv,), (as_json,) = csv_records(tmp_path / "out/csv"), json_records(tmp_path / "out/json")
     assert as_csv == {name: value or "" for name, value in as_json.items()}
@@ -50,7 +53,7 @@ def test_deliveries_are_published_as_csv_and_json_and_refusals_explained(spark,
 def test_conversion_to_json(spark, tmp_path):
     put(tmp_path / "in/a.csv", "id,name,id", "007,Belém,8", "1", '2,"",3,more,', encoding="utf-8")
     put(tmp_path / "in/latin.csv", "name", "Belém")
-    put(tmp_path / "out/json/file_name=gone.csv/part-0.txt", "{}")
+    put(tmp_path / "out/json/file=gone.csv@1/part-0.txt", "{}")
     assert main(["csv-to-json", "--files", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]) == 0
     assert json_records(tmp_path / "out/json") == [
         {"id": "8", "name": "Belém"},
@@ -66,7 +69,8 @@ def test_file_snapshots_follow_redeliveries_and_resume(spark, tmp_path, monkeypa
         return sorted(rows_of(stored.select("file_name", "c2")))
 
     for name, count in (("a", 1), ("b", 2), ("c", 3)):
-        put(tmp_path / f"in/{name}.csv", HEADER, f"1,2022-07-01 10:30,{count},,,", "1,2022-07-01 10:00,9,,,", arrived=10)
+        records = [f"1,2022-07-01 10:30,{count},,,", "1,2022-07-01 10:00,9,,,"]
+        put(tmp_path / f"in/{name}.csv", HEADER, *records, arrived=10)
     assert update(waves=2) == [("a.csv", 1), ("b.csv", 2), ("c.csv", 3)]
     first_state, output_of_c = listing(tmp_path / "out"), listing(tmp_path / "out/snapshots/file_name=c.csv")
     update()

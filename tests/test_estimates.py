@@ -83,7 +83,8 @@ def assert_nearly_nearest(found, vectors):
 
 def test_similar_cells_are_nearly_the_most_similar(spark, folder):
     listed = select(folder, "SELECT grid_id, country FROM listed")
-    assert_nearly_nearest(rows_of(queries.similar_cells(spark, folder)), pd.crosstab(listed["grid_id"], listed["country"]))
+    vectors = pd.crosstab(listed["grid_id"], listed["country"])
+    assert_nearly_nearest(rows_of(queries.similar_cells(spark, folder)), vectors)
 
 
 def test_the_search_adapts_to_unclustered_vectors_with_many_copies(spark):
@@ -108,7 +109,9 @@ def test_the_sample_is_stratified_fair_and_repeatable(spark, folder):
         FROM active WINDOW w AS (PARTITION BY grid_id, month)""",
     )
     drawn = sample.merge(population, on=["record_id", "grid_id", "month", "c2"], validate="one_to_one")
-    strata = drawn.groupby(["grid_id", "month"]).agg(rows=("size", "size"), weight=("weight", "sum"), whole=("size", "max"))
+    strata = drawn.groupby(["grid_id", "month"]).agg(
+        rows=("size", "size"), weight=("weight", "sum"), whole=("size", "max")
+    )
     assert len(drawn) == len(sample) and strata["whole"].sum() == len(population)
     assert (strata["rows"] == strata["whole"].clip(upper=10)).all() and np.allclose(strata["weight"], strata["whole"])
     chosen = drawn[drawn["size"] > 10]

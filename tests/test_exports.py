@@ -102,7 +102,14 @@ def test_the_daytime_export_needs_every_listed_month(run):
 def test_the_daytime_export_follows_utc_and_forgives_what_it_drops(run, tmp_path):
     put(tmp_path / "in/August2022.csv", "Datetime,C2,C4", "2022-08-02T00:30+01:00,5,1", "2022-08-02T09:30+01:00,7,oops")
     (record,) = run("daytime-flow", "--months", "August")
-    assert (record["Date_Time"], record["Grid_ID"], record["unique_countries"]) == ("2022-08-01 23:30:00+00:00", "", "0")
+    assert record["Date_Time"] == "2022-08-01 23:30:00+00:00"
+    assert (record["Grid_ID"], record["unique_countries"]) == ("", "0")
+
+
+def test_times_may_be_spelled_another_way(run, tmp_path):
+    put(tmp_path / "in/August2022.csv", HEADER, "6,02/08/2022 09:05,5,,,")
+    (record,) = run("daytime-flow", "--months", "August", "--time-pattern", "dd/MM/yyyy HH:mm")
+    assert record["Date_Time"] == "2022-08-02 09:05:00+00:00"
 
 
 def test_lenient_exports_read_bad_text_as_null(run):
@@ -111,7 +118,7 @@ def test_lenient_exports_read_bad_text_as_null(run):
     rates = {record["Roaming_Terminals"]: record["Average_Unique_Roaming"] for record in with_rates}
     assert [rates[count] for count in ("60.0", "8.0", "18.0", "30.0")] == ["10.0", "2.0", "3.0", "5.0"]
     plain = run("enriched-readings", "--no-multiline")
-    assert sorted(list(record.items()) for record in plain) == sorted(list(record.items())[:11] for record in with_rates)
+    assert sorted(list(row.items()) for row in plain) == sorted(list(row.items())[:11] for row in with_rates)
 
 
 def test_lenient_exports_still_need_all_six_columns(run, tmp_path):

@@ -64,7 +64,11 @@ def test_times_in_another_spelling(spark):
 
 @pytest.mark.parametrize(
     ("convert", "text"),
-    [(values.to_double, "1d"), (values.parse_timestamp_utc, "2023-02-30"), (lambda key: values.align_key(key, True), "7.0")],
+    [
+        (values.to_double, "1d"),
+        (values.parse_timestamp_utc, "2023-02-30"),
+        (lambda key: values.align_key(key, strict=True), "7.0"),
+    ],
 )
 def test_strict_conversions_name_the_bad_text(awkward_spark, convert, text):
     with pytest.raises(SparkRuntimeException, match=f"Not a valid .*'{text}'"):
@@ -100,12 +104,12 @@ def test_countries_are_cleaned_in_order(spark):
 
 
 def test_csv_text_splits_like_the_standard_library(spark):
-    rng = random.Random(1)
+    rng, pieces = random.Random(1), ['"', ",", "\n", "\r\n", " ", "\\", "é", "a"]
     files = ['a"b,c""\n\n,\r\n""\nlast', "\n\r\n"]
     for _ in range(200):
         text = io.StringIO()
         rows = [
-            ["".join(rng.choices(['"', ",", "\n", "\r\n", " ", "\\", "é", "a"], k=rng.randint(0, 4))) for _ in range(width)]
+            ["".join(rng.choices(pieces, k=rng.randint(0, 4))) for _ in range(width)]
             for width in rng.choices(range(4), k=4)
         ]
         csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"])).writerows(rows)

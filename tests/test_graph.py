@@ -52,7 +52,8 @@ def test_unknown_nodes_equal_the_mean_of_their_neighbours(spark, length, task_ed
     pairs = both_ways(chain(0, length) + [(1, 3), (1000, 0), (1000, 1001), (2000, 2001)])
     known = {0: 0.25, length - 1: 5000.0, 1001: 7.0}
     rows = [(a, a // 50, b, b // 50, known.get(b)) for a, b in pairs if a not in known]
-    filled = dict(rows_of(harmonic_fill(materialize(spark.createDataFrame(rows, f"{EDGES}, known double")), task_edges)))
+    edges = materialize(spark.createDataFrame(rows, f"{EDGES}, known double"))
+    filled = dict(rows_of(harmonic_fill(edges, task_edges)))
     expected = harmonic_values(pairs, known)
     assert set(filled) == set(expected) and 2000 not in filled
     assert np.allclose([filled[node] for node in expected], list(expected.values()), rtol=1e-4, atol=0)

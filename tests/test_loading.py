@@ -33,8 +33,9 @@ def test_imported_records_are_numbered_in_order_of_arrival(small_splits, tmp_pat
 def test_reports_run_on_imported_tables(spark, tmp_path):
     shapes = ['1,A,X,"POLYGON ((0 0, 1 0, 1 1, 0 0))"', '2,B,X,"POLYGON ((1 0, 2 0, 2 1, 1 0))"']
     grid = put(tmp_path / "grid.csv", "grelha_id,nome,freguesia,wkt", *shapes)
-    assert main(["import", "grid_cells", "--files", grid, "--tables", f"{tmp_path}/t"]) == 0
-    assert main(["report", "cell_neighbours", "--tables", f"{tmp_path}/t", "--output", f"{tmp_path}/o", "--form", "csv"]) == 0
+    tables = ["--tables", f"{tmp_path}/tables"]
+    assert main(["import", "grid_cells", "--files", grid, *tables]) == 0
+    assert main(["report", "cell_neighbours", *tables, "--output", f"{tmp_path}/o", "--form", "csv"]) == 0
     assert sorted(",".join(row.values()) for row in csv_records(tmp_path / "o")) == ["1,2,1,true", "2,1,1,true"]
 
 

@@ -32,7 +32,8 @@ def test_forecast(spark, folder, small_folder):
     hours = result.toPandas()
     assert np.isfinite(hours["predicted"]).all() and (hours["predicted"] >= 0).all()
     if folder == small_folder:
-        assert (hours["predicted"] - hours["actual"]).abs().mean() < 0.5 * (hours["baseline"] - hours["actual"]).abs().mean()
+        errors = hours[["predicted", "baseline"]].sub(hours["actual"], axis=0).abs().mean()
+        assert errors["predicted"] < 0.5 * errors["baseline"]
 
 
 def test_crowding_probabilities(spark, folder, small_folder):
@@ -74,7 +75,8 @@ def test_changing_what_a_model_must_not_see_changes_no_prediction(spark, tiny_fo
     tables = Tables(spark, tiny_folder)
 
     def tampered(column, start):
-        return tables.readings.withColumn(column, F.col(column) * F.when(F.col("clock_time") >= start, 0.5).otherwise(1))
+        factor = F.when(F.col("clock_time") >= start, 0.5).otherwise(1)
+        return tables.readings.withColumn(column, F.col(column) * factor)
 
     def forecasts(readings):
         return forecast.forecast_hourly_flow(readings, tables.weather, tables.holidays).drop("actual")
@@ -83,7 +85,8 @@ def test_changing_what_a_model_must_not_see_changes_no_prediction(spark, tiny_fo
         return imputation.impute_remaining_terminals(readings).drop("known_c4")
 
     def probabilities(readings):
-        return forecast.predict_crowding(readings, tables.weather, tables.holidays).select("hour_start", "grid_id", "probability")
+        cases = forecast.predict_crowding(readings, tables.weather, tables.holidays)
+        return cases.select("hour_start", "grid_id", "probability")
 
     assert_same_rows(rows_of(forecasts(tampered("c2", "2023-05-01"))), rows_of(forecasts(tables.readings)))
     assert_same_rows(rows_of(imputations(tampered("c4", "2023-05-01"))), rows_of(imputations(tables.readings)))
@@ -157,4 +160,5 @@ def test_visitor_segments(spark, folder, small_folder):
     assert (pd.DataFrame(weights).groupby(table["grid_id"]).nunique() == 1).all(axis=None)
     assert (pd.DataFrame(loadings).groupby(table["country"]).nunique() == 1).all(axis=None)
     if folder == small_folder:
-        assert ((table["fitted"] - table["share"]) ** 2).sum() <= 0.45 * ((shares - shares.mean()) ** 2).to_numpy().sum()
+        unexplained = ((table["fitted"] - table["share"]) ** 2).sum()
+        assert unexplained <= 0.45 * ((shares - shares.mean()) ** 2).to_numpy().sum()

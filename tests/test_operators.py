@@ -48,12 +48,14 @@ def test_first_of_an_hour_goes_by_arrival_and_unknown_times_form_one_hour(spark)
     times = ["2022-07-01 09:55", "2022-07-01 09:00", "2022-07-02 09:00", "bad", None]
     once = first_per_hour(typed(spark, [reading(1, time, 5) for time in times]), ["grid_id"], "clock_time", "record_id")
     twice = first_per_hour(once, ["grid_id"], "clock_time", "record_id")
-    assert sorted(row.record_id for row in once.collect()) == sorted(row.record_id for row in twice.collect()) == [1, 3, 4]
+    for kept in (once, twice):
+        assert sorted(row.record_id for row in kept.collect()) == [1, 3, 4]
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(awkward_spark, how):
-    facts = awkward_spark.createDataFrame([([1, 1, 2, 3, None][n % 5], n) for n in range(200)], "key int, record_id long")
+    rows = [([1, 1, 2, 3, None][number % 5], number) for number in range(200)]
+    facts = awkward_spark.createDataFrame(rows, "key int, record_id long")
     dimension = awkward_spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, label string")
     assert_same_rows(rows_of(lookup(facts, dimension, "key", how)), rows_of(facts.join(dimension, "key", how)))
 
@@ -72,7 +74,8 @@ def test_running_values_carry_over_between_blocks(spark):
 def test_percentiles_stay_exact_when_blocks_must_be_cut_again(spark):
     rng = random.Random(3)
     groups = {"close": [1 + rng.random() * 1e-9 for _ in range(300)], "ties": [2.0] * 99 + [1e300], "single": [0.25]}
-    df = spark.createDataFrame([(key, value) for key, values in groups.items() for value in values], "key string, v double")
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    df = spark.createDataFrame(rows, "key string, v double")
     expected = [
         (key, len(values), percent, sorted(values)[-(-len(values) * percent // 100) - 1])
         for key, values in groups.items()
@@ -96,7 +99,8 @@ def test_itemsets_match_a_count_of_every_subset(spark, task_rows):
 
 
 def test_a_linear_fit_copes_with_constant_and_absent_features(spark):
-    df = spark.createDataFrame([(x, 0.1, None, 3.0 + 2 * x) for x in range(7)], "x int, flat double, gone double, y double")
+    rows = [(x, 0.1, None, 3.0 + 2 * x) for x in range(7)]
+    df = spark.createDataFrame(rows, "x int, flat double, gone double, y double")
     model = fit_linear(df, "y", ["x", "flat", "gone"])
     assert model.slopes == pytest.approx({"x": 2, "flat": 0, "gone": 0}, abs=1e-6)
     assert df.agg(F.max(F.abs(model.predict() - F.col("y")))).first()[0] < 1e-6

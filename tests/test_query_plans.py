@@ -51,7 +51,8 @@ def test_the_snapshot_drops_repeats_before_its_only_shuffle(tables):
 
 
 def test_the_choice_of_months_reaches_the_scan(tables):
-    assert "PushedFilters: [In(source_file" in plan_of(flows.daytime_flow(tables.raw_readings, tables.grid, tables.weather))
+    export = flows.daytime_flow(tables.raw_readings, tables.grid, tables.weather)
+    assert "PushedFilters: [In(source_file" in plan_of(export)
 
 
 def test_reports_read_only_the_columns_they_use(tables):
@@ -62,7 +63,9 @@ def test_a_time_is_parsed_once_however_it_is_filtered_and_joined(tables):
     assert plan_of(towns.rain_effect(tables.readings, tables.grid, tables.weather)).count("regexp_extract(") == 1
 
 
-def test_a_cell_is_aggregated_before_any_window_sorts_it(tables):
-    for report in (hours.crowding_episodes, hours.fill_short_gaps, reporting.reporting_gaps, reporting.stuck_counter_runs):
-        steps = operators(report(tables.readings))
-        assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("Window")
+@pytest.mark.parametrize(
+    "report", [hours.crowding_episodes, hours.fill_short_gaps, reporting.reporting_gaps, reporting.stuck_counter_runs]
+)
+def test_a_cell_is_aggregated_before_any_window_sorts_it(tables, report):
+    steps = operators(report(tables.readings))
+    assert steps.index("HashAggregate") < steps.index("Exchange") < steps.index("Window")

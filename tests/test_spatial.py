@@ -19,9 +19,11 @@ def test_map_layers_hold_the_rows_as_geojson(spark, odd_folder, tmp_path):
     put(tmp_path / "month=1999-01-01/part-0.txt", "{}")
     rows = rows_of(jobs.export_map_layers(spark, odd_folder, str(tmp_path)))
     expected = select(
-        odd_folder, "SELECT month, grid_id, town, level, xs, ys FROM monthly JOIN outlines USING (grid_id) JOIN towns USING (grid_id)"
-    )
-    assert_same_rows([row[:-1] for row in rows], [(*row[:4], row.xs.tolist(), row.ys.tolist()) for row in expected.itertuples(False)])
+        odd_folder,
+        """SELECT month, grid_id, town, level, xs, ys
+        FROM monthly JOIN outlines USING (grid_id) JOIN towns USING (grid_id)""",
+    ).itertuples(False)
+    assert_same_rows([row[:-1] for row in rows], [(*row[:4], row.xs.tolist(), row.ys.tolist()) for row in expected])
     layers = {layer.name: json_records(layer) for layer in tmp_path.glob("month=*")}
     assert sum(map(len, layers.values())) == len(rows)
     for month, cell, town, level, xs, ys, text in rows:
@@ -43,7 +45,7 @@ def test_zones_and_steps_do_not_depend_on_the_blocks(spark, small_folder):
 
 def test_silent_cells_match_a_direct_solve(spark, folder):
     pairs = list(select(folder, "SELECT grid_id, neighbour_id FROM neighbours").itertuples(False, None))
-    cells = select(folder, "SELECT grid_id, avg(c2) AS level FROM outlines LEFT JOIN active USING (grid_id) GROUP BY ALL")
+    cells = select(folder, "SELECT grid_id, avg(c2) FROM outlines LEFT JOIN active USING (grid_id) GROUP BY ALL")
     known = dict(cells.dropna().itertuples(False, None))
     levels = known | harmonic_values(pairs, known)
     assert len(levels) > len(known)
@@ -53,7 +55,8 @@ def test_silent_cells_match_a_direct_solve(spark, folder):
 
 
 def test_departures_are_shared_out_among_the_neighbours_arrivals(spark):
-    grid = frame(spark, "grid_cells", [(cell, None, None, square(cell, 0)) for cell in (1, 2, 3, 9)])
+    towns = {1: "West", 2: "West", 3: "East", 9: "East"}
+    grid = frame(spark, "grid_cells", [(cell, None, town, square(cell, 0)) for cell, town in towns.items()])
     readings = [
         reading(2, "2022-07-01 09:00", 100, c7=0),
         reading(2, "2022-07-01 10:00", 70, c7=0),
@@ -62,7 +65,19 @@ def test_departures_are_shared_out_among_the_neighbours_arrivals(spark):
         reading(9, "2022-07-01 10:00", 50, c7=50),
     ]
     moves = rows_of(movements.visitor_movements(typed(spark, readings), grid))
-    assert_same_rows(moves, [(at("2022-07-01 10:00"), 2, 1, 10.0, 1 / 3, 0.5), (at("2022-07-01 10:00"), 2, 3, 20.0, 2 / 3, 0.5)])
+    hour = at("2022-07-01 10:00")
+    assert_same_rows(moves, [(hour, 2, 1, 10.0, 1 / 3, 0.5), (hour, 2, 3, 20.0, 2 / 3, 0.5)])
+    across = rows_of(movements.town_movements(typed(spark, readings), grid))
+    assert_same_rows(across, [(dt.date(2022, 7, 1), "West", "East", 20.0, 1, 2, 3)])
+
+
+def test_flows_between_towns_add_up_the_moves_across_their_border(spark, odd_folder):
+    town = select(odd_folder, "SELECT grid_id, town FROM towns").set_index("grid_id")["town"]
+    moves = queries.visitor_movements(spark, odd_folder).toPandas()
+    months = moves["hour_start"].map(lambda hour: dt.date(hour.year, hour.month, 1))
+    sums = moves.groupby([months, moves["from_id"].map(town), moves["to_id"].map(town)])["visitors"].sum()
+    expected = [(month, start, end, visitors) for (month, start, end), visitors in sums.items() if start != end]
+    assert_same_rows([row[:4] for row in rows_of(queries.town_movements(spark, odd_folder))], expected)
 
 
 def test_no_cell_gives_or_gets_more_than_it_counted(spark, folder):
@@ -82,7 +97,8 @@ def test_a_group_that_walks_through_an_attraction_is_counted_once(spark):
         reading(1, "2022-07-01 10:00", 10, c7=0),
         *[reading(2, f"2022-07-01 10:{minute}", 40, c7=30) for minute in (10, 20, 30)],
     ]
-    estimate = movements.distinct_visitor_estimate(typed(spark, readings), grid, frame(spark, "study_cells", [(1,), (2,), (2,)]))
+    study_cells = frame(spark, "study_cells", [(1,), (2,), (2,)])
+    estimate = movements.distinct_visitor_estimate(typed(spark, readings), grid, study_cells)
     assert rows_of(estimate) == [(None, "Park", dt.date(2022, 7, 1), 2, 50.0, 100.0, 50.0, 2.0)]
 
 

@@ -65,7 +65,8 @@ def test_shuffled_batches_with_a_repeated_one_give_the_batch_result(spark, tmp_p
     result = feed.run()
     assert_matches_sql(result, expected_sql(STREAMS[stream]), str(feed.tables))
     if stream == "file-intake":
-        assert FileIntake(spark, str(feed.output)).records().count() == sum(row.records or 0 for row in result.collect())
+        loaded = FileIntake(spark, str(feed.output)).records()
+        assert loaded.count() == sum(row.records or 0 for row in result.collect())
 
 
 def test_a_late_record_joins_two_incidents_across_midnight(spark, tmp_path):
