@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns what its statement does."""
+"""Every query that SQL can state returns what its statement does, and the others return nothing from nothing."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -27,21 +29,39 @@ SENSITIVE_TO_EMPTINESS = [
     "stream_surge_alerts",
 ]
 
+CASES = [
+    *((name, "spark", "tiny_folder") for name in STATED),
+    *((name, "awkward_spark", "odd_folder") for name in STATED),
+    *((name, "spark", "empty_folder") for name in SENSITIVE_TO_EMPTINESS),
+]
+
+
+def check(query, spark, folder):
+    result = query(spark, folder)
+    if statement := expected_sql(query):
+        assert_matches_sql(result, statement, folder)
+    else:
+        assert result.collect() == []
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_realistic_tables(spark, tiny_folder, name):
-    assert_matches_sql(QUERIES[name](spark, tiny_folder), expected_sql(QUERIES[name]), tiny_folder)
 
+@pytest.fixture(scope="module")
+def checks(request):
+    """The selected cases, already running. On tables this small a query leaves most cores idle, so several run at once.
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_tables_in_an_awkward_session(awkward_spark, odd_folder, name):
-    assert_matches_sql(QUERIES[name](awkward_spark, odd_folder), expected_sql(QUERIES[name]), odd_folder)
+    Streams have a lane of their own, because PySpark sets up its callbacks on first use without a lock.
+    """
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    batch_lanes, stream_lane = ThreadPoolExecutor(5), ThreadPoolExecutor(1)
+    yield {
+        (name, *fixtures): (stream_lane if name.startswith("stream_") else batch_lanes).submit(
+            check, QUERIES[name], *map(request.getfixturevalue, fixtures)
+        )
+        for name, *fixtures in selected
+    }
+    for lanes in (batch_lanes, stream_lane):
+        lanes.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTINESS)
-def test_on_empty_tables(spark, empty_folder, name):
-    result = QUERIES[name](spark, empty_folder)
-    if name in STATED:
-        assert_matches_sql(result, expected_sql(QUERIES[name]), empty_folder)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(checks, case):
+    checks[case].result()
