@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = (), task_edges:
     # A border edge counts as a loop here, so that its node is labelled even if it has no other edge.
     local = edges.withColumn("other", F.when(inside, F.col("other")).otherwise(F.col("node")))
     labels = materialize(_label_in_tasks(local, keys, ["block"]))
-    rest = materialize(_contract(edges.where(~inside), labels, keys))
+    rest = materialize(_between_components(edges.where(~inside), labels, keys))
     merges = []
     folder = run_folder(edges.sparkSession, "components")
     for step in count():
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = (), task_edges:
         if remaining <= task_edges:
             break
         merges.append(materialize_as_table(_random_merges(rest, keys, step), f"{folder}/merges-{step}"))
-        rest = materialize_as_table(_contract(rest, merges[-1], keys), f"{folder}/edges-{step % 2}")
+        rest = materialize_as_table(_between_components(rest, merges[-1], keys), f"{folder}/edges-{step % 2}")
     if remaining:
         merges.append(_label_in_tasks(rest, keys, []))
     for merge in merges:
@@ -87,7 +87,7 @@ def _relabel(df: DataFrame, column: str, labels: DataFrame, keys: Sequence[str])
     return df.join(renamed, [*keys, column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
-def _contract(edges: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _between_components(edges: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     relabelled = _relabel(_relabel(edges, "node", labels, keys), "other", labels, keys)
     return relabelled.where(F.col("node") != F.col("other")).select(*keys, "node", "other").distinct()
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridflow.plans.deliveries import audit, json_records, records
 from gridflow.plans.deliveries.snapshots import FileSnapshots
 from gridflow.plans.exports.flows import enriched_readings
-from gridflow.session import materialize, shuffle_tasks
+from gridflow.session import materialize
 from gridflow.sources.csv_files import scan_headers
 from gridflow.sources.inputs import REQUIRED_COLUMNS, is_table, open_deliveries, open_dimension
 from gridflow.sources.sinks import as_text, write_csv, write_json, write_table
@@ -72,14 +72,14 @@ def update_file_snapshots(
 
 
 def convert_csv_to_json(spark: SparkSession, files: str, output: str) -> DataFrame:
-    """Convert UTF-8 CSV files to JSON Lines, in record order, as `<output>/json/file=<name>@<id>`.
+    """Convert UTF-8 CSV files to JSON Lines, as `<output>/json/file=<name>@<id>`.
 
+    Each part file is in record order, and only a file of many thousand records has more than one part.
     Files that are not valid UTF-8 are listed in `<output>/undecodable`. Returns the objects that were written.
     """
     deliveries = open_deliveries(spark, files)
     write_csv(json_records.undecodable_files(deliveries), f"{output}/undecodable")
-    # Opening one output per file costs more than converting it, so the files are dealt out to all tasks first.
-    objects = json_records.to_json_objects(deliveries.repartition(shuffle_tasks(spark), "file_id"))
+    objects = json_records.to_json_objects(deliveries)
     labelled = objects.withColumn("file", F.concat_ws("@", "file_name", "file_id"))
     lines = labelled.sortWithinPartitions("file", "record_no").select("file", "json")
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -24,7 +24,7 @@ from gridflow.sources.whole_files import field, file_records, is_csv_name, with_
 
 
 def delivered_readings(files: DataFrame) -> DataFrame:
-    """Every record of the accepted deliveries as a typed reading, after the files' own columns. Nothing is shuffled."""
+    """Every record of the accepted deliveries as a typed reading, after the files' own columns."""
     text = {name.lower(): field(name) for name in ("Datetime", "C2", "C4", "C7", "D1")}
     raw = file_records(accepted_files(files)).withColumns({"grid_id": align_key(field("Grid_ID")), **text})
     return typed_readings(raw.drop("header", "fields"))

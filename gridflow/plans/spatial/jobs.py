@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.plans.spatial.shapes import map_features
+from gridflow.plans.spatial.shapes import geojson_feature, map_features
 from gridflow.session import materialize
 from gridflow.sources.sinks import partitioned
 from gridflow.sources.tables import Tables
@@ -14,5 +14,6 @@ def export_map_layers(spark: SparkSession, tables: str, output: str) -> DataFram
     """Write each cell's shape and monthly level as GeoJSON, one feature per line and one subfolder per month."""
     source = Tables(spark, tables)
     features = materialize(map_features(source.readings, source.grid))
-    partitioned(features.select("month", "feature"), "month").text(output)
+    layers = features.select("month", geojson_feature().alias("feature")).select("month", "feature.*")
+    partitioned(layers, "month").json(output, ignoreNullFields=False)
     return features

@@ -51,24 +51,21 @@ def cell_density(readings: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 def map_features(readings: DataFrame, grid: DataFrame) -> DataFrame:
-    """Per month and cell with an outline: its level, its coordinates, and both as one GeoJSON feature in metres."""
-    ring = F.transform("ring", lambda point: F.array(point.x, point.y))
-    feature = F.struct(
-        F.lit("Feature").alias("type"),
-        F.struct(F.lit("Polygon").alias("type"), F.array(ring).alias("coordinates")).alias("geometry"),
-        F.struct("grid_id", "month", "town", "mean_c2").alias("properties"),
-    )
+    """Per month and cell with an outline: its level, its coordinates, and both as the text of a GeoJSON feature."""
     return (
         monthly_levels(readings)
         .withColumnRenamed("level", "mean_c2")
         .join(cell_outlines(grid), "grid_id")
-        .select(
-            "month",
-            "grid_id",
-            "town",
-            "mean_c2",
-            F.col("ring.x").alias("xs"),
-            F.col("ring.y").alias("ys"),
-            F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"),
-        )
+        .select("month", "grid_id", "town", "mean_c2", F.col("ring.x").alias("xs"), F.col("ring.y").alias("ys"))
+        .withColumn("feature", F.to_json(geojson_feature(), {"ignoreNullFields": "false"}))
+    )
+
+
+def geojson_feature() -> Column:
+    """A row of `map_features` as a feature. Its coordinates stay in metres."""
+    ring = F.zip_with("xs", "ys", lambda x, y: F.array(x, y))
+    return F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("Polygon").alias("type"), F.array(ring).alias("coordinates")).alias("geometry"),
+        F.struct("grid_id", "month", "town", "mean_c2").alias("properties"),
     )

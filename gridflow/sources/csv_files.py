@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.functions.values import align_key, is_bad, parse_timestamp_or_null, text_or_null, to_number_or_null
-from gridflow.operators.columns import derive_columns, named, require_columns, union_by_name
+from gridflow.operators.columns import derive_columns, require_columns, union_by_name
 from gridflow.sources.filesystem import FileInfo, Storage, escape_glob
 
 LATIN_1 = "ISO-8859-1"

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,13 @@ COUNTS = ("c1", "c2", "c4", "c7")
 
 def typed_readings(raw: DataFrame) -> DataFrame:
     """Read raw readings leniently: add `clock_time`, make the counts doubles and a missing `d1` null."""
-    return raw.withColumns(_conversions(tuple(name for name in COUNTS if name in raw.columns)))
+    counts = tuple(name for name in COUNTS if name in raw.columns)
+    return raw.withColumns(_conversions(raw.sparkSession.sparkContext, counts))
 
 
-@cache
-def _conversions(counts: tuple[str, ...]) -> dict[str, Column]:
+@lru_cache(maxsize=4)
+def _conversions(context: SparkContext, counts: tuple[str, ...]) -> dict[str, Column]:
+    """Every query needs these, and building them takes hundreds of calls into the JVM of `context`."""
     return {
         **{name: to_number_or_null(F.col(name)) for name in counts},
         "d1": text_or_null(F.col("d1")),

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from gridflow.functions.csv_text import first_record, split_fields, split_records
 from gridflow.operators.filters import compute_once
 from gridflow.operators.joins import lookup
+from gridflow.session import shuffle_tasks
 from gridflow.sources.csv_files import LATIN_1, Patterns, list_files
 from gridflow.sources.filesystem import escape_glob
 
+RECORDS_PER_BLOCK = 20_000
 _IDS_PER_MILLISECOND = 1_000_000
 
 
@@ -52,12 +54,16 @@ def with_header(files: DataFrame, encoding: str = LATIN_1) -> DataFrame:
 def file_records(files: DataFrame, encoding: str = LATIN_1, keep_header: bool = False) -> DataFrame:
     """Replace `file_bytes` by one row per record, with `record_no` from 1 and the array `fields`.
 
-    With `keep_header`, the header comes too, as record 0.
+    The task that holds a file only finds where its records end. They are then dealt out in blocks, so that splitting
+    and converting fields, which is most of the work, is shared evenly however unequal the files are. With
+    `keep_header`, the header comes too, as record 0.
     """
     carried = [name for name in files.columns if name != "file_bytes"]
-    records = files.select(*carried, F.posexplode(split_records(F.decode("file_bytes", encoding))).alias("at", "text"))
-    return records.where(F.col("at") >= (0 if keep_header else 1)).select(
-        *carried, F.col("at").cast("long").alias("record_no"), split_fields(F.col("text")).alias("fields")
+    return (
+        files.select(*carried, F.posexplode(split_records(F.decode("file_bytes", encoding))).alias("at", "text"))
+        .where(F.col("at") >= (0 if keep_header else 1))
+        .repartition(shuffle_tasks(files.sparkSession), "file_id", F.floor(F.col("at") / RECORDS_PER_BLOCK))
+        .select(*carried, F.col("at").cast("long").alias("record_no"), split_fields(F.col("text")).alias("fields"))
     )
 
 

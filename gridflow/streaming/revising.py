@@ -91,7 +91,10 @@ class CrowdingIncidents(LiveTable):
             (F.min("first_time") - gap).alias("after"), (F.max("last_time") + gap).alias("before")
         )
         near = (F.col("last_time") > F.col("after")) & (F.col("first_time") < F.col("before"))
-        return self._incidents.read().join(reach, "grid_id").where(near).drop("after", "before")
+        # As a constant, the earliest such time lets the scan skip the files of long-finished incidents.
+        (earliest,) = reach.agg(F.min("after").cast("string")).first()
+        recent = self._incidents.read().where(F.col("last_time") > F.lit(earliest).cast("timestamp_ntz"))
+        return recent.join(reach, "grid_id").where(near).drop("after", "before")
 
     def _string_together(self, pieces: DataFrame) -> DataFrame:
         order = ["first_time", "last_time"]

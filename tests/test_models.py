@@ -2,14 +2,13 @@
 
 import numpy as np
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from gridflow.functions.bands import BANDS
 from gridflow.plans.models import cell_types, effects, forecast, imputation, queries
 from gridflow.sources.tables import Tables
 from tests.builders import frame, reading, typed
-from tests.compare import assert_same_rows, at, rows_of, select
+from tests.compare import assert_same_rows, rows_of, select
 
 
 def assert_cases(result, folder, statement):
