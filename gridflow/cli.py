@@ -94,6 +94,7 @@ OPTIONS = {
         "action": argparse.BooleanOptionalAction,
     },
     "time_pattern": {"help": "how times are spelled, if not the ISO way, such as 'dd/MM/yyyy HH:mm'"},
+    "split_above": {"help": "the size in bytes above which a file is split between tasks", "type": int},
     "source_files": {"help": "the names of the monthly files to merge", "nargs": "+"},
     "grain": {"help": "the period that one partition of the output covers", "choices": GRAINS},
     "waves": {"help": "in how many separately recorded parts to work", "type": int},

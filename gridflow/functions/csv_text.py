@@ -24,6 +24,12 @@ def first_record(text: Column) -> Column:
     return F.nullif(F.regexp_extract(text, _RECORD, 0), F.lit(""))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """True if a quoted field is still open at the end of the line, so that its record goes on in the next one."""
+    open_quote = r'"(?:[^"]++|"")*+'
+    return line.contains('"') & line.rlike(rf'\A(?:(?:{open_quote}"|(?!"))[^,]*+,)*+{open_quote}\z')
+
+
 def split_fields(record: Column) -> Column:
     """The fields of one record, with their quoting taken off."""
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -53,11 +52,10 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column with its position, type, the row count and the non-null count, from a single pass."""
     counts = df.agg(F.count("*").alias("row_count"), F.array(*map(F.count, map(quoted, df.columns))).alias("counts"))
-    layout = F.from_json(F.lit(json.dumps(df.dtypes)), "array<array<string>>")[F.col("at")]
     return counts.select("row_count", F.posexplode("counts").alias("at", "filled")).select(
         (F.col("at") + 1).alias("position"),
-        layout[0].alias("column_name"),
-        layout[1].alias("type_name"),
+        F.get(F.lit(df.columns), "at").alias("column_name"),
+        F.get(F.lit([type_name for _, type_name in df.dtypes]), "at").alias("type_name"),
         "row_count",
         "filled",
     )

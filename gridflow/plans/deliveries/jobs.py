@@ -15,7 +15,7 @@ from gridflow.session import materialize
 from gridflow.sources.csv_files import scan_headers
 from gridflow.sources.inputs import REQUIRED_COLUMNS, is_table, open_deliveries, open_dimension
 from gridflow.sources.sinks import as_text, write_csv, write_json, write_table
-from gridflow.sources.whole_files import is_csv_name, with_header
+from gridflow.sources.whole_files import is_csv_name, list_deliveries, with_header
 
 log = logging.getLogger(__name__)
 
@@ -71,15 +71,19 @@ def update_file_snapshots(
     return snapshots.rows()
 
 
-def convert_csv_to_json(spark: SparkSession, files: str, output: str) -> DataFrame:
+def convert_csv_to_json(
+    spark: SparkSession, files: str, output: str, split_above: int = json_records.SPLIT_ABOVE
+) -> DataFrame:
     """Convert UTF-8 CSV files to JSON Lines, as `<output>/json/file=<name>@<id>`.
 
-    Each part file is in record order, and only a file of many thousand records has more than one part.
-    Files that are not valid UTF-8 are listed in `<output>/undecodable`. Returns the objects that were written.
+    A modest file gives one part file, in record order; a large one gives several, in no order. Files that are not
+    valid UTF-8 are listed in `<output>/undecodable`. Returns the objects that were written.
     """
-    deliveries = open_deliveries(spark, files)
-    write_csv(json_records.undecodable_files(deliveries), f"{output}/undecodable")
-    objects = json_records.to_json_objects(deliveries)
+    if is_table(files):
+        objects, undecodable = json_records.convert_whole(open_deliveries(spark, files))
+    else:
+        objects, undecodable = json_records.convert_listed(spark, list_deliveries(spark, files), split_above)
+    write_csv(undecodable, f"{output}/undecodable")
     labelled = objects.withColumn("file", F.concat_ws("@", "file_name", "file_id"))
     lines = labelled.sortWithinPartitions("file", "record_no").select("file", "json")
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")

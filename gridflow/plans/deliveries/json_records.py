@@ -2,37 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.operators.filters import compute_once
 from gridflow.sources.csv_files import UTF_8
-from gridflow.sources.whole_files import file_records, with_header
+from gridflow.sources.large_files import inspect_files, line_records
+from gridflow.sources.whole_files import Delivery, file_records, read_deliveries, with_header
 
 # The key under which an object lists the fields that its record has beyond the header.
 SURPLUS_KEY = "null"
+SPLIT_ABOVE = 128 * 1024 * 1024
+
 
+class Conversion(NamedTuple):
+    """`objects` has `file_id, file_name, record_no, json`; `undecodable` names the files that are not valid UTF-8."""
 
-def undecodable_files(files: DataFrame) -> DataFrame:
-    """`file_id, file_name` of the files that are not valid UTF-8 and so are not converted."""
-    return files.where(~F.is_valid_utf8(F.col("file_bytes").cast("string"))).select("file_id", "file_name")
+    objects: DataFrame
+    undecodable: DataFrame
 
 
-def to_json_objects(files: DataFrame) -> DataFrame:
-    """`file_id, file_name, record_no, json`: one object per record, keyed by its file's header.
+def convert_whole(files: DataFrame) -> Conversion:
+    """One object per record of each file in a table of whole files, keyed by that file's header.
 
     A repeated name takes the value at its last position, and a field absent from a short record is null.
     """
-    decodable = files.where(F.is_valid_utf8(F.col("file_bytes").cast("string")))
-    width = F.array_size("header")
-    layouts = (
-        with_header(decodable, UTF_8)
-        .withColumn("names", F.array_distinct("header"))
-        .withColumn("places", F.transform("names", lambda name: width - F.array_position(F.reverse("header"), name)))
-        .transform(compute_once, "names", "places")
+    decodable = F.is_valid_utf8(F.col("file_bytes").cast("string"))
+    records = file_records(_with_keys(with_header(files.where(decodable), UTF_8)), UTF_8)
+    return Conversion(_as_objects(records), files.where(~decodable).select("file_id", "file_name"))
+
+
+def convert_listed(spark: SparkSession, files: Sequence[Delivery], split_above: int = SPLIT_ABOVE) -> Conversion:
+    """The same for files on storage. Those of more than `split_above` bytes are split between tasks.
+
+    Their records get no `record_no`. A file with line breaks inside quotes cannot be split and is read whole.
+    """
+    large = [file for file in files if file.size > split_above]
+    if not large:
+        return convert_whole(read_deliveries(spark, files))
+    inspected = inspect_files(spark, large).where("splittable")
+    split_ids = {file_id for (file_id,) in inspected.select("file_id").collect()}
+    whole = convert_whole(read_deliveries(spark, [file for file in files if file.file_id not in split_ids]))
+    records = line_records(_with_keys(inspected.where("decodable")), [file.path for file in large])
+    return Conversion(
+        whole.objects.unionByName(_as_objects(records.withColumn("record_no", F.lit(None).cast("long")))),
+        whole.undecodable.unionByName(inspected.where(~F.col("decodable")).select("file_id", "file_name")),
     )
-    values = F.transform("places", lambda place: F.get("fields", place.cast("int")))
-    records = file_records(layouts, UTF_8).withColumn("named", F.to_json(F.map_from_arrays("names", values)))
+
+
+def _with_keys(files: DataFrame) -> DataFrame:
+    """Add the header's distinct `names`, and the `places` of the fields that they take, counted from 0."""
+
+    def last_place(name: Column) -> Column:
+        return (F.array_size("header") - F.array_position(F.reverse("header"), name)).cast("int")
+
+    keyed = files.withColumn("names", F.array_distinct("header")).withColumn("places", F.transform("names", last_place))
+    return compute_once(keyed, "names", "places")
+
+
+def _as_objects(records: DataFrame) -> DataFrame:
+    width = F.array_size("header")
+    named = F.to_json(F.map_from_arrays("names", F.transform("places", lambda place: F.get("fields", place))))
     # A map holds one type of value, so the list of surplus fields is spliced in before the closing brace.
     with_surplus = F.concat(
         F.left("named", F.length("named") - 1),
@@ -41,11 +74,11 @@ def to_json_objects(files: DataFrame) -> DataFrame:
         F.lit("}"),
     )
     json = F.when(F.array_size("fields") > width, with_surplus).otherwise(F.col("named"))
-    return records.select("file_id", "file_name", "record_no", json.alias("json"))
+    return records.withColumn("named", named).select("file_id", "file_name", "record_no", json.alias("json"))
 
 
 def json_contents(objects: DataFrame) -> DataFrame:
-    """Take the objects of `to_json_objects` apart again: `field_names`, `field_values` and `surplus` of each."""
+    """Take the objects of a `Conversion` apart again: `field_names`, `field_values` and `surplus` of each."""
     has_surplus = F.col("json").endswith("]}")
     names, values = F.map_keys("members"), F.map_values("members")
     width = F.array_size(names) - has_surplus.cast("int")

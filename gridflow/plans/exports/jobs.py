@@ -86,8 +86,8 @@ def export_hourly_snapshot(
     if is_table(readings):
         files = raw.select("source_file").distinct()
     else:
-        names = [(file_name_of(file.path),) for file in list_files(spark, readings)]
-        files = spark.createDataFrame(names, "source_file string")
+        listing = spark.createDataFrame([(file.path,) for file in list_files(spark, readings)], "path string")
+        files = listing.select(file_name_of(listing.path).alias("source_file"))
     snapshot = materialize(snapshot)
     write_csv_per_source(snapshot, output, all_sources=tag_source_file(files))
     return snapshot

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridflow.operators.joins import lookup
 from gridflow.operators.ordered import sum_before
 from gridflow.session import materialize, materialize_as_table
-from gridflow.sources.csv_files import decoded_path
+from gridflow.sources.csv_files import listed_path
 
 
 def number_records(raw: DataFrame, paths: Sequence[str], first_id: int = 1) -> DataFrame:
@@ -25,7 +25,7 @@ def number_records(raw: DataFrame, paths: Sequence[str], first_id: int = 1) -> D
     offsets = (
         scanned.groupBy(*split)
         .agg(F.min("row").alias("first_row"), F.count("*").alias("rows"))
-        .withColumn("path", decoded_path(F.col("file_path")))
+        .withColumn("path", listed_path(F.col("file_path")))
         .join(files, "path", "left")
         .withColumn("file_number", F.coalesce("file_number", unlisted))
         .transform(sum_before, [], "file_block_start", F.col("file_number"), "rows", "rows_before")

@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import csv
 import io
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.functions.csv_text import ends_inside_quotes
 from gridflow.functions.values import align_key, is_bad, parse_timestamp_or_null, text_or_null, to_number_or_null
 from gridflow.operators.columns import derive_columns, require_columns, union_by_name
 from gridflow.sources.filesystem import FileInfo, Storage, escape_glob
@@ -36,9 +36,6 @@ MONTH_NAMES = (
 # Columns that say where a record came from. `record_order` sorts a file's records as they stand in it.
 ORIGIN = ("source_file", "record_order")
 
-# The last part of a path. The part files in a folder called `*.csv` count as one file of that name.
-_FILE_NAME = r"(?<=/)(?:[^/]*\.csv(?=/[^/]*$)|[^/]*$)"
-
 Patterns = str | Sequence[str]
 
 
@@ -111,20 +108,20 @@ def scan_csv_glob(
     unsplittable = _files_with_quoted_breaks(spark, [file.path for file in files]) if multiline is None else set()
     groups = defaultdict(list)
     for file in files:
-        groups[tuple(file.header), bool(multiline) or _without_scheme(file.path) in unsplittable].append(file.path)
+        groups[tuple(file.header), bool(multiline) or file.path in unsplittable].append(file.path)
     scans = (_scan_alike(spark, paths, header, columns, encoding, whole) for (header, whole), paths in groups.items())
     return union_by_name(scans).toDF(*columns, *ORIGIN)
 
 
 def _files_with_quoted_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str]:
-    ends_inside_quotes = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
-    lines = spark.read.text([escape_glob(path) for path in paths])
-    broken = lines.where(F.col("value").contains('"') & F.col("value").rlike(ends_inside_quotes))
-    return {_without_scheme(unquote(uri)) for (uri,) in broken.select("_metadata.file_path").distinct().collect()}
+    broken = scan_lines(spark, paths).where(ends_inside_quotes(F.col("line")))
+    return {path for (path,) in broken.select("path").distinct().collect()}
 
 
-def _without_scheme(path: str) -> str:
-    return path.partition(":")[2].lstrip("/")
+def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """`path, line` for every line of the listed files that is not empty."""
+    lines = spark.read.text([escape_glob(path) for path in paths]).where(F.col("value") != "")
+    return lines.select(listed_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
 
 
 def _scan_alike(
@@ -148,18 +145,19 @@ def _scan_alike(
     )
 
 
-def _scanned_file_name() -> Column:
-    return F.regexp_extract(decoded_path(F.col("_metadata.file_path")), _FILE_NAME, 0)
+def file_name_of(path: Column) -> Column:
+    """The last part of a path. The part files in a folder called `*.csv` count as one file of that name."""
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.when(folder.endswith(".csv"), folder).otherwise(F.substring_index(path, "/", -1))
 
 
-def decoded_path(uri: Column) -> Column:
+def listed_path(uri: Column) -> Column:
     """A path as a scan reports it, which is percent-encoded except for plus signs, in the spelling of a listing."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
 
 
-def file_name_of(path: str) -> str:
-    """The `source_file` that the records at `path` get."""
-    return re.search(_FILE_NAME, path).group()
+def _scanned_file_name() -> Column:
+    return listed_path(file_name_of(F.col("_metadata.file_path")))
 
 
 def scan_csv_columns(

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from gridflow.functions.values import align_key, parse_timestamp_or_null, respell_time, to_number_or_null
 from gridflow.sources.csv_files import scan_csv_glob, scan_months
 from gridflow.sources.tables import SCHEMAS
-from gridflow.sources.whole_files import read_deliveries
+from gridflow.sources.whole_files import list_deliveries, read_deliveries
 
 # The columns that every file of readings must have, in the agreed order.
 REQUIRED_COLUMNS = ("Grid_ID", "Datetime", "C2", "C4", "C7", "D1")
@@ -89,7 +89,7 @@ def open_deliveries(spark: SparkSession, pattern: str) -> DataFrame:
     """Whole files as rows, from a table of deliveries or from the files that match `pattern`."""
     if is_table(pattern):
         return spark.read.schema(SCHEMAS["reading_files"]).parquet(pattern)
-    return read_deliveries(spark, pattern)
+    return read_deliveries(spark, list_deliveries(spark, pattern))
 
 
 def holiday_table(spark: SparkSession, lists: Mapping[int | str, Iterable[dt.date | str]]) -> DataFrame:

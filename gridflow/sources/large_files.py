@@ -1,0 +1,48 @@
+"""UTF-8 CSV files that are too large to be held whole, read line by line in as many tasks as they need.
+
+Records come as arrays of fields, as from `whole_files`, so a file converts the same way whatever its size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridflow.functions.csv_text import ends_inside_quotes, split_fields
+from gridflow.operators.filters import compute_once
+from gridflow.operators.joins import lookup
+from gridflow.session import materialize_as_table
+from gridflow.sources.csv_files import UTF_8, scan_headers, scan_lines
+from gridflow.sources.filesystem import escape_glob
+from gridflow.sources.whole_files import Delivery, as_listing
+
+
+def inspect_files(spark: SparkSession, files: Sequence[Delivery]) -> DataFrame:
+    """The listing with each file's `header`, its `header_lines`, and whether it is `splittable` and `decodable`."""
+    paths = [file.path for file in files]
+    headers = scan_headers(spark, [escape_glob(path) for path in paths], UTF_8).select("path", "header")
+    described = materialize_as_table(as_listing(spark, files).join(headers, "path"))
+    line = F.col("line")
+    return materialize_as_table(
+        lookup(scan_lines(spark, paths), described, "path")
+        .groupBy(*described.columns)
+        .agg(
+            F.count_if(split_fields(line) == F.col("header")).alias("header_lines"),
+            (~F.bool_or(ends_inside_quotes(line))).alias("splittable"),
+            F.bool_and(F.is_valid_utf8(line)).alias("decodable"),
+        )
+    )
+
+
+def line_records(inspected: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """One row per record of the splittable files in `inspected`, which lie at `paths`, with the array `fields`.
+
+    A task cannot tell a file's header from a later copy of it, which is a record. So all lines that equal the header
+    are dropped, and one fewer are put back.
+    """
+    lines = lookup(scan_lines(inspected.sparkSession, paths), inspected, "path", "inner")
+    records = compute_once(lines.withColumn("fields", split_fields(F.col("line"))).drop("line"), "fields")
+    copies = inspected.withColumn("fields", F.explode(F.array_repeat("header", F.col("header_lines").cast("int") - 1)))
+    return records.where(F.col("fields") != F.col("header")).unionByName(copies)

@@ -1,13 +1,15 @@
 """Deliveries: many modest CSV files, each with its own header, as rows of `file_id, file_name, file_bytes`.
 
 A higher `file_id` arrived later, and a name comes again when its file is delivered anew. Spark limits one binary
-value to 2 GB; files beyond that belong to `csv_files`, which splits them between tasks.
+value to 2 GB; files beyond that belong to `csv_files` or `large_files`, which split them between tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import groupby
 from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,20 +26,39 @@ RECORDS_PER_BLOCK = 20_000
 _IDS_PER_MILLISECOND = 1_000_000
 
 
-def read_deliveries(spark: SparkSession, patterns: Patterns) -> DataFrame:
-    """The matching files as deliveries, empty ones included. Ids follow the time of the last change, then the path."""
+class Delivery(NamedTuple):
+    """A delivered file on storage."""
+
+    file_id: int
+    file_name: str
+    path: str
+    size: int
+
+
+def list_deliveries(spark: SparkSession, patterns: Patterns) -> list[Delivery]:
+    """The matching files, with ids that follow the time of their last change, then their path."""
     files = sorted(set(list_files(spark, patterns)), key=attrgetter("modified_ms", "path"))
-    numbered = [
-        {"file_id": modified_ms * _IDS_PER_MILLISECOND + rank, "file_name": file.name, **file._asdict()}
+    return [
+        Delivery(modified_ms * _IDS_PER_MILLISECOND + rank, file.name, file.path, file.size)
         for modified_ms, together in groupby(files, attrgetter("modified_ms"))
         for rank, file in enumerate(together)
     ]
-    listing = spark.createDataFrame(pa.Table.from_pylist(numbered))
-    contents = spark.read.format("binaryFile").load([escape_glob(file.path) for file in files])
-    filled = lookup(contents.select("path", F.col("content").alias("file_bytes")), listing, "path", "inner")
+
+
+def as_listing(spark: SparkSession, files: Sequence[Delivery]) -> DataFrame:
+    """The deliveries as rows. Going through Arrow lets Spark know how small they are."""
+    columns = {name: [getattr(file, name) for file in files] for name in Delivery._fields}
+    return spark.createDataFrame(pa.table(columns), "file_id long, file_name string, path string, size long")
+
+
+def read_deliveries(spark: SparkSession, files: Sequence[Delivery]) -> DataFrame:
+    """The deliveries with their contents, empty ones included."""
+    listing = as_listing(spark, files)
+    contents = spark.read.format("binaryFile").load([escape_glob(file.path) for file in files if file.size])
+    filled = lookup(contents.select("path", F.col("content").alias("file_bytes")), listing, "path")
     # A scan gives no row for an empty file.
     empty = listing.where(F.col("size") == 0).withColumn("file_bytes", F.lit(b""))
-    return filled.where(F.col("size") > 0).unionByName(empty).select("file_id", "file_name", "file_bytes")
+    return filled.unionByName(empty).select("file_id", "file_name", "file_bytes")
 
 
 def is_csv_name() -> Column:

@@ -50,19 +50,32 @@ def test_deliveries_are_published_as_csv_and_json_and_refusals_explained(spark,
     }
 
 
-def test_conversion_to_json(spark, tmp_path):
-    put(tmp_path / "in/a.csv", "id,name,id", "007,Belém,8", "1", '2,"",3,more,', encoding="utf-8")
+@pytest.mark.parametrize("split_above", ["1000", "0"], ids=["whole", "split"])
+def test_conversion_to_json(spark, tmp_path, split_above):
+    put(tmp_path / "in/a é.csv", "id,name,id", "007,Belém,8", "", " ", '2,"",3,more,', "id,name,id", encoding="utf-8")
+    put(tmp_path / "in/broken.csv", "note", '"two\nlines"')
     put(tmp_path / "in/latin.csv", "name", "Belém")
+    put(tmp_path / "in/empty.csv")
     put(tmp_path / "out/json/file=gone.csv@1/part-0.txt", "{}")
-    assert main(["csv-to-json", "--files", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]) == 0
+    paths = ["--files", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]
+    assert main(["csv-to-json", *paths, "--split-above", split_above]) == 0
     assert json_records(tmp_path / "out/json") == [
         {"id": "8", "name": "Belém"},
         {"id": None, "name": None},
         {"id": "3", "name": "", "null": ["more", ""]},
+        {"id": "id", "name": "name"},
+        {"note": "two\nlines"},
     ]
     assert [row["file_name"] for row in csv_records(tmp_path / "out/undecodable")] == ["latin.csv"]
 
 
+def test_one_large_file_is_converted_by_many_tasks(small_splits, tmp_path):
+    path = put(tmp_path / "large.csv", "id", *map(str, range(900)))
+    jobs.convert_csv_to_json(small_splits, path, f"{tmp_path}/out", split_above=1000)
+    assert sorted(int(record["id"]) for record in json_records(tmp_path / "out/json")) == list(range(900))
+    assert len(list(tmp_path.glob("out/json/*/part-*"))) > 3
+
+
 def test_file_snapshots_follow_redeliveries_and_resume(spark, tmp_path, monkeypatch):
     def update(waves=1):
         stored = jobs.update_file_snapshots(spark, f"{tmp_path}/in", [1], f"{tmp_path}/out", waves)
