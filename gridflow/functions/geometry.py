@@ -28,6 +28,12 @@ def is_closed(ring: Column) -> Column:
     return F.element_at(ring, 1) == F.element_at(ring, -1)
 
 
+def vertex_number(x: Column, y: Column) -> Column:
+    """A number from zero up that no other point has, given that coordinates have seven digits at most."""
+    limit = 10**7
+    return (x + limit) * (2 * limit) + (y + limit)
+
+
 def ring_moments(ring: Column) -> Column:
     """The shoelace sums `(area2, x6, y6)`: twice the signed area, and six times its two first moments.
 

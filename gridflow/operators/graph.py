@@ -32,9 +32,9 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = (), task_edges:
     which shrinks the graph by a constant factor each time.
     """
     inside = F.col("block") == F.col("other_block")
-    # A border edge counts as a loop here, so that its node is labelled even if it has no other edge.
-    local = edges.withColumn("other", F.when(inside, F.col("other")).otherwise(F.col("node")))
-    labels = materialize(_label_in_tasks(local, keys, ["block"]))
+    # A node's border edges count as one loop here, so that it is labelled even if it has no other edge.
+    loops = edges.where(~inside).select(*keys, "block", "node").distinct().withColumn("other", F.col("node"))
+    labels = materialize(_label_in_tasks(union_by_name([edges.where(inside), loops]), keys, ["block"]))
     rest = materialize(_between_components(edges.where(~inside), labels, keys))
     merges = []
     folder = run_folder(edges.sparkSession, "components")
@@ -93,14 +93,14 @@ def _between_components(edges: DataFrame, labels: DataFrame, keys: Sequence[str]
 
 
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """`node, steps, source` for every node that can be reached from `sources`, which are rows of `node, block`.
+    """`node, steps, source` for every node that can be reached from `sources`: rows of `node, block, source`.
 
-    Of equally near sources the least is taken. A pass works only on the blocks into which the pass before brought a
-    better path, and there are as many passes as a shortest path crosses borders. `edges` should be materialized.
+    Of equally near ones the least `source` is taken. A pass works only on the blocks into which the pass before
+    brought a better path, so there are as many as a shortest path crosses borders. `edges` should be materialized.
     """
     inside = F.col("block") == F.col("other_block")
     inner, borders = edges.where(inside), edges.where(~inside)
-    offers = sources.select("block", "node", F.lit(0).alias("steps"), F.col("node").alias("source"))
+    offers = sources.select("block", "node", F.lit(0).alias("steps"), "source")
     best_on_borders = offers.limit(0)
     passes = []
     while True:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.functions.geometry import vertex_number
 from gridflow.operators.dimensions import cell_outlines
 from gridflow.operators.graph import connected_components, nearest_sources
 from gridflow.operators.harmonic import harmonic_fill
@@ -15,80 +14,74 @@ from gridflow.plans.spatial.shapes import neighbour_pairs
 from gridflow.session import materialize
 
 
-@dataclass(frozen=True)
-class CellGraph:
-    """The cells with an outline as `nodes` (`node, block`), and their neighbours as `edges` for `operators.graph`."""
-
-    nodes: DataFrame
-    edges: DataFrame
+def blocked_cells(grid: DataFrame, tile_m: int = 25_600, block_points: int = 200_000) -> DataFrame:
+    """`grid_id, ring, node, block` for the cells with an outline, as the graph operators need them.
 
-
-def cell_graph(grid: DataFrame, tile_m: int = 12_800, block_cells: int = 20_000) -> CellGraph:
-    """Build the graph with one block per square tile of the map. A tile with over `block_cells` cells is split."""
+    A block is a square tile of the map, cut further if its outlines have over `block_points` points. Nodes are
+    numbered from zero up, which leaves the negative numbers for vertices.
+    """
     corner = F.col("ring")[0]
+    tile = F.xxhash64(F.floor(corner.x / tile_m), F.floor(corner.y / tile_m))
     tiled = materialize(
-        cell_outlines(grid).select(
-            "grid_id", "ring", F.xxhash64(F.floor(corner.x / tile_m), F.floor(corner.y / tile_m)).alias("tile")
-        )
-    )
-    parts = tiled.groupBy("tile").agg(F.ceil(F.count("*") / block_cells).alias("parts"))
-    cells = tiled.join(parts, "tile").withColumn("block", F.xxhash64("tile", F.pmod(F.hash("grid_id"), "parts")))
-    pairs = neighbour_pairs(cells, "block").select("grid_id", "block", "neighbour_id", "neighbour_block")
-    return CellGraph(
-        nodes=cells.select(F.col("grid_id").alias("node"), "block"),
-        edges=pairs.toDF("node", "block", "other", "other_block"),
+        cell_outlines(grid).select("grid_id", "ring", F.monotonically_increasing_id().alias("node"), tile.alias("tile"))
     )
+    parts = tiled.groupBy("tile").agg(F.ceil(F.sum(F.array_size("ring")) / block_points).alias("parts"))
+    block = F.xxhash64("tile", F.pmod(F.hash("grid_id"), "parts"))
+    return tiled.join(parts, "tile").select("grid_id", "ring", "node", block.alias("block"))
 
 
-def crowd_zones(readings: DataFrame, graph: CellGraph, crowded_level: float = CROWDED_LEVEL) -> DataFrame:
-    """Each month's busy cells, grouped into zones of cells that touch. A zone is named after its least cell."""
-    busy = materialize(
-        monthly_levels(readings)
-        .where(F.col("level") >= crowded_level)
-        .withColumnRenamed("grid_id", "node")
-        .join(graph.nodes.select("node"), "node")
-    )
-    links = materialize(
-        graph.edges.join(busy.select("node", "month"), "node").join(
-            busy.select(F.col("node").alias("other"), "month"), ["other", "month"], "left_semi"
-        )
-    )
+def _edges_through_vertices(cells: DataFrame, *keys: str) -> DataFrame:
+    """Edges between cells and the vertices that they share, so that neighbours lie two edges apart.
+
+    Unlike pairs of neighbours, these stay in proportion to the outlines however many cells meet in one point.
+    """
+    vertex = -1 - vertex_number(F.col("x"), F.col("y"))
+    touches = cells.select(*keys, "node", "block", F.inline(F.array_distinct("ring"))).withColumn("other", vertex)
+    shared = touches.groupBy(*keys, "other").agg(F.min("block").alias("other_block"), F.count("*").alias("cells"))
+    names = ("node", "block", "other", "other_block")
+    backward = F.struct(*(F.col(end).alias(name) for end, name in zip(names[2:] + names[:2], names)))
+    edges = touches.join(shared.where(F.col("cells") > 1), [*keys, "other"])
+    return materialize(edges.select(*keys, F.inline(F.array(F.struct(*names), backward))))
+
+
+def crowd_zones(readings: DataFrame, cells: DataFrame, crowded_level: float = CROWDED_LEVEL) -> DataFrame:
+    """Each month's busy `blocked_cells`, grouped into zones that hang together. A zone takes its least cell's id."""
+    busy = materialize(monthly_levels(readings).where(F.col("level") >= crowded_level).join(cells, "grid_id"))
+    labels = connected_components(_edges_through_vertices(busy, "month"), ["month"])
     members = materialize(
-        busy.join(connected_components(links, ["month"]), ["month", "node"], "left").withColumn(
-            "component", F.coalesce("component", "node")
+        busy.join(labels, ["month", "node"], "left").select(
+            "month", "grid_id", "level", F.coalesce("component", "node").alias("component")
         )
     )
     zones = members.groupBy("month", "component").agg(
-        F.min("node").alias("zone_id"), F.count("*").alias("zone_cells"), F.sum("level").alias("zone_level")
-    )
-    return members.join(zones, ["month", "component"]).select(
-        "month", F.col("node").alias("grid_id"), "level", "zone_id", "zone_cells", "zone_level"
+        F.min("grid_id").alias("zone_id"), F.count("*").alias("zone_cells"), F.sum("level").alias("zone_level")
     )
+    return members.join(zones, ["month", "component"]).drop("component")
 
 
-def steps_to_study_area(readings: DataFrame, graph: CellGraph, study_cells: DataFrame) -> DataFrame:
-    """Every cell's nearest study cell, in steps from neighbour to neighbour, beside the cell's own level."""
-    sources = graph.nodes.join(study_cells.select(F.col("grid_id").alias("node")), "node", "left_semi")
+def steps_to_study_area(readings: DataFrame, cells: DataFrame, study_cells: DataFrame) -> DataFrame:
+    """For each of the `blocked_cells`: the nearest study cell, in steps between neighbours, and its own level."""
+    sources = cells.join(study_cells, "grid_id", "left_semi").withColumnRenamed("grid_id", "source")
     return (
-        graph.nodes.join(nearest_sources(materialize(graph.edges), sources), "node", "left")
-        .select(F.col("node").alias("grid_id"), "steps", F.col("source").alias("nearest_study_id"))
+        cells.join(nearest_sources(_edges_through_vertices(cells), sources), "node", "left")
+        .select("grid_id", (F.col("steps") / 2).cast("int").alias("steps"), F.col("source").alias("nearest_study_id"))
         .join(levels(readings).withColumnRenamed("level", "mean_c2"), "grid_id", "left")
     )
 
 
-def fill_silent_cells(readings: DataFrame, graph: CellGraph) -> DataFrame:
-    """Every cell's level: observed, or else the mean of its neighbours', be these observed or estimated in turn.
+def fill_silent_cells(readings: DataFrame, cells: DataFrame) -> DataFrame:
+    """The level of each of the `blocked_cells`: observed, or else the mean of its neighbours', observed or not.
 
     A cell from which no observed cell can be reached keeps a null level.
     """
-    observed = materialize(levels(readings).withColumnRenamed("grid_id", "node"))
-    from_silent = graph.edges.join(observed, "node", "left_anti").join(observed.toDF("other", "known"), "other", "left")
-    return (
-        graph.nodes.join(observed, "node", "left")
-        .join(harmonic_fill(materialize(from_silent)), "node", "left")
-        .select(
-            F.col("node").alias("grid_id"),
-            F.col("level").isNotNull().alias("observed"),
-            F.coalesce("level", "value").alias("level"),
-        )
+    mapped = materialize(cells.join(levels(readings), "grid_id", "left"))
+    from_silent = (
+        neighbour_pairs(mapped, "block", "level")
+        .where(F.col("level").isNull())
+        .select("grid_id", "block", "neighbour_id", "neighbour_block", "neighbour_level")
+        .toDF("node", "block", "other", "other_block", "known")
+    )
+    estimates = harmonic_fill(materialize(from_silent)).withColumnRenamed("node", "grid_id")
+    return mapped.join(estimates, "grid_id", "left").select(
+        "grid_id", F.col("level").isNotNull().alias("observed"), F.coalesce("level", "value").alias("level")
     )

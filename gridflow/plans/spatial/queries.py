@@ -46,19 +46,19 @@ def neighbour_lead_lag(spark: SparkSession, folder: str) -> DataFrame:
 def crowd_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Merge touching busy cells into monthly zones."""
     tables = Tables(spark, folder)
-    return paths.crowd_zones(tables.readings, paths.cell_graph(tables.grid))
+    return paths.crowd_zones(tables.readings, paths.blocked_cells(tables.grid))
 
 
 def steps_to_study_area(spark: SparkSession, folder: str) -> DataFrame:
     """Find every cell's nearest attraction, in steps across the map."""
     tables = Tables(spark, folder)
-    return paths.steps_to_study_area(tables.readings, paths.cell_graph(tables.grid), tables.study_cells)
+    return paths.steps_to_study_area(tables.readings, paths.blocked_cells(tables.grid), tables.study_cells)
 
 
 def fill_silent_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate the cells that never report from those around them."""
     tables = Tables(spark, folder)
-    return paths.fill_silent_cells(tables.readings, paths.cell_graph(tables.grid))
+    return paths.fill_silent_cells(tables.readings, paths.blocked_cells(tables.grid))
 
 
 def visitor_movements(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,8 @@ def test_the_shortest_path_may_leave_a_block_and_come_back(spark):
     pairs = both_ways(chain(0, 41) + [(0, 100), (100, 30), (40, 200), (200, 201), (300, 301)])
     sources = [0, 201, 400]
     edges = materialize(spark.createDataFrame([(a, a // 100, b, b // 100) for a, b in pairs], EDGES))
-    found = nearest_sources(edges, spark.createDataFrame([(s, s // 100) for s in sources], "node long, block long"))
+    starts = spark.createDataFrame([(s, s // 100, s) for s in sources], "node long, block long, source long")
+    found = nearest_sources(edges, starts)
     reach = {source: distances(pairs, source) for source in sources}
     nodes = {node for steps in reach.values() for node in steps}
     expected = [(node, *min((reach[s][node], s) for s in sources if node in reach[s])) for node in nodes]

@@ -37,12 +37,22 @@ def test_map_layers_hold_the_rows_as_geojson(spark, odd_folder, tmp_path):
 
 def test_zones_and_steps_do_not_depend_on_the_blocks(spark, small_folder):
     tables = Tables(spark, small_folder)
-    graph = paths.cell_graph(tables.grid, tile_m=600, block_cells=5)
-    assert_matches_sql(paths.crowd_zones(tables.readings, graph), expected_sql(queries.crowd_zones), small_folder)
-    steps = paths.steps_to_study_area(tables.readings, graph, tables.study_cells)
+    cells = paths.blocked_cells(tables.grid, tile_m=600, block_points=25)
+    assert_matches_sql(paths.crowd_zones(tables.readings, cells), expected_sql(queries.crowd_zones), small_folder)
+    steps = paths.steps_to_study_area(tables.readings, cells, tables.study_cells)
     assert_matches_sql(steps, expected_sql(queries.steps_to_study_area), small_folder)
 
 
+def test_thousands_of_cells_on_one_spot_are_not_paired_up(spark):
+    ids = range(20_000)
+    grid = frame(spark, "grid_cells", [(cell, None, None, square(0, 0)) for cell in ids])
+    cells = paths.blocked_cells(grid, block_points=20_000)
+    readings = typed(spark, [reading(cell, "2022-07-01", 100) for cell in ids])
+    assert rows_of(paths.crowd_zones(readings, cells).select("zone_id", "zone_cells").distinct()) == [(0, len(ids))]
+    steps = paths.steps_to_study_area(readings, cells, frame(spark, "study_cells", [(7,)]))
+    assert sorted(rows_of(steps.groupBy("steps", "nearest_study_id").count())) == [(0, 7, 1), (1, 7, len(ids) - 1)]
+
+
 def test_silent_cells_match_a_direct_solve(spark, folder):
     pairs = list(select(folder, "SELECT grid_id, neighbour_id FROM neighbours").itertuples(False, None))
     cells = select(folder, "SELECT grid_id, avg(c2) FROM outlines LEFT JOIN active USING (grid_id) GROUP BY ALL")

@@ -1,5 +1,6 @@
 """The stored result of a stream does not depend on batches, their order, or stops between them."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -8,7 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from gridflow.expected_sql import expected_sql
 from gridflow.sources.merged_table import MergedTable
+from gridflow.sources.tables import Tables, typed_readings
 from gridflow.streaming import queries
+from gridflow.streaming.aggregating import CellStatus
 from gridflow.streaming.appending import FileIntake
 from gridflow.streaming.jobs import run_stream
 from tests.builders import arrow_table, numbered, reading
@@ -69,6 +72,23 @@ def test_shuffled_batches_with_a_repeated_one_give_the_batch_result(spark, tmp_p
         assert loaded.count() == sum(row.records or 0 for row in result.collect())
 
 
+def test_a_running_stream_picks_up_a_file_however_old_it_looks(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "cell-status")
+    feed.add("readings", numbered([reading(1, "2022-07-02", 5)]))
+    table = CellStatus(spark, str(feed.output))
+    running = table.start(typed_readings(Tables(spark, str(feed.tables)).stream("readings")), every="1 second")
+    try:
+        running.processAllAvailable()
+        late = tmp_path / "late.parquet"
+        pq.write_table(arrow_table("readings", numbered([reading(1, "2022-07-01", 9)], 2)), late)
+        os.utime(late, (1_000, 1_000))
+        late.rename(feed.tables / "readings.parquet" / late.name)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(table.read()) == [(1, 2, at("2022-07-02"), 5, None, 9, at("2022-07-01"))]
+
+
 def test_a_late_record_joins_two_incidents_across_midnight(spark, tmp_path):
     feed = Feed(spark, tmp_path, "crowding-incidents")
     assert len(feed.after(1, reading(1, "2022-07-01 23:30", 100), reading(1, "2022-07-02 00:15", 300))) == 2
