@@ -45,8 +45,8 @@ def late_record_report(readings: DataFrame, busy_rows: int = 50_000, block_bits:
     unique, so no task sorts more than that many rows of one cell.
     """
     busy_cells = materialize_as_table(readings.groupBy("grid_id").count().where(F.col("count") > busy_rows))
-    arrivals = located(lookup(readings, busy_cells, "grid_id"))
-    block = F.when(F.col("count").isNotNull(), F.shiftright("record_id", block_bits))
+    arrivals = located(lookup(readings, busy_cells.withColumn("block_bits", F.lit(block_bits)), "grid_id"))
+    block = F.expr("shiftright(record_id, block_bits)")
     lateness = F.col("lateness")
     return (
         max_before(arrivals, ["grid_id"], "record_id", block, "clock_time", "newest")
