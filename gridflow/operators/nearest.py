@@ -26,7 +26,7 @@ SLOTS = 512
 MAX_PIVOTS = 32_768
 TEST_VECTORS = 300
 TEST_NEIGHBOURS = 30
-_CHUNK = 512
+_CHUNK = 1_024
 _MATCHES = "id long, other long, similarity double, home int"
 
 
@@ -106,19 +106,25 @@ def _nearest_pivots(pivots: Broadcast, least: int, enough: tuple[np.ndarray, int
     return nearest(F.struct("terms", "weights"))
 
 
+def _cosines(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+    """All dot products, taken over a slice of the terms at a time so that no vocabulary is too large."""
+    terms = pd.Index(_flat(left["terms"])).unique()
+    slices = (terms[start : start + _CHUNK] for start in range(0, len(terms), _CHUNK))
+    return sum(as_matrix(left, part) @ as_matrix(right, part).T for part in slices)
+
+
 def _matches(seeking: pd.DataFrame, filed: pd.DataFrame, count: int) -> pd.DataFrame:
-    """For each vector of `seeking`, its `count` nearest others in `filed`, by matrix products."""
+    """For each vector of `seeking`, its `count` nearest others in `filed`."""
     if seeking.empty or filed.empty:
         return pd.DataFrame()
     filed = filed.sort_values("id")
-    terms = pd.Index(_flat(filed["terms"])).unique().intersection(pd.unique(_flat(seeking["terms"])))
-    targets, others, homes = as_matrix(filed, terms).T, filed["id"].to_numpy(), filed["home"].to_numpy()
+    others, homes = filed["id"].to_numpy(), filed["home"].to_numpy()
     found = []
     for start in range(0, len(seeking), _CHUNK):
         chunk = seeking.iloc[start : start + _CHUNK]
         ids = chunk["id"].to_numpy()
         # Twelve digits make equal vectors tie exactly, whatever order the products were added in.
-        scores = np.where(ids[:, None] == others, -np.inf, (as_matrix(chunk, terms) @ targets).round(12))
+        scores = np.where(ids[:, None] == others, -np.inf, _cosines(chunk, filed).round(12))
         rows = np.arange(len(ids))
         for _ in range(count):
             best = scores.argmax(axis=1)

@@ -5,11 +5,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridflow.operators.dedupe import current_readings
 from gridflow.operators.filters import located
-from gridflow.sources.merged_table import MergedTable, period_of
+from gridflow.sources.merged_table import MergedTable, by_period
 
 SCHEMA = (
     "grid_id long, clock_time timestamp_ntz, record_id long, source_file string, "
@@ -19,7 +18,7 @@ SCHEMA = (
 
 def current_table(spark: SparkSession, folder: str, grain: str = "month") -> MergedTable:
     """The table, with one partition per `grain` of clock time."""
-    return MergedTable(spark, folder, SCHEMA, period_of(F.col("clock_time"), grain))
+    return MergedTable(spark, folder, SCHEMA, by_period("clock_time", grain))
 
 
 def merge_readings(table: MergedTable, readings: DataFrame) -> None:

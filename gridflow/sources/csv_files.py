@@ -39,12 +39,15 @@ ORIGIN = ("source_file", "record_order")
 Patterns = str | Sequence[str]
 
 
-def list_files(spark: SparkSession, patterns: Patterns) -> list[FileInfo]:
-    """The files behind paths, folders or glob patterns. One that matches nothing raises `FileNotFoundError`."""
+def list_files(spark: SparkSession, patterns: Patterns, suffix: str = ".csv") -> list[FileInfo]:
+    """The files behind paths or glob patterns; a folder stands for its files that end in `suffix`.
+
+    A pattern that yields no file raises `FileNotFoundError`.
+    """
     storage = Storage(spark)
     found = []
     for pattern in [patterns] if isinstance(patterns, str) else patterns:
-        matches = storage.files(pattern)
+        matches = storage.files(pattern, suffix)
         if not matches:
             raise FileNotFoundError(f"No file matches {pattern}")
         found += matches

@@ -35,6 +35,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _described(status: Any) -> FileInfo:
+    return FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
+
+
 class Storage:
     """The few calls to the Hadoop file system that DataFrame readers and writers do not offer."""
 
@@ -51,18 +55,19 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def files(self, pattern: str) -> list[FileInfo]:
-        """The files that match `pattern` or lie directly in a folder that does, empty ones included.
+    def files(self, pattern: str, suffix: str = "") -> list[FileInfo]:
+        """The files that match `pattern`, and those ending in `suffix` that lie directly in a folder that matches.
 
-        Like Spark's readers, this passes over names that start with `_` or `.`.
+        Empty files are included. Like Spark's readers, this passes over names that start with `_` or `.`.
         """
         system, location = self._locate(pattern)
-        found = [
-            FileInfo(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
-            for match in system.globStatus(location) or []
-            for entry in (system.listStatus(match.getPath()) if match.isDirectory() else [match])
-            if entry.isFile()
-        ]
+        found = []
+        for match in system.globStatus(location) or []:
+            if match.isFile():
+                found.append(_described(match))
+            else:
+                inside = (_described(entry) for entry in system.listStatus(match.getPath()) if entry.isFile())
+                found += [file for file in inside if file.name.endswith(suffix)]
         return sorted(file for file in found if not file.name.startswith(("_", ".")))
 
     def write_text(self, path: str, text: str) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,31 +17,46 @@ from gridflow.sources.sinks import empty_table, partitioned, read_table
 GRAINS = ("day", "week", "month")
 
 
-def period_of(time: Column, grain: str) -> Column:
-    """The first date of the day, week or month: a partition value of which the calendar allows only so many."""
+class Partitioning(NamedTuple):
+    """What a table's subfolders are called, and the expression that assigns a row to one of a bounded number."""
+
+    name: str
+    value: Column
+
+
+def by_period(time: str, grain: str) -> Partitioning:
+    """One subfolder per day, week or month of the column `time`, named by its first date."""
     if grain not in GRAINS:
         raise ValueError(f"The grain must be one of {', '.join(GRAINS)}, not {grain}")
-    return date_of(time) if grain == "day" else F.trunc(date_of(time), grain)
+    date = date_of(F.col(time))
+    return Partitioning(grain, date if grain == "day" else F.trunc(date, grain))
+
+
+def by_bucket(key: str, buckets: int) -> Partitioning:
+    """A fixed number of subfolders, by a hash of the column `key`."""
+    return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
 
 class MergedTable:
-    """Rows of `schema` under `<folder>/rows`, in one subfolder per value of the expression `partition`.
+    """Rows of `schema` under `<folder>/rows`, in the subfolders of a `partitioning` that can never change.
 
     Overwriting a partition with a result computed from itself would lose it if the job stopped halfway. A change is
     therefore staged in full and noted under `pending` before it replaces any partition, and its note then moves to
     `done`. The next change first finishes whatever is pending, and a change that is done is not applied again.
 
-    There must be one writer at a time. `partition` must give dates or a fixed number of integers.
+    There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, partition: Column) -> None:
+    def __init__(self, spark: SparkSession, folder: str, schema: str, partitioning: Partitioning) -> None:
         self._spark = spark
         self._folder = folder
-        self._partition = partition
+        self._part, self._partition = partitioning
         self._storage = Storage(spark)
-        columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.columns = columns.names
-        self._empty = empty_table(spark, columns).withColumn("part", partition)
+        layout = StructType.fromDDL(schema)
+        self.columns = layout.names
+        self._empty = empty_table(spark, layout).withColumn(self._part, self._partition)
+        if not self.is_new() and not self._storage.exists(f"{folder}/done/by-{self._part}"):
+            raise ValueError(f"The table in {folder} is not partitioned by {self._part}")
 
     def is_new(self) -> bool:
         """Whether no change has been completed yet."""
@@ -51,8 +66,8 @@ class MergedTable:
         """The stored rows: all of them, or those of some partitions."""
         rows = self._empty if self.is_new() else read_table(self._spark, f"{self._folder}/rows", self._empty.schema)
         if partitions is not None:
-            rows = rows.where(F.col("part").isin(list(partitions)))
-        return rows.drop("part")
+            rows = rows.where(F.col(self._part).isin(list(partitions)))
+        return rows.drop(self._part)
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions in which `rows` belong."""
@@ -71,7 +86,8 @@ class MergedTable:
             # There is nothing to lose yet, and the table counts as empty until `done` appears with its first note.
             self._write(revision(self.read()), f"{self._folder}/rows")
             notes = self._storage.new_folder(f"{self._folder}/staged")
-            self._storage.write_text(f"{notes.path}/{change}", "")
+            for name in (change, f"by-{self._part}"):
+                self._storage.write_text(f"{notes.path}/{name}", "")
             self._storage.rename(notes.path, f"{self._folder}/done")
         elif not self._storage.exists(f"{self._folder}/done/{change}"):
             partitions = self.partitions_of(touched) if isinstance(touched, DataFrame) else touched
@@ -93,7 +109,7 @@ class MergedTable:
         self.revise(change, rows, replace)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        partitioned(rows.select(*self.columns).withColumn("part", self._partition), "part").parquet(folder)
+        partitioned(rows.select(*self.columns).withColumn(self._part, self._partition), self._part).parquet(folder)
 
     def _publish(self, change: str | int) -> None:
         """Copy a staged change into the table. Doing so twice gives the same table."""
@@ -101,9 +117,9 @@ class MergedTable:
         plan = json.loads(self._storage.read_text(note))
         staged = f"{self._folder}/staged/{plan['stage']}/rows"
         writer = read_table(self._spark, staged, self._empty.schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self._folder}/rows", mode="overwrite", partitionBy="part")
+        writer.parquet(f"{self._folder}/rows", mode="overwrite", partitionBy=self._part)
         for value in plan["partitions"]:
-            target = f"{self._folder}/rows/part={value}"
-            if not self._storage.exists(f"{staged}/part={value}") and self._storage.exists(target):
-                self._empty.drop("part").write.parquet(target, mode="overwrite")
+            target = f"{self._folder}/rows/{self._part}={value}"
+            if not self._storage.exists(f"{staged}/{self._part}={value}") and self._storage.exists(target):
+                self._empty.drop(self._part).write.parquet(target, mode="overwrite")
         self._storage.rename(note, f"{self._folder}/done/{change}")

@@ -36,8 +36,8 @@ class Delivery(NamedTuple):
 
 
 def list_deliveries(spark: SparkSession, patterns: Patterns) -> list[Delivery]:
-    """The matching files, with ids that follow the time of their last change, then their path."""
-    files = sorted(set(list_files(spark, patterns)), key=attrgetter("modified_ms", "path"))
+    """The matching files of any kind, with ids that follow the time of their last change, then their path."""
+    files = sorted(set(list_files(spark, patterns, suffix="")), key=attrgetter("modified_ms", "path"))
     return [
         Delivery(modified_ms * _IDS_PER_MILLISECOND + rank, file.name, file.path, file.size)
         for modified_ms, together in groupby(files, attrgetter("modified_ms"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,15 +17,17 @@ from gridflow.operators.dimensions import cell_directory
 from gridflow.operators.filters import active, counted
 from gridflow.operators.joins import lookup
 from gridflow.session import materialize
-from gridflow.sources.merged_table import MergedTable, period_of
+from gridflow.sources.merged_table import MergedTable, Partitioning, by_bucket, by_period
 from gridflow.streaming.live import LiveTable
 
 
 class _LiveAggregate(LiveTable):
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], partition: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], partitioning: Partitioning
+    ) -> None:
         super().__init__(spark, folder)
         self._keys = keys
-        self._table = MergedTable(spark, folder, schema, partition)
+        self._table = MergedTable(spark, folder, schema, partitioning)
 
     @abstractmethod
     def aggregate(self, readings: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ class CellStatus(_LiveAggregate):
     )
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
-        super().__init__(spark, folder, self.SCHEMA, ["grid_id"], F.pmod(F.xxhash64("grid_id"), F.lit(buckets)))
+        super().__init__(spark, folder, self.SCHEMA, ["grid_id"], by_bucket("grid_id", buckets))
 
     def aggregate(self, readings: DataFrame) -> DataFrame:
         return (
@@ -80,7 +82,7 @@ class TownWindows(_LiveAggregate):
     SCHEMA = "town string, window_start timestamp_ntz, readings long, mean_c2 double, max_c2 double, entries double"
 
     def __init__(self, spark: SparkSession, folder: str, grid: DataFrame, grain: str = "day") -> None:
-        super().__init__(spark, folder, self.SCHEMA, ["town", "window_start"], period_of(F.col("window_start"), grain))
+        super().__init__(spark, folder, self.SCHEMA, ["town", "window_start"], by_period("window_start", grain))
         self._towns = cell_directory(grid).drop("place")
 
     def aggregate(self, readings: DataFrame) -> DataFrame:

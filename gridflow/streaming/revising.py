@@ -15,7 +15,7 @@ from gridflow.operators.dedupe import first_per_group
 from gridflow.operators.filters import active, counted, filter_allow_list, located
 from gridflow.operators.levels import CROWDED_LEVEL
 from gridflow.operators.ordered import earlier_rows, number_runs
-from gridflow.sources.merged_table import MergedTable, period_of
+from gridflow.sources.merged_table import MergedTable, by_period
 from gridflow.streaming.live import LiveTable, cached
 
 
@@ -33,7 +33,7 @@ class HourlySnapshot(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, study_cells: DataFrame, grain: str = "day") -> None:
         super().__init__(spark, folder)
         self._study_cells = study_cells
-        self._firsts = MergedTable(spark, folder, self.SCHEMA, period_of(F.col("hour_start"), grain))
+        self._firsts = MergedTable(spark, folder, self.SCHEMA, by_period("hour_start", grain))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         in_study = located(filter_allow_list(feed, "grid_id", self._study_cells))
@@ -59,7 +59,7 @@ class CrowdingIncidents(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, grain: str = "day", gap_minutes: int = 45) -> None:
         super().__init__(spark, folder)
         self._gap_minutes = gap_minutes
-        self._incidents = MergedTable(spark, folder, self.SCHEMA, period_of(F.col("first_time"), grain))
+        self._incidents = MergedTable(spark, folder, self.SCHEMA, by_period("first_time", grain))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         crowded = counted(feed, F.col("c2") >= CROWDED_LEVEL).select("grid_id", "clock_time", "c2")
@@ -123,7 +123,7 @@ class SurgeAlerts(LiveTable):
         super().__init__(spark, folder)
         self._min_level = min_level
         self._factor = factor
-        period = period_of(F.col("hour_start"), grain)
+        period = by_period("hour_start", grain)
         self._totals = MergedTable(spark, f"{folder}/totals", self.TOTALS_SCHEMA, period)
         self._alerts = MergedTable(spark, f"{folder}/alerts", self.SCHEMA, period)
 

@@ -15,6 +15,7 @@ def test_header_audit_reports_every_file(spark, tmp_path, capsys):
     put(tmp_path / "in/short.csv", "Datetime,Grid_ID,C2,C4")
     put(tmp_path / "in/lower.csv", HEADER.replace("C2", "c2"))
     put(tmp_path / "in/empty.csv")
+    put(tmp_path / "in/ok.csv.bak", "not audited")
     assert main(["audit-headers", "--files", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]) == 1
     assert {row["file_name"]: (row["status"], row["missing_columns"]) for row in csv_records(tmp_path / "out")} == {
         "ok.csv": ("ok", "[]"),

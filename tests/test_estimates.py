@@ -96,6 +96,19 @@ def test_the_search_adapts_to_unclustered_vectors_with_many_copies(spark):
     assert_nearly_nearest(found, pd.DataFrame(vectors))
 
 
+def test_every_term_of_a_long_vector_counts_and_ties_go_to_the_lower_id(spark):
+    wide = [str(term) for term in range(2_500)]
+    rows = [(1, wide, [0.02] * len(wide)), (2, wide[-1:], [1.0]), (3, ["alone"], [1.0])]
+    assert sorted(rows_of(nearest_by_cosine(spark.createDataFrame(rows, VECTORS), 3))) == [
+        (1, 1, 2, 0.02),
+        (1, 2, 3, 0.0),
+        (2, 1, 1, 0.02),
+        (2, 2, 3, 0.0),
+        (3, 1, 1, 0.0),
+        (3, 2, 2, 0.0),
+    ]
+
+
 def test_with_two_vectors_each_has_one_neighbour(spark):
     vectors = spark.createDataFrame([(1, ["a"], [1.0]), (2, ["b"], [1.0])], VECTORS)
     assert sorted(rows_of(nearest_by_cosine(vectors, 3))) == [(1, 1, 2, 0.0), (2, 1, 1, 0.0)]

@@ -9,7 +9,7 @@ from gridflow.cli import main
 from gridflow.expected_sql import expected_sql
 from gridflow.plans.loading import jobs, queries
 from gridflow.sources.filesystem import Storage
-from gridflow.sources.merged_table import MergedTable
+from gridflow.sources.merged_table import MergedTable, Partitioning, by_bucket
 from gridflow.sources.tables import Tables
 from tests.builders import numbered, reading, write_tables
 from tests.compare import assert_matches_sql, rows_of
@@ -59,7 +59,7 @@ def test_merging_files_in_any_order_and_twice_gives_the_same_table(spark, odd_fo
 
 @pytest.fixture
 def totals(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "key int, total long", F.col("key"))
+    table = MergedTable(spark, str(tmp_path), "key int, total long", Partitioning("part", F.col("key")))
     table.upsert(0, spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "key int, total long"), ["key"])
     return table
 
@@ -75,6 +75,11 @@ def test_a_change_applies_once_and_only_to_its_partitions(totals, tmp_path):
     assert not list((tmp_path / "staged").iterdir())
 
 
+def test_a_table_cannot_be_opened_with_another_partitioning(spark, totals, tmp_path):
+    with pytest.raises(ValueError, match="not partitioned by bucket_of_4"):
+        MergedTable(spark, str(tmp_path), "key int, total long", by_bucket("key", 4))
+
+
 @pytest.mark.parametrize("stop_before", ["pending", "done"])
 def test_a_stopped_change_is_neither_lost_nor_doubled(spark, totals, tmp_path, monkeypatch, stop_before):
     rename = Storage.rename
