@@ -13,7 +13,7 @@ from gridflow.sources.tables import COUNTS, typed_readings
 
 
 def check_readings(raw: DataFrame) -> DataFrame:
-    """Typed readings with the struct `raw`, their text as delivered, and the array `reasons`, empty for a sound one.
+    """Typed readings with their text as delivered in `raw`, whether they are `sound`, and if not the `reasons`.
 
     Missing counts, zeros and repeats are no faults.
     """
@@ -26,7 +26,8 @@ def check_readings(raw: DataFrame) -> DataFrame:
         "inconsistent_counts": (F.col("c4") > F.col("c2")) | (F.col("c2") > F.col("c1")),
     }
     reasons = F.array_compact(F.array(*(F.when(applies, reason) for reason, applies in faults.items())))
-    return compute_once(typed, "clock_time", *COUNTS).withColumn("reasons", reasons)
+    sound = ~F.greatest(*faults.values())
+    return compute_once(typed, "clock_time", *COUNTS).withColumns({"sound": sound, "reasons": reasons})
 
 
 def load_validated(raw: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +37,7 @@ def load_validated(raw: DataFrame, folder: str) -> DataFrame:
     making sure that the two tables together hold as many records as `raw`.
     """
     checked = check_readings(raw)
-    is_sound = F.array_size("reasons") == 0
+    is_sound = F.col("sound")
     typed_columns = ["record_id", "source_file", "grid_id", "clock_time", *COUNTS, "d1", reading_month()]
     accepted = write_table(checked.where(is_sound).select(*typed_columns), f"{folder}/accepted", "month")
     quarantine = write_table(checked.where(~is_sound).select("raw.*", "reasons"), f"{folder}/quarantine")
