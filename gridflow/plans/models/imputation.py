@@ -11,7 +11,7 @@ from gridflow.functions.times import date_of
 from gridflow.operators.filters import active, compute_once
 from gridflow.operators.joins import lookup
 from gridflow.plans.models.forecast import CUTOFF
-from gridflow.session import materialize
+from gridflow.session import materialize_as_table
 
 # The number of roaming terminals, summed over a cell's training readings, at which its own share is half trusted.
 DOUBT_TERMINALS = 20.0
@@ -32,7 +32,7 @@ def impute_remaining_terminals(readings: DataFrame, cutoff: dt.date = CUTOFF) ->
         }
     )
     is_training = (date_of(F.col("clock_time")) < cutoff) & known.isNotNull()
-    cells = materialize(
+    cells = materialize_as_table(
         described.where(is_training)
         .groupBy("grid_id")
         .agg(
