@@ -1,16 +1,21 @@
 """Session defaults, and the shared folder in which jobs keep intermediate results.
 
-No job changes the session it is given: results are the same in any session time zone, with ANSI mode on or off.
+Every job leaves the session as it found it: results are the same in any session time zone, with ANSI mode on or off.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridflow.sources.filesystem import OwnFolder, Storage, escape_glob
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -31,6 +36,11 @@ SQL_DEFAULTS = {
     ),
 }
 
+# With this on, Spark deletes a query's shuffle files when it ends, and not at some later garbage collection.
+_PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scratch_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_folders", default=None)
+
 
 def build_session(
     app_name: str = "gridflow", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -71,6 +81,39 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the intermediate tables that were made inside. Results must have been written by then."""
+    made: list[OwnFolder] = []
+    outer = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder under the shared one. It lasts until the enclosing `scratch_scope`, if any, ends."""
+    folder = Storage(spark).new_folder(shared_folder(spark))
+    if (made := _scratch_folders.get()) is not None:
+        made.append(folder)
+    return folder.path
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator with large intermediate tables store its result and remove those tables before it returns."""
+
+    @wraps(operator)
+    def run(df: DataFrame, *args: object, **options: object) -> DataFrame:
+        folder = scratch_folder(df.sparkSession)
+        with scratch_scope():
+            return materialize_as_table(operator(df, *args, **options), folder)
+
+    return run
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -81,8 +124,15 @@ def materialize_as_table(df: DataFrame, folder: str | None = None) -> DataFrame:
     """Like `materialize`, but through Parquet files, so that Spark knows the result's true size.
 
     A checkpoint inherits the estimate of its plan instead. That is far too high for a small result of a large scan,
-    and a loop with self-joins multiplies it without end. Such a loop can name a `folder` to use again.
+    and a loop with self-joins multiplies it without end. Such a loop can name a `scratch_folder` to use again.
+    The shuffle files behind the table are freed at once, so a job of several steps needs only one step's disk.
     """
-    folder = folder or run_folder(df.sparkSession, "table")
-    df.write.mode("overwrite").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = folder or scratch_folder(spark)
+    before = spark.conf.get(_PROMPT_SHUFFLE_CLEANUP)
+    spark.conf.set(_PROMPT_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(folder, compression="zstd")
+    finally:
+        spark.conf.set(_PROMPT_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(escape_glob(folder))

@@ -14,14 +14,13 @@ from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pandas as pd
-from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.functions.csv_text import ends_inside_quotes
 from gridflow.functions.values import align_key, is_bad, parse_timestamp_or_null, text_or_null, to_number_or_null
 from gridflow.operators.columns import derive_columns, require_columns, union_by_name
-from gridflow.sources.filesystem import FileInfo, Storage, escape_glob
+from gridflow.sources.filesystem import FileInfo, Storage, arrow_location, escape_glob
 
 LATIN_1 = "ISO-8859-1"
 UTF_8 = "UTF-8"
@@ -71,10 +70,8 @@ def scan_headers(spark: SparkSession, patterns: Patterns, encoding: str = LATIN_
 
 
 def _read_header(path: str, encoding: str) -> tuple[list[str] | None, str | None]:
-    scheme, _, location = path.partition(":")
-    uri = f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}"
     try:
-        system, name = arrow_fs.FileSystem.from_uri(uri)
+        system, name = arrow_location(path)
         with io.TextIOWrapper(system.open_input_stream(name), encoding, errors="replace", newline="") as text:
             header = next(filter(None, csv.reader(text)), None)
     except (OSError, ValueError, csv.Error) as problem:

@@ -6,7 +6,9 @@ import re
 import uuid
 from collections.abc import Callable
 from typing import Any, NamedTuple
+from urllib.parse import quote
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +37,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    """How a task reaches a `Storage.qualified` path: PyArrow's file system, and the name within it."""
+    scheme, _, location = path.partition(":")
+    return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
+
+
 def _described(status: Any) -> FileInfo:
     return FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
 
@@ -50,6 +58,11 @@ class Storage:
         location = self._path_class(path)
         return location.getFileSystem(self._configuration), location
 
+    def qualified(self, path: str) -> str:
+        """`path` with its scheme and host spelled out, so that it means the same on every machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at `path`."""
         system, location = self._locate(path)
