@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +12,7 @@ from pyspark.sql import functions as F
 from gridflow.functions.times import date_of
 from gridflow.operators.columns import named, quoted, select_columns
 from gridflow.operators.dimensions import cell_directory, holiday_dates
-
-SALTS = 16
+from gridflow.session import materialize_as_table, shuffle_tasks
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -20,26 +21,52 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that hold more than one task's share of `facts`, with `_copies`: how many tasks each one fills.
+
+    There are fewer such keys than shuffle partitions, whatever the data, so the result can always be broadcast.
+    """
+    counts = facts.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    share = counts.select(F.sum("_rows") / shuffle_tasks(facts.sparkSession)).scalar()
+    return counts.select(*keys, F.ceil(F.col("_rows") / share).alias("_copies")).where(F.col("_copies") > 1)
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join unaggregated facts, of which one key may hold a large share, to a dimension.
 
-    A small dimension is broadcast and the facts stay where they are. A large one is repeated `SALTS` times and each
-    fact picks a copy by a hash of its `record_id` (or else of its whole row). A hot key then spreads over several
-    tasks even in a stream, and adaptive execution splits these further in a batch. A retried task picks the same
-    copies. `how` may be any join type that drops unmatched dimension rows. The facts' columns keep their order.
+    A small dimension is broadcast and the facts stay where they are. Of a large one, only the rows of `hot_keys` are
+    repeated, each as often as its weight needs, and each fact picks a copy by a hash of its `record_id` (or else of
+    its whole row). A retried task picks the same copies. The weights are counted in one pass over the facts' keys.
+    A stream cannot be counted and gets a plain join; to be salted, it must look its rows up batch by batch.
+
+    `how` may be any join type that drops unmatched dimension rows. The facts' columns keep their order.
     """
     keys = [on] if isinstance(on, str) else list(on)
     own_columns = facts.columns
     if fits_broadcast(dimension):
         joined = facts.join(F.broadcast(dimension), keys, how)
+    elif facts.isStreaming:
+        joined = facts.join(dimension, keys, how)
     else:
-        identity = ["record_id"] if "record_id" in own_columns else own_columns
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*map(quoted, identity)), F.lit(SALTS)))
-        copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        joined = salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        hot = F.broadcast(materialize_as_table(hot_keys(facts, keys)))
+        # A null key matches nothing, so its rows may go to any task.
+        is_null = reduce(or_, map(F.isnull, keys))
+        copies = F.coalesce("_copies", F.lit(1))
+        spread = F.when(is_null, shuffle_tasks(facts.sparkSession)).otherwise(copies)
+        salt = F.pmod(F.xxhash64(*map(quoted, _identity(facts))), spread)
+        salted = facts.join(hot, keys, "left").withColumn("_salt", salt).drop("_copies")
+        repeated = dimension.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+        joined = salted.join(repeated.drop("_copies"), [*keys, "_salt"], how).drop("_salt")
     return joined.selectExpr(*map(quoted, dict.fromkeys([*own_columns, *joined.columns])))
 
 
+def _identity(facts: DataFrame) -> list[str]:
+    """The columns that tell facts apart. Spark cannot hash a map."""
+    if "record_id" in facts.columns:
+        return ["record_id"]
+    return [name for name, kind in facts.dtypes if "map<" not in kind]
+
+
 def join_grid_using(df: DataFrame, grid: DataFrame, on: str, columns: Sequence[str]) -> DataFrame:
     """Add the grid's `columns` by a key that has the same name on both sides.
 
