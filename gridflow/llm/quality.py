@@ -36,12 +36,16 @@ THRESHOLD = 0.3
 # Kinds of characters whose shares describe a line. All other bytes are the letters of ordinary text.
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,", "!?", "\"'():;-", "#$%&*+/<=>@[\\]^_`{|}~", " \t")
 
-# Shares are cut into bins, finer near zero, so that a linear model can respond to any range of them.
+# Shares are also cut into bins, finer near zero, so that a linear model can respond to any range of them.
 _SHARE_BINS = (0.001, 0.01, 0.025, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 0.95)
 
 # Words share this many weights, too few to learn single texts by heart.
 _WORD_WEIGHTS = 1 << 14
 
+# Under the penalty on weights, larger values are learned first. Shares carry over to new text better than words do.
+_SHARE_SCALE = 5.0
+_WORD_SCALE = 0.3
+
 
 class _Lines(NamedTuple):
     """The lines that are not blank: their chains, and for each its `text`, its `number` there and its `size`."""
@@ -57,14 +61,17 @@ def train_quality_model(
 ) -> crf.ChainModel:
     """Fit on whole texts that `labels` gives a `quality` of 0 or 1: at most `sample_rows` and `sample_bytes` of each.
 
-    Every line is taught the label of its document. Null labels and ids are passed over, a document with both labels
-    counts for both, and without any labelled text all lines come out as even odds.
+    Every line is taught the label of its document. The documents are strung into one chain in random order, so that
+    the field sees labels change and cannot lean on its transitions alone. Null labels and ids are passed over, a
+    document with both labels counts for both, and without any labelled text all lines come out as even odds.
     """
     marked = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
     drawn = docs.select("doc_id", "text").join(F.broadcast(draw_rows(marked, sample_rows)), "doc_id")
     sample = collect_texts(drawn, sample_bytes)
-    lines = _read_lines(sample["text"].combine_chunks())
-    return crf.fit(lines.chains, sample["label"].to_numpy()[lines.text], 2)
+    shuffled = sample.take(np.random.default_rng(0).permutation(len(sample)))
+    lines = _read_lines(shuffled["text"].combine_chunks())
+    one_chain = lines.chains._replace(first=lines.chains.item == 0)
+    return crf.fit(one_chain, shuffled["label"].to_numpy()[lines.text], 2)
 
 
 def score_quality(docs: DataFrame, model: crf.ChainModel) -> DataFrame:
@@ -125,7 +132,11 @@ def _read_lines(texts: pa.Array) -> _Lines:
 
     every = np.arange(len(filled))
     has_previous = every[~first]
-    features = [(every, first + 2 * np.roll(first, -1), 1.0), (line, words % _WORD_WEIGHTS, counts[line] ** -0.5)]
+    features = [
+        (every, first + 2 * np.roll(first, -1), 1.0),
+        (line, words % _WORD_WEIGHTS, _WORD_SCALE / np.sqrt(counts)[line]),
+        *((every, np.zeros_like(every), _SHARE_SCALE * np.sqrt(share)) for share in shares),
+    ]
     for trait in shape:
         features += [
             (every, trait, 1.0),
