@@ -116,7 +116,7 @@ class _Splitter(HTMLParser):
         self._pieces: list[tuple[str, _Context]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BREAKING and not self._stack[-1].unseen:
+        if tag in _BREAKING and (self._stack[-1].tag == "p" or not self._stack[-1].unseen):
             self._end_block()
             self._close("p")
         if tag in ("a", "dd", "dt", "li", "td", "th") and tag == self._stack[-1].tag:
