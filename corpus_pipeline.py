@@ -1,10 +1,14 @@
 """From raw documents to training shards: filter by quality, de-duplicate, decontaminate, mix and shard.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of corpus tables.
+Run it as `python corpus_pipeline.py TABLES OUTPUT`, or through `spark-submit`.
 """
 
 from __future__ import annotations
 
+import argparse
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridflow.llm.decontamination import decontaminate
@@ -12,8 +16,8 @@ from gridflow.llm.mixing import sample_sources
 from gridflow.llm.near_duplicates import drop_near_duplicates
 from gridflow.llm.quality import keep_good_documents
 from gridflow.llm.queries import SHARDS, quality_model, read_table
-from gridflow.llm.sharding import shard_documents
-from gridflow.session import materialize_as_table, scratch_folder, scratch_scope
+from gridflow.llm.sharding import shard_documents, write_shards
+from gridflow.session import build_session, materialize_as_table, scratch_folder, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +55,26 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read again by the next."""
+    """Apply the stages to `documents`. Each result is written to the shared folder and read again by the next.
+
+    Two folders take turns, and a stage's own tables go when it ends, so the disk never holds more than one stage.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        folder = scratch_folder(spark)
+    for (_, stage), folder in zip(STAGES, cycle([scratch_folder(spark), scratch_folder(spark)])):
         with scratch_scope():
             docs = materialize_as_table(stage(spark, docs, sf_dir), folder)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables and write its shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args()
+    with scratch_scope():
+        write_shards(run(build_session("corpus pipeline"), options.tables), options.output)
+
+
+if __name__ == "__main__":
+    main()
