@@ -18,5 +18,8 @@ def with_common_tables(statement: str) -> str:
 
 def expected_sql(query: Callable) -> str | None:
     """The complete statement for a query function, or None if SQL cannot state its result."""
-    path = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
+    path = files(package) / "sql" / f"{query.__name__}.sql"
     return with_common_tables(path.read_text(encoding="utf-8")) if path.is_file() else None
