@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gridflow.expected_sql import with_common_tables
-from gridflow.sources.tables import SCHEMAS
 
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
@@ -31,9 +30,8 @@ DUCKDB_TYPES = {
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB connection with a view for each table in `folder`."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
