@@ -19,7 +19,7 @@ from gridflow.plans.exports import jobs as exports
 from gridflow.plans.flow.jobs import store_town_daily_flow
 from gridflow.plans.loading import jobs as loading
 from gridflow.plans.spatial.jobs import export_map_layers
-from gridflow.session import build_session
+from gridflow.session import build_session, scratch_scope
 from gridflow.sources.csv_files import MONTH_NAMES
 from gridflow.sources.inputs import REQUIRED_COLUMNS, CsvStyle
 from gridflow.sources.merged_table import GRAINS
@@ -94,6 +94,7 @@ OPTIONS = {
         "action": argparse.BooleanOptionalAction,
     },
     "time_pattern": {"help": "how times are spelled, if not the ISO way, such as 'dd/MM/yyyy HH:mm'"},
+    "weather_pattern": {"help": "how the weather's dates are spelled, if not the ISO way, such as 'dd/MM/yyyy'"},
     "split_above": {"help": "the size in bytes above which a file is split between tasks", "type": int},
     "source_files": {"help": "the names of the monthly files to merge", "nargs": "+"},
     "grain": {"help": "the period that one partition of the output covers", "choices": GRAINS},
@@ -148,4 +149,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("gridflow").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"gridflow {command}")
-    return 1 if COMMANDS[command](spark, **options) is False else 0
+    with scratch_scope():
+        return 1 if COMMANDS[command](spark, **options) is False else 0

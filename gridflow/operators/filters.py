@@ -31,13 +31,16 @@ def compute_once(df: DataFrame, *columns: str) -> DataFrame:
 
 
 def filter_positive(df: DataFrame, column: str) -> DataFrame:
-    """Keep the rows whose `column` is above zero. Null goes, and so does NaN, which Spark ranks above any number."""
-    return filter_parsed(df, (named(column) > 0) & ~F.isnan(named(column)), column)
+    """Keep the rows whose `column` is above zero. Null goes, and so does NaN, which Spark ranks above any number.
+
+    The filter reaches the scan of a stored column. For one just parsed from text, `compute_once` it first.
+    """
+    return df.where((named(column) > 0) & ~F.isnan(named(column)))
 
 
 def filter_hours(df: DataFrame, time: str, start: int = DAYTIME_START, end: int = DAYTIME_END) -> DataFrame:
     """Keep the rows from the hour `start` up to, but not including, the hour `end` of any day."""
-    return filter_parsed(df, within_hours(named(time), start, end), time)
+    return df.where(within_hours(named(time), start, end))
 
 
 def filter_allow_list(df: DataFrame, column: str, allowed: DataFrame | Iterable[int]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Judge files by their headers before anything is loaded from them.
 
 The functions take one row per file with a `header` array, null if there is none, and optionally an `error`: the
-result of `sources.csv_files.scan_headers` or of `sources.whole_files.with_header`.
+result of `sources.csv_files.scan_headers` or of `sources.deliveries.with_header`.
 """
 
 from __future__ import annotations
@@ -12,14 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.sources.csv_files import NO_HEADER
+from gridflow.sources.deliveries import is_csv_name, with_header
 from gridflow.sources.inputs import REQUIRED_COLUMNS
-from gridflow.sources.whole_files import is_csv_name, with_header
 
 
 def _lacking(required: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(required)), "header")
 
 
+def _error(headers: DataFrame) -> Column:
+    return F.col("error") if "error" in headers.columns else F.when(F.col("header").isNull(), NO_HEADER)
+
+
 def audit_headers(headers: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
     """Give each file the first `status` that applies: `unreadable`, `missing_columns`, `wrong_order` or `ok`.
 
@@ -31,11 +35,9 @@ def audit_headers(headers: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS
         .when(F.col("header") != F.lit(list(required)), "wrong_order")
         .otherwise("ok")
     )
-    error = F.col("error") if "error" in headers.columns else F.when(F.col("header").isNull(), NO_HEADER)
     identity = [name for name in headers.columns if name not in ("header", "error", "file_bytes")]
-    return headers.select(
-        *identity, status.alias("status"), "header", _lacking(required).alias("missing_columns"), error.alias("error")
-    )
+    verdict = status.alias("status"), "header", _lacking(required).alias("missing_columns")
+    return headers.select(*identity, *verdict, _error(headers).alias("error"))
 
 
 def missing_columns(headers: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
@@ -65,8 +67,8 @@ def all_passed(audit: DataFrame) -> bool:
 def admit(files: DataFrame) -> DataFrame:
     """Add `header`, `status` and `reason` to deliveries, to say whether each can be loaded by column name.
 
-    The status is `ignored` (not a `.csv` file), `unreadable` (no header), `refused` (a required column is missing)
-    or `accepted`. Only an accepted delivery has no reason.
+    The status is `ignored` (not a `.csv` file), `unreadable` (no header, or too large), `refused` (a required column
+    is missing) or `accepted`. Only an accepted delivery has no reason.
     """
     lacking = _lacking(REQUIRED_COLUMNS)
     status = (
@@ -77,7 +79,7 @@ def admit(files: DataFrame) -> DataFrame:
     )
     reason = (
         F.when(status == "ignored", "The name does not end in .csv.")
-        .when(status == "unreadable", NO_HEADER)
+        .when(status == "unreadable", _error(files))
         .when(status == "refused", F.format_string("The header lacks %s.", F.array_join(lacking, ", ")))
     )
     return with_header(files).withColumns({"status": status, "reason": reason})

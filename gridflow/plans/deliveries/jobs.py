@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from gridflow.plans.deliveries import audit, json_records, records
 from gridflow.plans.deliveries.snapshots import FileSnapshots
 from gridflow.plans.exports.flows import enriched_readings
-from gridflow.session import materialize
-from gridflow.sources.csv_files import scan_headers
+from gridflow.session import materialize, shuffle_tasks
+from gridflow.sources.csv_files import UTF_8, scan_headers
+from gridflow.sources.deliveries import SPLIT_ABOVE, is_csv_name, list_deliveries, with_header
 from gridflow.sources.inputs import REQUIRED_COLUMNS, is_table, open_deliveries, open_dimension
 from gridflow.sources.sinks import as_text, write_csv, write_json, write_table
-from gridflow.sources.whole_files import is_csv_name, list_deliveries, with_header
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def export_deliveries(spark: SparkSession, files: str, grid: str, weather: str,
     deliveries = open_deliveries(spark, files)
     write_csv(audit.refused_files(deliveries), f"{output}/refused")
     export = enriched_readings(
-        records.delivered_readings(records.latest_deliveries(deliveries)),
+        records.delivered_readings(deliveries, records.latest_deliveries(deliveries)),
         open_dimension(spark, "grid_cells", grid),
         open_dimension(spark, "weather_days", weather),
         keep=["file_id", "record_no"],
@@ -71,21 +71,18 @@ def update_file_snapshots(
     return snapshots.rows()
 
 
-def convert_csv_to_json(
-    spark: SparkSession, files: str, output: str, split_above: int = json_records.SPLIT_ABOVE
-) -> DataFrame:
+def convert_csv_to_json(spark: SparkSession, files: str, output: str, split_above: int = SPLIT_ABOVE) -> DataFrame:
     """Convert UTF-8 CSV files to JSON Lines, as `<output>/json/file=<name>@<id>`.
 
-    A modest file gives one part file, in record order; a large one gives several, in no order. Files that are not
-    valid UTF-8 are listed in `<output>/undecodable`. Returns the objects that were written.
+    A file's part files, taken by name, are in record order. Files that could not be converted, or not without doubt,
+    are listed in `<output>/problems`. Returns the objects that were written.
     """
-    if is_table(files):
-        objects, undecodable = json_records.convert_whole(open_deliveries(spark, files))
-    else:
-        objects, undecodable = json_records.convert_listed(spark, list_deliveries(spark, files), split_above)
-    write_csv(undecodable, f"{output}/undecodable")
+    deliveries = open_deliveries(spark, files) if is_table(files) else list_deliveries(spark, files, UTF_8, split_above)
+    objects, problems = json_records.convert(deliveries)
+    write_csv(problems, f"{output}/problems")
     labelled = objects.withColumn("file", F.concat_ws("@", "file_name", "file_id"))
-    lines = labelled.sortWithinPartitions("file", "record_no").select("file", "json")
+    in_order = labelled.repartitionByRange(shuffle_tasks(spark), "file", "record_no")
+    lines = in_order.sortWithinPartitions("file", "record_no").select("file", "json")
     writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("file").text(f"{output}/json")
     return objects

@@ -2,65 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridflow.operators.columns import union_by_name
 from gridflow.operators.filters import compute_once
-from gridflow.sources.csv_files import UTF_8
-from gridflow.sources.large_files import inspect_files, line_records
-from gridflow.sources.whole_files import Delivery, file_records, read_deliveries, with_header
+from gridflow.session import materialize_as_table
+from gridflow.sources.csv_files import NO_HEADER, UTF_8
+from gridflow.sources.deliveries import file_records, is_listing, last_place, split_by_utf8, with_header
 
 # The key under which an object lists the fields that its record has beyond the header.
 SURPLUS_KEY = "null"
-SPLIT_ABOVE = 128 * 1024 * 1024
-
-
-class Conversion(NamedTuple):
-    """`objects` has `file_id, file_name, record_no, json`; `undecodable` names the files that are not valid UTF-8."""
-
-    objects: DataFrame
-    undecodable: DataFrame
 
+NOT_UTF_8 = "The file is not valid UTF-8."
+AMBIGUOUS_KEY = f"The header has a column {SURPLUS_KEY}, so records with surplus fields have that key twice."
 
-def convert_whole(files: DataFrame) -> Conversion:
-    """One object per record of each file in a table of whole files, keyed by that file's header.
-
-    A repeated name takes the value at its last position, and a field absent from a short record is null.
-    """
-    decodable = F.is_valid_utf8(F.col("file_bytes").cast("string"))
-    records = file_records(_with_keys(with_header(files.where(decodable), UTF_8)), UTF_8)
-    return Conversion(_as_objects(records), files.where(~decodable).select("file_id", "file_name"))
 
+def convert(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`file_id, file_name, record_no, json` per record of the deliveries, and `file_id, file_name, problem`.
 
-def convert_listed(spark: SparkSession, files: Sequence[Delivery], split_above: int = SPLIT_ABOVE) -> Conversion:
-    """The same for files on storage. Those of more than `split_above` bytes are split between tasks.
-
-    Their records get no `record_no`. A file with line breaks inside quotes cannot be split and is read whole.
+    An object is keyed by its file's header. A repeated name takes the value at its last position, and a field absent
+    from a short record is null. A file with a problem gives no objects, unless the problem is `AMBIGUOUS_KEY`.
     """
-    large = [file for file in files if file.size > split_above]
-    if not large:
-        return convert_whole(read_deliveries(spark, files))
-    inspected = inspect_files(spark, large).where("splittable")
-    split_ids = {file_id for (file_id,) in inspected.select("file_id").collect()}
-    whole = convert_whole(read_deliveries(spark, [file for file in files if file.file_id not in split_ids]))
-    records = line_records(_with_keys(inspected.where("decodable")), [file.path for file in large])
-    return Conversion(
-        whole.objects.unionByName(_as_objects(records.withColumn("record_no", F.lit(None).cast("long")))),
-        whole.undecodable.unionByName(inspected.where(~F.col("decodable")).select("file_id", "file_name")),
-    )
-
-
-def _with_keys(files: DataFrame) -> DataFrame:
-    """Add the header's distinct `names`, and the `places` of the fields that they take, counted from 0."""
-
-    def last_place(name: Column) -> Column:
-        return (F.array_size("header") - F.array_position(F.reverse("header"), name)).cast("int")
-
-    keyed = files.withColumn("names", F.array_distinct("header")).withColumn("places", F.transform("names", last_place))
-    return compute_once(keyed, "names", "places")
+    decodable, undecodable = split_by_utf8(files)
+    named = with_header(decodable, UTF_8).withColumn("names", F.array_distinct("header"))
+    keyed = compute_once(named.withColumn("places", F.transform("names", last_place)), "names", "places")
+    objects = materialize_as_table(_as_objects(file_records(keyed, UTF_8)))
+    problems = [(undecodable, F.lit(NOT_UTF_8)), (objects.where("ambiguous"), F.lit(AMBIGUOUS_KEY))]
+    if is_listing(files):
+        problems.append((files.where(F.col("error") != NO_HEADER), F.col("error")))
+    report = union_by_name(rows.select("file_id", "file_name", problem.alias("problem")) for rows, problem in problems)
+    return objects.drop("ambiguous"), report.distinct()
 
 
 def _as_objects(records: DataFrame) -> DataFrame:
@@ -73,12 +45,18 @@ def _as_objects(records: DataFrame) -> DataFrame:
         F.to_json(F.slice("fields", width + 1, F.array_size("fields"))),
         F.lit("}"),
     )
-    json = F.when(F.array_size("fields") > width, with_surplus).otherwise(F.col("named"))
-    return records.withColumn("named", named).select("file_id", "file_name", "record_no", json.alias("json"))
+    has_surplus = F.array_size("fields") > width
+    return records.withColumn("named", named).select(
+        "file_id",
+        "file_name",
+        "record_no",
+        F.when(has_surplus, with_surplus).otherwise(F.col("named")).alias("json"),
+        (has_surplus & F.array_contains("names", SURPLUS_KEY)).alias("ambiguous"),
+    )
 
 
 def json_contents(objects: DataFrame) -> DataFrame:
-    """Take the objects of a `Conversion` apart again: `field_names`, `field_values` and `surplus` of each."""
+    """Take the objects of `convert` apart again: `field_names`, `field_values` and `surplus` of each."""
     has_surplus = F.col("json").endswith("]}")
     names, values = F.map_keys("members"), F.map_values("members")
     width = F.array_size(names) - has_surplus.cast("int")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridflow.plans.deliveries import audit, jobs, json_records, records
 from gridflow.session import run_folder
 from gridflow.sources.tables import Tables
-from gridflow.sources.whole_files import is_csv_name, with_header
+from gridflow.sources.deliveries import is_csv_name, with_header
 
 
 def audit_headers(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,20 +16,25 @@ from gridflow.functions.values import (
 from gridflow.operators.filters import compute_once, filter_parsed
 from gridflow.operators.ordered import max_before
 from gridflow.plans.deliveries.audit import accepted_files
-from gridflow.session import materialize
+from gridflow.session import materialize_as_table
 from gridflow.sources.csv_files import source_name
+from gridflow.sources.deliveries import field, file_records, is_csv_name, with_header
 from gridflow.sources.inputs import READING_COLUMNS
 from gridflow.sources.tables import typed_readings
-from gridflow.sources.whole_files import field, file_records, is_csv_name, with_header
 
 
-def delivered_readings(files: DataFrame) -> DataFrame:
-    """Every record of the accepted deliveries as a typed reading, after the files' own columns."""
+def as_readings(records: DataFrame) -> DataFrame:
+    """`file_records` as typed readings, after the files' own columns. What a file's header lacks is null."""
     text = {name.lower(): field(name) for name in ("Datetime", "C2", "C4", "C7", "D1")}
-    raw = file_records(accepted_files(files)).withColumns({"grid_id": align_key(field("Grid_ID")), **text})
+    raw = records.withColumns({"grid_id": align_key(field("Grid_ID")), **text})
     return typed_readings(raw.drop("header", "fields"))
 
 
+def delivered_readings(files: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Every record of the accepted deliveries, or of those that are also `chosen`, as a typed reading."""
+    return as_readings(file_records(accepted_files(files), chosen=chosen))
+
+
 def scan_reading_files(files: DataFrame) -> DataFrame:
     """`delivered_readings` tagged with their source, with the time both as written and as an instant."""
     return delivered_readings(files).select(
@@ -47,9 +52,9 @@ def scan_reading_files(files: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(files: DataFrame) -> DataFrame:
-    """Of each file name, the accepted delivery that arrived last. The choice is made on ids, not on contents."""
+    """Of each file name, the `file_id` of the accepted delivery that arrived last."""
     latest = accepted_files(files).groupBy("file_name").agg(F.max("file_id").alias("file_id"))
-    return files.join(latest, "file_id", "left_semi")
+    return materialize_as_table(latest.select("file_id"))
 
 
 def union_drifted_files(files: DataFrame) -> DataFrame:
@@ -111,13 +116,13 @@ def redelivery_changes(files: DataFrame) -> DataFrame:
         .transform(max_before, ["file_name"], "file_id", F.shiftright("file_id", 20), "file_id", "previous_file_id")
         .where(F.col("previous_file_id").isNotNull())
         .select("file_id", "file_name", "previous_file_id")
-        .transform(materialize)
+        .transform(materialize_as_table)
     )
     compared = renewals.select(
         F.col("file_id").alias("renewal"), F.explode(F.array("file_id", "previous_file_id")).alias("file_id")
     )
     keyed = filter_parsed(
-        delivered_readings(files.join(compared, "file_id")),
+        delivered_readings(files, compared),
         F.col("grid_id").isNotNull() & F.col("clock_time").isNotNull(),
         "grid_id",
         "clock_time",

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridflow.operators.ordered import sum_before
 from gridflow.plans.deliveries.audit import admit
 from gridflow.plans.deliveries.records import delivered_readings
 from gridflow.plans.exports.flows import first_study_readings
-from gridflow.session import materialize
+from gridflow.session import materialize_as_table, scratch_scope
+from gridflow.sources.deliveries import is_listing
 from gridflow.sources.filesystem import Storage
+from gridflow.sources.listing import with_digest
 from gridflow.sources.sinks import empty_table, read_csv_export, read_table_or_empty, write_csv_per_source
 
-LEDGER_SCHEMA = "file_id long, file_name string, status string, reason string"
+LEDGER_SCHEMA = "file_id long, file_name string, status string, reason string, path string, digest string"
 SNAPSHOT_SCHEMA = (
     "file_id long, record_no long, file_name string, grid_id long, clock_time timestamp_ntz, "
     "c2 double, c4 double, c7 double, d1 string"
@@ -27,6 +30,9 @@ class FileSnapshots:
 
     Spark moves an output into place only once it is whole, and the ledger is written after that. A delivery that
     the ledger lacks is simply done again, which gives the same output.
+
+    A delivery in a table is known by its id. A file on storage is new if its contents differ from the last that the
+    ledger saw at its path, whatever its time stamp says, and it counts as later than all that the ledger holds.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -51,13 +57,26 @@ class FileSnapshots:
         File names are spread over `waves` that are recorded one by one, so that a stop costs one wave at most.
         """
         allowed = cells if isinstance(cells, DataFrame) else list(cells)
-        for wave in range(waves):
-            self._update_wave(files.where(F.pmod(F.hash("file_name"), F.lit(waves)) == wave), allowed)
+        with scratch_scope():
+            if is_listing(files):
+                files = self._changed(files)
+            for wave in range(waves):
+                self._update_wave(files.where(F.pmod(F.hash("file_name"), F.lit(waves)) == wave), allowed)
+
+    def _changed(self, listed: DataFrame) -> DataFrame:
+        """The listed files with new contents, under ids that go on from the ledger's."""
+        ledger = self.ledger()
+        (last_id,) = ledger.agg(F.zeroifnull(F.max("file_id"))).first()
+        seen = ledger.groupBy("path").agg(F.max_by("digest", "file_id").alias("digest"))
+        changed = with_digest(listed).join(seen, seen.columns, "left_anti").withColumn("one", F.lit(1))
+        ranked = sum_before(changed, [], "file_id", F.floor(F.col("modified_ms") / 60_000), "one", "earlier")
+        return materialize_as_table(ranked.withColumn("file_id", last_id + 1 + F.col("earlier")).drop("one", "earlier"))
 
     def _update_wave(self, files: DataFrame, cells: DataFrame | list[int]) -> None:
         delivery = ["file_id", "file_name"]
         ledger = self.ledger()
-        arrived = materialize(admit(files.join(ledger, delivery, "left_anti")).select(*ledger.columns))
+        judged = ledger.limit(0).unionByName(admit(files), allowMissingColumns=True).select(*ledger.columns)
+        arrived = materialize_as_table(judged.join(ledger, delivery, "left_anti"))
         if arrived.isEmpty():
             return
         latest = (
@@ -71,10 +90,10 @@ class FileSnapshots:
             .when(F.col("file_id") == F.col("latest"), "finished")
             .otherwise("superseded")
         )
-        entries = materialize(arrived.join(latest, "file_name", "left").withColumn("status", outcome))
+        entries = materialize_as_table(arrived.join(latest, "file_name", "left").withColumn("status", outcome))
         winners = entries.where(F.col("status") == "finished")
-        readings = delivered_readings(files.join(winners, delivery, "left_semi"))
+        readings = delivered_readings(files, winners.select("file_id"))
         snapshot = first_study_readings(readings.withColumn("record_id", F.col("record_no")), cells, delivery)
-        snapshot = materialize(snapshot.select(*StructType.fromDDL(SNAPSHOT_SCHEMA).names))
+        snapshot = materialize_as_table(snapshot.select(*StructType.fromDDL(SNAPSHOT_SCHEMA).names))
         write_csv_per_source(snapshot, self._outputs, "file_name", all_sources=winners)
         entries.select(*ledger.columns).write.mode("append").parquet(self._ledger)

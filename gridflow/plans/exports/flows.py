@@ -64,7 +64,7 @@ def with_band_rates(export: DataFrame) -> DataFrame:
 
 def enriched_readings(readings: DataFrame, grid: DataFrame, weather: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every typed reading that saw roaming terminals, even without a cell or a time, with its place and weather."""
-    return enrich(filter_positive(readings, "c2"), grid, weather, keep)
+    return enrich(filter_parsed(readings, F.col("c2") > 0, "c2"), grid, weather, keep)
 
 
 def all_hours_flow(readings: DataFrame, grid: DataFrame, weather: DataFrame) -> DataFrame:
@@ -112,8 +112,12 @@ def first_study_readings(readings: DataFrame, cells: DataFrame | Iterable[int],
 def hourly_snapshot(
     readings: DataFrame, cells: DataFrame | Iterable[int], grid: DataFrame, weather: DataFrame
 ) -> DataFrame:
-    """`first_study_readings` of each monthly file, with place and weather but no shape, tagged with their `source`."""
-    firsts = tag_source_file(first_study_readings(readings, cells, ["source_file"]))
+    """`first_study_readings` of each monthly file, with place and weather but no shape, tagged with their `source`.
+
+    Files on storage are told apart by their whole path, so two of the same name do not affect each other.
+    """
+    file = "record_id.path" if dict(readings.dtypes)["record_id"].startswith("struct") else "source_file"
+    firsts = tag_source_file(first_study_readings(readings, cells, [file]))
     return enrich(firsts, grid, weather, keep=["source"]).drop("Geo_Location")
 
 

@@ -9,13 +9,14 @@ import datetime as dt
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from gridflow.operators.columns import profile_columns
 from gridflow.plans.exports import calendar, flows
-from gridflow.session import materialize
-from gridflow.sources.csv_files import file_name_of, list_files, tag_source_file
+from gridflow.session import materialize, materialize_as_table
+from gridflow.sources.csv_files import tag_source_file
 from gridflow.sources.inputs import CsvStyle, holiday_table, is_table, open_dimension, open_readings, open_season
+from gridflow.sources.listing import list_files
 from gridflow.sources.sinks import write_csv, write_csv_per_source
 from gridflow.sources.tables import typed_readings
 
@@ -34,15 +35,17 @@ def export_daytime_flow(
 ) -> DataFrame:
     """Strict export of a season's daytime readings, from a table or a folder of monthly files.
 
-    The export's profile is computed and logged first. That pass converts every value, so bad text stops the job
-    while the earlier export is still untouched.
+    The readings are read and converted once, into a table in the shared folder, and the logged profile is counted on
+    the way. So bad text stops the job while the earlier export is still untouched.
     """
     raw = open_season(spark, readings, months, start_year, style)
-    export = flows.daytime_flow(raw, *_open_dimensions(spark, grid, weather), months, start_year)
-    profile = profile_columns(export).collect()
-    log.info("The export has %d rows.", profile[0].row_count)
-    for column in profile:
-        log.info("%s (%s): %d non-null", column.column_name, column.type_name, column.filled)
+    rows = flows.daytime_flow(raw, *_open_dimensions(spark, grid, weather, style), months, start_year)
+    profile, counts = Observation(), (F.count(name).alias(name) for name in rows.columns)
+    export = materialize_as_table(rows.observe(profile, F.count("*").alias("rows"), *counts))
+    counted = profile.get
+    log.info("The export has %d rows.", counted["rows"])
+    for name, type_name in export.dtypes:
+        log.info("%s (%s): %d non-null", name, type_name, counted[name])
     write_csv(export, output)
     return export
 
@@ -52,7 +55,7 @@ def export_all_hours_flow(
 ) -> DataFrame:
     """Lenient export of all positive readings, with band rates and country counts."""
     typed = typed_readings(open_readings(spark, readings, style))
-    export = flows.all_hours_flow(typed, *_open_dimensions(spark, grid, weather))
+    export = flows.all_hours_flow(typed, *_open_dimensions(spark, grid, weather, style))
     write_csv(export, output)
     return export
 
@@ -62,7 +65,7 @@ def export_enriched_readings(
 ) -> DataFrame:
     """Lenient export of all positive readings, without derived columns."""
     typed = typed_readings(open_readings(spark, readings, style))
-    export = flows.enriched_readings(typed, *_open_dimensions(spark, grid, weather))
+    export = flows.enriched_readings(typed, *_open_dimensions(spark, grid, weather, style))
     write_csv(export, output)
     return export
 
@@ -79,20 +82,29 @@ def export_hourly_snapshot(
     """Export the first reading of each study cell and hour, as one CSV output per source file.
 
     `cells` is a list of ids or the path of a table of them. Outputs of files that `readings` does not match stay.
+    Two files whose outputs would have the same name raise `ValueError`.
     """
-    raw = open_readings(spark, readings, style)
-    allowed = open_dimension(spark, "study_cells", cells) if isinstance(cells, str) else cells
-    snapshot = flows.hourly_snapshot(typed_readings(raw), allowed, *_open_dimensions(spark, grid, weather))
     if is_table(readings):
-        files = raw.select("source_file").distinct()
+        raw = open_readings(spark, readings)
+        sources = tag_source_file(raw.select("source_file").distinct())
     else:
-        listing = spark.createDataFrame([(file.path,) for file in list_files(spark, readings)], "path string")
-        files = listing.select(file_name_of(listing.path).alias("source_file"))
+        sources = _one_file_per_source(list_files(spark, readings))
+        raw = open_readings(spark, sources, style)
+    allowed = open_dimension(spark, "study_cells", cells) if isinstance(cells, str) else cells
+    snapshot = flows.hourly_snapshot(typed_readings(raw), allowed, *_open_dimensions(spark, grid, weather, style))
     snapshot = materialize(snapshot)
-    write_csv_per_source(snapshot, output, all_sources=tag_source_file(files))
+    write_csv_per_source(snapshot, output, all_sources=sources)
     return snapshot
 
 
+def _one_file_per_source(files: DataFrame) -> DataFrame:
+    sources = tag_source_file(files, "file_name")
+    ends = sources.groupBy("source").agg(F.min("path").alias("one"), F.max("path").alias("other"))
+    if clash := ends.where(F.col("one") != F.col("other")).first():
+        raise ValueError(f"{clash.one} and {clash.other} would both be exported as {clash.source}")
+    return sources
+
+
 def export_calendar(
     spark: SparkSession,
     holidays: str | Mapping[int | str, Iterable[dt.date | str]],
@@ -110,5 +122,6 @@ def export_calendar(
     return days
 
 
-def _open_dimensions(spark: SparkSession, grid: str, weather: str) -> tuple[DataFrame, DataFrame]:
-    return open_dimension(spark, "grid_cells", grid), open_dimension(spark, "weather_days", weather)
+def _open_dimensions(spark: SparkSession, grid: str, weather: str, style: CsvStyle) -> tuple[DataFrame, DataFrame]:
+    days = open_dimension(spark, "weather_days", weather, style.weather_pattern)
+    return open_dimension(spark, "grid_cells", grid), days

@@ -2,37 +2,61 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridflow.operators.dedupe import first_per_group
+from gridflow.operators.joins import lookup
 from gridflow.plans.loading.current import current_table, merge_readings
-from gridflow.plans.loading.numbering import number_records
 from gridflow.plans.loading.validation import load_validated
-from gridflow.sources.csv_files import list_files
-from gridflow.sources.inputs import CsvStyle, open_deliveries, open_dimension, open_readings
+from gridflow.session import materialize_as_table, scratch_scope
+from gridflow.sources.deliveries import WHOLE_FILE_LIMIT, with_arrival_id, with_contents
+from gridflow.sources.inputs import CsvStyle, open_dimension, open_readings
+from gridflow.sources.listing import list_files, with_digest
+from gridflow.sources.numbering import number_records
 from gridflow.sources.sinks import read_table_or_empty, write_table
-from gridflow.sources.tables import SCHEMAS, Tables
+from gridflow.sources.tables import Tables
 
+log = logging.getLogger(__name__)
 
+
+@scratch_scope()
 def import_table(spark: SparkSession, name: str, files: str, tables: str, style: CsvStyle = CsvStyle()) -> None:
     """Load CSV files into the table `name` of the folder `tables`, on which all reports and streams run.
 
-    Readings are appended, with ids that go on from the stored ones, the oldest file first. Any other table is replaced.
+    Readings are appended, with ids that go on from the stored ones, the oldest file first. A file whose name and
+    contents were imported before is passed over. Any other table is replaced.
     """
     target = f"{tables}/{name}.parquet"
     if name == "readings":
-        stored = read_table_or_empty(spark, target, StructType.fromDDL(SCHEMAS[name]))
-        (last_id,) = stored.agg(F.zeroifnull(F.max("record_id"))).first()
-        paths = [file.path for file in sorted(list_files(spark, files), key=attrgetter("modified_ms", "path"))]
-        number_records(open_readings(spark, files, style), paths, last_id + 1).write.mode("append").parquet(target)
+        _append_readings(list_files(spark, files), target, style)
     elif name in ("reading_files", "note_files"):
-        write_table(open_deliveries(spark, files), target)
+        listed, fits = with_arrival_id(list_files(spark, files, suffix="")), F.col("size") <= WHOLE_FILE_LIMIT
+        for (path,) in listed.where(~fits).select("path").toLocalIterator():
+            log.warning("%s is too large for a row of a table and is left out. Run the jobs on the file itself.", path)
+        write_table(with_contents(listed.where(fits)).select("file_id", "file_name", "file_bytes"), target)
     else:
-        write_table(open_dimension(spark, name, files), target)
+        write_table(open_dimension(spark, name, files, style.weather_pattern), target)
+
+
+def _append_readings(listed: DataFrame, target: str, style: CsvStyle) -> None:
+    """Every row is stored with the `digest` of its file, so the table is its own ledger and cannot disagree with it."""
+    spark, identity = listed.sparkSession, ["file_name", "digest"]
+    stored = read_table_or_empty(spark, target, StructType.fromDDL("record_id long, source_file string, digest string"))
+    imported = stored.select("source_file", "digest").distinct().toDF(*identity)
+    unseen = with_digest(with_arrival_id(listed)).join(imported, identity, "left_anti")
+    new = materialize_as_table(first_per_group(unseen, identity, "file_id"))
+    if new.isEmpty():
+        return
+    (last_id,) = stored.agg(F.zeroifnull(F.max("record_id"))).first()
+    raw = open_readings(spark, new, style).withColumn("file", F.col("record_id.path"))
+    numbered = number_records(raw, "record_id", last_id + 1, through=new.select("path", "file_id"))
+    digests = new.select(F.col("path").alias("file"), "digest")
+    lookup(numbered, digests, "file").drop("file").write.mode("append").parquet(target)
 
 
 def validate_readings(spark: SparkSession, tables: str, output: str) -> DataFrame:

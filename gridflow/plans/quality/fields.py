@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridflow.functions.bands import band_hours, within_hours
 from gridflow.functions.times import date_of, hour_number, minutes, start_of_hour
 from gridflow.functions.values import default_if_missing, offset_minutes, parse_timestamp_or_null, to_number_or_null
-from gridflow.operators.filters import filter_parsed, filter_positive, located
+from gridflow.operators.filters import filter_parsed, located
 from gridflow.operators.joins import flag_study_cells, lookup
 from gridflow.operators.levels import reading_date
 
@@ -117,7 +117,7 @@ def join_key_audit(readings: DataFrame, grid: DataFrame, weather: DataFrame) ->
 
     matches = keyed(_rows_per_cell(grid), "grid").unionByName(keyed(_rows_per_date(weather), "weather"))
     used = (
-        filter_positive(readings, "c2")
+        filter_parsed(readings, F.col("c2") > 0, "c2")
         .select("grid_id", reading_date())
         .groupingSets([["grid_id"], ["reading_date"]], "grid_id", "reading_date")
         .agg(

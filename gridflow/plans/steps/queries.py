@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from gridflow.functions import bands, countries, times, values
 from gridflow.operators import columns, dedupe, filters, joins
 from gridflow.operators.levels import reading_date
-from gridflow.plans.deliveries.records import delivered_readings
+from gridflow.plans.deliveries.records import as_readings
 from gridflow.plans.exports.calendar import STUDY_END, STUDY_START
 from gridflow.plans.exports.flows import EXPORT_NAMES
 from gridflow.session import run_folder
-from gridflow.sources import csv_files, inputs, sinks
+from gridflow.sources import csv_files, deliveries, inputs, sinks
 from gridflow.sources.tables import Tables
 
 MEASUREMENT = ("grid_id", "clock_time", "c2", "c4", "c7", "d1")
@@ -58,8 +58,10 @@ def to_double(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def align_key(spark: SparkSession, folder: str) -> DataFrame:
-    """The cell id of each delivered record as the integer by which it joins the grid."""
-    return delivered_readings(Tables(spark, folder).reading_files).select("file_id", "record_no", "grid_id")
+    """For every delivery that has cell ids, each as the integer by which it joins the grid."""
+    files = deliveries.with_header(Tables(spark, folder).reading_files).where(F.array_contains("header", "Grid_ID"))
+    key = values.align_key(deliveries.field("Grid_ID"))
+    return deliveries.file_records(files).select("file_id", "record_no", key.alias("grid_id"))
 
 
 def default_if_missing(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,19 +153,22 @@ def profile_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly and the separately delivered readings as one table, each with the ids that it has."""
-    delivered = delivered_readings(Tables(spark, folder).reading_files).select("file_id", "record_no", *MEASUREMENT)
+    """The monthly readings and those of every delivery as one table, with null for what a source lacks."""
+    records = deliveries.file_records(deliveries.with_header(Tables(spark, folder).reading_files))
+    delivered = as_readings(records).select("file_id", "record_no", *MEASUREMENT)
     return columns.union_by_name([_measurements(spark, folder), delivered])
 
 
 def filter_positive(spark: SparkSession, folder: str) -> DataFrame:
     """The readings that saw roaming terminals."""
-    return filters.filter_positive(Tables(spark, folder).readings, "c2").select("record_id", "c2")
+    readings = filters.compute_once(Tables(spark, folder).readings, "c2")
+    return filters.filter_positive(readings, "c2").select("record_id", "c2")
 
 
 def filter_hours(spark: SparkSession, folder: str) -> DataFrame:
     """The readings between 09:00 and midnight by the clock."""
-    return filters.filter_hours(Tables(spark, folder).readings, "clock_time").select("record_id", "clock_time")
+    readings = filters.compute_once(Tables(spark, folder).readings, "clock_time")
+    return filters.filter_hours(readings, "clock_time").select("record_id", "clock_time")
 
 
 def filter_allow_list(spark: SparkSession, folder: str) -> DataFrame:

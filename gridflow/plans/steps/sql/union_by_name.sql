@@ -1,3 +1,3 @@
 SELECT record_id, grid_id, clock_time, c2, c4, c7, d1 FROM typed
 UNION ALL BY NAME
-SELECT file_id, record_no, grid_id, clock_time, c2, c4, c7, d1 FROM delivered
+SELECT file_id, record_no, grid_id, clock_time, c2, c4, c7, d1 FROM typed_records

@@ -9,18 +9,28 @@ from __future__ import annotations
 
 import csv
 import io
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.functions.csv_text import ends_inside_quotes
 from gridflow.functions.values import align_key, is_bad, parse_timestamp_or_null, text_or_null, to_number_or_null
-from gridflow.operators.columns import derive_columns, require_columns, union_by_name
-from gridflow.sources.filesystem import FileInfo, Storage, arrow_location, escape_glob
+from gridflow.operators.columns import derive_columns
+from gridflow.session import materialize_as_table
+from gridflow.sources.filesystem import escape_glob
+from gridflow.sources.listing import (
+    ORIGIN,
+    Patterns,
+    file_name_of,
+    list_files,
+    listed_path,
+    open_file,
+    per_file,
+    scan_files,
+    with_scan_path,
+)
 
 LATIN_1 = "ISO-8859-1"
 UTF_8 = "UTF-8"
@@ -32,62 +42,54 @@ MONTH_NAMES = (
     "July", "August", "September", "October", "November", "December",
 )
 
-# Columns that say where a record came from. `record_order` sorts a file's records as they stand in it.
-ORIGIN = ("source_file", "record_order")
-
-Patterns = str | Sequence[str]
-
 
-def list_files(spark: SparkSession, patterns: Patterns, suffix: str = ".csv") -> list[FileInfo]:
-    """The files behind paths or glob patterns; a folder stands for its files that end in `suffix`.
-
-    A pattern that yields no file raises `FileNotFoundError`.
-    """
-    storage = Storage(spark)
-    found = []
-    for pattern in [patterns] if isinstance(patterns, str) else patterns:
-        matches = storage.files(pattern, suffix)
-        if not matches:
-            raise FileNotFoundError(f"No file matches {pattern}")
-        found += matches
-    return found
+def scan_headers(spark: SparkSession, patterns: Patterns, encoding: str = LATIN_1) -> DataFrame:
+    """`path, file_name, header, error` for every file that matches."""
+    return read_headers(list_files(spark, patterns), encoding).select("path", "file_name", "header", "error")
 
 
-def scan_headers(spark: SparkSession, patterns: Patterns, encoding: str = LATIN_1) -> DataFrame:
-    """`path, file_name, header, error` for every file; one that cannot be read has an `error` and no header.
+def read_headers(files: DataFrame, encoding: str) -> DataFrame:
+    """Add `header` and `error` to a listing; a file that cannot be read has an `error` and no header.
 
     Executors read only the first record of each file, so the cost does not depend on the files' sizes.
     """
 
-    def read_headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            outcomes = [_read_header(path, encoding) for path in batch["path"]]
-            yield batch.assign(header=[header for header, _ in outcomes], error=[error for _, error in outcomes])
+    def read_header(path: str) -> tuple[list[str] | None, str | None]:
+        try:
+            with io.TextIOWrapper(open_file(path), encoding, errors="replace", newline="") as text:
+                header = next(filter(None, csv.reader(text)), None)
+        except (OSError, ValueError, csv.Error) as problem:
+            return None, str(problem)
+        return (header, None) if header else (None, NO_HEADER)
+
+    outcome = pa.struct({"header": pa.list_(pa.string()), "error": pa.string()})
+    return per_file(files, "outcome", outcome, read_header).select(*files.columns, "outcome.*")
 
-    files = [(file.path, file.name) for file in list_files(spark, patterns)]
-    listing = spark.createDataFrame(files, "path string, file_name string")
-    return listing.mapInPandas(read_headers, "path string, file_name string, header array<string>, error string")
 
+def header_names(files: DataFrame, required: Sequence[str] = ()) -> list[str]:
+    """Every name in any `header`, in order of first appearance.
 
-def _read_header(path: str, encoding: str) -> tuple[list[str] | None, str | None]:
-    try:
-        system, name = arrow_location(path)
-        with io.TextIOWrapper(system.open_input_stream(name), encoding, errors="replace", newline="") as text:
-            header = next(filter(None, csv.reader(text)), None)
-    except (OSError, ValueError, csv.Error) as problem:
-        return None, str(problem)
-    return (header, None) if header else (None, NO_HEADER)
+    Raises `ValueError` if a file has an `error` or lacks a `required` name. Headers are grouped on the executors.
+    """
+    examples = files.groupBy("header", "error").agg(F.min("path").alias("path"))
+    kinds = sorted(examples.collect(), key=lambda kind: kind.path)
+    for header, error, path in kinds:
+        if error:
+            raise ValueError(f"{path}: {error}")
+        if absent := [name for name in required if name not in header]:
+            raise ValueError(f"{path} lacks required columns: {', '.join(absent)}")
+    return list(dict.fromkeys(name for kind in kinds for name in kind.header))
 
 
 def scan_csv_glob(
     spark: SparkSession,
-    patterns: Patterns,
+    patterns: Patterns | DataFrame,
     columns: Sequence[str] | None = None,
     required: Sequence[str] = (),
     encoding: str = LATIN_1,
     multiline: bool | None = None,
 ) -> DataFrame:
-    """All matching files as one table of text, followed by the `ORIGIN` columns. Empty fields are null.
+    """All matching or listed files as one table of text, followed by the `ORIGIN` columns. Empty fields are null.
 
     `columns` defaults to every name in any header; one that a file lacks is null in its rows. A file that lacks a
     `required` column, or has no header, raises `ValueError` before any record is read.
@@ -95,69 +97,33 @@ def scan_csv_glob(
     A file with line breaks inside quotes cannot be split between tasks. By default one pass over the text finds
     such files, and all others are split; `multiline=False` or `True` states the answer and saves that pass.
     """
-    # Spark lists files on this side anyway; these rows add one header to each entry of that list.
-    files = scan_headers(spark, patterns, encoding).collect()
-    for file in files:
-        if file.error:
-            raise ValueError(f"{file.path}: {file.error}")
-        if absent := [name for name in required if name not in file.header]:
-            raise ValueError(f"{file.path} lacks required columns: {', '.join(absent)}")
-    if columns is None:
-        columns = list(dict.fromkeys(name for file in files for name in file.header))
-
-    unsplittable = _files_with_quoted_breaks(spark, [file.path for file in files]) if multiline is None else set()
-    groups = defaultdict(list)
-    for file in files:
-        groups[tuple(file.header), bool(multiline) or file.path in unsplittable].append(file.path)
-    scans = (_scan_alike(spark, paths, header, columns, encoding, whole) for (header, whole), paths in groups.items())
-    return union_by_name(scans).toDF(*columns, *ORIGIN)
+    listed = patterns if isinstance(patterns, DataFrame) else list_files(spark, patterns)
+    files = materialize_as_table(read_headers(listed, encoding))
+    names = header_names(files, required)
+    columns = names if columns is None else columns
+    files = with_scan_path(files)
+    files = with_quoted_breaks(files) if multiline is None else files.withColumn("quoted_breaks", F.lit(multiline))
 
+    def read(paths: list[str], alike: Row) -> DataFrame:
+        """Fields get neutral names here, since Spark would confuse `c2` with `C2`."""
+        header, whole = alike.header, alike.quoted_breaks
+        schema = ", ".join(f"field_{position} string" for position in range(len(header)))
+        fields = spark.read.csv(paths, schema, header=True, encoding=encoding, escape='"', multiLine=whole)
+        picked = [F.col(f"field_{header.index(name)}") if name in header else F.lit(None) for name in columns]
+        return fields.select(*(field.cast("string").alias(f"column_{at}") for at, field in enumerate(picked)))
 
-def _files_with_quoted_breaks(spark: SparkSession, paths: Sequence[str]) -> set[str]:
-    broken = scan_lines(spark, paths).where(ends_inside_quotes(F.col("line")))
-    return {path for (path,) in broken.select("path").distinct().collect()}
+    return scan_files(files, ["header", "quoted_breaks"], read).toDF(*columns, *ORIGIN)
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """`path, line` for every line of the listed files that is not empty."""
-    lines = spark.read.text([escape_glob(path) for path in paths]).where(F.col("value") != "")
-    return lines.select(listed_path(F.col("_metadata.file_path")).alias("path"), F.col("value").alias("line"))
+def with_quoted_breaks(files: DataFrame) -> DataFrame:
+    """Add `quoted_breaks` to files with a `scan_path`: whether a record of the file runs over several lines."""
+    broken = scan_lines(files).where(ends_inside_quotes(F.col("line"))).select("record_order.path").distinct()
+    return files.join(broken.withColumn("quoted_breaks", F.lit(True)), "path", "left").fillna({"quoted_breaks": False})
 
 
-def _scan_alike(
-    spark: SparkSession, paths: Sequence[str], header: Sequence[str], columns: Sequence[str], encoding: str, whole: bool
-) -> DataFrame:
-    """Scan files that share `header`. Fields get neutral names here, since Spark would confuse `c2` with `C2`."""
-    fields = spark.read.csv(
-        [escape_glob(path) for path in paths],
-        schema=", ".join(f"field_{position} string" for position in range(len(header))),
-        header=True,
-        encoding=encoding,
-        escape='"',
-        multiLine=whole,
-    )
-    picked = [F.col(f"field_{header.index(name)}") if name in header else F.lit(None) for name in columns]
-    order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return fields.select(
-        *(field.cast("string").alias(f"column_{position}") for position, field in enumerate(picked)),
-        _scanned_file_name().alias("source_file"),
-        order.alias("record_order"),
-    )
-
-
-def file_name_of(path: Column) -> Column:
-    """The last part of a path. The part files in a folder called `*.csv` count as one file of that name."""
-    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    return F.when(folder.endswith(".csv"), folder).otherwise(F.substring_index(path, "/", -1))
-
-
-def listed_path(uri: Column) -> Column:
-    """A path as a scan reports it, which is percent-encoded except for plus signs, in the spelling of a listing."""
-    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-
-
-def _scanned_file_name() -> Column:
-    return listed_path(file_name_of(F.col("_metadata.file_path")))
+def scan_lines(files: DataFrame) -> DataFrame:
+    """`line` and the `ORIGIN` columns for every line that is not empty, of files with a `scan_path`."""
+    return scan_files(files, [], lambda paths, _: files.sparkSession.read.text(paths).where("value != ''").toDF("line"))
 
 
 def scan_csv_columns(
@@ -168,12 +134,15 @@ def scan_csv_columns(
     return derive_columns(text, columns, text_or_null)
 
 
-def scan_csv(spark: SparkSession, patterns: Patterns, encoding: str = LATIN_1) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, patterns: Patterns, encoding: str = LATIN_1, as_text: Sequence[str] = ()
+) -> DataFrame:
     """All columns, each as the narrowest of bigint, double and string that fits every value; missing text is null.
 
-    Finding the types takes one extra pass. Where they are known, convert the result of `scan_csv_columns` instead.
+    Every file must have the columns `as_text`, which stay strings. Finding the other types takes one extra pass.
+    Where they are known, convert the result of `scan_csv_columns` instead.
     """
-    text = scan_csv_glob(spark, patterns, encoding=encoding).drop(*ORIGIN)
+    text = scan_csv_glob(spark, patterns, required=as_text, encoding=encoding).drop(*ORIGIN)
     fields = text.toDF(*(f"field_{position}" for position in range(len(text.columns))))
     choices = [
         [convert(F.col(name)) for convert in (align_key, to_number_or_null, text_or_null)] for name in fields.columns
@@ -182,8 +151,8 @@ def scan_csv(spark: SparkSession, patterns: Patterns, encoding: str = LATIN_1) -
         F.max(F.when(~is_bad(F.col(name), integer), 0).when(number.isNotNull(), 1).otherwise(2))
         for name, (integer, number, _) in zip(fields.columns, choices)
     ]
-    chosen = fields.agg(*needed).first()
-    return fields.select(*(options[index or 0] for options, index in zip(choices, chosen))).toDF(*text.columns)
+    chosen = [-1 if name in as_text else index or 0 for name, index in zip(text.columns, fields.agg(*needed).first())]
+    return fields.select(*(options[index] for options, index in zip(choices, chosen))).toDF(*text.columns)
 
 
 def scan_csv_dated(
@@ -194,15 +163,8 @@ def scan_csv_dated(
     time_pattern: str | None = None,
 ) -> DataFrame:
     """Like `scan_csv`, with `date_columns` read as clock times."""
-    table = require_columns(scan_csv(spark, patterns, encoding), date_columns)
-    return derive_columns(table, date_columns, lambda text: parse_timestamp_or_null(text.cast("string"), time_pattern))
-
-
-def scan_csv_raw(spark: SparkSession, patterns: Patterns, encoding: str = UTF_8) -> DataFrame:
-    """All columns as written: nothing counts as missing, and an empty or absent field is the empty string."""
-    text = scan_csv_glob(spark, patterns, encoding=encoding).drop(*ORIGIN)
-    neutral_names = (f"field_{position}" for position in range(len(text.columns)))
-    return text.toDF(*neutral_names).fillna("").toDF(*text.columns)
+    table = scan_csv(spark, patterns, encoding, as_text=date_columns)
+    return derive_columns(table, date_columns, lambda text: parse_timestamp_or_null(text, time_pattern))
 
 
 def month_file_names(months: Sequence[str], start_year: int) -> list[str]:
@@ -222,9 +184,13 @@ def scan_months(
     required: Sequence[str] = (),
     multiline: bool | None = None,
 ) -> DataFrame:
-    """`scan_csv_glob` over a season's monthly files in `folder`, all of which must exist."""
+    """`scan_csv_glob` over a season's monthly files in `folder`, all of which must exist.
+
+    A month may also be a folder of that name with part files in it.
+    """
     paths = [escape_glob(f"{folder}/{name}") for name in month_file_names(months, start_year)]
-    return scan_csv_glob(spark, paths, columns, required, multiline=multiline)
+    files = list_files(spark, paths, folders_are_files=True)
+    return scan_csv_glob(spark, files, columns, required, multiline=multiline)
 
 
 def source_name(file_name: Column) -> Column:
@@ -234,5 +200,5 @@ def source_name(file_name: Column) -> Column:
 
 def tag_source_file(df: DataFrame, file_name: str = "source_file") -> DataFrame:
     """Add `source`, the `source_name` of each row's file: from column `file_name`, or else from the file scan."""
-    name = F.col(file_name) if file_name in df.columns else _scanned_file_name()
+    name = F.col(file_name) if file_name in df.columns else file_name_of(listed_path(F.col("_metadata.file_path")))
     return df.withColumn("source", source_name(name))

@@ -12,19 +12,6 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
-class FileInfo(NamedTuple):
-    """One file of a listing."""
-
-    path: str
-    size: int
-    modified_ms: int
-
-    @property
-    def name(self) -> str:
-        """The file's name without its folder."""
-        return self.path.rpartition("/")[2]
-
-
 class OwnFolder(NamedTuple):
     """A folder made by this run. Nothing else can be removed through this module."""
 
@@ -43,15 +30,12 @@ def arrow_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
 
 
-def _described(status: Any) -> FileInfo:
-    return FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-
-
 class Storage:
     """The few calls to the Hadoop file system that DataFrame readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_class = self._hadoop.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str) -> tuple[Any, Any]:
@@ -68,20 +52,19 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
-    def files(self, pattern: str, suffix: str = "") -> list[FileInfo]:
-        """The files that match `pattern`, and those ending in `suffix` that lie directly in a folder that matches.
-
-        Empty files are included. Like Spark's readers, this passes over names that start with `_` or `.`.
-        """
+    def folders(self, pattern: str) -> list[str]:
+        """The folders that match `pattern`."""
         system, location = self._locate(pattern)
+        return [match.getPath().toString() for match in system.globStatus(location) or [] if match.isDirectory()]
+
+    def searches(self, pattern: str) -> list[tuple[str, str]]:
+        """The folders in which the last part of `pattern` must be looked for, each with that part as a regex."""
         found = []
-        for match in system.globStatus(location) or []:
-            if match.isFile():
-                found.append(_described(match))
-            else:
-                inside = (_described(entry) for entry in system.listStatus(match.getPath()) if entry.isFile())
-                found += [file for file in inside if file.name.endswith(suffix)]
-        return sorted(file for file in found if not file.name.startswith(("_", ".")))
+        for plain in self._hadoop.GlobExpander.expand(pattern):
+            parent, _, name = self.qualified(plain).rpartition("/")
+            names = self._hadoop.GlobPattern.compile(name).pattern()
+            found += [(folder, names) for folder in self.folders(f"{parent}/")]
+        return found
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file."""

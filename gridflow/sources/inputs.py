@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,54 +11,65 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridflow.functions.values import align_key, parse_timestamp_or_null, respell_time, to_number_or_null
+from gridflow.functions.values import align_key, is_bad, parse_timestamp_or_null, respell_time, to_number_or_null
 from gridflow.sources.csv_files import scan_csv_glob, scan_months
+from gridflow.sources.deliveries import list_deliveries
 from gridflow.sources.tables import SCHEMAS
-from gridflow.sources.whole_files import list_deliveries, read_deliveries
+
+log = logging.getLogger(__name__)
 
 # The columns that every file of readings must have, in the agreed order.
 REQUIRED_COLUMNS = ("Grid_ID", "Datetime", "C2", "C4", "C7", "D1")
 READING_COLUMNS = ("Grid_ID", "Datetime", "C1", "C2", "C4", "C7", "D1")
 
-_CONVERSIONS = {
-    "bigint": align_key,
-    "double": to_number_or_null,
-    "timestamp_ntz": parse_timestamp_or_null,
-    "string": lambda text: text,
-}
-
 
 def is_table(path: str) -> bool:
     """Whether `path` names a Parquet table rather than CSV files."""
     return path.rstrip("/").endswith(".parquet")
 
 
-def open_dimension(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """The grid, study cells, weather or holidays, by table `name`. CSV files must have the table's columns."""
+def open_dimension(spark: SparkSession, name: str, path: str, time_pattern: str | None = None) -> DataFrame:
+    """The grid, study cells, weather or holidays, by table `name`. CSV files must have the table's columns.
+
+    Their bad values, such as the id `683.0` or a date that fits neither ISO nor `time_pattern`, are read as null. Such
+    rows would quietly match nothing, so each column that has any is reported in a warning.
+    """
     schema = StructType.fromDDL(SCHEMAS[name])
     if is_table(path):
         return spark.read.schema(schema).parquet(path)
+    conversions = {
+        "bigint": align_key,
+        "double": to_number_or_null,
+        "timestamp_ntz": lambda text: parse_timestamp_or_null(text, time_pattern),
+        "string": lambda text: text,
+    }
     text = scan_csv_glob(spark, path, schema.names, schema.names)
-    return text.select(
-        *(_CONVERSIONS[column.dataType.simpleString()](F.col(column.name)).alias(column.name) for column in schema)
-    )
+    values = {column.name: conversions[column.dataType.simpleString()](F.col(column.name)) for column in schema}
+    bad_texts = (F.when(is_bad(F.col(column), value), F.col(column)) for column, value in values.items())
+    faults = text.agg(*(F.struct(F.count(bad), F.min(bad)) for bad in bad_texts)).first()
+    for column, (count, example) in zip(values, faults):
+        if count:
+            log.warning("%s: %s cannot be read in %d of the rows, such as %r.", path, column, count, example)
+    return text.withColumns(values).select(*values)
 
 
 @dataclass(frozen=True)
 class CsvStyle:
-    """What is known about the operator's CSV files of readings.
+    """What is known about the CSV files.
 
     `multiline` says whether quoted fields hold line breaks; left open, an extra pass finds out.
-    `time_pattern` is a Spark datetime pattern for times that are not spelled the ISO way.
+    `time_pattern` is a Spark datetime pattern for times that are not spelled the ISO way, and `weather_pattern` the
+    same for the dates of the weather.
     """
 
     multiline: bool | None = None
     time_pattern: str | None = None
+    weather_pattern: str | None = None
 
 
-def open_readings(spark: SparkSession, pattern: str, style: CsvStyle = CsvStyle()) -> DataFrame:
-    """Raw readings. Every CSV file must have the `REQUIRED_COLUMNS`, in any order."""
-    if is_table(pattern):
+def open_readings(spark: SparkSession, pattern: str | DataFrame, style: CsvStyle = CsvStyle()) -> DataFrame:
+    """Raw readings, by path or from a listing. Every CSV file must have the `REQUIRED_COLUMNS`, in any order."""
+    if isinstance(pattern, str) and is_table(pattern):
         return spark.read.schema(SCHEMAS["readings"]).parquet(pattern)
     text = scan_csv_glob(spark, pattern, READING_COLUMNS, REQUIRED_COLUMNS, multiline=style.multiline)
     return _as_readings(text, style.time_pattern)
@@ -86,10 +98,10 @@ def _as_readings(text: DataFrame, time_pattern: str | None) -> DataFrame:
 
 
 def open_deliveries(spark: SparkSession, pattern: str) -> DataFrame:
-    """Whole files as rows, from a table of deliveries or from the files that match `pattern`."""
+    """One row per delivery, from a table or from the files that match `pattern`."""
     if is_table(pattern):
         return spark.read.schema(SCHEMAS["reading_files"]).parquet(pattern)
-    return read_deliveries(spark, list_deliveries(spark, pattern))
+    return list_deliveries(spark, pattern)
 
 
 def holiday_table(spark: SparkSession, lists: Mapping[int | str, Iterable[dt.date | str]]) -> DataFrame:

@@ -131,8 +131,8 @@ file_records AS (
         filled[list_position(header, 'D1')] AS d1
     FROM headers h JOIN file_lines l ON l.kind = 'readings' AND l.file_id = h.file_id AND l.record_no > 0
 ),
-delivered AS (
-    SELECT file_id, file_name, record_no, d1,
+typed_records AS (
+    SELECT file_id, file_name, header, accepted, record_no, d1,
         CASE WHEN regexp_full_match(grid_id, ' *[+-]?\d+ *') THEN TRY_CAST(grid_id AS BIGINT) END AS grid_id,
         CASE WHEN regexp_full_match(COLUMNS('^(c[247])$'), ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 AND isfinite(TRY_CAST(COLUMNS('^(c[247])$') AS DOUBLE))
@@ -146,6 +146,9 @@ delivered AS (
                 || '(?:Z|([+-])(0\d|1[0-8]):([0-5]\d))?)? *$',
             ['day', 'clock', 'sign', 'hh', 'mm']) AS parts,
             CASE WHEN parts['hh'] || parts['mm'] <= '1800' THEN parts END AS t
-        FROM file_records WHERE accepted
+        FROM file_records
     )
+),
+delivered AS (
+    SELECT * EXCLUDE (header, accepted) FROM typed_records WHERE accepted
 )

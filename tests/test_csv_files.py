@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gridflow.sources import csv_files, sinks
+from gridflow.sources import csv_files, deliveries, sinks
 from tests.compare import assert_same_rows, at, rows_of
 from tests.files import csv_records, json_records, listing, put
 
@@ -48,9 +48,45 @@ def test_types_come_from_all_values(spark, tmp_path):
     assert rows_of(table) == [(at("2022-07-01"), 1, 20.0, "1"), (at("2022-07-02 12:00"), None, 20.5, "1d")]
 
 
+def test_dates_are_parsed_from_the_text_as_written(spark, tmp_path):
+    path = put(tmp_path / "w.csv", "day", "01072022", "15072022")
+    table = csv_files.scan_csv_dated(spark, path, ["day"], time_pattern="ddMMyyyy")
+    assert rows_of(table) == [(at("2022-07-01"),), (at("2022-07-15"),)]
+
+
+def test_names_that_spark_hides_are_read_and_only_markers_are_not(spark, tmp_path):
+    for number, name in enumerate(["a.csv", "_late.csv", ".dot.csv", "_SUCCESS", ".gone.csv.crc"]):
+        put(tmp_path / name, "id", str(number))
+    table = csv_files.scan_csv_glob(spark, f"{tmp_path}/*").select("id", "source_file", "record_order.path")
+    names = ["a.csv", "_late.csv", ".dot.csv"]
+    assert sorted(rows_of(table)) == [(str(at), name, f"file:{tmp_path}/{name}") for at, name in enumerate(names)]
+
+
+def test_patterns_may_span_folders_and_list_choices(spark, tmp_path):
+    for name in ("x/a1.csv", "x/a2.csv", "x/b1.csv", "y/a1.csv", "y/c.csv"):
+        put(tmp_path / name, "name", name)
+    table = csv_files.scan_csv_glob(spark, [f"{tmp_path}/?/a[^2].csv", f"{tmp_path}/{{x/b1,y/c}}.csv"])
+    assert sorted(row.name for row in table.collect()) == ["x/a1.csv", "x/b1.csv", "y/a1.csv", "y/c.csv"]
+
+
+def test_a_folder_is_one_file_only_where_it_is_named_as_a_month(spark, tmp_path):
+    put(tmp_path / "July2022.csv/north.csv", "id", "1")
+    put(tmp_path / "July2022.csv/south.csv", "id", "2")
+    by_pattern = csv_files.tag_source_file(csv_files.scan_csv_glob(spark, f"{tmp_path}/July2022.csv"))
+    assert {row.source for row in by_pattern.collect()} == {"north", "south"}
+    by_month = csv_files.tag_source_file(csv_files.scan_months(spark, str(tmp_path), ["July"], 2022))
+    assert [row.source for row in by_month.collect()] == ["July2022"] * 2
+
+
+def test_a_raw_scan_keeps_blank_records_and_the_last_of_a_repeated_name(spark, tmp_path):
+    put(tmp_path / "a.csv", "id,note,id", "1,x,2", "  ")
+    put(tmp_path / "b.csv", "note", "   ")
+    assert_same_rows(rows_of(deliveries.scan_csv_raw(spark, str(tmp_path))), [("2", "x"), ("", ""), ("", "   ")])
+
+
 def test_a_raw_scan_keeps_every_value_as_text(spark, tmp_path):
     path = put(tmp_path / "n.csv", "id,site.name,note", "007,Belém,", "NA, x ", encoding="utf-8")
-    sinks.write_json(csv_files.scan_csv_raw(spark, path), f"{tmp_path}/out")
+    sinks.write_json(deliveries.scan_csv_raw(spark, path), f"{tmp_path}/out")
     expected = [{"id": "007", "site.name": "Belém", "note": ""}, {"id": "NA", "site.name": " x ", "note": ""}]
     assert json_records(tmp_path / "out") == expected
 
@@ -66,7 +102,7 @@ def test_the_year_of_a_season_advances_in_january():
 
 
 def test_any_file_scan_can_be_tagged_with_its_source(spark, tmp_path):
-    scan = spark.read.csv(put(tmp_path / "July 2022.v2.csv", "1"))
+    scan = spark.read.csv(put(tmp_path / "drop.csv/July 2022.v2.csv", "1"))
     assert rows_of(csv_files.tag_source_file(scan)) == [("1", "July 2022.v2")]
 
 

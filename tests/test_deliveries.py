@@ -3,9 +3,13 @@
 import pytest
 
 from gridflow.cli import main
-from gridflow.plans.deliveries import jobs, snapshots
+from gridflow.plans.deliveries import jobs, records, snapshots
+from gridflow.plans.deliveries.json_records import AMBIGUOUS_KEY, NOT_UTF_8
+from gridflow.sources import deliveries
+from gridflow.sources.tables import Tables
 from tests.compare import rows_of
 from tests.files import HEADER, csv_records, json_records, listing, put
+from tests.plans import shuffled_columns
 
 
 def test_header_audit_reports_every_file(spark, tmp_path, capsys):
@@ -15,6 +19,7 @@ def test_header_audit_reports_every_file(spark, tmp_path, capsys):
     put(tmp_path / "in/short.csv", "Datetime,Grid_ID,C2,C4")
     put(tmp_path / "in/lower.csv", HEADER.replace("C2", "c2"))
     put(tmp_path / "in/empty.csv")
+    put(tmp_path / "in/_bad.csv", "Grid_ID,Datetime,C2,C4,C7")
     put(tmp_path / "in/ok.csv.bak", "not audited")
     assert main(["audit-headers", "--files", f"{tmp_path}/in", "--output", f"{tmp_path}/out"]) == 1
     assert {row["file_name"]: (row["status"], row["missing_columns"]) for row in csv_records(tmp_path / "out")} == {
@@ -24,6 +29,7 @@ def test_header_audit_reports_every_file(spark, tmp_path, capsys):
         "short.csv": ("missing_columns", '["C7","D1"]'),
         "lower.csv": ("missing_columns", '["C2"]'),
         "empty.csv": ("unreadable", ""),
+        "_bad.csv": ("missing_columns", '["D1"]'),
     }
     assert "observação" in capsys.readouterr().out
     assert main(["audit-headers", "--files", f"{tmp_path}/in/empty.csv"]) == 1
@@ -32,8 +38,8 @@ def test_header_audit_reports_every_file(spark, tmp_path, capsys):
 
 
 def test_deliveries_are_published_as_csv_and_json_and_refusals_explained(spark, tmp_path):
-    records = ['"a\r\nb",1,x,2.5,2022-07-01T10:00Z, 07', ",,,0,,7"]
-    put(tmp_path / "in/good [é].csv", "D1,C7,C4,C2,Datetime,Grid_ID", *records)
+    lines = ['"a\r\nb",1,x,2.5,2022-07-01T10:00Z, 07', ",,,0,,7"]
+    put(tmp_path / "in/_good [é].csv", "D1,C7,C4,C2,Datetime,Grid_ID", *lines)
     put(tmp_path / "in/short.csv", "Grid_ID,Datetime,C2,C4", "7,2022-07-01,1,1")
     put(tmp_path / "in/empty.csv")
     put(tmp_path / "in/notes.txt", HEADER)
@@ -67,24 +73,58 @@ def test_conversion_to_json(spark, tmp_path, split_above):
         {"id": "id", "name": "name"},
         {"note": "two\nlines"},
     ]
-    assert [row["file_name"] for row in csv_records(tmp_path / "out/undecodable")] == ["latin.csv"]
+    assert problems(tmp_path) == {"latin.csv": NOT_UTF_8}
 
 
-def test_one_large_file_is_converted_by_many_tasks(small_splits, tmp_path):
-    path = put(tmp_path / "large.csv", "id", *map(str, range(900)))
-    jobs.convert_csv_to_json(small_splits, path, f"{tmp_path}/out", split_above=1000)
-    assert sorted(int(record["id"]) for record in json_records(tmp_path / "out/json")) == list(range(900))
+def problems(tmp_path):
+    return {row["file_name"]: row["problem"] for row in csv_records(tmp_path / "out/problems")}
+
+
+@pytest.mark.parametrize("split_above", [10_000, 1000], ids=["whole", "split"])
+def test_a_large_file_keeps_its_order_and_numbers_over_many_tasks(small_splits, tmp_path, monkeypatch, split_above):
+    monkeypatch.setattr(deliveries, "_BLOCK_BYTES", 500)
+    path = put(tmp_path / "_large.csv", "", "id", *(f"{number}\n" for number in range(1, 901)))
+    objects = jobs.convert_csv_to_json(small_splits, path, f"{tmp_path}/out", split_above)
+    assert sorted(rows_of(objects.select("record_no", "json"))) == [(n, f'{{"id":"{n}"}}') for n in range(1, 901)]
+    assert [int(record["id"]) for record in json_records(tmp_path / "out/json")] == list(range(1, 901))
     assert len(list(tmp_path.glob("out/json/*/part-*"))) > 3
 
 
+def test_an_unsplittable_giant_and_a_doubled_key_are_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "WHOLE_FILE_LIMIT", 100)
+    put(tmp_path / "in/giant.csv", HEADER, *['1,2022-07-01,1,,,"a\nb"'] * 9)
+    put(tmp_path / "in/large.csv", HEADER, *["1,2022-07-01,1,,,ab"] * 9)
+    put(tmp_path / "in/doubled.csv", "null", "a,b")
+    put(tmp_path / "in/single.csv", "null", "a")
+    assert jobs.convert_csv_to_json(spark, f"{tmp_path}/in", f"{tmp_path}/out").count() == 11
+    assert problems(tmp_path) == {"giant.csv": deliveries.TOO_LARGE, "doubled.csv": AMBIGUOUS_KEY}
+    loaded = jobs.load_deliveries(spark, f"{tmp_path}/in/[gl]*", f"{tmp_path}/loaded")
+    assert sorted(rows_of(loaded.select("source", "record_no"))) == [("large", number) for number in range(1, 10)]
+    assert [row["reason"] for row in csv_records(tmp_path / "loaded/refused")] == [deliveries.TOO_LARGE]
+
+
+def test_whole_files_are_never_shuffled(awkward_spark, tiny_folder):
+    files = Tables(awkward_spark, tiny_folder).reading_files
+    latest = records.delivered_readings(files, records.latest_deliveries(files))
+    for result in (latest, records.redelivery_changes(files)):
+        assert "texts" in shuffled_columns(result) and "file_bytes" not in shuffled_columns(result)
+
+
+def test_a_redelivery_counts_whatever_its_time_stamp(spark, tmp_path):
+    for count, arrived in ((1, 20), (2, 20), (3, 10), (1, 20)):
+        put(tmp_path / "in/a.csv", HEADER, f"1,2022-07-01 10:00,{count},,,", arrived=arrived)
+        stored = jobs.update_file_snapshots(spark, f"{tmp_path}/in", [1], f"{tmp_path}/out")
+        assert rows_of(stored.select("c2")) == [(count,)]
+
+
 def test_file_snapshots_follow_redeliveries_and_resume(spark, tmp_path, monkeypatch):
     def update(waves=1):
         stored = jobs.update_file_snapshots(spark, f"{tmp_path}/in", [1], f"{tmp_path}/out", waves)
         return sorted(rows_of(stored.select("file_name", "c2")))
 
     for name, count in (("a", 1), ("b", 2), ("c", 3)):
-        records = [f"1,2022-07-01 10:30,{count},,,", "1,2022-07-01 10:00,9,,,"]
-        put(tmp_path / f"in/{name}.csv", HEADER, *records, arrived=10)
+        lines = [f"1,2022-07-01 10:30,{count},,,", "1,2022-07-01 10:00,9,,,"]
+        put(tmp_path / f"in/{name}.csv", HEADER, *lines, arrived=10)
     assert update(waves=2) == [("a.csv", 1), ("b.csv", 2), ("c.csv", 3)]
     first_state, output_of_c = listing(tmp_path / "out"), listing(tmp_path / "out/snapshots/file_name=c.csv")
     update()

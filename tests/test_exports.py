@@ -6,7 +6,10 @@ import logging
 import pytest
 
 from gridflow.cli import main
-from gridflow.plans.exports import jobs
+from gridflow.plans.exports import flows, jobs
+from gridflow.sources.inputs import open_readings
+from gridflow.sources.tables import typed_readings
+from tests.builders import frame
 from tests.files import HEADER, csv_records, listing, put
 
 JULY = [
@@ -112,6 +115,17 @@ def test_times_may_be_spelled_another_way(run, tmp_path):
     assert record["Date_Time"] == "2022-08-02 09:05:00+00:00"
 
 
+def test_weather_dates_may_be_spelled_another_way_and_bad_keys_are_reported(run, tmp_path, caplog):
+    put(tmp_path / "weather.csv", "datetime,temp,precip", "01/07/2022,21.5,0")
+    put(tmp_path / "grid.csv", "wkt,grelha_id,nome,freguesia", ",683.0,Torre,Belém")
+    assert {record["Temperature"] for record in run("enriched-readings")} == {""}
+    assert [message.partition(": ")[2] for message in caplog.messages] == [
+        "datetime cannot be read in 1 of the rows, such as '01/07/2022'.",
+        "grelha_id cannot be read in 1 of the rows, such as '683.0'.",
+    ]
+    assert "21.5" in {record["Temperature"] for record in run("enriched-readings", "--weather-pattern", "dd/MM/yyyy")}
+
+
 def test_lenient_exports_read_bad_text_as_null(run):
     with_rates = run("all-hours-flow")
     assert counts(with_rates) == [6, 8, 10, 12, 18, 30, 40, 50, 60, 61, 80]
@@ -138,6 +152,16 @@ def test_hourly_snapshot_per_file(run, tmp_path):
     assert counts(run("hourly-snapshot", "--cells", cells, readings="in/Aug*")) == [10, 40, 50, 60, 61]
 
 
+def test_files_never_affect_each_other_s_snapshot(spark, run, tmp_path):
+    for name, count in (("drop.csv/June2022", 1), ("drop.csv/July2022", 2), ("drop2/July2022", 3)):
+        put(tmp_path / f"{name}.csv", HEADER, f"683,2022-07-01 10:00,{count},,,")
+    assert counts(run("hourly-snapshot", "--cells", "683", readings="drop.csv")) == [1, 2]
+    with pytest.raises(ValueError, match="would both be exported as July2022"):
+        run("hourly-snapshot", "--cells", "683", readings="drop*")
+    readings = typed_readings(open_readings(spark, f"{tmp_path}/drop*"))
+    assert flows.hourly_snapshot(readings, [683], frame(spark, "grid_cells"), frame(spark, "weather_days")).count() == 3
+
+
 def test_calendar(spark, tmp_path):
     holidays = put(tmp_path / "holidays.csv", "list_year,holiday_date", "2022,2022-12-25", "2023,2023-04-25")
     assert main(["calendar", "--holidays", holidays, "--output", f"{tmp_path}/out"]) == 0

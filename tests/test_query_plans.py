@@ -1,25 +1,15 @@
 """Properties of the physical plans that decide whether a job still works on far more data."""
 
-import contextlib
-import io
 import re
 
 import pytest
 
+from gridflow.operators.filters import filter_positive
 from gridflow.plans.exports import flows
 from gridflow.plans.flow import hours, towns
 from gridflow.plans.quality import reporting
 from gridflow.sources.tables import Tables
-
-
-def plan_of(df):
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
-    return text.getvalue()
-
-
-def operators(df):
-    return re.findall(r"^\(\d+\) (\w+)", plan_of(df), re.MULTILINE)
+from tests.plans import operators, plan_of
 
 
 @pytest.fixture
@@ -41,7 +31,8 @@ def test_the_row_exports_neither_shuffle_nor_leave_the_jvm(tables):
 def test_a_dimension_over_the_size_limit_is_salted_instead_of_broadcast(awkward_spark, tiny_folder):
     tables = Tables(awkward_spark, tiny_folder)
     plan = plan_of(flows.enriched_readings(tables.readings, tables.grid, tables.weather))
-    assert "Broadcast" not in plan and re.search(r"hashpartitioning\(grid_id#\w+, _salt", plan)
+    assert re.search(r"hashpartitioning\(grid_id#\w+, _salt", plan)
+    assert all("_copies" in sent for sent in re.findall(r"BroadcastExchange\nInput (.*)", plan))
 
 
 def test_the_snapshot_drops_repeats_before_its_only_shuffle(tables):
@@ -55,6 +46,10 @@ def test_the_choice_of_months_reaches_the_scan(tables):
     assert "PushedFilters: [In(source_file" in plan_of(export)
 
 
+def test_a_filter_on_a_stored_number_reaches_the_scan(tables):
+    assert "GreaterThan(temp,0.0)" in plan_of(filter_positive(tables.weather, "temp"))
+
+
 def test_reports_read_only_the_columns_they_use(tables):
     assert "ReadSchema: struct<grid_id:bigint,datetime:string>" in plan_of(reporting.reporting_gaps(tables.readings))
 

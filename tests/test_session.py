@@ -1,12 +1,13 @@
 """Where intermediate results go, and the catalogue of queries."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from gridflow.catalog import all_queries
 from gridflow.cli import main
-from gridflow.session import run_folder, shared_folder
+from gridflow.session import keeps_only_result, materialize_as_table, run_folder, scratch_scope, shared_folder
 
 
 def session_on(master, settings):
@@ -32,6 +33,31 @@ def test_a_local_session_falls_back_on_one_temporary_folder():
     assert shared_folder(spark) == shared_folder(spark)
 
 
+def folder_of(table):
+    return Path(table.inputFiles()[0].removeprefix("file://")).parent
+
+
+def test_intermediate_tables_go_when_their_scope_ends(spark):
+    intermediates = []
+
+    @keeps_only_result
+    def doubled(numbers):
+        intermediates.append(materialize_as_table(numbers))
+        return intermediates[0].union(intermediates[0])
+
+    with scratch_scope():
+        result = doubled(spark.range(3))
+        assert result.count() == 6 and not folder_of(intermediates[0]).exists()
+    assert not folder_of(result).exists()
+
+
+def test_a_command_leaves_no_tables_in_the_shared_folder(spark, tiny_folder, tmp_path):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    assert main(["report", "hot_spots", "--tables", tiny_folder, "--output", str(tmp_path)]) == 0
+    assert set(shared.rglob("*.parquet")) == before
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
