@@ -36,8 +36,8 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
 
     A small dimension is broadcast and the facts stay where they are. Of a large one, only the rows of `hot_keys` are
     repeated, each as often as its weight needs, and each fact picks a copy by a hash of its `record_id` (or else of
-    its whole row). A retried task picks the same copies. The weights are counted in one pass over the facts' keys.
-    A stream cannot be counted and gets a plain join; to be salted, it must look its rows up batch by batch.
+    its whole row). A retried task picks the same copies. The weights are counted in one pass over the facts' keys,
+    so a stream must look its rows up batch by batch.
 
     `how` may be any join type that drops unmatched dimension rows. The facts' columns keep their order.
     """
@@ -45,8 +45,6 @@ def lookup(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how:
     own_columns = facts.columns
     if fits_broadcast(dimension):
         joined = facts.join(F.broadcast(dimension), keys, how)
-    elif facts.isStreaming:
-        joined = facts.join(dimension, keys, how)
     else:
         hot = F.broadcast(materialize_as_table(hot_keys(facts, keys)))
         # A null key matches nothing, so its rows may go to any task.

@@ -1,8 +1,13 @@
-"""A plain partitioned Parquet table that changes a few partitions at a time and survives a stop at any point."""
+"""Parquet tables that take one change after another and survive a stop at any point.
+
+A change writes its rows once, to a new folder under `data`. It takes effect when a note that lists the table's folders
+is renamed into `versions`, so readers see all of it or nothing. There must be one writer at a time.
+"""
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
@@ -11,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridflow.functions.times import date_of
-from gridflow.sources.filesystem import Storage, escape_glob
-from gridflow.sources.sinks import empty_table, partitioned, read_table
+from gridflow.sources.filesystem import OwnFolder, Storage, escape_glob
+from gridflow.sources.sinks import empty_table, partitioned
 
 GRAINS = ("day", "week", "month")
 
@@ -32,42 +37,71 @@ def by_period(time: str, grain: str) -> Partitioning:
     return Partitioning(grain, date if grain == "day" else F.trunc(date, grain))
 
 
-def by_bucket(key: str, buckets: int) -> Partitioning:
-    """A fixed number of subfolders, by a hash of the column `key`."""
-    return Partitioning(f"bucket_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
-
-
-class MergedTable:
-    """Rows of `schema` under `<folder>/rows`, in the subfolders of a `partitioning` that can never change.
-
-    Overwriting a partition with a result computed from itself would lose it if the job stopped halfway. A change is
-    therefore staged in full and noted under `pending` before it replaces any partition, and its note then moves to
-    `done`. The next change first finishes whatever is pending, and a change that is done is not applied again.
-
-    There must be one writer at a time.
-    """
+class _VersionedTable:
+    """A version maps the labels of the table's parts to their paths under `data`."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, layout: str) -> None:
+        self._spark, self._storage, self._folder = spark, Storage(spark), folder
+        self._schema = StructType.fromDDL(schema)
+        self.columns = self._schema.names
+        self._made: dict[str, OwnFolder] = {}
+        # Versions are numbered without gaps, so the first free number is found without listing them all.
+        self._versions = bisect_left(range(1 << 32), True, key=lambda at: not self._storage.exists(self._note(at)))
+        self._current = {"layout": layout, "change": None, "parts": {}}
+        if self._versions:
+            self._current = json.loads(self._storage.read_text(self._note(self._versions - 1)))
+        if self._current["layout"] != layout:
+            raise ValueError(f"The table in {folder} is not {layout}")
+
+    def is_last(self, change: str | int) -> bool:
+        """Whether the last change had this name, as when a stream repeats a batch after a stop."""
+        return change == self._current["change"]
+
+    def unused_folders(self) -> list[str]:
+        """The folders that may be deleted. A run removes what it wrote and replaced, but nothing of earlier runs."""
+        found = self._storage.folders(f"{escape_glob(self._folder)}/data/*")
+        return [path for path in found if path.rpartition("/")[2] not in self._folders_in_use()]
+
+    def _note(self, version: int) -> str:
+        return f"{self._folder}/versions/{version}"
+
+    def _folders_in_use(self) -> set[str]:
+        return {path.partition("/")[0] for path in self._current["parts"].values()}
+
+    def _read(self, labels: Sequence[str] | None = None) -> DataFrame:
+        parts = (path for label, path in self._current["parts"].items() if labels is None or label in labels)
+        paths = [escape_glob(f"{self._folder}/data/{path}") for path in parts]
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _new_folder(self) -> tuple[str, str]:
+        """The name and path of a new folder under `data`."""
+        folder = self._storage.new_folder(f"{self._folder}/data")
+        name = folder.path.rpartition("/")[2]
+        self._made[name] = folder
+        return name, folder.path
+
+    def _publish(self, change: str | int, written: str, dropped: Sequence[str], added: dict[str, str]) -> None:
+        kept = {label: path for label, path in self._current["parts"].items() if label not in dropped}
+        version = {**self._current, "change": change, "parts": kept | added}
+        self._storage.write_text(f"{written}/_note", json.dumps(version))
+        self._storage.rename(f"{written}/_note", self._note(self._versions))
+        self._current, self._versions = version, self._versions + 1
+        for name in set(self._made) - self._folders_in_use():
+            self._made.pop(name).remove()
+
+
+class MergedTable(_VersionedTable):
+    """Rows of `schema` in the partitions of a `partitioning` that can never change. A change rewrites a few of them."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partitioning: Partitioning) -> None:
-        self._spark = spark
-        self._folder = folder
         self._part, self._partition = partitioning
-        self._storage = Storage(spark)
-        layout = StructType.fromDDL(schema)
-        self.columns = layout.names
-        self._empty = empty_table(spark, layout).withColumn(self._part, self._partition)
-        if not self.is_new() and not self._storage.exists(f"{folder}/done/by-{self._part}"):
-            raise ValueError(f"The table in {folder} is not partitioned by {self._part}")
-
-    def is_new(self) -> bool:
-        """Whether no change has been completed yet."""
-        return not self._storage.exists(f"{self._folder}/done")
+        super().__init__(spark, folder, schema, f"partitioned by {self._part}")
 
     def read(self, partitions: Sequence[Any] | None = None) -> DataFrame:
         """The stored rows: all of them, or those of some partitions."""
-        rows = self._empty if self.is_new() else read_table(self._spark, f"{self._folder}/rows", self._empty.schema)
-        if partitions is not None:
-            rows = rows.where(F.col(self._part).isin(list(partitions)))
-        return rows.drop(self._part)
+        return self._read(None if partitions is None else list(map(str, partitions)))
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions in which `rows` belong."""
@@ -76,50 +110,48 @@ class MergedTable:
     def revise(
         self, change: str | int, touched: DataFrame | Sequence[Any], revision: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Replace the rows of some partitions by `revision` of them, exactly once for each name of a `change`.
+        """Replace the rows of some partitions by `revision` of them, unless `change` has just been made.
 
         `touched` lists those partitions, or holds rows that belong in them.
         """
-        for note in self._storage.files(escape_glob(f"{self._folder}/pending")):
-            self._publish(note.name)
-        if self.is_new():
-            # There is nothing to lose yet, and the table counts as empty until `done` appears with its first note.
-            self._write(revision(self.read()), f"{self._folder}/rows")
-            notes = self._storage.new_folder(f"{self._folder}/staged")
-            for name in (change, f"by-{self._part}"):
-                self._storage.write_text(f"{notes.path}/{name}", "")
-            self._storage.rename(notes.path, f"{self._folder}/done")
-        elif not self._storage.exists(f"{self._folder}/done/{change}"):
-            partitions = self.partitions_of(touched) if isinstance(touched, DataFrame) else touched
-            stage = self._storage.new_folder(f"{self._folder}/staged")
-            self._write(revision(self.read(partitions)), f"{stage.path}/rows")
-            plan = {"stage": stage.path.rpartition("/")[2], "partitions": [str(value) for value in partitions]}
-            self._storage.write_text(f"{stage.path}/plan", json.dumps(plan))
-            self._storage.rename(f"{stage.path}/plan", f"{self._folder}/pending/{change}")
-            self._publish(change)
-            stage.remove()
-
-    def upsert(self, change: str | int, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert `rows`, each in place of any stored row with the same `keys`. Null keys are equal."""
-
-        def replace(stored: DataFrame) -> DataFrame:
-            same_key = [stored[key].eqNullSafe(rows[key]) for key in keys]
-            return stored.join(rows, same_key, "left_anti").unionByName(rows)
-
-        self.revise(change, rows, replace)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        partitioned(rows.select(*self.columns).withColumn(self._part, self._partition), self._part).parquet(folder)
-
-    def _publish(self, change: str | int) -> None:
-        """Copy a staged change into the table. Doing so twice gives the same table."""
-        note = f"{self._folder}/pending/{change}"
-        plan = json.loads(self._storage.read_text(note))
-        staged = f"{self._folder}/staged/{plan['stage']}/rows"
-        writer = read_table(self._spark, staged, self._empty.schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self._folder}/rows", mode="overwrite", partitionBy=self._part)
-        for value in plan["partitions"]:
-            target = f"{self._folder}/rows/{self._part}={value}"
-            if not self._storage.exists(f"{staged}/{self._part}={value}") and self._storage.exists(target):
-                self._empty.drop(self._part).write.parquet(target, mode="overwrite")
-        self._storage.rename(note, f"{self._folder}/done/{change}")
+        if self.is_last(change):
+            return
+        if isinstance(touched, DataFrame):
+            touched = self.partitions_of(touched) if self._current["parts"] else []
+        name, path = self._new_folder()
+        rows = revision(self.read(touched)).select(*self.columns)
+        partitioned(rows.withColumn(self._part, self._partition), self._part).parquet(path)
+        filled = [folder.rpartition("=")[2] for folder in self._storage.folders(f"{escape_glob(path)}/{self._part}=*")]
+        added = {value: f"{name}/{self._part}={value}" for value in filled}
+        self._publish(change, path, list(map(str, touched)), added)
+
+
+class LayeredTable(_VersionedTable):
+    """A table to which a change only adds a layer of rows, so that its cost follows its size and not the table's.
+
+    `combine` reduces the rows of any layers to one per key. Whenever `fan_in` layers of equal age have piled up, they
+    are written as one. So a row is rewritten, and a read needs layers, only logarithmically in the number of changes.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, combine: Callable[[DataFrame], DataFrame], fan_in: int = 8
+    ) -> None:
+        super().__init__(spark, folder, schema, "layered")
+        self._combine, self._fan_in = combine, fan_in
+
+    def read(self) -> DataFrame:
+        """The stored rows, one per key."""
+        return self._combine(self._read())
+
+    def add(self, change: str | int, rows: DataFrame) -> None:
+        """Add `rows`, unless `change` has just been made."""
+        if self.is_last(change):
+            return
+        number, span = self._versions + 1, 1
+        while number % (span * self._fan_in) == 0:
+            span *= self._fan_in
+        absorbed = [label for label in self._current["parts"] if int(label) > number - span]
+        name, path = self._new_folder()
+        layer = self._combine(self._read(absorbed).unionByName(rows)) if absorbed else rows
+        layer.select(*self.columns).write.parquet(path, mode="append")
+        self._publish(change, path, absorbed, {str(number): name})

@@ -1,63 +1,41 @@
-"""Streaming aggregations whose state is small enough for Spark's state store: a row per cell, or per town and hour.
-
-Each batch emits the new totals of the groups it touched, and these replace the stored rows.
-"""
+"""Streaming aggregations in which a batch touches keys all over the table. Each batch stores only what it changed."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridflow.functions.aggregates import non_negative
+from gridflow.operators.dedupe import first_per_group
 from gridflow.operators.dimensions import cell_directory
 from gridflow.operators.filters import active, counted
 from gridflow.operators.joins import lookup
-from gridflow.session import materialize
-from gridflow.sources.merged_table import MergedTable, Partitioning, by_bucket, by_period
-from gridflow.streaming.live import LiveTable
-
-
-class _LiveAggregate(LiveTable):
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], partitioning: Partitioning
-    ) -> None:
-        super().__init__(spark, folder)
-        self._keys = keys
-        self._table = MergedTable(spark, folder, schema, partitioning)
+from gridflow.sources.merged_table import LayeredTable
+from gridflow.streaming.live import LiveTable, for_each_batch
 
-    @abstractmethod
-    def aggregate(self, readings: DataFrame) -> DataFrame:
-        """The table's rows, from typed readings in a stream or in a batch."""
 
-    def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return self.aggregate(feed).writeStream.outputMode("update").foreachBatch(self._store)
+class CellStatus(LiveTable):
+    """Each cell's latest reading by clock time, and its record high.
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def _store(self, changed: DataFrame, batch: int) -> None:
-        # Every action on the batch itself would run the stateful operator again.
-        self._table.upsert(batch, materialize(changed), self._keys)
-
-
-class CellStatus(_LiveAggregate):
-    """Each cell's latest reading by clock time, and its record high. The table is cut into `buckets` by cell."""
+    The totals live in Spark's state store. A batch emits those of the cells that it touched, and of a cell's stored
+    rows the one that has counted the most readings is current.
+    """
 
     SCHEMA = (
         "grid_id long, readings long, last_time timestamp_ntz, last_c2 double, last_d1 string, "
         "peak_c2 double, peak_time timestamp_ntz"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8) -> None:
-        super().__init__(spark, folder, self.SCHEMA, ["grid_id"], by_bucket("grid_id", buckets))
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._table = LayeredTable(
+            spark, folder, self.SCHEMA, lambda rows: first_per_group(rows, ["grid_id"], F.desc("readings"))
+        )
 
-    def aggregate(self, readings: DataFrame) -> DataFrame:
-        return (
-            counted(readings, F.col("c2") >= 0)
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        status = (
+            counted(feed, F.col("c2") >= 0)
             .groupBy("grid_id")
             .agg(
                 F.count("*").alias("readings"),
@@ -74,25 +52,48 @@ class CellStatus(_LiveAggregate):
                 F.col("peak.clock_time").alias("peak_time"),
             )
         )
+        return for_each_batch(status, self._store).outputMode("update")
 
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+    def _store(self, changed: DataFrame, batch: int) -> None:
+        if self._table.is_last(batch):
+            # A repeated batch is stored already, but must still run to bring the state store up to date.
+            changed.write.format("noop").mode("append").save()
+        else:
+            self._table.add(batch, changed)
 
-class TownWindows(_LiveAggregate):
-    """Each town's figures over three-hour windows, one starting at every full hour."""
 
-    SCHEMA = "town string, window_start timestamp_ntz, readings long, mean_c2 double, max_c2 double, entries double"
+class TownWindows(LiveTable):
+    """Each town's figures over three-hour windows, one starting at every full hour.
 
-    def __init__(self, spark: SparkSession, folder: str, grid: DataFrame, grain: str = "day") -> None:
-        super().__init__(spark, folder, self.SCHEMA, ["town", "window_start"], by_period("window_start", grain))
+    A record may be late without limit, so no window could ever leave a state store. Each batch stores its own sums
+    instead, which also lets its join with the grid be salted by the batch's own skew.
+    """
+
+    SCHEMA = "town string, window_start timestamp_ntz, readings long, total_c2 double, max_c2 double, entries double"
+
+    def __init__(self, spark: SparkSession, folder: str, grid: DataFrame) -> None:
+        super().__init__(spark, folder)
         self._towns = cell_directory(grid).drop("place")
+        self._sums = LayeredTable(spark, folder, self.SCHEMA, self._add_up)
 
-    def aggregate(self, readings: DataFrame) -> DataFrame:
-        return (
-            lookup(active(readings), self._towns, "grid_id")
-            .groupBy("town", F.window("clock_time", "3 hours", "1 hour").start.alias("window_start"))
-            .agg(
-                F.count("*").alias("readings"),
-                F.avg("c2").alias("mean_c2"),
-                F.max("c2").alias("max_c2"),
-                F.sum(non_negative("c7")).alias("entries"),
-            )
+    def writer(self, feed: DataFrame) -> DataStreamWriter:
+        return for_each_batch(active(feed).select("record_id", "grid_id", "clock_time", "c2", "c7"), self._store)
+
+    def read(self) -> DataFrame:
+        mean = F.col("total_c2") / F.col("readings")
+        return self._sums.read().withColumn("total_c2", mean).withColumnRenamed("total_c2", "mean_c2")
+
+    def _store(self, readings: DataFrame, batch: int) -> None:
+        single = lookup(readings, self._towns, "grid_id").select(
+            "town", F.window("clock_time", "3 hours", "1 hour").start, F.lit(1), "c2", "c2", non_negative("c7")
         )
+        self._sums.add(batch, self._add_up(single.toDF(*self._sums.columns)))
+
+    @staticmethod
+    def _add_up(sums: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("readings", "total_c2"))
+        others = F.max("max_c2").alias("max_c2"), F.sum("entries").alias("entries")
+        return sums.groupBy("town", "window_start").agg(*totals, *others)

@@ -12,7 +12,7 @@ from gridflow.plans.deliveries.records import scan_reading_files
 from gridflow.plans.exports.flows import enriched_readings
 from gridflow.sources.sinks import empty_table, read_table_or_empty, write_table
 from gridflow.sources.tables import SCHEMAS, typed_readings
-from gridflow.streaming.live import LiveTable
+from gridflow.streaming.live import LiveTable, for_each_batch
 
 LEDGER_SCHEMA = (
     "file_id long, file_name string, status string, records long, positive_records long, "
@@ -23,7 +23,8 @@ LEDGER_SCHEMA = (
 class EnrichedExport(LiveTable):
     """The enriched export with each row's `record_id`, from a feed of typed readings.
 
-    Spark's file sink logs which files belong to which batch, so a repeated batch adds nothing twice.
+    Each batch is joined on its own, so that salts follow its skew, and writes a folder of its own, so that a repeated
+    batch adds nothing twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str, grid: DataFrame, weather: DataFrame) -> None:
@@ -32,13 +33,17 @@ class EnrichedExport(LiveTable):
         self._weather = weather
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        export = enriched_readings(feed, self._grid, self._weather, keep=["record_id"])
-        return export.writeStream.format("parquet").option("path", f"{self.folder}/rows")
+        def append(readings: DataFrame, batch: int) -> None:
+            write_table(self._enriched(readings), f"{self.folder}/rows/batch={batch}")
+
+        return for_each_batch(feed, append)
 
     def read(self) -> DataFrame:
         no_readings = typed_readings(empty_table(self.spark, StructType.fromDDL(SCHEMAS["readings"])))
-        layout = enriched_readings(no_readings, self._grid, self._weather, keep=["record_id"])
-        return read_table_or_empty(self.spark, f"{self.folder}/rows", layout.schema)
+        return read_table_or_empty(self.spark, f"{self.folder}/rows", self._enriched(no_readings).schema)
+
+    def _enriched(self, readings: DataFrame) -> DataFrame:
+        return enriched_readings(readings, self._grid, self._weather, keep=["record_id"])
 
 
 class FileIntake(LiveTable):
@@ -48,7 +53,7 @@ class FileIntake(LiveTable):
     """
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        return feed.writeStream.foreachBatch(self._take_in)
+        return for_each_batch(feed, self._take_in)
 
     def read(self) -> DataFrame:
         return read_table_or_empty(self.spark, f"{self.folder}/ledger", StructType.fromDDL(LEDGER_SCHEMA))

@@ -16,7 +16,7 @@ LIVE_TABLES: dict[str, Callable[[Tables, str, str], LiveTable]] = {
     "file-intake": lambda tables, out, grain: FileIntake(tables.spark, out),
     "enriched-readings": lambda tables, out, grain: EnrichedExport(tables.spark, out, tables.grid, tables.weather),
     "hourly-snapshot": lambda tables, out, grain: HourlySnapshot(tables.spark, out, tables.study_cells, grain),
-    "town-windows": lambda tables, out, grain: TownWindows(tables.spark, out, tables.grid, grain),
+    "town-windows": lambda tables, out, grain: TownWindows(tables.spark, out, tables.grid),
     "cell-status": lambda tables, out, grain: CellStatus(tables.spark, out),
     "crowding-incidents": lambda tables, out, grain: CrowdingIncidents(tables.spark, out, grain),
     "surge-alerts": lambda tables, out, grain: SurgeAlerts(tables.spark, out, grain),
@@ -34,8 +34,8 @@ def run_stream(
 ) -> DataFrame:
     """Bring the live table `name` in `output` up to date, or keep it so at the interval `every`.
 
-    A batch rewrites the periods of length `grain` that it touches. Days suit a live feed, and months a backlog that
-    comes all at once. An output must keep the grain with which it began.
+    Where late records revise stored rows, a batch rewrites the periods of length `grain` that it touches. Days suit a
+    live feed, and months a backlog that comes all at once. An output must keep the grain with which it began.
     """
     source = Tables(spark, tables)
     table = LIVE_TABLES[name](source, output, grain)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gridflow.session import scratch_scope
+
 
 class LiveTable(ABC):
     """A result that is stored under `folder`, together with the checkpoint of the stream that feeds it."""
@@ -31,6 +33,11 @@ class LiveTable(ABC):
         return self.writer(feed).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
 
+def for_each_batch(stream: DataFrame, store: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each micro-batch and its number to `store`, and then remove the intermediate tables that this made."""
+    return stream.writeStream.foreachBatch(scratch_scope()(store))
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch for several actions. Its lineage stays, so a lost executor's part is computed again."""

@@ -16,7 +16,7 @@ from gridflow.operators.filters import active, counted, filter_allow_list, locat
 from gridflow.operators.levels import CROWDED_LEVEL
 from gridflow.operators.ordered import earlier_rows, number_runs
 from gridflow.sources.merged_table import MergedTable, by_period
-from gridflow.streaming.live import LiveTable, cached
+from gridflow.streaming.live import LiveTable, cached, for_each_batch
 
 
 class HourlySnapshot(LiveTable):
@@ -36,19 +36,18 @@ class HourlySnapshot(LiveTable):
         self._firsts = MergedTable(spark, folder, self.SCHEMA, by_period("hour_start", grain))
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        in_study = located(filter_allow_list(feed, "grid_id", self._study_cells))
-        records = in_study.withColumn("hour_start", floor_to_hour(F.col("clock_time"))).select(*self._firsts.columns)
-        return records.writeStream.foreachBatch(self._merge)
+        records = located(feed).withColumn("hour_start", floor_to_hour(F.col("clock_time")))
+        return for_each_batch(records.select(*self._firsts.columns), self._merge)
 
     def read(self) -> DataFrame:
         return self._firsts.read().where(F.col("c2") > 0)
 
     def _merge(self, records: DataFrame, batch: int) -> None:
         def firsts(stored: DataFrame) -> DataFrame:
-            return first_per_group(stored.unionByName(records), ["grid_id", "hour_start"], "record_id")
+            return first_per_group(stored.unionByName(in_study), ["grid_id", "hour_start"], "record_id")
 
-        with cached(records):
-            self._firsts.revise(batch, records, firsts)
+        with cached(filter_allow_list(records, "grid_id", self._study_cells)) as in_study:
+            self._firsts.revise(batch, in_study, firsts)
 
 
 class CrowdingIncidents(LiveTable):
@@ -63,7 +62,7 @@ class CrowdingIncidents(LiveTable):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         crowded = counted(feed, F.col("c2") >= CROWDED_LEVEL).select("grid_id", "clock_time", "c2")
-        return crowded.writeStream.foreachBatch(self._merge)
+        return for_each_batch(crowded, self._merge)
 
     def read(self) -> DataFrame:
         return self._incidents.read()
@@ -129,7 +128,7 @@ class SurgeAlerts(LiveTable):
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         readings = active(feed).select("grid_id", floor_to_hour(F.col("clock_time")).alias("hour_start"), "c2")
-        return readings.writeStream.foreachBatch(self._merge)
+        return for_each_batch(readings, self._merge)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -9,22 +9,22 @@ from gridflow.cli import main
 from gridflow.expected_sql import expected_sql
 from gridflow.plans.loading import jobs, queries
 from gridflow.sources.filesystem import Storage
-from gridflow.sources.merged_table import MergedTable, Partitioning, by_bucket
+from gridflow.sources.merged_table import LayeredTable, MergedTable, Partitioning
 from gridflow.sources.tables import Tables
 from tests.builders import numbered, reading, write_tables
 from tests.compare import assert_matches_sql, rows_of
-from tests.files import HEADER, csv_records, put
+from tests.files import HEADER, csv_records, listing, put
 from tests.odd_tables import OTHER_FILES, STRICT_FILES
 
 
-def test_imported_records_are_numbered_in_order_of_arrival(small_splits, tmp_path):
+def test_records_are_imported_once_and_numbered_in_order_of_arrival(small_splits, tmp_path):
     def deliver(name, counts, arrived):
         put(tmp_path / name, HEADER, *(f"1,2022-07-01 10:00,{count},,," for count in counts), arrived=arrived)
 
     deliver("first/June 2022.csv", range(1, 101), arrived=10)
     deliver("first/July+2022.csv", range(101, 201), arrived=20)
-    deliver("later/August2022.csv", range(201, 211), arrived=30)
-    for delivery in ("first", "later"):
+    deliver("later/_August2022.csv", range(201, 211), arrived=30)
+    for delivery in ("first", "first", "{first,later}"):
         jobs.import_table(small_splits, "readings", f"{tmp_path}/{delivery}", f"{tmp_path}/tables")
     stored = Tables(small_splits, f"{tmp_path}/tables").readings
     assert sorted(rows_of(stored.select("record_id", "c2"))) == [(number, number) for number in range(1, 211)]
@@ -57,10 +57,17 @@ def test_merging_files_in_any_order_and_twice_gives_the_same_table(spark, odd_fo
     assert_matches_sql(merged, expected_sql(queries.upsert_readings), odd_folder)
 
 
+TOTALS = "key int, total long"
+
+
+def open_totals(spark, folder, name="part"):
+    return MergedTable(spark, str(folder), TOTALS, Partitioning(name, F.col("key")))
+
+
 @pytest.fixture
 def totals(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), "key int, total long", Partitioning("part", F.col("key")))
-    table.upsert(0, spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "key int, total long"), ["key"])
+    table, rows = open_totals(spark, tmp_path), spark.createDataFrame([(1, 10), (2, 20), (3, 30)], TOTALS)
+    table.revise(0, rows, lambda stored: rows)
     return table
 
 
@@ -68,32 +75,51 @@ def add_one(stored):
     return stored.withColumn("total", F.col("total") + 1)
 
 
-def test_a_change_applies_once_and_only_to_its_partitions(totals, tmp_path):
+def test_a_change_is_written_once_and_only_to_its_partitions(spark, totals, tmp_path):
+    before = listing(tmp_path)
     for _ in range(2):
         totals.revise(1, [1, 2], lambda stored: add_one(stored).where("key = 1"))
-    assert sorted(rows_of(totals.read())) == [(1, 11), (3, 30)]
-    assert not list((tmp_path / "staged").iterdir())
+    assert sorted(rows_of(open_totals(spark, tmp_path).read())) == [(1, 11), (3, 30)]
+    assert [path.parent.name for path in listing(tmp_path).keys() - before if path.suffix == ".parquet"] == ["part=1"]
+
+
+def test_a_run_removes_what_it_replaced_unless_an_earlier_run_wrote_it(spark, totals, tmp_path):
+    totals.revise(1, [1, 2, 3], add_one)
+    (earlier,) = (tmp_path / "data").iterdir()
+    later_run = open_totals(spark, tmp_path)
+    later_run.revise(2, [1, 2, 3], add_one)
+    assert later_run.unused_folders() == [f"file:{earlier}"]
 
 
 def test_a_table_cannot_be_opened_with_another_partitioning(spark, totals, tmp_path):
-    with pytest.raises(ValueError, match="not partitioned by bucket_of_4"):
-        MergedTable(spark, str(tmp_path), "key int, total long", by_bucket("key", 4))
+    with pytest.raises(ValueError, match="not partitioned by other"):
+        open_totals(spark, tmp_path, "other")
 
 
-@pytest.mark.parametrize("stop_before", ["pending", "done"])
-def test_a_stopped_change_is_neither_lost_nor_doubled(spark, totals, tmp_path, monkeypatch, stop_before):
+@pytest.mark.parametrize("published", [False, True])
+def test_a_stopped_change_is_neither_lost_nor_doubled(spark, totals, tmp_path, monkeypatch, published):
     rename = Storage.rename
 
-    def rename_or_stop(storage, source, target):
-        if f"/{stop_before}/" in target:
-            raise InterruptedError
-        rename(storage, source, target)
+    def stop(storage, source, target):
+        if published:
+            rename(storage, source, target)
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Storage, "rename", rename_or_stop)
+        patch.setattr(Storage, "rename", stop)
         totals.revise(1, [1, 2], add_one)
-    if stop_before == "done":
-        # The worst moment: a partition has been cleared and its new rows are not yet in place.
-        spark.createDataFrame([], "key int, total long").write.parquet(f"{tmp_path}/rows/part=2", mode="overwrite")
-    totals.revise(1, [1, 2], add_one)
-    assert sorted(rows_of(totals.read())) == [(1, 11), (2, 21), (3, 30)]
+    resumed = open_totals(spark, tmp_path)
+    resumed.revise(1, [1, 2], add_one)
+    assert sorted(rows_of(resumed.read())) == [(1, 11), (2, 21), (3, 30)]
+
+
+def test_layers_hold_only_their_changes_until_they_are_combined(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+    table, stored_rows = LayeredTable(spark, str(tmp_path), TOTALS, add_up, fan_in=2), []
+    for change, keys in enumerate([range(100), [0], [0], [1], [0]]):
+        table.add(change, spark.createDataFrame([(key, 1) for key in keys], TOTALS))
+        stored_rows.append(sorted(spark.read.parquet(str(layer)).count() for layer in (tmp_path / "data").iterdir()))
+    assert stored_rows == [[100], [100], [1, 100], [100], [1, 100]]
+    assert sorted(rows_of(table.read()))[:3] == [(0, 4), (1, 2), (2, 1)]

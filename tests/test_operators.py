@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridflow.operators import columns, filters, ordered
 from gridflow.operators.dedupe import first_per_hour
 from gridflow.operators.itemsets import frequent_itemsets
-from gridflow.operators.joins import lookup
+from gridflow.operators.joins import hot_keys, lookup
 from gridflow.operators.regression import fit_linear
 from tests.builders import reading, typed
 from tests.compare import assert_same_rows, rows_of
@@ -52,6 +52,11 @@ def test_first_of_an_hour_goes_by_arrival_and_unknown_times_form_one_hour(spark)
         assert sorted(row.record_id for row in kept.collect()) == [1, 3, 4]
 
 
+def test_only_hot_keys_are_repeated_and_each_by_its_weight(spark):
+    facts = spark.createDataFrame([(key,) for key in [0] * 400 + [1] * 150 + list(range(2, 252))], "key int")
+    assert sorted(rows_of(hot_keys(facts, ["key"]))) == [(0, 4), (1, 2)]
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(awkward_spark, how):
     rows = [([1, 1, 2, 3, None][number % 5], number) for number in range(200)]

@@ -72,6 +72,11 @@ def test_shuffled_batches_with_a_repeated_one_give_the_batch_result(spark, tmp_p
         assert loaded.count() == sum(row.records or 0 for row in result.collect())
 
 
+@pytest.mark.parametrize("stream", ["enriched-readings", "hourly-snapshot", "town-windows"])
+def test_streams_salt_their_joins_when_nothing_can_be_broadcast(awkward_spark, odd_folder, stream):
+    assert_matches_sql(STREAMS[stream](awkward_spark, odd_folder), expected_sql(STREAMS[stream]), odd_folder)
+
+
 def test_a_running_stream_picks_up_a_file_however_old_it_looks(spark, tmp_path):
     feed = Feed(spark, tmp_path, "cell-status")
     feed.add("readings", numbered([reading(1, "2022-07-02", 5)]))
