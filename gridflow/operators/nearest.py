@@ -15,27 +15,31 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gridflow.operators.dedupe import top_per_group
 from gridflow.session import materialize
 
-# Pivots are compared on terms folded into this many slots, which bounds their broadcast at 64 MB.
-SLOTS = 512
-MAX_PIVOTS = 32_768
-TEST_VECTORS = 300
-TEST_NEIGHBOURS = 30
+# The trial takes so many vectors that this many of them are expected to fall short of the accuracy.
+_EXPECTED_MISSES = 6
 _CHUNK = 1_024
 _MATCHES = "id long, other long, similarity double, home int"
 
 
 def nearest_by_cosine(
-    vectors: DataFrame, count: int, tolerance: float = 0.01, accuracy: float = 0.98, task_rows: int = 8_192
+    vectors: DataFrame,
+    count: int,
+    tolerance: float = 0.01,
+    accuracy: float = 0.98,
+    task_rows: int = 8_192,
+    pivot_entries: int = 4_000_000,
 ) -> DataFrame:
     """`id, rank, other, similarity` for each vector's `count` nearest others, ties to the lower id.
 
-    About the share `accuracy` of all rows lie within `tolerance` of the true similarity at their rank.
+    About the share `accuracy` of all rows lie within `tolerance` of the true similarity at their rank. The square root
+    of the vectors serve as pivots, as far as their broadcast stays within `pivot_entries` terms. Fewer pivots make the
+    search slower, not less accurate.
     """
     vectors = materialize(vectors)
     # Among equal vectors only the lowest ids can be anyone's nearest, so a crowd of copies costs nothing.
@@ -43,20 +47,24 @@ def nearest_by_cosine(
     size = candidates.count()
     if size < 2:
         return _best(vectors.sparkSession.createDataFrame([], _MATCHES), count)
-    pivots = _folded(_draw(candidates, min(math.isqrt(size), MAX_PIVOTS), seed=1))
+    pivots = _draw(candidates, math.isqrt(size), pivot_entries, seed=1)
     shared = vectors.sparkSession.sparkContext.broadcast(pivots)
     filed = materialize(candidates.withColumn("home", _nearest_pivots(shared, 1)[0]))
     list_sizes = dict(filed.groupBy("home").count().collect())
 
-    tests = _draw(vectors, TEST_VECTORS, seed=2)
+    tests = _draw(vectors, round(_EXPECTED_MISSES / (1 - accuracy)), pivot_entries, seed=2)
     probes = int(np.quantile(_probes_needed(tests, filed, pivots, count, tolerance), accuracy, method="higher"))
     enough = (np.array([list_sizes.get(pivot, 0) for pivot in range(len(pivots))]), count + 1)
     seeking = materialize(vectors.withColumn("homes", _nearest_pivots(shared, probes, enough)))
     return _best(_search(seeking.withColumn("home", F.explode("homes")).drop("homes"), filed, count, task_rows), count)
 
 
-def _draw(vectors: DataFrame, count: int, seed: int) -> pd.DataFrame:
-    return vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(count).toPandas()
+def _draw(vectors: DataFrame, count: int, entries: int, seed: int) -> pd.DataFrame:
+    """`count` random vectors, or as many as it takes to have `entries` terms between them."""
+    lot = F.xxhash64("id", F.lit(seed))
+    earlier = F.sum(F.size("terms")).over(Window.partitionBy(F.lit(0)).orderBy(lot)) - F.size("terms")
+    drawn = vectors.orderBy(lot).limit(count).withColumn("earlier", earlier)
+    return drawn.where(F.col("earlier") < entries).toPandas()
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
@@ -65,7 +73,7 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
     )
 
 
-def as_matrix(vectors: pd.DataFrame, terms: pd.Index) -> np.ndarray:
+def _as_matrix(vectors: pd.DataFrame, terms: pd.Index) -> np.ndarray:
     """The vectors as dense rows over `terms`; their other terms are left out."""
     matrix = np.zeros((len(vectors), len(terms) + 1))
     matrix[_row_of_entry(vectors), terms.get_indexer(_flat(vectors["terms"]))] = _flat(vectors["weights"])
@@ -80,16 +88,10 @@ def _row_of_entry(vectors: pd.DataFrame) -> np.ndarray:
     return np.repeat(np.arange(len(vectors)), vectors["terms"].map(len))
 
 
-def _folded(vectors: pd.DataFrame) -> np.ndarray:
-    matrix = np.zeros((len(vectors), SLOTS), np.float32)
-    slots = pd.util.hash_array(_flat(vectors["terms"]).astype(object)) % SLOTS
-    np.add.at(matrix, (_row_of_entry(vectors), slots), _flat(vectors["weights"]))
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def _pivot_orders(vectors: pd.DataFrame, pivots: np.ndarray) -> Iterator[np.ndarray]:
+def _pivot_orders(vectors: pd.DataFrame, pivots: pd.DataFrame) -> Iterator[np.ndarray]:
     for start in range(0, len(vectors), _CHUNK):
-        yield from np.argsort(-_folded(vectors.iloc[start : start + _CHUNK]) @ pivots.T, axis=1, kind="stable")
+        scores = _cosines(vectors.iloc[start : start + _CHUNK], pivots).round(12)
+        yield from np.argsort(-scores, axis=1, kind="stable")
 
 
 def _nearest_pivots(pivots: Broadcast, least: int, enough: tuple[np.ndarray, int] | None = None) -> Column:
@@ -110,7 +112,7 @@ def _cosines(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
     """All dot products, taken over a slice of the terms at a time so that no vocabulary is too large."""
     terms = pd.Index(_flat(left["terms"])).unique()
     slices = (terms[start : start + _CHUNK] for start in range(0, len(terms), _CHUNK))
-    return sum(as_matrix(left, part) @ as_matrix(right, part).T for part in slices)
+    return sum(_as_matrix(left, part) @ _as_matrix(right, part).T for part in slices)
 
 
 def _matches(seeking: pd.DataFrame, filed: pd.DataFrame, count: int) -> pd.DataFrame:
@@ -137,21 +139,31 @@ def _matches(seeking: pd.DataFrame, filed: pd.DataFrame, count: int) -> pd.DataF
 
 
 def _probes_needed(
-    tests: pd.DataFrame, filed: DataFrame, pivots: np.ndarray, count: int, tolerance: float
+    tests: pd.DataFrame, filed: DataFrame, pivots: pd.DataFrame, count: int, tolerance: float
 ) -> list[int]:
-    """For each test vector and rank, under how many pivots it must look for that rank to come out good enough."""
-    depth = max(TEST_NEIGHBOURS, count)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_matches(tests, batch, depth) for batch in batches)
-
-    truth = top_per_group(filed.mapInPandas(scan, _MATCHES), ["id"], [F.desc("similarity")], depth).toPandas()
-    turn_of_pivot = {id_: np.argsort(order) + 1 for id_, order in zip(tests["id"], _pivot_orders(tests, pivots))}
-    needed = []
-    for id_, neighbours in truth.sort_values("rank").groupby("id"):
-        similarity, turn = neighbours["similarity"].to_numpy(), turn_of_pivot[id_][neighbours["home"]]
-        needed += [np.sort(turn[similarity >= true - tolerance])[rank] for rank, true in enumerate(similarity[:count])]
-    return needed
+    """For each test vector and rank, under how many pivots it must look for that rank to come out good enough.
+
+    One pass over all vectors finds the true similarity at each rank. A second finds how soon enough vectors within
+    `tolerance` of it turn up.
+    """
+    exact = filed.mapInPandas(lambda batches: (_matches(tests, batch, count) for batch in batches), _MATCHES)
+    truth = _best(exact, count).toPandas()
+    cases = list(zip(pd.Index(tests["id"]).get_indexer(truth["id"]), truth["rank"], truth["similarity"] - tolerance))
+
+    def first_turns(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        turn_of_pivot = np.argsort(list(_pivot_orders(tests, pivots)), axis=1) + 1
+        for batch in batches:
+            scores = np.where(tests[["id"]].to_numpy() == batch["id"].to_numpy(), -np.inf, _cosines(tests, batch))
+            turns = turn_of_pivot[:, batch["home"]]
+            yield pd.DataFrame(
+                (test, rank, turn)
+                for test, rank, enough in cases
+                for turn in np.sort(turns[test, scores[test] >= enough])[:rank]
+            )
+
+    turns = filed.mapInPandas(first_turns, "test long, wanted long, turn long")
+    earliest = top_per_group(turns, ["test", "wanted"], ["turn"], count)
+    return [turn for (turn,) in earliest.where(F.col("rank") == F.col("wanted")).select("turn").collect()]
 
 
 def _search(seeking: DataFrame, filed: DataFrame, count: int, task_rows: int) -> DataFrame:

@@ -14,13 +14,16 @@ from gridflow.session import materialize
 
 def band_profiles(readings: DataFrame) -> DataFrame:
     """For each cell seen in all day bands, its level in each as a share of their sum, so that its size drops out."""
-    in_band = [F.avg(F.when(F.col("band") == number, F.col("c2"))).alias(band) for number, band in enumerate(BANDS)]
+    in_band = {band: F.when(F.col("band") == number, F.col("c2")) for number, band in enumerate(BANDS)}
+    # Sums of counts near the greatest double would overflow. Scaling all of a cell's counts leaves its shares the same.
+    is_huge = F.max("c2") > 2.0**900
+    levels = [F.when(is_huge, F.avg(c2 / 2.0**100)).otherwise(F.avg(c2)).alias(band) for band, c2 in in_band.items()]
     total = sum(F.col(band) for band in BANDS)
     return (
         active(readings)
         .withColumn("band", band_number(F.col("clock_time")))
         .groupBy("grid_id")
-        .agg(*in_band)
+        .agg(*levels)
         .dropna()
         .withColumns({band: F.col(band) / total for band in BANDS})
     )
@@ -29,8 +32,9 @@ def band_profiles(readings: DataFrame) -> DataFrame:
 def cluster_cell_profiles(readings: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """`band_profiles` with a k-means `cluster` and the `distance` from that cluster's mean profile."""
     profiles = materialize(band_profiles(readings))
-    # MLlib cannot fit fewer than two different points.
-    if profiles.select(*BANDS).distinct().limit(2).count() < 2:
+    # MLlib needs two clusters at least, and no more than there are different points.
+    clusters = profiles.select(*BANDS).distinct().limit(clusters).count()
+    if clusters < 2:
         return profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     points = profiles.withColumn("features", array_to_vector(F.array(*BANDS)))
     model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points)

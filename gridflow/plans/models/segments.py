@@ -1,110 +1,104 @@
 """Explain the cells' mixes of home countries by a few visitor segments: a non-negative matrix factorization.
 
-Weights (per cell) and loadings (per country) are fitted in turn. Cells stay on the executors throughout; each pass
-brings back only sums of a fixed size.
+Weights (per cell) and loadings (per country) are fitted in turn. Both are tables that stay on the executors, so there
+is no limit on cells or countries; each step brings back only sums of a fixed size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridflow.operators.filters import compute_once
-from gridflow.operators.nearest import as_matrix
+from gridflow.operators.joins import lookup
 from gridflow.plans.countries.presence import cell_country_vectors
-from gridflow.session import materialize
+from gridflow.session import materialize_as_table, shuffle_tasks
 
-# How many of the most common countries steer the passes. All countries get their loadings in the last step.
-STEERING_COUNTRIES = 1_024
-_SWEEPS = 40
 
+class _Side(NamedTuple):
+    """A key with its `factors` per row, their Gram matrix, and how much of the squared shares the fit explains."""
 
-def visitor_segments(readings: DataFrame, segments: int = 8, passes: int = 6) -> DataFrame:
-    """For every cell and every country: the country's share of the cell's mentions, and the model's fit of it."""
-    mentions = F.aggregate("weights", F.lit(0.0), lambda total, count: total + count)
-    mixes = materialize(
-        compute_once(cell_country_vectors(readings).withColumn("mentions", mentions), "mentions").select(
-            "id", "terms", F.transform("weights", lambda count: count / F.col("mentions")).alias("weights")
-        )
-    )
-    shares = mixes.select("id", F.inline(F.arrays_zip("terms", "weights"))).toDF("grid_id", "country", "share")
-    common = shares.groupBy("country").agg(F.sum("share").alias("mass")).orderBy(F.desc("mass"), "country")
-    steering = common.limit(STEERING_COUNTRIES).toPandas()
-    countries = pd.Index(steering["country"])
-
-    # Every segment starts as the overall mix, distorted in its own way.
-    loadings = steering["mass"].to_numpy(float)[:, None] * np.random.default_rng(0).random((len(countries), segments))
-    for _ in range(passes if len(countries) else 0):
-        loadings = _improve_loadings(mixes, countries, loadings)
-
-    @F.pandas_udf("array<double>")
-    def weigh(batch: pd.DataFrame) -> pd.Series:
-        return pd.Series(list(_best_weights(as_matrix(batch, countries), loadings)))
+    table: DataFrame
+    gram: np.ndarray
+    explained: float
 
-    cells = materialize(mixes.select("id", weigh(F.struct("terms", "weights"))).toDF("grid_id", "weights"))
-    return _full_table(cells, _all_loadings(shares, cells, segments), shares, segments)
 
+def visitor_segments(readings: DataFrame, segments: int = 8, tolerance: float = 0.02) -> DataFrame:
+    """For every cell and every country: the country's share of the cell's mentions, and the model's fit of it.
 
-def _non_negative_fit(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
-    """Non-negative least squares for each row, from its normal equations, by coordinate descent."""
-    fit = np.zeros_like(products)
-    for _ in range(_SWEEPS):
-        for segment in np.flatnonzero(np.diag(gram) > 0):
-            step = (products[:, segment] - fit @ gram[:, segment]) / gram[segment, segment]
-            fit[:, segment] = np.maximum(fit[:, segment] + step, 0.0)
-    return fit
+    The fit stops when a pass removes less than `tolerance` of the squared error that is left.
+    """
+    mentions = F.aggregate("weights", F.lit(0.0), lambda total, count: total + count)
+    mix = F.map_from_arrays("terms", F.transform("weights", lambda count: count / F.col("mentions")))
+    counted = compute_once(cell_country_vectors(readings).withColumn("mentions", mentions), "mentions")
+    mixes = materialize_as_table(counted.select(F.col("id").alias("grid_id"), mix.alias("mix")))
+    shares = mixes.select("grid_id", F.explode("mix").alias("country", "share"))
+    (squares,) = shares.agg(F.zeroifnull(F.sum(F.col("share") ** 2))).first()
 
+    # Every segment starts as the overall mix, distorted in its own way.
+    distorted = (F.sum("share") * F.abs(F.xxhash64("country", F.lit(segment)) / 2.0**63) for segment in range(segments))
+    start = shares.groupBy("country").agg(F.array(*distorted).alias("factors"), F.lit(0.0).alias("explained"))
+    countries = _stored(start, segments)
+    while True:
+        before = countries.explained
+        cells = _best_factors(shares, "grid_id", countries)
+        countries = _best_factors(shares, "country", cells)
+        if countries.explained - before <= tolerance * max(squares - countries.explained, 1e-4 * squares):
+            return _full_table(cells.table.toDF("grid_id", "weights").join(mixes, "grid_id"), countries.table)
 
-def _best_weights(shares: np.ndarray, loadings: np.ndarray) -> np.ndarray:
-    return _non_negative_fit(shares @ loadings, loadings.T @ loadings)
 
+def _stored(fitted: DataFrame, segments: int) -> _Side:
+    sums = Observation()
+    gram = ", ".join(f"zeroifnull(sum(factors[{a}] * factors[{b}]))" for a, b in product(range(segments), repeat=2))
+    observed = fitted.observe(sums, F.expr(f"array({gram}, zeroifnull(sum(explained)))").alias("sums"))
+    table = materialize_as_table(observed.drop("explained"))
+    *entries, explained = sums.get["sums"]
+    return _Side(table, np.reshape(entries, (segments, segments)), explained)
 
-def _improve_loadings(mixes: DataFrame, countries: pd.Index, loadings: np.ndarray) -> np.ndarray:
-    """One pass: the best weights for these loadings, then the best loadings for those weights."""
 
-    def normal_equations(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            shares = as_matrix(batch, countries)
-            weights = _best_weights(shares, loadings)
-            sums = (np.hstack([shares, weights]).T @ weights).ravel()
-            yield pd.DataFrame({"entry": np.arange(len(sums)), "value": sums})
+def _best_factors(shares: DataFrame, key: str, other: _Side) -> _Side:
+    """The factors of each `key` that fit the shares best, given those of the `other` side."""
+    gram = other.gram
 
-    entries = mixes.mapInPandas(normal_equations, "entry long, value double").groupBy("entry").sum("value").collect()
-    sums = np.reshape([value for _, value in sorted(entries)], (-1, loadings.shape[1]))
-    return _non_negative_fit(sums[: len(countries)], sums[len(countries) :])
+    @F.pandas_udf("factors array<double>, explained double")
+    def solve(products: pd.Series) -> pd.DataFrame:
+        right_sides = np.stack(products.to_list())
+        fit = _non_negative_fit(right_sides, gram)
+        return pd.DataFrame({"factors": list(fit), "explained": (fit * (2 * right_sides - fit @ gram)).sum(axis=1)})
 
+    products = F.array(*(F.sum(F.col("share") * F.col("factors")[segment]) for segment in range(len(gram))))
+    summed = lookup(shares, other.table, other.table.columns[0], "inner").groupBy(key).agg(products.alias("products"))
+    return _stored(summed.select(key, solve("products").alias("fit")).select(key, "fit.*"), len(gram))
 
-def _all_loadings(shares: DataFrame, cells: DataFrame, segments: int) -> DataFrame:
-    """`country, loadings`: the best loadings of every country, however rare, for the cells' final weights."""
-    weights = [F.col("weights")[segment] for segment in range(segments)]
-    each = cells.select("weights", F.posexplode("weights").alias("segment", "own"))
-    rows = each.groupBy("segment").agg(*(F.sum(F.col("own") * weight) for weight in weights)).collect()
-    gram = np.array([row[1:] for row in sorted(rows)])
 
-    @F.pandas_udf("array<double>")
-    def load(products: pd.Series) -> pd.Series:
-        return pd.Series(list(_non_negative_fit(np.stack(products.to_list()), gram)))
+def _non_negative_fit(products: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Non-negative least squares for each row, from its normal equations, by coordinate descent until no row gains."""
+    fit, explained = np.zeros_like(products), np.zeros(len(products))
+    while True:
+        for segment in np.flatnonzero(np.diag(gram) > 0):
+            step = (products[:, segment] - fit @ gram[:, segment]) / gram[segment, segment]
+            fit[:, segment] = np.maximum(fit[:, segment] + step, 0.0)
+        before, explained = explained, (fit * (2 * products - fit @ gram)).sum(axis=1)
+        if (explained - before <= 1e-6 * explained).all():
+            return fit
 
-    return (
-        shares.join(cells, "grid_id")
-        .groupBy("country")
-        .agg(F.array(*(F.sum(F.col("share") * weight) for weight in weights)).alias("products"))
-        .select("country", load("products").alias("loadings"))
-    )
 
+def _full_table(cells: DataFrame, countries: DataFrame) -> DataFrame:
+    """The result has a row for every cell and country. Cells are dealt into slices that each meet all countries.
 
-def _full_table(cells: DataFrame, countries: DataFrame, shares: DataFrame, segments: int) -> DataFrame:
-    """The result has a row for every cell and country. Cells are dealt into slices that each meet all countries."""
-    slices = cells.sparkSession.sparkContext.defaultParallelism
-    fitted = sum(F.col("weights")[segment] * F.col("loadings")[segment] for segment in range(segments))
+    A cell brings its shares along as a map, so these rows are not shuffled or joined again.
+    """
+    slices = shuffle_tasks(cells.sparkSession)
+    fitted = F.aggregate(F.zip_with("weights", "loadings", lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+    share = F.zeroifnull(F.try_element_at("mix", "country"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
     return (
         cells.withColumn("slice", F.pmod(F.hash("grid_id"), F.lit(slices)))
-        .join(countries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))), "slice")
-        .join(shares, ["grid_id", "country"], "left")
-        .fillna({"share": 0.0})
-        .select("grid_id", "country", "share", fitted.alias("fitted"), "weights", "loadings")
+        .join(countries.toDF("country", "loadings").withColumn("slice", every_slice), "slice")
+        .select("grid_id", "country", share.alias("share"), fitted.alias("fitted"), "weights", "loadings")
     )

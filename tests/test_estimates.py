@@ -96,6 +96,17 @@ def test_the_search_adapts_to_unclustered_vectors_with_many_copies(spark):
     assert_nearly_nearest(found, pd.DataFrame(vectors))
 
 
+@pytest.mark.parametrize("pivot_entries", [4_000_000, 6_000])
+def test_the_search_keeps_its_accuracy_over_thousands_of_terms(spark, pivot_entries):
+    random = np.random.default_rng(1)
+    topics = random.random((30, 3000)) < 0.02
+    vectors = topics[random.integers(0, 30, 900)] * (random.random((900, 3000)) < 0.5) * random.random((900, 3000))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(n, list(map(str, np.flatnonzero(row))), row[row > 0].tolist()) for n, row in enumerate(vectors)]
+    found = nearest_by_cosine(spark.createDataFrame(rows, VECTORS), 3, pivot_entries=pivot_entries)
+    assert_nearly_nearest(rows_of(found), pd.DataFrame(vectors))
+
+
 def test_every_term_of_a_long_vector_counts_and_ties_go_to_the_lower_id(spark):
     wide = [str(term) for term in range(2_500)]
     rows = [(1, wide, [0.02] * len(wide)), (2, wide[-1:], [1.0]), (3, ["alone"], [1.0])]

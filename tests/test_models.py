@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from gridflow.functions.bands import BANDS
-from gridflow.plans.models import cell_types, effects, forecast, imputation, queries
+from gridflow.plans.models import cell_types, effects, forecast, imputation, queries, segments
 from gridflow.sources.tables import Tables
 from tests.builders import frame, reading, typed
 from tests.compare import assert_same_rows, rows_of, select
@@ -148,6 +148,21 @@ def test_equal_profiles_form_one_type(spark):
     assert [row[-2:] for row in rows_of(cell_types.cluster_cell_profiles(typed(spark, readings)))] == [(0, 0.0)] * 2
 
 
+def test_huge_counts_do_not_overflow_a_profile(spark):
+    hours, extremes = ("03", "03", "10", "14", "20"), ((1, 1.7e308), (2, 1e-300))
+    readings = [reading(cell, f"2022-07-01 {hour}:00", c2) for cell, c2 in extremes for hour in hours]
+    readings += [reading(3, f"2022-07-01 {hour}:00", hour) for hour in hours]
+    cells = sorted(rows_of(cell_types.cluster_cell_profiles(typed(spark, readings))))
+    assert cells[0][1:] == cells[1][1:] and cells[0][1:5] == (0.25,) * 4
+
+
+def test_every_one_of_very_many_countries_enters_the_segments(spark):
+    common, rare = (";".join(f"{kind}{n}" for n in range(size)) for kind, size in (("c", 1100), ("r", 900)))
+    readings = [reading(cell, "2022-07-01", 1, d1=common if cell else rare) for cell in range(6)]
+    table = segments.visitor_segments(typed(spark, readings)).toPandas()
+    assert len(table) == 6 * 2000 and np.allclose(table["fitted"], table["share"], atol=2e-5)
+
+
 def test_visitor_segments(spark, folder, small_folder):
     table = queries.visitor_segments(spark, folder).toPandas()
     listed = select(folder, "SELECT grid_id, country FROM listed")
