@@ -10,20 +10,23 @@ Edges are rows of `node, block, other, other_block`, given in both directions.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
+from itertools import count, cycle
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridflow.operators.columns import union_by_name
-from gridflow.session import materialize, materialize_as_table, run_folder
+from gridflow.session import keeps_only_result, materialize, materialize_as_table, scratch_folder
 
 # The most edges that are handed to one task once blocks no longer bound them.
 TASK_EDGES = 1_000_000
 
+_PATHS = "block long, node long, steps int, source long, is_new boolean"
 
+
+@keeps_only_result
 def connected_components(edges: DataFrame, keys: Sequence[str] = (), task_edges: int = TASK_EDGES) -> DataFrame:
     """`keys, node, component` for every node with an edge. Each value of `keys` is a graph of its own.
 
@@ -37,13 +40,12 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = (), task_edges:
     labels = materialize(_label_in_tasks(union_by_name([edges.where(inside), loops]), keys, ["block"]))
     rest = materialize(_between_components(edges.where(~inside), labels, keys))
     merges = []
-    folder = run_folder(edges.sparkSession, "components")
     for step in count():
         remaining = rest.count()
         if remaining <= task_edges:
             break
-        merges.append(materialize_as_table(_random_merges(rest, keys, step), f"{folder}/merges-{step}"))
-        rest = materialize_as_table(_between_components(rest, merges[-1], keys), f"{folder}/edges-{step % 2}")
+        merges.append(materialize_as_table(_random_merges(rest, keys, step)))
+        rest = materialize_as_table(_between_components(rest, merges[-1], keys))
     if remaining:
         merges.append(_label_in_tasks(rest, keys, []))
     for merge in merges:
@@ -92,43 +94,48 @@ def _between_components(edges: DataFrame, labels: DataFrame, keys: Sequence[str]
     return relabelled.where(F.col("node") != F.col("other")).select(*keys, "node", "other").distinct()
 
 
+@keeps_only_result
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """`node, steps, source` for every node that can be reached from `sources`: rows of `node, block, source`.
 
-    Of equally near ones the least `source` is taken. A pass works only on the blocks into which the pass before
-    brought a better path, so there are as many as a shortest path crosses borders. `edges` should be materialized.
+    Of equally near ones the least `source` is taken. The edges are stored as one row per block. A single table holds
+    the best path so far to each source and each node on a border, and a pass works only on the blocks into which the
+    pass before brought a better one. Nodes inside blocks get their paths once, at the end.
     """
-    inside = F.col("block") == F.col("other_block")
-    inner, borders = edges.where(inside), edges.where(~inside)
-    offers = sources.select("block", "node", F.lit(0).alias("steps"), "source")
-    best_on_borders = offers.limit(0)
-    passes = []
-    while True:
-        reached = materialize(
-            inner.join(offers.select("block").distinct(), "block", "left_semi")
-            .select("block", "node", "other")
-            .groupBy("block")
-            .cogroup(offers.groupBy("block"))
-            .applyInPandas(_spread, "block long, node long, steps int, source long")
-        )
-        passes.append(reached)
-        at_border = reached.join(borders.drop("block"), "node")
-        crossing = at_border.select("other_block", "other", F.col("steps") + 1, "source").toDF(*reached.columns)
-        held = best_on_borders.unionByName(at_border.select(*reached.columns))
-        best = materialize(
-            union_by_name([held.withColumn("is_new", F.lit(False)), crossing.withColumn("is_new", F.lit(True))])
-            .groupBy("block", "node")
-            .agg(F.min(F.struct("steps", "source", "is_new")).alias("best"))
-            .select("block", "node", "best.*")
-        )
-        best_on_borders, offers = best.drop("is_new"), best.where("is_new").drop("is_new")
-        if offers.isEmpty():
-            nearest = union_by_name(passes).groupBy("node").agg(F.min(F.struct("steps", "source")).alias("best"))
-            return nearest.select("node", "best.*")
-
-
-def _spread(key: tuple, edges: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
-    """The best path that `offers` give to each node of one block. A label holds steps and source in one number."""
+    edge = F.struct("node", "other", "other_block")
+    blocks = materialize_as_table(edges.groupBy("block").agg(F.collect_list(edge).alias("edges")))
+
+    def spread(offers: DataFrame, to_borders: bool) -> DataFrame:
+        active = blocks.join(offers.select("block").distinct(), "block", "left_semi").select("block", F.inline("edges"))
+        together = active.groupBy("block").cogroup(offers.toDF(*offers.columns).groupBy("block"))
+        return together.applyInPandas(lambda key, own, given: _spread(key[0], own, given, to_borders), _PATHS)
+
+    best = sources.select("block", "node", F.lit(0).alias("steps"), "source", F.lit(True).alias("is_new"))
+    folders = cycle([scratch_folder(edges.sparkSession), scratch_folder(edges.sparkSession)])
+    improved = not best.isEmpty()
+    while improved:
+        paths = best.withColumn("is_new", F.lit(False)).unionByName(spread(best.where("is_new"), to_borders=True))
+        least = paths.groupBy("block", "node").agg(F.min(F.struct("steps", "source", "is_new")).alias("best"))
+        news = Observation()
+        counted = least.select("block", "node", "best.*").observe(news, F.count_if("is_new").alias("improved"))
+        best = materialize_as_table(counted, next(folders))
+        improved = news.get["improved"]
+    return spread(best, to_borders=False).select("node", "steps", "source")
+
+
+def _spread(block: int, edges: pd.DataFrame, offers: pd.DataFrame, to_borders: bool) -> pd.DataFrame:
+    """The paths that `offers` give to a block's nodes; with `to_borders`, to both ends of the edges that leave it."""
+    stays = edges["other_block"] == block
+    reached = _best_paths(edges[stays], offers).assign(block=block, is_new=False)
+    if not to_borders:
+        return reached
+    leaving = reached.merge(edges[~stays], on=["block", "node"])
+    beyond = leaving.assign(block=leaving["other_block"], node=leaving["other"], steps=leaving["steps"] + 1)
+    return pd.concat([leaving, beyond.assign(is_new=True)])[reached.columns]
+
+
+def _best_paths(edges: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
+    """A breadth-first search inside one block. A label holds steps and source in one number."""
     nodes = np.union1d(edges["node"].to_numpy(np.int64), offers["node"].to_numpy(np.int64))
     start, end = np.searchsorted(nodes, edges["node"]), np.searchsorted(nodes, edges["other"])
     sources, source = _numbered(offers["source"].to_numpy(np.int64))
@@ -142,4 +149,4 @@ def _spread(key: tuple, edges: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFra
         improved = label < before
     found = label < unreached
     steps, source = np.divmod(label[found], one_step)
-    return pd.DataFrame({"block": key[0], "node": nodes[found], "steps": steps, "source": sources[source]})
+    return pd.DataFrame({"node": nodes[found], "steps": steps, "source": sources[source]})

@@ -1,103 +1,113 @@
-"""Fill in unknown nodes of a graph so that each equals the mean of its neighbours.
+"""Fill in unknown nodes of a graph so that each equals the weighted mean of its neighbours.
 
-The conditions form a sparse, symmetric, positive definite system, one per connected patch of unknown nodes. Both
-solvers here are conjugate gradients: one in NumPy for patches that fit in a task, one on DataFrames for the rest.
+The conditions form a sparse, symmetric, positive definite system, one per connected patch of unknown nodes. It is
+solved by conjugate gradients, preconditioned with an exact solve of each *part* inside a task. A patch that fits in a
+task is one part and is done in one step. A larger one is cut by its blocks, and each step carries values right across
+a block. The steps are arranged so that each is a single Spark job (Chronopoulos and Gear, 1989).
 
-They share a stopping rule with a proof behind it. No entry of the system's inverse exceeds its number of nodes `n`,
-so no value is off by more than `n` times the summed absolute residual. Each patch is scaled so that its least known
-neighbour is 1, which makes that bound a relative one.
+The stopping rule has a proof behind it. No entry of the system's inverse exceeds its number of nodes `n`, so no value
+is off by more than `n` times the summed absolute residual. Each patch is scaled so that its least known neighbour is
+1, which makes that bound a relative one.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from itertools import cycle
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridflow.operators.graph import TASK_EDGES, connected_components
-from gridflow.session import materialize, materialize_as_table, run_folder
+from gridflow.operators.joins import lookup
+from gridflow.session import keeps_only_result, materialize_as_table, scratch_folder, shuffle_tasks
 
 TOLERANCE = 1e-4
 
+# The vectors of the iteration. `change` and `effect` are the system applied to `direction` and to `proposal`.
+_VECTORS = ("estimate", "residual", "direction", "change", "proposal", "effect")
 
+
+@keeps_only_result
 def harmonic_fill(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """`node, value` for each unknown node from which a known one can be reached, within a relative `TOLERANCE`.
 
-    `edges` are those that leave an unknown node, as in `operators.graph`, plus `known`: the positive value of the
-    other node, or null if that is unknown too. They should be materialized.
+    `edges` are those that leave an unknown node, as in `operators.graph`, plus a symmetric `weight` of at least 1 and
+    `known`: the positive value of the other node, or null if that is unknown too. They should be materialized.
     """
     labels = connected_components(edges.where(F.col("known").isNull()), task_edges=task_edges)
-    labelled = materialize(
-        edges.join(labels, "node", "left").select(
-            "node", "other", "known", F.coalesce("component", "node").alias("patch")
-        )
-    )
-    patches = (
+    patch = F.coalesce("component", "node")
+    labelled = materialize_as_table(edges.join(labels, "node", "left").withColumn("patch", patch))
+    patches = materialize_as_table(
         labelled.groupBy("patch")
         .agg(F.count("*").alias("size"), F.min("known").alias("low"), F.max("known").alias("high"))
         .where(F.col("low").isNotNull())
     )
-    fits = F.col("size") <= task_edges
-    small_edges, large_patches = patches.agg(F.sum(F.when(fits, F.col("size"))), F.count_if(~fits)).first()
-    scaled = labelled.join(patches, "patch").withColumn("known", F.col("known") / F.col("low"))
-
-    # Most patches are a cell or two, so many of them share a task and are solved as one system.
-    batches = max((small_edges or 0) // max(task_edges, 1) + 1, edges.sparkSession.sparkContext.defaultParallelism)
-    solved = (
-        scaled.where(fits)
-        .groupBy(F.pmod(F.hash("patch"), F.lit(batches)))
-        .applyInPandas(_solve_in_task, "node long, low double, high double, estimate double")
-    )
-    if large_patches:
-        solved = solved.unionByName(_solve_across_tasks(materialize(scaled.where(~fits))))
-    value = F.least(F.greatest(F.col("estimate") * F.col("low"), "low"), "high")
-    return solved.select("node", value.alias("value"))
-
-
-def _solve_in_task(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, first_edge, row = np.unique(edges["node"], return_index=True, return_inverse=True)
-    unknown = edges["known"].isna().to_numpy()
-    coupled, column = row[unknown], np.searchsorted(nodes, edges["other"][unknown])
-    degree = np.bincount(row)
-    estimate = np.zeros(len(nodes))
-    residual = direction = np.bincount(row, edges["known"].fillna(0.0))
-    while len(nodes) * np.abs(residual).sum() > TOLERANCE:
-        image = degree * direction - np.bincount(coupled, direction[column], len(nodes))
-        squares = residual @ residual
-        length = squares / (direction @ image)
-        estimate, residual = estimate + length * direction, residual - length * image
-        direction = residual + residual @ residual / squares * direction
-    return edges.iloc[first_edge][["node", "low", "high"]].assign(estimate=estimate)
-
-
-def _solve_across_tasks(edges: DataFrame) -> DataFrame:
-    """The same steps with one row per node. Only the few sums that steer them leave the executors."""
-    folder = run_folder(edges.sparkSession, "harmonic")
-    couplings = edges.where(F.col("known").isNull()).select("node", "other")
-    estimate, residual, direction, image = (F.col(name) for name in ("estimate", "residual", "direction", "image"))
-    state = materialize(
-        edges.groupBy("node", "low", "high")
-        .agg(F.count("*").alias("degree"), F.zeroifnull(F.sum("known")).alias("residual"))
-        .withColumns({"estimate": F.lit(0.0), "direction": F.lit(0.0)})
+    (size,) = patches.agg(F.sum("size")).first()
+    if not size:
+        return labelled.select("node", F.col("known").alias("value")).limit(0)
+
+    # Most patches are a cell or two, so many of them share a part.
+    batch = F.pmod(F.hash("patch"), F.lit(max(size // task_edges + 1, shuffle_tasks(edges.sparkSession))))
+    part = F.when(F.col("size") <= task_edges, batch).otherwise(F.xxhash64("block"))
+    scaled = lookup(labelled, patches, "patch", "inner").withColumn("part", part)
+    nodes = materialize_as_table(
+        scaled.groupBy("node", "part", "low", "high").agg(
+            F.zeroifnull(F.sum(F.col("known") / F.col("low") * F.col("weight"))).alias("residual")
+        )
     )
-    earlier_squares = 1.0
-    for step in count():
-        squares, error_bound = state.agg(F.sum(residual * residual), F.count("*") * F.sum(F.abs(residual))).first()
+    couplings = scaled.select("part", "node", "other", "weight", F.isnull("known").alias("unknown"))
+    solved = _solve(materialize_as_table(couplings), nodes.drop("low", "high")).join(nodes, "node")
+    return solved.select("node", F.least(F.greatest(F.col("estimate") * F.col("low"), "low"), "high").alias("value"))
+
+
+def _solve(couplings: DataFrame, nodes: DataFrame) -> DataFrame:
+    """`node, estimate`. Only the few sums that steer the iteration leave the executors."""
+    estimate, residual, direction, change, proposal, effect = map(F.col, _VECTORS)
+    columns = ", ".join(["node long", "part long", *(f"{name} double" for name in _VECTORS)])
+    state = nodes.withColumns({name: F.lit(0.0) for name in _VECTORS if name != "residual"})
+    per_node = [F.max("part").alias("part"), *(F.sum(name).alias(name) for name in _VECTORS)]
+    left_over = F.abs(residual - effect)
+    steering = F.array(F.sum(residual * proposal), F.sum(effect * proposal), F.count("*") * F.sum(left_over))
+    earlier_gain, length = np.inf, 1.0
+    for folder in cycle([scratch_folder(nodes.sparkSession), scratch_folder(nodes.sparkSession)]):
+        proposed = couplings.groupBy("part").cogroup(state.groupBy("part")).applyInPandas(_propose, columns)
+        sums = Observation()
+        summed = proposed.groupBy("node").agg(*per_node).observe(sums, steering.alias("steering"))
+        state = materialize_as_table(summed, folder)
+        gain, curvature, error_bound = sums.get["steering"]
         if not error_bound > TOLERANCE:
             break
-        state = state.withColumn("direction", residual + squares / earlier_squares * direction)
-        pulls = (
-            couplings.join(state.select(F.col("node").alias("other"), "direction"), "other")
-            .groupBy("node")
-            .agg(F.sum("direction").alias("pull"))
-        )
-        state = state.join(pulls, "node", "left")
-        state = state.withColumn("image", F.col("degree") * direction - F.zeroifnull("pull"))
-        state = materialize_as_table(state.drop("pull"), f"{folder}/{step % 2}")
-        length = squares / state.agg(F.sum(direction * image)).first()[0]
-        state = state.withColumns({"estimate": estimate + length * direction, "residual": residual - length * image})
-        earlier_squares = squares
-    return state.select("node", "low", "high", "estimate")
+        carried = gain / earlier_gain
+        earlier_gain, length = gain, gain / (curvature - carried * gain / length)
+        state = state.withColumns({"direction": proposal + carried * direction, "change": effect + carried * change})
+        state = state.withColumns({"estimate": estimate + length * direction, "residual": residual - length * change})
+    return state.select("node", (estimate + proposal).alias("estimate"))
+
+
+def _propose(edges: pd.DataFrame, state: pd.DataFrame) -> pd.DataFrame:
+    """The `proposal` that would remove a part's residual if all other parts stood still, and its `effect`.
+
+    Its effect on nodes of other parts comes as extra rows.
+    """
+    nodes = pd.Index(state["node"])
+    row, column = nodes.get_indexer(edges["node"]), nodes.get_indexer(edges["other"])
+    weight, unknown = edges["weight"].to_numpy(float), edges["unknown"].to_numpy()
+    inside, outward = unknown & (column >= 0), unknown & (column < 0)
+    degree, coupled, partner, strength = np.bincount(row, weight), row[inside], column[inside], weight[inside]
+
+    def apply_system(vector: np.ndarray) -> np.ndarray:
+        return degree * vector - np.bincount(coupled, strength * vector[partner], len(nodes))
+
+    proposal = np.zeros(len(nodes))
+    residual = direction = state["residual"].to_numpy()
+    negligible = 1e-28 * (residual @ residual)
+    while (squares := residual @ residual) > negligible:
+        change = apply_system(direction)
+        length = squares / (direction @ change)
+        proposal, residual = proposal + length * direction, residual - length * change
+        direction = residual + residual @ residual / squares * direction
+    own = state.astype({"part": "Int64"}).assign(proposal=proposal, effect=apply_system(proposal))
+    others = pd.DataFrame({"node": edges["other"][outward], "effect": -weight[outward] * proposal[row[outward]]})
+    return pd.concat([own, others]) if outward.any() else own

@@ -2,7 +2,8 @@
 
 The readings follow no terminal from one cell or hour to the next, so these figures are estimates. They take the
 remaining and entering terminals of a reading to describe the last hour, which keeps them independent of how often
-a cell reports.
+a cell reports. How many left a cell cannot be worked out after a silence and is assumed; each report says how much of
+it rests on that.
 """
 
 from __future__ import annotations
@@ -54,7 +55,8 @@ def _moves(balance: DataFrame, neighbours: DataFrame) -> DataFrame:
     counted. The rest come from, or go to, places that did not report.
     """
     noise = 1e-6
-    leaving = balance.where(F.col("departures") > noise).select("grid_id", "hour", "departures")
+    assumed = (~F.col("follows")).alias("departures_assumed")
+    leaving = balance.where(F.col("departures") > noise).select("grid_id", "hour", "departures", assumed)
     coming = balance.where(F.col("arrivals") > noise).select(F.col("grid_id").alias("neighbour_id"), "hour", "arrivals")
     departures_around = F.sum("departures").over(Window.partitionBy("neighbour_id", "hour"))
     arrivals_around = F.sum("arrivals").over(Window.partitionBy("grid_id", "hour"))
@@ -63,11 +65,15 @@ def _moves(balance: DataFrame, neighbours: DataFrame) -> DataFrame:
         leaving.join(neighbours, "grid_id")
         .join(coming, ["neighbour_id", "hour"])
         .withColumn("visitors", moved)
+        .withColumn("assumed_visitors", F.when(F.col("departures_assumed"), F.col("visitors")).otherwise(0.0))
     )
 
 
 def visitor_movements(readings: DataFrame, grid: DataFrame) -> DataFrame:
-    """Per hour and ordered pair of neighbours: the visitors who moved, and their share of each side's turnover."""
+    """Per hour and ordered pair of neighbours: the visitors who moved, and their share of each side's turnover.
+
+    `departures_assumed` marks the moves out of a cell that was silent the hour before.
+    """
     return _moves(materialize(hourly_balance(readings)), neighbour_pairs(cell_outlines(grid))).select(
         start_of_hour(F.col("hour")).alias("hour_start"),
         F.col("grid_id").alias("from_id"),
@@ -75,26 +81,31 @@ def visitor_movements(readings: DataFrame, grid: DataFrame) -> DataFrame:
         "visitors",
         (F.col("visitors") / F.col("departures")).alias("share_of_departures"),
         (F.col("visitors") / F.col("arrivals")).alias("share_of_arrivals"),
+        "departures_assumed",
     )
 
 
 def town_movements(readings: DataFrame, grid: DataFrame) -> DataFrame:
-    """Per month and pair of different towns: the visitors who crossed from one into the other, and where most did."""
+    """Per month and pair of different towns: the visitors who crossed from one into the other, and where most did.
+
+    `assumed_visitors` is the part that comes from assumed departures.
+    """
     pairs = neighbour_pairs(cell_outlines(grid), "town")
+    main_crossing = F.max(F.struct("visitors", "grid_id", "neighbour_id"))
     return (
         _moves(materialize(hourly_balance(readings)), pairs)
         .where(F.col("town") != F.col("neighbour_town"))
         .withColumn("month", month_of(start_of_hour(F.col("hour"))))
         .groupBy("month", "town", "neighbour_town", "grid_id", "neighbour_id")
-        .agg(F.sum("visitors").alias("visitors"))
+        .agg(F.sum("visitors").alias("visitors"), F.sum("assumed_visitors").alias("assumed_visitors"))
         .groupBy("month", F.col("town").alias("from_town"), F.col("neighbour_town").alias("to_town"))
         .agg(
             F.sum("visitors").alias("visitors"),
             F.count("*").alias("crossings"),
-            F.max(F.struct("visitors", "grid_id", "neighbour_id")).alias("main"),
+            main_crossing.grid_id.alias("main_from_id"),
+            main_crossing.neighbour_id.alias("main_to_id"),
+            F.sum("assumed_visitors").alias("assumed_visitors"),
         )
-        .withColumns({"main_from_id": F.col("main.grid_id"), "main_to_id": F.col("main.neighbour_id")})
-        .drop("main")
     )
 
 
@@ -104,7 +115,7 @@ def distinct_visitor_estimate(readings: DataFrame, grid: DataFrame, study_cells:
     A visitor is counted on entering, or when found present in the first hour of a date or after a silence. Those who
     only moved between two cells of the attraction are taken off again, but the result never falls below the crowd of
     a single hour. The mean stay is visitor-hours per visitor, by Little's law. All figures cover the `hours_observed`
-    only; silent hours are not extrapolated.
+    only; silent hours are not extrapolated. `assumed_moves` of those taken off come from assumed departures.
     """
     attraction = ["town", "place"]
     members = cell_directory(grid).join(study_cells, "grid_id", "left_semi").where(F.col("place").isNotNull())
@@ -120,17 +131,18 @@ def distinct_visitor_estimate(readings: DataFrame, grid: DataFrame, study_cells:
         _moves(balance, neighbours)
         .join(members.select("grid_id", "attraction"), "grid_id")
         .groupBy(F.col("neighbour_id").alias("grid_id"), "hour", "attraction")
-        .agg(F.sum("visitors").alias("moved_inside"))
+        .agg(F.sum("visitors").alias("moved_inside"), F.sum("assumed_visitors").alias("assumed"))
     )
     same_date = F.pmod("hour", F.lit(24)) > 0
     appeared = F.when(F.col("follows") & same_date, F.col("arrivals")).otherwise(F.col("present"))
     newcomers = appeared - F.zeroifnull(F.when(same_date, F.col("moved_inside")))
+    assumed = F.zeroifnull(F.when(same_date, F.col("assumed")))
     visitors = F.greatest(F.sum("newcomers"), F.max("present"))
     return (
         balance.join(members, "grid_id")
         .join(moved_inside, ["grid_id", "hour", "attraction"], "left")
         .groupBy(*attraction, "hour")
-        .agg(F.sum("present").alias("present"), F.sum(newcomers).alias("newcomers"))
+        .agg(F.sum("present").alias("present"), F.sum(newcomers).alias("newcomers"), F.sum(assumed).alias("assumed"))
         .groupBy(*attraction, date_of(start_of_hour(F.col("hour"))).alias("reading_date"))
         .agg(
             F.count("*").alias("hours_observed"),
@@ -138,5 +150,6 @@ def distinct_visitor_estimate(readings: DataFrame, grid: DataFrame, study_cells:
             F.sum("present").alias("visitor_hours"),
             visitors.alias("visitors"),
             (F.sum("present") / visitors).alias("mean_stay_hours"),
+            F.sum("assumed").alias("assumed_moves"),
         )
     )

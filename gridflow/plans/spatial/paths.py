@@ -9,9 +9,10 @@ from gridflow.functions.geometry import vertex_number
 from gridflow.operators.dimensions import cell_outlines
 from gridflow.operators.graph import connected_components, nearest_sources
 from gridflow.operators.harmonic import harmonic_fill
+from gridflow.operators.joins import lookup
 from gridflow.operators.levels import CROWDED_LEVEL, levels, monthly_levels
-from gridflow.plans.spatial.shapes import neighbour_pairs
-from gridflow.session import materialize
+from gridflow.plans.spatial.shapes import touching_groups
+from gridflow.session import materialize, materialize_as_table
 
 
 def blocked_cells(grid: DataFrame, tile_m: int = 25_600, block_points: int = 200_000) -> DataFrame:
@@ -72,16 +73,21 @@ def steps_to_study_area(readings: DataFrame, cells: DataFrame, study_cells: Data
 def fill_silent_cells(readings: DataFrame, cells: DataFrame) -> DataFrame:
     """The level of each of the `blocked_cells`: observed, or else the mean of its neighbours', observed or not.
 
-    A cell from which no observed cell can be reached keeps a null level.
+    A cell from which no observed cell can be reached keeps a null level. The silent cells of one of the
+    `touching_groups` must all get the same level, so they are a single node, as are its observed cells.
     """
-    mapped = materialize(cells.join(levels(readings), "grid_id", "left"))
+    members, touching = touching_groups(cells)
+    mapped = materialize_as_table(cells.drop("ring").join(members, "grid_id").join(levels(readings), "grid_id", "left"))
+    nodes = mapped.groupBy("group", F.isnull("level").alias("silent")).agg(F.min("block"), F.count("*"), F.avg("level"))
+    silent = nodes.where("silent").toDF("node", "silent", "block", "cells", "level")
     from_silent = (
-        neighbour_pairs(mapped, "block", "level")
-        .where(F.col("level").isNull())
-        .select("grid_id", "block", "neighbour_id", "neighbour_block", "neighbour_level")
-        .toDF("node", "block", "other", "other_block", "known")
+        touching.toDF("node", "other")
+        .join(silent, "node")
+        .join(nodes.drop("silent").toDF("other", "other_block", "other_cells", "known"), "other")
+        .where((F.col("node") != F.col("other")) | F.col("known").isNotNull())
+        .select("node", "block", "other", "other_block", "known", F.expr("double(cells) * other_cells AS weight"))
     )
-    estimates = harmonic_fill(materialize(from_silent)).withColumnRenamed("node", "grid_id")
-    return mapped.join(estimates, "grid_id", "left").select(
+    estimates = harmonic_fill(materialize_as_table(from_silent)).withColumnRenamed("node", "group")
+    return lookup(mapped, estimates, "group").select(
         "grid_id", F.col("level").isNotNull().alias("observed"), F.coalesce("level", "value").alias("level")
     )

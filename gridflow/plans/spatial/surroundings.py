@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from gridflow.functions.aggregates import correlation, varies
 from gridflow.functions.geometry import doubled_box_centre
 from gridflow.operators.dimensions import cell_outlines
+from gridflow.operators.joins import lookup
 from gridflow.operators.levels import hourly_levels, monthly_levels
-from gridflow.plans.spatial.shapes import neighbour_pairs
-from gridflow.session import materialize
+from gridflow.plans.spatial.shapes import neighbour_pairs, touching_groups
+from gridflow.session import materialize, materialize_as_table
 
 
 def study_catchments(readings: DataFrame, grid: DataFrame, study_cells: DataFrame, radius_m: int = 500) -> DataFrame:
@@ -56,8 +57,8 @@ def study_catchments(readings: DataFrame, grid: DataFrame, study_cells: DataFram
 
 def hot_spots(readings: DataFrame, grid: DataFrame) -> DataFrame:
     """Per month and cell, the Getis-Ord Gi* score: how far the cell and its neighbours lie above or below the map."""
-    outlines = materialize(cell_outlines(grid))
-    cells = materialize(monthly_levels(readings).join(outlines.select("grid_id"), "grid_id"))
+    members, touching = touching_groups(cell_outlines(grid))
+    cells = materialize_as_table(monthly_levels(readings).join(members, "grid_id"))
     # One row per calendar month.
     whole_map = F.broadcast(
         cells.groupBy("month").agg(
@@ -66,24 +67,19 @@ def hot_spots(readings: DataFrame, grid: DataFrame) -> DataFrame:
             F.when(varies("level"), F.stddev_pop("level")).alias("map_spread"),
         )
     )
-    with_itself = (
-        neighbour_pairs(outlines)
-        .select("grid_id", "neighbour_id")
-        .unionByName(outlines.select("grid_id", F.col("grid_id").alias("neighbour_id")))
+    around = (
+        cells.groupBy("month", F.col("group").alias("neighbour_group"))
+        .agg(F.count("*").alias("cells"), F.sum("level").alias("total"))
+        .join(touching, "neighbour_group")
+        .groupBy("month", "group")
+        .agg(F.sum("cells").alias("local_cells"), (F.sum("total") / F.sum("cells")).alias("local_level"))
     )
     k, n = F.col("local_cells"), F.col("map_cells")
     z_score = F.try_divide(
         k * (F.col("local_level") - F.col("map_level")), F.col("map_spread") * F.sqrt(F.try_divide(k * (n - k), n - 1))
     )
     return (
-        with_itself.join(cells.withColumnRenamed("grid_id", "neighbour_id"), "neighbour_id")
-        .groupBy("month", "grid_id")
-        .agg(
-            F.max(F.when(F.col("grid_id") == F.col("neighbour_id"), F.col("level"))).alias("level"),
-            F.count("*").alias("local_cells"),
-            F.avg("level").alias("local_level"),
-        )
-        .where(F.col("level").isNotNull())
+        lookup(cells, around, ["month", "group"], "inner")
         .join(whole_map, "month")
         .select("month", "grid_id", "level", "local_cells", "local_level", z_score.alias("z_score"))
     )

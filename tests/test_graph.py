@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from gridflow.operators import harmonic
 from gridflow.operators.graph import connected_components, nearest_sources
 from gridflow.operators.harmonic import harmonic_fill
 from gridflow.session import materialize
@@ -48,13 +49,28 @@ def test_the_shortest_path_may_leave_a_block_and_come_back(spark):
     assert sorted(rows_of(found)) == sorted(expected)
 
 
-@pytest.mark.parametrize(("length", "task_edges"), [(400, 10_000), (6, 4)], ids=["in one task", "across tasks"])
-def test_unknown_nodes_equal_the_mean_of_their_neighbours(spark, length, task_edges):
-    pairs = both_ways(chain(0, length) + [(1, 3), (1000, 0), (1000, 1001), (2000, 2001)])
-    known = {0: 0.25, length - 1: 5000.0, 1001: 7.0}
-    rows = [(a, a // 50, b, b // 50, known.get(b)) for a, b in pairs if a not in known]
-    edges = materialize(spark.createDataFrame(rows, f"{EDGES}, known double"))
+def assert_filled_like_a_direct_solve(spark, pairs, known, block_of, task_edges):
+    rows = [(a, block_of(a), b, block_of(b), known.get(b), 1.0) for a, b in pairs if a not in known]
+    edges = materialize(spark.createDataFrame(rows, f"{EDGES}, known double, weight double"))
     filled = dict(rows_of(harmonic_fill(edges, task_edges)))
     expected = harmonic_values(pairs, known)
-    assert set(filled) == set(expected) and 2000 not in filled
+    assert set(filled) == set(expected)
     assert np.allclose([filled[node] for node in expected], list(expected.values()), rtol=1e-4, atol=0)
+
+
+@pytest.mark.parametrize("task_edges", [10_000, 300], ids=["in one task", "across tasks"])
+def test_unknown_nodes_equal_the_mean_of_their_neighbours(spark, task_edges):
+    pairs = both_ways(chain(0, 400) + [(1, 3), (1000, 0), (1000, 1001), (2000, 2001)])
+    known = {0: 0.25, 399: 5000.0, 1001: 7.0}
+    assert_filled_like_a_direct_solve(spark, pairs, known, lambda node: node // 100, task_edges)
+
+
+def test_a_wide_patch_takes_fewer_jobs_than_it_is_wide(spark, monkeypatch):
+    # Nodes are numbered 100 * row + column. Values have to cross 60 columns from the known ones on either side.
+    cells = {100 * row + column for row in range(30) for column in range(60)}
+    pairs = both_ways([(a, a + step) for a in cells for step in (1, 99, 100, 101) if a + step in cells])
+    known = {node: 1.0 + node % 7 + node % 100 for node in cells if node % 100 in (0, 59)}
+    jobs, observation = [], harmonic.Observation
+    monkeypatch.setattr(harmonic, "Observation", lambda: jobs.append(None) or observation())
+    assert_filled_like_a_direct_solve(spark, pairs, known, lambda node: node % 100 // 20, task_edges=5000)
+    assert 1 < len(jobs) < 40

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 
 from gridflow.expected_sql import expected_sql
-from gridflow.plans.spatial import jobs, movements, paths, queries
+from gridflow.plans.spatial import jobs, movements, paths, queries, shapes, surroundings
 from gridflow.sources.tables import Tables
 from tests.brute_force import harmonic_values
 from tests.builders import frame, reading, square, typed
 from tests.compare import assert_matches_sql, assert_same_rows, at, rows_of, select
 from tests.files import json_records, put
+from tests.plans import shuffled_columns
 
 
 def test_map_layers_hold_the_rows_as_geojson(spark, odd_folder, tmp_path):
@@ -53,6 +54,27 @@ def test_thousands_of_cells_on_one_spot_are_not_paired_up(spark):
     assert sorted(rows_of(steps.groupBy("steps", "nearest_study_id").count())) == [(0, 7, 1), (1, 7, len(ids) - 1)]
 
 
+def test_sums_over_thousands_of_stacked_neighbours_need_no_pairs(spark):
+    stack = [(cell, None, None, square(0, 0)) for cell in range(20_000)]
+    grid = frame(spark, "grid_cells", [*stack, (-1, None, None, square(1, 0)), (-2, None, None, square(2, 0))])
+    readings = typed(spark, [reading(-2, "2022-07-01", 40_002), *(reading(n, "2022-07-01", 1) for n in range(10_000))])
+    spots = surroundings.hot_spots(readings, grid).groupBy("local_cells", "local_level").count()
+    assert sorted(rows_of(spots)) == [(1, 40_002, 1), (10_000, 1, 10_000)]
+
+    filled = paths.fill_silent_cells(readings, paths.blocked_cells(grid)).where("NOT observed")
+    (stacked, silent), (between, _) = sorted(rows_of(filled.groupBy("level").count()))
+    assert silent == 10_000 and stacked == pytest.approx((10_000 + 9_999 * stacked + between) / 20_000, rel=1e-9)
+    assert between == pytest.approx((10_000 + 10_000 * stacked + 40_002) / 20_001)
+
+
+def test_the_pairs_of_a_crowded_vertex_are_all_found_in_slices(awkward_spark):
+    cells = 3 * shapes.SLICE_CELLS
+    grid = frame(awkward_spark, "grid_cells", [(cell, None, None, square(0, 0)) for cell in range(cells)])
+    pairs = shapes.cell_neighbours(grid)
+    assert rows_of(pairs.groupBy("shared_vertices").count()) == [(4, cells * (cells - 1))]
+    assert {"ours", "theirs"} <= shuffled_columns(pairs)
+
+
 def test_silent_cells_match_a_direct_solve(spark, folder):
     pairs = list(select(folder, "SELECT grid_id, neighbour_id FROM neighbours").itertuples(False, None))
     cells = select(folder, "SELECT grid_id, avg(c2) FROM outlines LEFT JOIN active USING (grid_id) GROUP BY ALL")
@@ -76,9 +98,20 @@ def test_departures_are_shared_out_among_the_neighbours_arrivals(spark):
     ]
     moves = rows_of(movements.visitor_movements(typed(spark, readings), grid))
     hour = at("2022-07-01 10:00")
-    assert_same_rows(moves, [(hour, 2, 1, 10.0, 1 / 3, 0.5), (hour, 2, 3, 20.0, 2 / 3, 0.5)])
+    assert_same_rows(moves, [(hour, 2, 1, 10.0, 1 / 3, 0.5, False), (hour, 2, 3, 20.0, 2 / 3, 0.5, False)])
     across = rows_of(movements.town_movements(typed(spark, readings), grid))
-    assert_same_rows(across, [(dt.date(2022, 7, 1), "West", "East", 20.0, 1, 2, 3)])
+    assert_same_rows(across, [(dt.date(2022, 7, 1), "West", "East", 20.0, 1, 2, 3, 0.0)])
+
+
+def test_moves_after_a_silence_are_marked_as_assumed(spark):
+    # Cell 1 has no earlier hour, so its 8 arrivals are taken to mean 8 departures. Cell 2 is known to have lost 5.
+    grid = frame(spark, "grid_cells", [(cell, "Park", None, square(cell, 0)) for cell in (1, 2)])
+    counts = [(2, "09", 25, 0), (2, "10", 50, 30), (1, "10", 40, 8)]
+    readings = typed(spark, [reading(cell, f"2022-07-01 {hour}:00", c2, c7=c7) for cell, hour, c2, c7 in counts])
+    moves = movements.visitor_movements(readings, grid).select("from_id", "visitors", "departures_assumed")
+    assert_same_rows(rows_of(moves), [(1, 8.0, True), (2, 5.0, False)])
+    estimate = movements.distinct_visitor_estimate(readings, grid, frame(spark, "study_cells", [(1,), (2,)]))
+    assert_same_rows(rows_of(estimate.select("visitors", "assumed_moves")), [(90.0, 8.0)])
 
 
 def test_flows_between_towns_add_up_the_moves_across_their_border(spark, odd_folder):
@@ -109,7 +142,7 @@ def test_a_group_that_walks_through_an_attraction_is_counted_once(spark):
     ]
     study_cells = frame(spark, "study_cells", [(1,), (2,), (2,)])
     estimate = movements.distinct_visitor_estimate(typed(spark, readings), grid, study_cells)
-    assert rows_of(estimate) == [(None, "Park", dt.date(2022, 7, 1), 2, 50.0, 100.0, 50.0, 2.0)]
+    assert rows_of(estimate) == [(None, "Park", dt.date(2022, 7, 1), 2, 50.0, 100.0, 50.0, 2.0, 0.0)]
 
 
 def test_visitors_lie_between_the_peak_crowd_and_the_visitor_hours(spark, folder):
