@@ -174,8 +174,8 @@ def _distinct_runs(runs: DataFrame) -> DataFrame:
     if "copied" not in runs.columns:
         runs = runs.withColumn("copied", F.lit(False))
     others = [F.first(name).alias(name) for name in runs.columns if name not in ("anchor", "digest", "copied")]
-    copied = (F.count("*") > 1) | F.bool_or("copied")
-    distinct = materialize_as_table(runs.groupBy("anchor", "digest").agg(copied.alias("copied"), *others).drop("digest"))
+    copied = ((F.count("*") > 1) | F.bool_or("copied")).alias("copied")
+    distinct = materialize_as_table(runs.groupBy("anchor", "digest").agg(copied, *others).drop("digest"))
     rivals = distinct.groupBy("anchor").agg(F.count("*").alias("rivals")).where(F.col("rivals") > 1)
     return lookup(distinct, materialize_as_table(rivals), "anchor").fillna({"rivals": 1})
 
