@@ -20,7 +20,8 @@ from gridflow.llm.rows import bucket_count, packed, unpacked
 from gridflow.llm.texts import bounds_of
 from gridflow.session import materialize_as_table, scratch_scope
 
-_KEY_BYTES = 16
+# A key is two longs, and a third where rows would else be equal.
+_KEY_TYPE = "S24"
 _PROBES_PER_TARGET = 32
 
 
@@ -33,6 +34,18 @@ class _Bin(NamedTuple):
     size: int
 
 
+class _Cuts(NamedTuple):
+    """The first key of every range but the first, and the first slot of every range.
+
+    Ranges that would start after the last row are left out. `crowded` says that rows with one key overfill a range.
+    """
+
+    ranges_per_shard: int
+    splitters: list[bytes]
+    first_slots: list[int]
+    crowded: bool
+
+
 def document_size(text: Column | str = "text") -> Column:
     """The UTF-8 bytes of a text, none if it is null, plus 8 for its id."""
     return F.zeroifnull(F.octet_length(text)).cast("long") + 8
@@ -63,28 +76,26 @@ def histogram_sort(
     """Add `shard` and `slot`, both gapless from 0, which number the rows in the order of the longs `key` and `tie`.
 
     Every border between shards is within `tolerance` of a shard's size from its ideal place, or as near as whole rows
-    allow, so a shard can be empty if rows are few or huge. Nulls sort as the least long. Rows equal in both `key` and
-    `tie` share a shard and take consecutive slots. An empty table stays empty; `shard` and `slot` are replaced if
-    `df` has them.
+    allow, so a shard can be empty if rows are few or huge. Nulls sort as the least long. An empty table stays empty;
+    `shard` and `slot` are replaced if `df` has them.
 
     A shard is sorted as several ranges of about `task_bytes`. The exact counts give each range its first slot, so no
-    task has to see a whole shard.
+    task has to see a whole shard. Rows equal in both `key` and `tie` stay together, unless they would overfill a range:
+    then the table is first stored with row numbers, which part them.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
     rows = packed(df, F.unhex(F.concat(_sortable_hex(key), _sortable_hex(tie))).alias("key"), size.alias("size"))
-    with scratch_scope():
-        keys = materialize_as_table(rows.select("key", "size"))
-        bins = _histogram(keys, [])
-        total = sum(one.size for one in bins)
-        per_shard = -(-bucket_count(df, total, task_bytes) // shards)
-        slack = total / shards * min(tolerance, 0.25 / per_shard)
-        splitters, rows_below = _find_splitters(keys, bins, shards * per_shard, slack)
-
-    first_slots = [below - rows_below[at - at % per_shard] for at, below in enumerate(rows_below)]
+    cuts = _find_cuts(rows, shards, tolerance, task_bytes)
+    if cuts.crowded:
+        row_number = F.unhex(_sortable_hex(F.monotonically_increasing_id()))
+        rows = materialize_as_table(rows.withColumn("key", F.concat("key", row_number)))
+        cuts = _find_cuts(rows, shards, tolerance, task_bytes)
+
+    per_shard, splitters, first_slots, _ = cuts
     placed = rows.withColumns(
         {
-            "range": _by_range(splitters, range(len(rows_below))).cast("int"),
+            "range": _by_range(splitters, range(len(first_slots))).cast("int"),
             "first_slot": _by_range(splitters, first_slots),
         }
     )
@@ -104,7 +115,7 @@ def _sortable_hex(number: Column) -> Column:
 
 def _by_range(splitters: Sequence[bytes], values: Sequence[int]) -> Column:
     """`values[n]` for a row whose key is at or above exactly `n` of the sorted `splitters`."""
-    borders, outcomes = np.array(splitters, f"S{_KEY_BYTES}"), np.array(values, np.int64)
+    borders, outcomes = np.array(splitters, _KEY_TYPE), np.array(values, np.int64)
 
     def look_up(keys: pa.Array) -> pa.Array:
         return pa.array(outcomes[np.searchsorted(borders, np.array(keys.to_pylist(), borders.dtype), "right")])
@@ -121,28 +132,36 @@ def _histogram(keys: DataFrame, probes: Sequence[bytes]) -> list[_Bin]:
     return sorted(_Bin(*row[1:]) for row in counted.collect())
 
 
-def _find_splitters(keys: DataFrame, bins: list[_Bin], parts: int, slack: float) -> tuple[list[bytes], list[int]]:
-    """The first key of every range but the first, and the number of rows before every range.
-
-    Ranges that would start after the last row are left out.
-    """
-    while bins:
+@scratch_scope()
+def _find_cuts(rows: DataFrame, shards: int, tolerance: float, task_bytes: int) -> _Cuts:
+    keys = materialize_as_table(rows.select("key", "size"))
+    bins = _histogram(keys, [])
+    if not bins:
+        return _Cuts(1, [], [0], False)
+    total = bins[0].size
+    per_shard = -(-bucket_count(rows, total, task_bytes) // shards)
+    range_size = total / (shards * per_shard)
+    targets, slack = np.arange(1, shards * per_shard) * range_size, min(total / shards * tolerance, range_size / 4)
+    while True:
         below = bounds_of([one.size for one in bins])
-        targets = np.arange(1, parts) * (below[-1] / parts)
         holder = np.minimum(np.searchsorted(below, targets, "right"), len(bins)) - 1
         edge = holder + (below[holder + 1] - targets < targets - below[holder])
         missed = Counter(holder[np.abs(below[edge] - targets) > slack].tolist())
         finer = {probe for at, count in missed.items() for probe in _probes(bins[at], count * _PROBES_PER_TARGET)}
         if not finer:
-            edge = edge[edge < len(bins)]
-            return [bins[at].least for at in edge], [0, *bounds_of([one.rows for one in bins])[edge].tolist()]
+            break
         around_targets = {bins[at].least for at in np.union1d(holder, holder + 1) if at < len(bins)}
         bins = _histogram(keys, sorted(finer | around_targets))
-    return [], [0]
+
+    edge = edge[edge < len(bins)]
+    rows_below = [0, *bounds_of([one.rows for one in bins])[edge].tolist()]
+    first_slots = [count - rows_below[at - at % per_shard] for at, count in enumerate(rows_below)]
+    crowded = any(one.least == one.greatest and one.rows > 1 and one.size > range_size for one in bins)
+    return _Cuts(per_shard, [bins[at].least for at in edge], first_slots, crowded)
 
 
 def _probes(within: _Bin, count: int) -> list[bytes]:
     """Up to `count` evenly spaced keys that cut a bin; none if it holds a single key."""
     least, greatest = int.from_bytes(within.least), int.from_bytes(within.greatest)
     step = (greatest - least) // count + 1
-    return [probe.to_bytes(_KEY_BYTES) for probe in range(greatest, least, -step)]
+    return [probe.to_bytes(len(within.least)) for probe in range(greatest, least, -step)]

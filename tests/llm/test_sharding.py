@@ -31,6 +31,12 @@ def test_shards_are_sorted_and_balanced_although_one_key_holds_a_third(spark, ta
         assert sum(row.b for row in rows if row.shard <= shard) == pytest.approx((shard + 1) * mean, abs=0.002 * mean)
 
 
+def test_a_third_of_the_rows_may_be_the_very_same_row(spark):
+    rows = shard_documents(documents(spark, [(n % 3 and n, "same size") for n in range(1200)]), 6).collect()
+    assert list(Counter(row.shard for row in rows).values()) == [200] * 6
+    assert_gapless(rows)
+
+
 def test_the_rows_are_exchanged_once(spark):
     sharded = shard_documents(documents(spark, [(n, prose(5, n)) for n in range(50)]), 4)
     assert operators(sharded).count("Exchange") == 1
