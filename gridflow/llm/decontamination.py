@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.llm.rows import ROW_KEY, packed, row_key, unpacked
-from gridflow.llm.texts import SPREAD, as_lists, bounds_of, changes, per_text, ranges, slabs, word_hashes
+from gridflow.llm.texts import SPREAD, as_lists, bounds_of, changes, per_text, ranges, slabs, valid_text, word_hashes
 from gridflow.operators.joins import lookup
 from gridflow.session import keeps_only_result, materialize_as_table
 
@@ -89,8 +89,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     Its columns are `ROW_KEY, doc_id, item_id`, the document's `first_word` and `last_word` of the overlap, counted
     from 0, and the number of `matched_words` between them.
     """
+    words = per_text(lambda texts: as_lists(*_words(texts)), "array<long>", valid_text())
     items = materialize_as_table(
-        benchmark.select("item_id", per_text(lambda texts: as_lists(*_words(texts)), "array<long>").alias("words"))
+        benchmark.select("item_id", words.alias("words"))
         .where(F.size("words") >= rule.shortest_item)
         .withColumn("item", F.xxhash64("words"))
     )
@@ -98,7 +99,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     item_seeds = materialize_as_table(_seeds(item_words, "item", rule.masks))
     passes = _seed_filter(item_seeds)
     stretches = materialize_as_table(
-        docs.select(*row_key(), "doc_id", "text")
+        docs.select(*row_key(), "doc_id", valid_text())
         .mapInArrow(
             partial(_stretches_around_hits, passes=passes, rule=rule),
             "id_hash long, text_hash long, doc_id long, offset long, words array<long>",

@@ -28,6 +28,7 @@ from gridflow.llm.texts import (
     mix,
     owners,
     per_text,
+    valid_text,
     windows,
 )
 
@@ -103,15 +104,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score is that share. `n_switches` counts the changes of language from word to word. A text that is null or has no
     letter gets `und` and 0. Rows are treated one by one, so repeated rows repeat and an empty table stays empty.
     """
-    found = per_text(partial(_label_texts, model), "lang_pred string, score double, n_switches long")
+    found = per_text(partial(_label_texts, model), "lang_pred string, score double, n_switches long", valid_text())
     labelled = packed(docs, found.alias("found")).select("row", "found.*")
     return unpacked(labelled, "lang_pred", "score", "n_switches")
 
 
 def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id, position, word, lang, probability` for each word that has a letter; `position` counts those from 0."""
-    found = per_text(partial(_label_words, model), "array<struct<word string, lang string, probability double>>")
-    words = docs.select("doc_id", found.alias("words"))
+    labels = "array<struct<word string, lang string, probability double>>"
+    words = docs.select("doc_id", per_text(partial(_label_words, model), labels, valid_text()).alias("words"))
     return words.select("doc_id", F.posexplode("words").alias("position", "one")).select("doc_id", "position", "one.*")
 
 

@@ -22,6 +22,11 @@ SPREAD = np.uint64(0x9E3779B97F4A7C15)
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
+def valid_text() -> Column:
+    """`text` with broken UTF-8 replaced, for kernels that look at characters rather than bytes."""
+    return F.make_valid_utf8("text").alias("text")
+
+
 def slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[slice]:
     """Cut `texts` into stretches of whole texts that exceed `size` bytes by no more than their last one."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1

@@ -47,6 +47,11 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     ]
 
 
+def with_broken_bytes(docs: DataFrame) -> DataFrame:
+    """End every text in bytes that are deliberately not UTF-8."""
+    return docs.withColumn("text", F.concat("text", F.lit(b" \xff\xc3").cast("string")))
+
+
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     """Add columns that are named like the operators' own, one with a dot in its name, and a map."""
     extra = {name: F.lit("theirs") for name in [*CLASHING, "a.b"]}

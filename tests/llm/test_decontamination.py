@@ -7,7 +7,15 @@ import pytest
 
 from gridflow.llm import decontamination
 from gridflow.llm.decontamination import OverlapRule, decontaminate, find_overlaps, flag_contamination
-from tests.llm.corpus import assert_columns_carried, documents, odd_rows, prose, with_clashing_columns, words
+from tests.llm.corpus import (
+    assert_columns_carried,
+    documents,
+    odd_rows,
+    prose,
+    with_broken_bytes,
+    with_clashing_columns,
+    words,
+)
 
 
 def benchmark(spark, rows):
@@ -45,9 +53,9 @@ def test_three_substitutions_are_tolerated_wherever_they_fall(spark):
     assert sorted(row.doc_id for row in clean.collect()) == [n for n, places in enumerate(spoiled) if len(places) == 4]
 
 
-def test_an_overlap_is_located_despite_case_and_punctuation(spark):
+def test_an_overlap_is_located_despite_case_punctuation_and_broken_bytes(spark):
     docs = documents(spark, [(7, f"{prose(100_000, 1)}\n{', '.join(words(20, 2)).upper()}! {prose(30, 3)}")])
-    found = find_overlaps(docs, benchmark(spark, [(4, prose(20, 2))]))
+    found = find_overlaps(with_broken_bytes(docs), benchmark(spark, [(4, prose(20, 2))]))
     assert [row[2:] for row in found.collect()] == [(7, 4, 100_000, 100_019, 20)]
 
 

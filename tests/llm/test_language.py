@@ -6,7 +6,7 @@ import pytest
 
 from gridflow.llm.language import identify_languages, label_words, train_language_model
 from gridflow.llm.samples import collect_texts, draw_rows
-from tests.llm.corpus import assert_columns_carried, documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import assert_columns_carried, documents, odd_rows, with_broken_bytes, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string"
 SYLLABLES = {"ka": ["ka", "ri", "to", "mu"], "sch": ["sch", "ung", "ö", "ein"], "жи": ["жи", "да", "но", "вы"]}
@@ -59,6 +59,11 @@ def test_odd_rows_and_clashing_columns(spark, model):
         assert row.lang_pred in SYLLABLES if has_letter else (row.lang_pred, row.score) == ("und", 0)
 
 
+def test_broken_bytes_are_passed_over(spark, model):
+    docs = with_broken_bytes(documents(spark, [(1, sentence("sch", 9, 1))]))
+    assert identify_languages(docs, model).select("lang_pred").first() == ("sch",)
+
+
 def test_nothing_to_learn_from_and_nothing_to_label(spark, model):
     untaught = train_language_model(spark.createDataFrame([], SCHEMA))
     assert identify_languages(documents(spark, [(1, "kari")]), untaught).first().lang_pred == "und"
