@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from gridflow.llm.binary_codes import CODE_BITS, SUBSTRING_BITS, SUBSTRINGS, Coder, MultiIndex, hamming, learn_coder
 from gridflow.llm.texts import as_lists, changes
-from gridflow.session import materialize_as_table
+from gridflow.session import materialize_as_table, shuffle_tasks
 
-_QUERIES_PER_BLOCK = 4096
+# A shard of rows and a block of queries each hold about this many vector components at most.
+_COMPONENTS_PER_TASK = 1 << 22
 _QUERIES_PER_STEP = 32
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "distance": pa.int32()})
 
@@ -117,8 +118,10 @@ def _encoded(usable: DataFrame, coder: Coder) -> DataFrame:
 
 def _search(index: VectorIndex, queries: DataFrame, k: int, retriever: _Retriever) -> DataFrame:
     """Each query's `k` best of what the `retriever` gives, with their `rank` and the number of these `neighbours`."""
-    shards, blocks = (index.size >> SUBSTRING_BITS) + 1, queries.count() // _QUERIES_PER_BLOCK + 1
     width = len(index.coder.centre)
+    shards, blocks = (rows * width // _COMPONENTS_PER_TASK + 1 for rows in (index.size, queries.count()))
+    # Use all tasks, unless a shard would then have fewer rows than a table has places to probe.
+    shards = max(shards, min(shuffle_tasks(queries.sparkSession), index.size >> SUBSTRING_BITS))
 
     def dealt(df: DataFrame, own: str, parts: int, visited: str, visits: int) -> DataFrame:
         part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
@@ -130,7 +133,11 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, retriever: _Retrieve
         shard = _block(rows, width)
         retrieve = retriever(shard)
         steps = (_block(step, width) for step in asking.to_batches(_QUERIES_PER_STEP))
-        return pa.concat_tables(_rerank(step, shard, *retrieve(step), k) for step in steps)
+        best = pa.concat_tables(_rerank(step, shard, *retrieve(step), k) for step in steps)
+        # Rows with one id share a shard, and queries with one id a block, so all repeats of a pair are here.
+        pairs = best.group_by(["query_id", "vec_id"], use_threads=False)
+        once = pairs.aggregate([("score", "max"), ("distance", "min")])
+        return once.rename_columns({"score_max": "score", "distance_min": "distance"})
 
     found = (
         dealt(index.rows, "shard", shards, "block", blocks)
@@ -138,9 +145,8 @@ def _search(index: VectorIndex, queries: DataFrame, k: int, retriever: _Retrieve
         .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block"))
         .applyInArrow(search_shard, "query_id long, vec_id long, score double, distance int")
     )
-    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.min("distance").alias("distance"))
     of_query = Window.partitionBy("query_id")
-    ranked = best.withColumn("rank", F.row_number().over(of_query.orderBy(F.desc("score"), "vec_id")))
+    ranked = found.withColumn("rank", F.row_number().over(of_query.orderBy(F.desc("score"), "vec_id")))
     return ranked.where(F.col("rank") <= k).withColumn("neighbours", F.count("*").over(of_query))
 
 

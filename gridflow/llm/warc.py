@@ -1,4 +1,4 @@
-"""Write and read WARC archives through a table of chunks, so that no task holds a whole record in memory.
+"""Write and read WARC archives through a table of chunks, so that a record is never put together in memory.
 
 A record travels as rows of record id and chunk number. The writer feeds such rows to a running compressor; the reader
 emits them while it inflates a file, each with the length and digest of the payload so far.
