@@ -45,7 +45,7 @@ def test_lines_are_weighted_by_length_and_an_ambiguous_one_follows_its_neighbour
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
-    junk_at_the_end = "\n".join([good(1)] * 300 + [bad(2)] * 1000)
+    junk_at_the_end = "\n".join([good(301)] * 300 + [bad(seed) for seed in range(300, 1300)])
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (1, junk_at_the_end)]))
     result = score_quality(docs, model)
     assert_columns_carried(result, docs, "score", "bad_lines")
