@@ -33,6 +33,9 @@ _SHINGLES_PER_BUCKET = 1 << 21
 # Nodes that differ only in their last bits form a page, within which two bytes tell them apart.
 _PAGE_BITS = 15
 
+# Counts go back in smaller pages, since one task then holds all the tokens of a page.
+_REPLY_PAGE_BITS = 9
+
 
 def shingle_set(words: int) -> Column:
     """The sorted 64-bit hashes of the distinct shingles of `text`.
@@ -68,9 +71,8 @@ def shared_tokens(texts: DataFrame, words: int) -> DataFrame:
         partial(_deal_shingles, words=words, buckets=buckets),
         "bucket int, page long, hashes array<int>, places array<short>",
     )
-    counted = by_bucket(dealt, buckets).applyInArrow(_count_bucket, "node long, tokens array<long>")
-    tokens = F.sort_array(F.flatten(F.collect_list("tokens")))
-    return counted.repartition("node").groupBy("node").agg(tokens.alias("tokens"))
+    counted = by_bucket(dealt, buckets).applyInArrow(_count_bucket, "page long, nodes array<long>, tokens array<long>")
+    return counted.groupBy("page").applyInArrow(_gather_page, "node long, tokens array<long>")
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,8 +88,7 @@ def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
         rolling *= SPREAD
     counts = np.maximum(lengths - words + 1, lengths > 0)
     shingles, bounds = rolling[ranges(firsts, counts)], bounds_of(counts)
-    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
-        shingles[start:end].sort()
+    _sort_rows(shingles, bounds)
     distinct = np.flatnonzero(changes(shingles) | changes(owners(bounds)))
     return shingles[distinct], np.searchsorted(distinct, bounds)
 
@@ -123,6 +124,20 @@ def _count_bucket(dealt: pa.Table) -> pa.Table:
     row = np.searchsorted(bounds_of(pc.list_value_length(dealt["hashes"]).to_numpy()), at, "right") - 1
     node = dealt["page"].to_numpy()[row] << _PAGE_BITS | places[at]
     counted_in = frequency[at].astype(np.int64) << _BUCKET_BITS | dealt["bucket"][0].as_py()
-    firsts = np.flatnonzero(changes(node))
-    tokens = as_lists(counted_in << 32 | hashes[at].view(np.uint32), np.append(firsts, len(at)))
-    return pa.table({"node": node[firsts], "tokens": tokens})
+    firsts = np.flatnonzero(changes(node >> _REPLY_PAGE_BITS))
+    rows = np.append(firsts, len(at))
+    tokens = as_lists(counted_in << 32 | hashes[at].view(np.uint32), rows)
+    return pa.table({"page": node[firsts] >> _REPLY_PAGE_BITS, "nodes": as_lists(node, rows), "tokens": tokens})
+
+
+def _gather_page(counted: pa.Table) -> pa.Table:
+    nodes, tokens = (pc.list_flatten(counted[name]).to_numpy() for name in ("nodes", "tokens"))
+    node, counts = np.unique(nodes, return_counts=True)
+    tokens, bounds = tokens[np.argsort(nodes, kind="stable")], bounds_of(counts)
+    _sort_rows(tokens, bounds)
+    return pa.table({"node": node, "tokens": as_lists(tokens, bounds)})
+
+
+def _sort_rows(values: np.ndarray, bounds: np.ndarray) -> None:
+    for start, end in zip(bounds.tolist(), bounds[1:].tolist()):
+        values[start:end].sort()
