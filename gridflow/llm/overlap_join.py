@@ -45,11 +45,17 @@ def size_aware_candidates(entries: DataFrame, percent: int, boundary: int | None
 
     Prefixes of up to `boundary` tokens are light; by default `choose_boundary` decides.
     """
+    indexed = _is_indexed(percent)
     lists = materialize_as_table(
-        entries.groupBy("token").agg(F.count_distinct("group").alias("length")).where(F.col("length") > 1)
+        entries.groupBy("token", "group")
+        .agg(F.min(F.when(indexed, F.col("size"))).alias("least"))
+        .groupBy("token")
+        .agg(F.count("*").alias("groups"), F.count("least").alias("length"), F.min("least").alias("least"))
+        .where((F.col("groups") > 1) & (F.col("length") > 0))
     )
     prefixes = materialize_as_table(
         lookup(entries, lists, "token", "inner")
+        .where(_can_find_least(percent))
         .groupBy("node", "size", "group")
         .agg(F.sort_array(F.collect_list(F.struct("token", "reach"))).alias("prefix"), F.sum("length").alias("scan"))
         .withColumn("tokens", F.size("prefix"))
@@ -86,22 +92,29 @@ def _can_reach(reach: str, size: str, other_size: str, percent: int) -> Column:
     return F.col(reach).cast("long") * (100 + percent) >= (F.col(size) + F.col(other_size)) * percent
 
 
+def _is_indexed(percent: int) -> Column:
+    """Whether an entry stands early enough for its set to be the smaller of a similar pair. Only these are listed."""
+    return _can_reach("reach", "size", "size", percent)
+
+
+def _can_find_least(percent: int) -> Column:
+    """Whether an entry could pair its set with the smallest one on a list, whose size is `least`."""
+    return (F.col("least") <= F.col("size")) & _can_reach("reach", "size", "least", percent)
+
+
 def _meet(postings: DataFrame, key: list[str], percent: int) -> DataFrame:
     """`node, other` for each `key` under which a set finds a smaller one of another group, if one of them `seeks`.
 
     A list is looked at group by group first. So the members of a group, however many, never meet one another.
     """
-    smaller = postings.where(_can_reach("reach", "size", "size", percent)).select(
+    smaller = postings.where(_is_indexed(percent)).select(
         *key,
         F.col("node").alias("other"),
         *(F.col(name).alias(f"other_{name}") for name in ("group", "seeks", "size", "reach")),
     )
     sublist = [*key, "other_group", "other_seeks"]
     probes = postings.join(smaller.groupBy(*sublist).agg(F.min("other_size").alias("least")), key).where(
-        (F.col("group") != F.col("other_group"))
-        & (F.col("seeks") | F.col("other_seeks"))
-        & (F.col("least") <= F.col("size"))
-        & _can_reach("reach", "size", "least", percent)
+        (F.col("group") != F.col("other_group")) & (F.col("seeks") | F.col("other_seeks")) & _can_find_least(percent)
     )
     met = probes.join(smaller, sublist).where(
         (F.struct("other_size", "other") < F.struct(F.col("size").alias("other_size"), F.col("node").alias("other")))
