@@ -22,10 +22,10 @@ _HEADINGS = {f"h{rank}": rank for rank in range(1, 7)}
 
 # Words by which classes, ids and roles commonly name page furniture and main content.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
+    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog footer gdpr masthead menu modal nav navbar "
     "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "sponsor sponsored subscribe tags toolbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
@@ -69,8 +69,8 @@ class _Context(NamedTuple):
 def split_blocks(html: str) -> list[Block]:
     """The visible blocks in page order, with character references decoded and white space made single spaces."""
     parser = _Splitter()
-    # The standard parser rejects unknown marked sections, which browsers read as comments.
-    parser.feed(html.replace("<![", "<! ["))
+    # The standard parser rejects unknown marked sections and endless numbers. Browsers see a comment and U+FFFD.
+    parser.feed(re.sub(r"&#\d{100,};?", "\ufffd", html.replace("<![", "<! [")))
     parser.close()
     prose = Counter()
     for text, link_chars, context in parser.blocks:
@@ -114,6 +114,7 @@ class _Splitter(HTMLParser):
         self._stack = [_Context()]
         self._open = Counter()
         self._pieces: list[tuple[str, _Context]] = []
+        self._line_is_blank = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BREAKING and (self._stack[-1].tag == "p" or not self._stack[-1].unseen):
@@ -122,7 +123,7 @@ class _Splitter(HTMLParser):
         if tag in ("a", "dd", "dt", "li", "td", "th") and tag == self._stack[-1].tag:
             self._close(tag)
         if tag == "br":
-            self.handle_data(" ")
+            self._break_line()
         if tag not in _VOID:
             self._stack.append(_entered(self._stack[-1], tag, {name: value or "" for name, value in attrs}))
             self._open[tag] += 1
@@ -135,6 +136,7 @@ class _Splitter(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].unseen:
             self._pieces.append((data, self._stack[-1]))
+            self._line_is_blank &= not data.strip()
 
     def close(self) -> None:
         # A page that was cut off inside a tag or a comment must not show that as text.
@@ -143,6 +145,13 @@ class _Splitter(HTMLParser):
         super().close()
         self._end_block()
 
+    def _break_line(self) -> None:
+        """One line break is white space. A second, which leaves a blank line, parts two blocks."""
+        if self._line_is_blank:
+            self._end_block()
+        self.handle_data(" ")
+        self._line_is_blank = True
+
     def _close(self, tag: str) -> None:
         """Close the innermost open `tag`, if there is one, and all that was left open inside it."""
         before = self._open[tag]
@@ -151,7 +160,7 @@ class _Splitter(HTMLParser):
 
     def _end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
-        filled = [(data, context) for data, context in pieces if not data.isspace()]
+        filled = [(data, context) for data, context in pieces if data.strip()]
         if filled:
             links = "".join(data for data, context in pieces if context.link)
             _, leading = max(filled, key=lambda piece: len(piece[0]))

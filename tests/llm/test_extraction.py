@@ -3,9 +3,12 @@
 from itertools import product
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridflow.llm.extraction import extract_main_text, inherit_labels
+from gridflow.llm.html_blocks import split_blocks
 from tests.llm.corpus import assert_columns_carried, prose, with_clashing_columns
 from tests.plans import operators
 
@@ -37,6 +40,8 @@ PAGES = {
     ),
     "a class that only describes": (f"<div class='has-sidebar'><p>{FIRST}</p><aside>{SECOND}</aside></div>", [FIRST]),
     "broken markup": ("</div><article><![odd]><p><b>One<p>1 < 2</i></span><a hre", ["One", "1 < 2"]),
+    "references to no character": (f"<main><p>a&#{'9' * 5000};b<p>&#1;<p>c", ["a\ufffdb", "c"]),
+    "paragraphs made with line breaks": (f"<td>{LINKS}<td>{FIRST}<br> <br/>{SECOND}", [FIRST, SECOND]),
     "only furniture": (f"<nav>{LINKS}</nav><footer>{FIRST}</footer>", []),
     "very many blocks": ("<article>" + "<div><p>Line." * 30_000, ["Line."] * 30_000),
     "empty": ("", []),
@@ -56,6 +61,12 @@ def test_main_text(extracted, name):
     assert (extracted[name].text, extracted[name].n_chars) == (expected, len(expected))
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"<>/!?[]-=\"' &#;1x\n\0", "p", "a", "br", "script", "class", "<p>", "</p>", "<!"])))
+def test_any_text_can_be_split_into_tidy_blocks(pieces):
+    assert all(block.text == " ".join(block.text.split()) != "" for block in split_blocks("".join(pieces)))
+
+
 def inherited(classes, at):
     """Short blocks look past nearly good ones only to see whether one shields them from the bad side."""
     left, right = classes[:at][::-1] + "B", classes[at + 1 :] + "B"
