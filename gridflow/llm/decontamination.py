@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gridflow.llm.rows import ROW_KEY, packed, row_key, unpacked
 from gridflow.llm.texts import SPREAD, as_lists, bounds_of, changes, per_text, ranges, slabs, valid_text, word_hashes
+from gridflow.operators.filters import compute_once
 from gridflow.operators.joins import lookup
 from gridflow.session import keeps_only_result, materialize_as_table
 
@@ -33,6 +34,9 @@ _FILTER_BITS_PER_SEED = 512
 _MAX_FILTER_BITS = 1 << 28
 _FILTER_SHIFTS = (36, 8)
 
+# A page may quote a whole benchmark. Its stretch is cut after this many windows, as every alignment gets a copy of it.
+_STRETCH_WINDOWS = 256
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -117,9 +121,17 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     )
     aligned = lookup(materialize_as_table(alignments), item_words.toDF("item", "item_words"), "item", "inner")
     verified = materialize_as_table(_verify(aligned, rule).join(items.select("item", "item_id"), "item"))
-    spans = [(F.col("offset") + F.col(name)).alias(name) for name in ("first_word", "last_word")]
-    overlaps = lookup(stretches.drop("words"), verified, "stretch", "inner")
-    return overlaps.select(*ROW_KEY, "doc_id", "item_id", *spans, "matched_words").distinct()
+    matches = F.array_distinct(F.flatten(F.collect_set(F.transform("matches", lambda at: at + F.col("offset")))))
+    return (
+        lookup(stretches.drop("words"), verified, "stretch", "inner")
+        .groupBy(*ROW_KEY, "doc_id", "item_id", "item", (F.col("offset") + F.col("shift")).alias("item_start"))
+        .agg(
+            F.array_min(matches).alias("first_word"),
+            F.array_max(matches).alias("last_word"),
+            F.size(matches).alias("matched_words"),
+        )
+        .drop("item", "item_start")
+    )
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -178,7 +190,10 @@ def _seed_filter(seeds: DataFrame) -> np.ndarray:
 def _stretches_around_hits(
     batches: Iterator[pa.RecordBatch], passes: np.ndarray, rule: OverlapRule
 ) -> Iterator[pa.RecordBatch]:
-    """The longest runs of words that share a window with a seed that passes, each with its `offset` in the text."""
+    """The runs of words that share a window with a seed that passes, each with its `offset` in the text.
+
+    The pieces of a long run overlap, so that every window lies whole in one of them.
+    """
     for docs in (batch[slab] for batch in batches for slab in slabs(batch["text"])):
         words, bounds = _words(docs["text"])
         near = np.zeros(len(words), bool)
@@ -189,8 +204,13 @@ def _stretches_around_hits(
         at = np.flatnonzero(near)
         row = np.searchsorted(bounds, at, "right") - 1
         firsts = np.flatnonzero(changes(at - np.arange(len(at))) | changes(row))
+        sizes, overlap = np.diff(firsts, append=len(at)), rule.window - 1
+        pieces = np.maximum(sizes - rule.window, 0) // _STRETCH_WINDOWS + 1
+        skipped = _STRETCH_WINDOWS * ranges(np.zeros_like(pieces), pieces)
+        firsts = np.repeat(firsts, pieces) + skipped
+        sizes = np.minimum(np.repeat(sizes, pieces) - skipped, _STRETCH_WINDOWS + overlap)
         keys = {name: docs[name].take(row[firsts]).cast(pa.int64()) for name in (*ROW_KEY, "doc_id")}
-        stretches = as_lists(words[at], np.append(firsts, len(at)))
+        stretches = as_lists(words[ranges(at[firsts], sizes)], bounds_of(sizes))
         yield pa.record_batch({**keys, "offset": (at - bounds[row])[firsts], "words": stretches})
 
 
@@ -207,6 +227,7 @@ def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     compared = aligned.where(length >= F.least(item_size, F.lit(rule.window))).select(
         "stretch",
         "item",
+        "shift",
         F.array_compact(F.transform(agree, lambda same, at: F.when(same, start + at))).alias("matches"),
         F.when(item_size < rule.window, item_size).otherwise(rule.window - rule.substitutions).alias("needed"),
     )
@@ -214,14 +235,6 @@ def _verify(aligned: DataFrame, rule: OverlapRule) -> DataFrame:
     numbers = F.transform(matches, lambda _, number: number)
     openers = F.filter(numbers, lambda first: F.get(matches, first + needed - 1) - F.get(matches, first) < rule.window)
     first, last = F.array_min("openers"), F.array_max("openers") + needed - 1
-    return (
-        compared.withColumn("openers", openers)
-        .where(F.size("openers") > 0)
-        .select(
-            "stretch",
-            "item",
-            F.get(matches, first).alias("first_word"),
-            F.get(matches, last).alias("last_word"),
-            (last - first + 1).alias("matched_words"),
-        )
-    )
+    overlapping = compute_once(compared, "matches").withColumn("openers", openers).where(F.size("openers") > 0)
+    in_overlap = F.slice(matches, first + 1, last - first + 1)
+    return overlapping.select("stretch", "item", "shift", in_overlap.alias("matches"))

@@ -59,6 +59,13 @@ def test_an_overlap_is_located_despite_case_punctuation_and_broken_bytes(spark):
     assert [row[2:] for row in found.collect()] == [(7, 4, 100_000, 100_019, 20)]
 
 
+def test_a_page_that_quotes_a_whole_benchmark(spark):
+    items = [(n, prose(13 + n % 5, n)) for n in range(3000)] + [(3000, prose(1000, 3000))]
+    found = find_overlaps(documents(spark, [(1, " ".join(text for _, text in items))]), benchmark(spark, items))
+    sizes = [(row.item_id, row.matched_words) for row in found.orderBy("first_word").collect()]
+    assert sizes == [(n, len(text.split())) for n, text in items]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     items = [(1, prose(20, 905)), (1, prose(20, 905)), (2, prose(20, 905)), (None, prose(20, 904)), (3, None), (4, "")]
