@@ -14,8 +14,8 @@ from gridflow.session import keeps_only_result, materialize_as_table
 def connected_groups(links: DataFrame) -> DataFrame:
     """`node, group` for every node of the links `node, other`. A group is named after one of its nodes.
 
-    Each round gives the nodes random priorities and merges all that see the same best node within two steps. Cliques
-    and stars vanish in one round, and any other graph shrinks by a constant factor. No task holds a whole group.
+    Each pass gives the nodes random priorities and merges all that see the same best node within two steps. Cliques
+    and stars vanish in one pass, and any other graph shrinks by a constant factor. No task holds a whole group.
     """
     links = materialize_as_table(links.select("node", "other"))
     groups = None

@@ -31,7 +31,7 @@ from gridflow.session import keeps_only_result, materialize_as_table
 
 _SUFFIXES = "id_hash long, text_hash long, start int, count int"
 
-# Anchors are chosen for this many suffixes at a time, so that the working arrays stay in the processor's cache.
+# Suffixes and runs are taken this many at a time, so that the working arrays stay in the processor's cache.
 _STEP = 1 << 16
 
 
@@ -125,20 +125,21 @@ def _cut_runs(batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int)
         shifts, anchors = _choose_anchors(data, length - anchor_bytes + 1)
         too_short_from = np.maximum(bounds[1:] - length, bounds[:-1])
         cuts = np.unique(np.concatenate([shifts, bounds, too_short_from]))
-        doc = np.searchsorted(bounds, cuts[:-1], "right") - 1
-        valid = cuts[:-1] < too_short_from[doc]
-        doc, start, count = doc[valid], cuts[:-1][valid], np.diff(cuts)[valid]
-        anchor_at = anchors[np.searchsorted(shifts, start, "right") - 1]
-        yield pa.record_batch(
-            {
-                **{name: docs[name].take(doc) for name in ROW_KEY},
-                "start": (start - bounds[doc]).astype(np.int32),
-                "count": count.astype(np.int32),
-                "anchor_at": (anchor_at - bounds[doc]).astype(np.int32),
-                "anchor": _hash_spans(data, anchor_at, anchor_at + anchor_bytes),
-                "digest": _hash_spans(data, start, start + count + length - 1),
-            }
-        )
+        for some in (cuts[begin : begin + _STEP + 1] for begin in range(0, len(cuts), _STEP)):
+            doc = np.searchsorted(bounds, some[:-1], "right") - 1
+            valid = some[:-1] < too_short_from[doc]
+            doc, start, count = doc[valid], some[:-1][valid], np.diff(some)[valid]
+            anchor_at = anchors[np.searchsorted(shifts, start, "right") - 1]
+            yield pa.record_batch(
+                {
+                    **{name: docs[name].take(doc) for name in ROW_KEY},
+                    "start": (start - bounds[doc]).astype(np.int32),
+                    "count": count.astype(np.int32),
+                    "anchor_at": (anchor_at - bounds[doc]).astype(np.int32),
+                    "anchor": _hash_spans(data.data, anchor_at, anchor_at + anchor_bytes),
+                    "digest": _hash_spans(data.data, start, start + count + length - 1),
+                }
+            )
 
 
 def _choose_anchors(data: np.ndarray, choices: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,8 +163,7 @@ def _choose_anchors(data: np.ndarray, choices: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(shifts), np.concatenate(anchors)
 
 
-def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    text = data.tobytes()
+def _hash_spans(text: memoryview, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     hashes = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
     return np.array(hashes, np.uint64).view(np.int64)
 

@@ -1,6 +1,6 @@
 """Cut a table into sorted shards of nearly equal bytes, by histogram sort.
 
-Sampling for range boundaries is inexact and counts rows, not bytes. Here every round counts the exact bytes between
+Sampling for range boundaries is inexact and counts rows, not bytes. Here every pass counts the exact bytes between
 candidate boundaries, over a narrow table of keys and sizes, and probes again only where a splitter is still too far
 from its target. The rows themselves are exchanged once, when all splitters are known.
 """
