@@ -106,10 +106,11 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
     """Make an operator with large intermediate tables store its result and remove those tables before it returns."""
 
     @wraps(operator)
-    def run(df: DataFrame, *args: object, **options: object) -> DataFrame:
-        folder = scratch_folder(df.sparkSession)
+    def run(*args: object, **options: object) -> DataFrame:
+        given = next(value for value in (*args, *options.values()) if isinstance(value, DataFrame))
+        folder = scratch_folder(given.sparkSession)
         with scratch_scope():
-            return materialize_as_table(operator(df, *args, **options), folder)
+            return materialize_as_table(operator(*args, **options), folder)
 
     return run
 
