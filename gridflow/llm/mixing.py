@@ -41,13 +41,14 @@ def mix_sources(
     are as many blocks as documents in a block, so no task orders more than the square root of a source.
 
     The result has a row per draw: the columns of `docs`, then these, which replace any of the same name:
-    `n_tokens`, the source's `weight`, `epoch` (from 0), and `progress`, the share of the source's budget spent before
-    this draw. Sorting by `progress` interleaves the sources evenly.
+    `n_tokens`, the `exponent`, the source's `weight`, `epoch` (from 0), and `progress`, the share of the source's
+    budget spent before this draw. Sorting by `progress` interleaves the sources evenly.
 
     `tokens` defaults to `word_count`. Documents without tokens are never drawn, null is a source like any other,
     repeated rows count as separate documents, and an empty table stays empty.
     """
-    return unpacked(_draws(docs, budget, entropy, max_epochs, tokens, seed), "n_tokens", "weight", "epoch", "progress")
+    draws = _draws(docs, budget, entropy, max_epochs, tokens, seed)
+    return unpacked(draws, "n_tokens", "exponent", "weight", "epoch", "progress")
 
 
 def sample_sources(
@@ -105,7 +106,7 @@ def find_exponent(shares: DataFrame, entropy: float, max_boost: float) -> float:
 
 
 def _budgets(counted: DataFrame, budget: float, entropy: float, max_epochs: float) -> DataFrame:
-    """Per source its `source_tokens`, number of `blocks`, normalised `weight` and `budget` in tokens."""
+    """Per source its `source_tokens`, number of `blocks`, `exponent`, normalised `weight` and token `budget`."""
     sources = materialize_as_table(
         counted.groupBy("source_key").agg(
             F.sum("n_tokens").alias("source_tokens"), F.ceil(F.sqrt(F.count("*"))).alias("blocks")
@@ -113,9 +114,10 @@ def _budgets(counted: DataFrame, budget: float, entropy: float, max_epochs: floa
     )
     total = sources.agg(F.sum("source_tokens")).first()[0] or math.nan
     share = F.col("source_tokens") / total
-    power = share ** find_exponent(sources.select(share.alias("share")), entropy, max_epochs / budget)
-    weight = power / F.lit(sources.agg(F.sum(power)).first()[0])
-    return materialize_as_table(sources.withColumns({"weight": weight, "budget": weight * (budget * total)}))
+    exponent = F.lit(find_exponent(sources.select(share.alias("share")), entropy, max_epochs / budget))
+    weight = share**exponent / F.lit(sources.agg(F.sum(share**exponent)).first()[0])
+    planned = {"exponent": exponent, "weight": weight, "budget": weight * (budget * total)}
+    return materialize_as_table(sources.withColumns(planned))
 
 
 def _permuted_blocks(counted: DataFrame, seed: int) -> DataFrame:

@@ -60,7 +60,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def temperature_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The draws of a mix as large as the corpus, with nearly even sources and at most four epochs of any."""
     mixed = mixing.mix_sources(read_table(spark, folder, "documents"))
-    return mixed.select("doc_id", "source", "n_tokens", "weight", "epoch", "progress")
+    return mixed.select("doc_id", "source", "n_tokens", "exponent", "weight", "epoch", "progress")
 
 
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 def draw_rows(labelled: DataFrame, per_label: int) -> DataFrame:
     """At most `per_label` rows of each non-null `label`, chosen by a hash of `doc_id`.
 
-    Rows are first thinned where they lie to about twice that number, so that no task ranks a whole label.
+    Rows are first thinned where they lie to about twice that number, so that no task ranks a whole label. Only one rate
+    per label is broadcast, and a model has a row of weights for each of those anyway.
     """
     rates = labelled.groupBy("label").agg((2 * per_label / F.count("*")).alias("rate"))
     lot = F.xxhash64("doc_id") / 2.0**64 + 0.5

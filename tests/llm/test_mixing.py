@@ -26,8 +26,8 @@ def test_weights_reach_the_entropy_and_are_realised(spark):
     weights = weights_of(draws)
     assert sum(weights.values()) == pytest.approx(1)
     assert -sum(weight * math.log(weight) for weight in weights.values()) == pytest.approx(0.9 * math.log(4))
-    exponent = math.log(weights["big"] / weights["small"]) / math.log(TOKENS["big"] / TOKENS["small"])
-    assert weights["middle"] / weights[None] == pytest.approx((TOKENS["middle"] / TOKENS[None]) ** exponent)
+    for source, weight in weights.items():
+        assert weight / weights["big"] == pytest.approx((TOKENS[source] / TOKENS["big"]) ** draws[0].exponent)
 
     times = Counter(row.doc_id for row in draws)
     for source, weight in weights.items():
@@ -59,7 +59,7 @@ def test_a_sample_repeats_nothing_and_does_not_depend_on_partitions(spark):
 def test_odd_rows_and_clashing_columns(awkward_spark):
     docs = with_clashing_columns(awkward_spark.createDataFrame([(*row, "only") for row in odd_rows()], SCHEMA))
     mixed = mix_sources(docs)
-    assert_columns_carried(mixed, docs, "n_tokens", "weight", "epoch", "progress")
+    assert_columns_carried(mixed, docs, "n_tokens", "exponent", "weight", "epoch", "progress")
     with_words = [(doc_id, text) for doc_id, text in odd_rows() if text and text.split()]
     assert Counter((row.doc_id, row.text) for row in mixed.collect()) == Counter(with_words)
 

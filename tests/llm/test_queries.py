@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from gridflow.llm import expected, queries
 from gridflow.llm.queries import read_table
+from gridflow.operators.columns import union_by_name
 from gridflow.session import materialize_as_table
 from tests.compare import assert_matches_sql
+from tests.llm.corpus import assert_columns_carried, documents, odd_rows, with_clashing_columns
 
 
 @pytest.mark.parametrize(
@@ -79,9 +81,21 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_folder):
         assert kept.dtypes == docs.dtypes and 0.75 * docs.count() < kept.count() < docs.count()
         assert kept.exceptAll(docs).isEmpty()
         docs = kept
-    sharded = corpus_pipeline.run(spark, small_folder)
-    assert sharded.columns == [*docs.columns, "shard", "slot"]
-    assert sorted(sharded.drop("shard", "slot").collect()) == sorted(docs.collect())
+
+
+def test_the_pipeline_on_odd_rows_and_clashing_columns(spark, tiny_folder, tmp_path):
+    usual = read_table(spark, tiny_folder, "documents")
+    repeated_or_unnamed = usual.withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, F.col("doc_id"))).drop("source")
+    docs = with_clashing_columns(union_by_name([usual, repeated_or_unnamed, documents(spark, odd_rows())]))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        with_clashing_columns(read_table(spark, tiny_folder, name)).write.parquet(f"{tmp_path}/{name}.parquet")
+
+    sharded = corpus_pipeline.run(spark, str(tmp_path))
+    assert_columns_carried(sharded, docs, "shard", "slot")
+    rows = sharded.collect()
+    assert len({row.text for row in rows}) == len({(row.shard, row.slot) for row in rows}) == len(rows) > 100
+    assert all(row.text.strip() for row in rows)
 
 
 def test_the_pipeline_on_empty_tables(spark, tiny_folder, tmp_path):
