@@ -1,6 +1,9 @@
 """From raw documents to training shards: filter by quality, de-duplicate, decontaminate, mix and shard.
 
-Each stage takes the session, the documents that the stage before kept, and the folder of corpus tables.
+Each stage takes the session, the documents that the stage before kept, and the folder of corpus tables. Every stage
+reads texts whole, carries extra columns through whatever their names, accepts null and repeated ids, and leaves an
+empty table empty.
+
 Run it as `python corpus_pipeline.py TABLES OUTPUT`, or through `spark-submit`.
 """
 
@@ -21,27 +24,30 @@ from gridflow.session import build_session, materialize_as_table, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects, which include those with a null or blank text."""
     return keep_good_documents(docs, quality_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact and near copies."""
+    """Keep the least id of each group of exact and near copies, and one of repeated rows. Wordless texts stay."""
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Null texts hold none; repeated rows fare alike."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources by thinning the large ones. Repeating the small ones would undo the de-duplication."""
+    """Even out the sources by thinning the large ones. Repeating the small ones would undo the de-duplication.
+
+    Four fifths of the tokens stay. Null is a source like any other, and documents without words are not drawn.
+    """
     return sample_sources(docs, budget=0.8)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its shard and slot."""
+    """Give every document its `shard` and `slot`, replacing any columns of these names. A null text weighs 8 bytes."""
     return shard_documents(docs, SHARDS)
 
 
