@@ -15,26 +15,20 @@ from gridflow.session import materialize_as_table, shuffle_tasks
 SLICE_CELLS = 256
 
 
-def _shared_vertices(outlines: DataFrame, *carried: str) -> DataFrame:
-    """`grid_id, carried, x, y` for each vertex that a cell shares, with the number of `cells` on it."""
+def _vertices(outlines: DataFrame, *carried: str) -> DataFrame:
+    """`grid_id, carried, x, y` for each vertex of each cell, with the number of `cells` on it."""
     vertices = materialize_as_table(outlines.select("grid_id", *carried, F.inline(F.array_distinct("ring"))))
-    crowds = vertices.groupBy("x", "y").agg(F.count("*").alias("cells")).where(F.col("cells") > 1)
-    return lookup(vertices, crowds, ["x", "y"], "inner")
+    return lookup(vertices, vertices.groupBy("x", "y").agg(F.count("*").alias("cells")), ["x", "y"], "inner")
 
 
-def neighbour_pairs(outlines: DataFrame, *carried: str) -> DataFrame:
-    """`grid_id, neighbour_id, shared_vertices` for cells whose outlines list a common point, in both directions.
-
-    Cells meet in an equi-join on their vertices, and the pairs of a crowded vertex are spread over all tasks. Each
-    `carried` column comes twice, once as `neighbour_<name>`.
-    """
+def _pair_up(vertices: DataFrame, *carried: str) -> DataFrame:
     slices = F.ceil(F.col("cells") / SLICE_CELLS).cast("int")
     own_slice, every_slice = F.pmod(F.hash("grid_id"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
-    sliced = _shared_vertices(outlines, *carried).select("x", "y", own_slice, every_slice, "grid_id", *carried)
+    sliced = vertices.where(F.col("cells") > 1).select("x", "y", own_slice, every_slice, "grid_id", *carried)
     theirs, meeting = ["neighbour_id", *(f"neighbour_{name}" for name in carried)], ["x", "y", "ours", "theirs"]
     return (
         sliced.toDF(*meeting, "grid_id", *carried)
-        .repartition(shuffle_tasks(outlines.sparkSession), *meeting)
+        .repartition(shuffle_tasks(vertices.sparkSession), *meeting)
         .join(sliced.toDF("x", "y", "theirs", "ours", *theirs).hint("shuffle_hash"), meeting)
         .where(F.col("grid_id") != F.col("neighbour_id"))
         .groupBy("grid_id", *carried, *theirs)
@@ -42,18 +36,26 @@ def neighbour_pairs(outlines: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def neighbour_pairs(outlines: DataFrame, *carried: str) -> DataFrame:
+    """`grid_id, neighbour_id, shared_vertices` for cells whose outlines list a common point, in both directions.
+
+    Cells meet in an equi-join on their vertices, and the pairs of a crowded vertex are spread over all tasks. Each
+    `carried` column comes twice, once as `neighbour_<name>`.
+    """
+    return _pair_up(_vertices(outlines, *carried), *carried)
+
+
 def touching_groups(outlines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each cell's `grid_id, group`, and `group, neighbour_group` for groups that touch, each with itself too.
 
     Cells that share the very same vertices have the same neighbours, and form a group named after the least of them.
     A sum over neighbours can be taken over groups, so cells that lie on top of each other are never paired.
     """
-    shared = _shared_vertices(outlines).groupBy("grid_id").agg(F.sort_array(F.collect_list(F.struct("x", "y"))))
-    rings = materialize_as_table(shared.toDF("grid_id", "ring"))
-    groups = rings.groupBy("ring").agg(F.min("grid_id").alias("group"))
-    grouped = outlines.select("grid_id").join(lookup(rings, groups, "ring"), "grid_id", "left")
-    members = materialize_as_table(grouped.select("grid_id", F.coalesce("group", "grid_id").alias("group")))
-    others = neighbour_pairs(groups.withColumnRenamed("group", "grid_id")).select("grid_id", "neighbour_id")
+    shared = F.sort_array(F.collect_list(F.when(F.col("cells") > 1, F.struct("x", "y", "cells"))))
+    rings = materialize_as_table(_vertices(outlines).groupBy("grid_id").agg(shared.alias("shared")))
+    groups = rings.where(F.size("shared") > 0).groupBy("shared").agg(F.min("grid_id").alias("group"))
+    members = lookup(rings, groups, "shared").select("grid_id", F.coalesce("group", "grid_id").alias("group"))
+    others = _pair_up(groups.select(F.col("group").alias("grid_id"), F.inline("shared"))).drop("shared_vertices")
     return members, others.union(members.where(F.col("grid_id") == F.col("group"))).toDF("group", "neighbour_group")
 
 
