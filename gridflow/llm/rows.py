@@ -31,8 +31,9 @@ def unpacked(df: DataFrame, *added: str) -> DataFrame:
 
 
 def bucket_count(df: DataFrame, load: int, bucket_load: int) -> int:
-    """Enough buckets that each gets about `bucket_load` of `load` at most, and that no task is idle."""
-    return max(shuffle_tasks(df.sparkSession), -(-load // bucket_load))
+    """Enough buckets that each gets about `bucket_load` of `load` at most, and equally many for every task."""
+    tasks = shuffle_tasks(df.sparkSession)
+    return tasks * (load // (bucket_load * tasks) + 1)
 
 
 def by_bucket(df: DataFrame, buckets: int) -> GroupedData:
