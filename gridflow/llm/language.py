@@ -6,19 +6,21 @@ an ambiguous word follow its neighbours while a run of foreign words still switc
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.llm import crf
 from gridflow.llm.rows import packed, unpacked
 from gridflow.llm.samples import collect_texts, draw_rows
 from gridflow.llm.texts import (
+    SLAB_BYTES,
     as_bytes,
     as_lists,
     as_structs,
@@ -76,8 +78,8 @@ class _Words(NamedTuple):
         return hash_words(self.data, self.bounds[:-1], np.diff(self.bounds))
 
 
-def train_language_model(docs: DataFrame, sample_rows: int = 1000, sample_bytes: int = 400_000) -> LanguageModel:
-    """Fit on whole texts of `docs` with a non-null `lang`: at most `sample_rows` and `sample_bytes` per language.
+def train_language_model(docs: DataFrame, sample_rows: int = 1000, sample_bytes: int = 1_600_000) -> LanguageModel:
+    """Fit on whole texts with a non-null `lang`: at most `sample_rows` per language, and `sample_bytes` in all.
 
     Texts come with one language each, so their words are cut into short runs and shuffled together; that teaches the
     transitions. Without any labelled word, the only language is `und`.
@@ -104,18 +106,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     score is that share. `n_switches` counts the changes of language from word to word. A text that is null or has no
     letter gets `und` and 0. Rows are treated one by one, so repeated rows repeat and an empty table stays empty.
     """
-    found = per_text(partial(_label_texts, model), "lang_pred string, score double, n_switches long", valid_text())
+    found = _applied(_label_texts, model, "lang_pred string, score double, n_switches long")
     labelled = packed(docs, found.alias("found")).select("row", "found.*")
     return unpacked(labelled, "lang_pred", "score", "n_switches")
 
 
 def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """`doc_id, position, word, lang, probability` for each word that has a letter; `position` counts those from 0."""
-    labels = "array<struct<word string, lang string, probability double>>"
-    words = docs.select("doc_id", per_text(partial(_label_words, model), labels, valid_text()).alias("words"))
+    found = _applied(_label_words, model, "array<struct<word string, lang string, probability double>>")
+    words = docs.select("doc_id", found.alias("words"))
     return words.select("doc_id", F.posexplode("words").alias("position", "one")).select("doc_id", "position", "one.*")
 
 
+def _applied(kernel: Callable[[LanguageModel, pa.Array], pa.Array], model: LanguageModel, returns: str) -> Column:
+    """Working arrays have a row per language, so with more languages fewer texts are taken at a time."""
+    return per_text(partial(kernel, model), returns, valid_text(), 4 * SLAB_BYTES // max(len(model.languages), 4))
+
+
 def _split(texts: pa.Array) -> _Words:
     """Split at white space. Only distinct words are then lower-cased and stripped to their letters and marks."""
     split = pc.utf8_split_whitespace(texts.fill_null(""))

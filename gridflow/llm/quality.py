@@ -57,9 +57,9 @@ class _Lines(NamedTuple):
 
 
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 1000, sample_bytes: int = 2_000_000
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 1000, sample_bytes: int = 4_000_000
 ) -> crf.ChainModel:
-    """Fit on whole texts that `labels` gives a `quality` of 0 or 1: at most `sample_rows` and `sample_bytes` of each.
+    """Fit on whole texts with a `quality` of 0 or 1 in `labels`: at most `sample_rows` of each, `sample_bytes` in all.
 
     Every line is taught the label of its document. The documents are strung into one chain in random order, so that
     the field sees labels change and cannot lean on its transitions alone. Null labels and ids are passed over, a

@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridflow.session import materialize_as_table, scratch_scope
+
 
 def draw_rows(labelled: DataFrame, per_label: int) -> DataFrame:
     """At most `per_label` rows of each non-null `label`, chosen by a hash of `doc_id`.
@@ -24,13 +26,16 @@ def draw_rows(labelled: DataFrame, per_label: int) -> DataFrame:
     )
 
 
-def collect_texts(drawn: DataFrame, bytes_per_label: int) -> pa.Table:
-    """Distinct whole texts of `drawn` with their `label`, in random order until a label has `bytes_per_label`.
+@scratch_scope()
+def collect_texts(drawn: DataFrame, total_bytes: int) -> pa.Table:
+    """Distinct whole texts of `drawn` with their `label`, in random order until each has its part of `total_bytes`.
 
-    A text of over half that size would crowd out the others, and so comes last.
+    A text of over half that part would crowd out the others, and so comes last. One that exceeds it is left out.
     """
+    drawn = materialize_as_table(drawn.select("label", "text"))
+    bytes_per_label = total_bytes // max(drawn.select("label").distinct().count(), 1)
     size = F.octet_length("text")
     in_order = Window.partitionBy("label").orderBy(size > bytes_per_label / 2, F.xxhash64("text"))
-    texts = drawn.select("label", "text").where(size.between(1, bytes_per_label)).distinct()
+    texts = drawn.where(size.between(1, bytes_per_label)).distinct()
     within = texts.withColumn("so_far", F.sum(size).over(in_order)).where(F.col("so_far") <= bytes_per_label)
     return within.toArrow().sort_by([("label", "ascending"), ("so_far", "ascending")]).drop_columns("so_far")

@@ -34,11 +34,13 @@ def slabs(texts: pa.Array, size: int = SLAB_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def per_text(kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text") -> Column:
+def per_text(
+    kernel: Callable[[pa.Array], pa.Array], returns: str, text: Column | str = "text", slab_bytes: int = SLAB_BYTES
+) -> Column:
     """A column of type `returns`, from a `kernel` that maps a slab of texts to as many values."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[slab]) for slab in slabs(texts)])
+        return pa.concat_arrays([kernel(texts[slab]) for slab in slabs(texts, slab_bytes)])
 
     # Otherwise the optimizer would copy the call into each filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(text)

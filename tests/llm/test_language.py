@@ -75,7 +75,7 @@ def test_nothing_to_learn_from_and_nothing_to_label(spark, model):
 def test_the_training_sample_is_bounded_and_made_of_whole_texts(labelled):
     drawn = draw_rows(labelled.withColumnRenamed("lang", "label"), 10)
     assert max(count for _, count in drawn.groupBy("label").count().collect()) == 10
-    sample = collect_texts(drawn, 1000).to_pylist()
+    sample = collect_texts(drawn, 4000).to_pylist()
     assert {row["text"] for row in sample} <= {row.text for row in labelled.collect()}
     for language in SYLLABLES:
         assert 0 < sum(len(row["text"].encode()) for row in sample if row["label"] == language) <= 1000
