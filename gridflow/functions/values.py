@@ -76,12 +76,24 @@ def parse_timestamp_or_null(text: Column, pattern: str | None = None) -> Column:
 def respell_time(text: Column, pattern: str) -> Column:
     """Text that fits the Spark datetime `pattern` as an ISO time; any other text as it is.
 
-    A pattern for times with an offset must end in `XXX`.
+    A pattern for times with an offset must end in `XXX`. Its date may also be in capitals, such as `DD/MM/YYYY`.
     """
+    return F.coalesce(_as_iso(text, pattern), text)
+
+
+def parse_as_spelled(text: Column, pattern: str) -> Column:
+    """Like `parse_timestamp_or_null`, but text that does not fit `pattern` is null even if it is an ISO time."""
+    return parse_timestamp_or_null(_as_iso(text, pattern))
+
+
+def _as_iso(text: Column, pattern: str) -> Column:
+    # Spark refuses `YYYY`, so a pattern with it cannot mean the day of the year by `DD`.
+    if "YYYY" in pattern:
+        pattern = pattern.replace("YYYY", "yyyy").replace("DD", "dd")
     trimmed = F.trim(text)
     offset = F.regexp_extract(trimmed, rf"(?:{_OFFSET})\z", 0) if pattern.endswith("XXX") else F.lit("")
     iso = F.concat(F.to_timestamp_ntz(trimmed, F.lit(pattern)).cast("string"), offset)
-    return F.when(F.try_to_timestamp(trimmed, F.lit(pattern)).isNotNull(), iso).otherwise(text)
+    return F.when(F.try_to_timestamp(trimmed, F.lit(pattern)).isNotNull(), iso)
 
 
 def offset_minutes(text: Column) -> Column:

@@ -42,7 +42,9 @@ def load_deliveries(spark: SparkSession, files: str, output: str) -> DataFrame:
     return write_table(records.scan_reading_files(deliveries), f"{output}/records")
 
 
-def export_deliveries(spark: SparkSession, files: str, grid: str, weather: str, output: str) -> DataFrame:
+def export_deliveries(
+    spark: SparkSession, files: str, grid: str, weather: str, output: str, weather_pattern: str | None = None
+) -> DataFrame:
     """Publish the latest acceptable delivery of each name, with place and weather, in `<output>/csv` and `json`.
 
     The deliveries that were not acceptable are listed in `<output>/refused`.
@@ -52,7 +54,7 @@ def export_deliveries(spark: SparkSession, files: str, grid: str, weather: str,
     export = enriched_readings(
         records.delivered_readings(deliveries, records.latest_deliveries(deliveries)),
         open_dimension(spark, "grid_cells", grid),
-        open_dimension(spark, "weather_days", weather),
+        open_dimension(spark, "weather_days", weather, weather_pattern),
         keep=["file_id", "record_no"],
     )
     export = materialize(export)

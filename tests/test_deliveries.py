@@ -44,12 +44,13 @@ def test_deliveries_are_published_as_csv_and_json_and_refusals_explained(spark,
     put(tmp_path / "in/empty.csv")
     put(tmp_path / "in/notes.txt", HEADER)
     grid = put(tmp_path / "grid.csv", "grelha_id,nome,freguesia,wkt", "7,Praça,Sé,")
-    weather = put(tmp_path / "weather.csv", "datetime,temp,precip")
-    jobs.export_deliveries(spark, f"{tmp_path}/in", grid, weather, f"{tmp_path}/out")
+    weather = put(tmp_path / "weather.csv", "datetime,temp,precip", "01.07.2022,21.5,0")
+    jobs.export_deliveries(spark, f"{tmp_path}/in", grid, weather, f"{tmp_path}/out", "DD.MM.YYYY")
 
     (as_csv,), (as_json,) = csv_records(tmp_path / "out/csv"), json_records(tmp_path / "out/json")
     assert as_csv == {name: value or "" for name, value in as_json.items()}
     assert list(as_json.values())[1:9] == ["1", "7", "2022-07-01 10:00:00", "2.5", None, "1.0", "a\r\nb", "Praça"]
+    assert as_json["Temperature"] == "21.5"
     assert {row["file_name"]: row["reason"] for row in csv_records(tmp_path / "out/refused")} == {
         "short.csv": "The header lacks C7, D1.",
         "empty.csv": "The file has no header.",
