@@ -63,6 +63,8 @@ COMMANDS: dict[str, Callable] = {
     "export-deliveries": deliveries.export_deliveries,
     "file-snapshots": deliveries.update_file_snapshots,
     "import": loading.import_table,
+    "import-dimensions": loading.import_dimension_files,
+    "study-table": loading.clean_study_table,
     "validate": loading.validate_readings,
     "upsert": loading.upsert_readings,
     "town-daily-flow": store_town_daily_flow,
@@ -95,6 +97,7 @@ OPTIONS = {
     },
     "time_pattern": {"help": "how times are spelled, if not the ISO way, such as 'dd/MM/yyyy HH:mm'"},
     "weather_pattern": {"help": "how the weather's dates are spelled, if not the ISO way, such as 'dd/MM/yyyy'"},
+    "date_spelling": {"help": "how the weather's dates are spelled, such as DDMMYYYY or YYYY-MM-DD"},
     "split_above": {"help": "the size in bytes above which a file is split between tasks", "type": int},
     "source_files": {"help": "the names of the monthly files to merge", "nargs": "+"},
     "grain": {"help": "the period that one partition of the output covers", "choices": GRAINS},

@@ -1,9 +1,9 @@
-"""Fill a folder of tables from CSV files, and derive the validated and the current readings from it."""
+"""Fill a folder of tables from CSV files, and derive the validated, the current and the cleaned readings."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,17 @@ from pyspark.sql.types import StructType
 from gridflow.operators.dedupe import first_per_group
 from gridflow.operators.joins import lookup
 from gridflow.plans.loading.current import current_table, merge_readings
+from gridflow.plans.loading.dimension_files import GRID_COLUMNS, WEATHER_COLUMNS, load_dimensions
+from gridflow.plans.loading.study_table import store_study_table
 from gridflow.plans.loading.validation import load_validated
 from gridflow.session import materialize_as_table, scratch_scope
+from gridflow.sources.csv_files import scan_csv_glob
 from gridflow.sources.deliveries import WHOLE_FILE_LIMIT, with_arrival_id, with_contents
-from gridflow.sources.inputs import CsvStyle, open_dimension, open_readings
+from gridflow.sources.inputs import CsvStyle, is_table, open_dimension, open_readings
 from gridflow.sources.listing import list_files, with_digest
 from gridflow.sources.numbering import number_records
 from gridflow.sources.sinks import read_table_or_empty, write_table
-from gridflow.sources.tables import Tables
+from gridflow.sources.tables import SCHEMAS, Tables
 
 log = logging.getLogger(__name__)
 
@@ -59,6 +62,58 @@ def _append_readings(listed: DataFrame, target: str, style: CsvStyle) -> None:
     lookup(numbered, digests, "file").drop("file").write.mode("append").parquet(target)
 
 
+@scratch_scope()
+def import_dimension_files(spark: SparkSession, grid: str, weather: str, date_spelling: str, output: str) -> DataFrame:
+    """Load the grid and the weather from CSV files, and set aside the rows whose id or date cannot be read.
+
+    `output` gets the tables `grid_cells.parquet` and `weather_days.parquet`, which the exports take, and the other rows
+    under `rejected`. A rerun replaces them.
+    """
+    grid_text = scan_csv_glob(spark, grid, GRID_COLUMNS, GRID_COLUMNS)
+    weather_text = scan_csv_glob(spark, weather, WEATHER_COLUMNS, WEATHER_COLUMNS)
+    records = load_dimensions(grid_text, weather_text, date_spelling, output)
+    for dimension, status, count in sorted(records.groupBy("dimension", "status").count().collect()):
+        log.log(logging.INFO if status == "loaded" else logging.WARNING, "%s rows, %s: %d", dimension, status, count)
+    return records
+
+
+@scratch_scope()
+def clean_study_table(
+    spark: SparkSession,
+    readings: str,
+    cells: str | Iterable[int],
+    grid: str,
+    weather: str,
+    holidays: str,
+    output: str,
+    style: CsvStyle = CsvStyle(),
+) -> DataFrame:
+    """Build the study's table of cleaned hours, and list the records that it does not use.
+
+    `cells` is a list of ids or the path of a table of them. Among CSV files, a newer one corrects an older one.
+    """
+    if isinstance(cells, str):
+        study_cells = open_dimension(spark, "study_cells", cells)
+    else:
+        study_cells = spark.createDataFrame([(cell,) for cell in cells], SCHEMAS["study_cells"])
+    return store_study_table(
+        _in_arrival_order(spark, readings, style),
+        materialize_as_table(study_cells.distinct()),
+        open_dimension(spark, "grid_cells", grid),
+        open_dimension(spark, "weather_days", weather, style.weather_pattern),
+        open_dimension(spark, "holidays", holidays),
+        output,
+    )
+
+
+def _in_arrival_order(spark: SparkSession, readings: str, style: CsvStyle) -> DataFrame:
+    """Raw readings whose `record_id` grows with their arrival, also from one file to the next."""
+    if is_table(readings):
+        return open_readings(spark, readings)
+    files = materialize_as_table(with_arrival_id(list_files(spark, readings)))
+    return number_records(open_readings(spark, files, style), "record_id", 1, through=files.select("path", "file_id"))
+
+
 def validate_readings(spark: SparkSession, tables: str, output: str) -> DataFrame:
     """Split the raw readings into a typed table and a quarantine, and return the quarantine."""
     return load_validated(Tables(spark, tables).raw_readings, output)

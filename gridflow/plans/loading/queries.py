@@ -25,3 +25,9 @@ def upsert_readings(spark: SparkSession, folder: str) -> DataFrame:
     merge_readings(table, readings.where(F.col("source_file") != newest))
     merge_readings(table, readings.where(F.col("source_file") == newest))
     return table.read()
+
+
+def clean_study_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the study cells' hours without replaced, faulty and frozen records, with place, weather and calendar."""
+    inputs = Tables(spark, folder).paths("readings", "study_cells", "grid_cells", "weather_days", "holidays")
+    return jobs.clean_study_table(spark, *inputs, run_folder(spark, "study-table"))
