@@ -11,6 +11,12 @@ def non_negative(name: str) -> Column:
     return F.when(F.col(name) >= 0, F.col(name))
 
 
+def mean_without_overflow(name: str) -> Column:
+    """Aggregate: the mean of finite values, even where their sum is too large for a double."""
+    scale = 2.0**64
+    return F.when(F.abs(F.avg(name)) < float("inf"), F.avg(name)).otherwise(F.avg(F.col(name) / scale) * scale)
+
+
 def varies(name: str) -> Column:
     """Aggregate: true unless all values are equal. Unlike a test of the variance, this is exact."""
     return F.min(name) < F.max(name)

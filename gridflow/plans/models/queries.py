@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.plans.models import cell_types, effects, forecast, imputation, segments
+from gridflow.plans.models import cell_types, effects, forecast, imputation, segments, visitor_index
 from gridflow.sources.tables import Tables
 
 
@@ -39,3 +39,9 @@ def impute_remaining_terminals(spark: SparkSession, folder: str) -> DataFrame:
 def visitor_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Describe each cell's visitors as a blend of eight segments."""
     return segments.visitor_segments(Tables(spark, folder).readings)
+
+
+def town_visitor_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each town a daily visitor index that allows for which cells reported, and at which hours."""
+    tables = Tables(spark, folder)
+    return visitor_index.town_visitor_index(tables.readings, tables.grid)
