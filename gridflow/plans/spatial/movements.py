@@ -60,7 +60,7 @@ def _moves(balance: DataFrame, neighbours: DataFrame) -> DataFrame:
     coming = balance.where(F.col("arrivals") > noise).select(F.col("grid_id").alias("neighbour_id"), "hour", "arrivals")
     departures_around = F.sum("departures").over(Window.partitionBy("neighbour_id", "hour"))
     arrivals_around = F.sum("arrivals").over(Window.partitionBy("grid_id", "hour"))
-    moved = F.col("departures") * F.col("arrivals") / F.greatest(departures_around, arrivals_around)
+    moved = F.col("departures") * (F.col("arrivals") / F.greatest(departures_around, arrivals_around))
     return (
         leaving.join(neighbours, "grid_id")
         .join(coming, ["neighbour_id", "hour"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridflow.plans.spatial import jobs, movements, paths, shapes, surroundings
+from gridflow.plans.spatial import attractions, jobs, movements, paths, shapes, surroundings
 from gridflow.session import run_folder
 from gridflow.sources.tables import Tables
 
@@ -77,3 +77,10 @@ def distinct_visitor_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each attraction's daily visitors and their length of stay."""
     tables = Tables(spark, folder)
     return movements.distinct_visitor_estimate(tables.readings, tables.grid, tables.study_cells)
+
+
+def next_attraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate which attraction the visitors who leave each attraction reach next."""
+    tables = Tables(spark, folder)
+    moves = movements.visitor_movements(tables.readings, tables.grid)
+    return attractions.next_attraction(moves, tables.grid, tables.study_cells)
