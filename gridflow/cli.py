@@ -23,7 +23,7 @@ from gridflow.session import build_session, scratch_scope
 from gridflow.sources.csv_files import MONTH_NAMES
 from gridflow.sources.inputs import REQUIRED_COLUMNS, CsvStyle
 from gridflow.sources.merged_table import GRAINS
-from gridflow.sources.sinks import write_csv, write_json, write_table
+from gridflow.sources.sinks import COMPRESSIONS, write_csv, write_json, write_table
 from gridflow.sources.tables import SCHEMAS
 from gridflow.streaming.jobs import LIVE_TABLES, run_stream
 
@@ -105,6 +105,7 @@ OPTIONS = {
     "every": {"help": "keep running, and look for input at this interval, such as '1 minute'"},
     "files_per_batch": {"help": "the most input files in one micro-batch", "type": int},
     "form": {"help": "the format of the output", "choices": list(WRITERS)},
+    "compression": {"help": "how to compress the part files; use gzip for large exports", "choices": COMPRESSIONS},
 }
 
 

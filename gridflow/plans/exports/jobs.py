@@ -7,11 +7,12 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from gridflow.operators.joins import fits_broadcast
 from gridflow.plans.exports import calendar, flows
 from gridflow.session import materialize, materialize_as_table
 from gridflow.sources.csv_files import tag_source_file
@@ -51,12 +52,18 @@ def export_daytime_flow(
 
 
 def export_all_hours_flow(
-    spark: SparkSession, readings: str, grid: str, weather: str, output: str, style: CsvStyle = CsvStyle()
+    spark: SparkSession,
+    readings: str,
+    grid: str,
+    weather: str,
+    output: str,
+    style: CsvStyle = CsvStyle(),
+    compression: str = "none",
 ) -> DataFrame:
     """Lenient export of all positive readings, with band rates and country counts."""
     typed = typed_readings(open_readings(spark, readings, style))
-    export = flows.all_hours_flow(typed, *_open_dimensions(spark, grid, weather, style))
-    write_csv(export, output)
+    export = _joined_once(flows.all_hours_flow, typed, *_open_dimensions(spark, grid, weather, style))
+    write_csv(export, output, compression)
     return export
 
 
@@ -70,6 +77,12 @@ def export_enriched_readings(
     return export
 
 
+def _joined_once(flow: Callable[..., DataFrame], readings: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    """An export is both written and returned. If a join must shuffle the readings, it is stored, to do that once."""
+    export = flow(readings, *dimensions)
+    return export if all(map(fits_broadcast, dimensions)) else materialize_as_table(export)
+
+
 def export_hourly_snapshot(
     spark: SparkSession,
     readings: str,

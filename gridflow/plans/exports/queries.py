@@ -19,9 +19,9 @@ def daytime_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_hours_flow(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every positive reading with place, weather, band rates and country counts."""
+    """Export every positive reading with place, weather, band rates and country counts, as gzipped CSV."""
     inputs = Tables(spark, folder).paths("readings", "grid_cells", "weather_days")
-    return jobs.export_all_hours_flow(spark, *inputs, run_folder(spark, "all-hours-flow"))
+    return jobs.export_all_hours_flow(spark, *inputs, run_folder(spark, "all-hours-flow"), compression="gzip")
 
 
 def enriched_readings(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+COMPRESSIONS = ("none", "gzip")
+
 
 def as_text(df: DataFrame) -> DataFrame:
     """Every column as the text that the exports show. Instants are in UTC, and nested values become JSON."""
@@ -41,9 +43,15 @@ def partitioned(df: DataFrame, column: str) -> DataFrameWriter:
     return writer.option("partitionOverwriteMode", "static").partitionBy(column)
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
+def _text_writer(df: DataFrame, compression: str) -> DataFrameWriter:
+    """Exported text repeats itself so much that the fastest level of gzip already saves most of its size."""
+    writer = df.write.mode("overwrite").option("compression", compression)
+    return writer.option("zlib.compress.level", "BEST_SPEED")
+
+
+def write_csv(df: DataFrame, folder: str, compression: str = "none") -> None:
     """UTF-8 CSV with a header and the text intact. Null is an empty field, and empty text is `""`."""
-    as_text(df).write.mode("overwrite").csv(folder, header=True, **CSV_DIALECT)
+    _text_writer(as_text(df), compression).csv(folder, header=True, **CSV_DIALECT)
 
 
 def write_csv_per_source(
