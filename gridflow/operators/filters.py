@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,22 @@ def filter_allow_list(df: DataFrame, column: str, allowed: DataFrame | Iterable[
     return lookup(df, ids, column, "left_semi")
 
 
+def filter_candidates(df: DataFrame, wanted: DataFrame, max_words: int = 1 << 20) -> DataFrame:
+    """Keep every row whose key is in the stored table `wanted`, and a few others, without shuffling `df`.
+
+    The key is all columns of `wanted`, which must have the same types in `df`. Each key sets four bits in one word of
+    a Bloom filter that is broadcast. More keys than suit `max_words` let more other rows through, but none is lost.
+    """
+    words = min(wanted.count() // 4 + 1, max_words)
+    digest, one = F.xxhash64(*map(quoted, wanted.columns)), F.lit(1).cast("long")
+    word = F.shiftrightunsigned(digest, 24) % words
+    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in range(0, 24, 6))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), (F.call_function("shiftleft", one, at) for at in places))
+    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return df.join(F.broadcast(marks), is_marked, "left_semi")
+
+
 def located(readings: DataFrame) -> DataFrame:
     """The typed readings that have a cell and a clock time, whatever their counts."""
     with_cell = readings.where(F.col("grid_id").isNotNull())

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.times import hour_of, hours, minutes, month_of, seconds_in, slot_number
-from gridflow.operators.filters import located
+from gridflow.operators.filters import filter_candidates, located
 from gridflow.operators.joins import lookup
 from gridflow.operators.levels import reading_date
 from gridflow.operators.ordered import max_before, number_runs
@@ -20,12 +20,13 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
     """The instants that a cell reported more than once. One version means plain repeats; more mean a conflict.
 
     Few instants repeat, so they are found from the keys alone, and only their records are compared in full.
+    Those are picked during the scan, however many they are. Single records that slip through go at the end.
     """
     instant = ["grid_id", "clock_time"]
     records = located(readings)
     repeated = materialize_as_table(records.groupBy(*instant).count().where(F.col("count") > 1).drop("count"))
     return (
-        lookup(records, repeated, instant, "left_semi")
+        filter_candidates(records, repeated)
         .groupBy(*instant)
         .agg(
             F.count("*").alias("records"),
@@ -35,6 +36,7 @@ def conflicting_readings(readings: DataFrame) -> DataFrame:
             F.max("c2").alias("max_c2"),
             F.max("record_id").alias("last_record_id"),
         )
+        .where(F.col("records") > 1)
     )
 
 

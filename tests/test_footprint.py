@@ -2,10 +2,16 @@
 
 import csv
 import gzip
+from functools import partial
 from pathlib import Path
 
+import pytest
+
+from gridflow.operators.filters import filter_candidates
 from gridflow.plans.exports import queries as exports
-from tests.builders import numbered, reading, square, write_tables
+from gridflow.plans.quality import reporting
+from tests.builders import numbered, reading, square, typed, write_tables
+from tests.compare import at, rows_of
 from tests.plans import operators
 
 LIST = 'Côte; "A", B\nC'
@@ -38,3 +44,17 @@ def test_an_export_with_a_large_grid_is_not_shuffled_again_for_its_caller(awkwar
     export = run_into(awkward_spark, exports, "all_hours_flow", tmp_path, monkeypatch)
     assert "Exchange" not in operators(export)
     assert sorted(row.Roaming_Terminals for row in export.collect()) == list(range(1, 201))
+
+
+def test_candidates_are_all_wanted_rows_and_few_others(spark):
+    kept = {row.id for row in filter_candidates(spark.range(10_000), spark.range(0, 10_000, 10)).collect()}
+    assert kept >= set(range(0, 10_000, 10)) and len(kept) < 1200
+
+
+@pytest.mark.parametrize("max_words", [1, 1000], ids=["overfull", "roomy"])
+def test_repeated_instants_are_picked_without_shuffling_all_records(awkward_spark, monkeypatch, max_words):
+    monkeypatch.setattr(reporting, "filter_candidates", partial(filter_candidates, max_words=max_words))
+    rows = [reading(cell, "2022-07-01", count) for count, cells in ((1, 300), (2, 100)) for cell in range(cells)]
+    report = reporting.conflicting_readings(typed(awkward_spark, rows))
+    assert [step for step in operators(report) if "Join" in step] == ["BroadcastHashJoin"]
+    assert sorted(rows_of(report)) == [(cell, at("2022-07-01"), 2, 1, 2, 1, 2, 301 + cell) for cell in range(100)]
