@@ -68,12 +68,18 @@ def export_all_hours_flow(
 
 
 def export_enriched_readings(
-    spark: SparkSession, readings: str, grid: str, weather: str, output: str, style: CsvStyle = CsvStyle()
+    spark: SparkSession,
+    readings: str,
+    grid: str,
+    weather: str,
+    output: str,
+    style: CsvStyle = CsvStyle(),
+    compression: str = "none",
 ) -> DataFrame:
     """Lenient export of all positive readings, without derived columns."""
     typed = typed_readings(open_readings(spark, readings, style))
-    export = flows.enriched_readings(typed, *_open_dimensions(spark, grid, weather, style))
-    write_csv(export, output)
+    export = _joined_once(flows.enriched_readings, typed, *_open_dimensions(spark, grid, weather, style))
+    write_csv(export, output, compression)
     return export
 
 

@@ -25,9 +25,9 @@ def all_hours_flow(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enriched_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every positive reading with place and weather only."""
+    """Export every positive reading with place and weather only, as gzipped CSV."""
     inputs = Tables(spark, folder).paths("readings", "grid_cells", "weather_days")
-    return jobs.export_enriched_readings(spark, *inputs, run_folder(spark, "enriched-readings"))
+    return jobs.export_enriched_readings(spark, *inputs, run_folder(spark, "enriched-readings"), compression="gzip")
 
 
 def hourly_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,3 +58,10 @@ def test_repeated_instants_are_picked_without_shuffling_all_records(awkward_spar
     report = reporting.conflicting_readings(typed(awkward_spark, rows))
     assert [step for step in operators(report) if "Join" in step] == ["BroadcastHashJoin"]
     assert sorted(rows_of(report)) == [(cell, at("2022-07-01"), 2, 1, 2, 1, 2, 301 + cell) for cell in range(100)]
+
+
+def test_the_enriched_export_is_compressed_with_its_text_intact(spark, tmp_path, monkeypatch):
+    export = run_into(spark, exports, "enriched_readings", tmp_path, monkeypatch)
+    records = csv.DictReader(inflated_lines(tmp_path / "out"))
+    assert records.fieldnames == export.columns
+    assert [(record["Geo_Location"], record["Top_10_Countries"]) for record in records] == [(square(0, 0), LIST)] * 200
