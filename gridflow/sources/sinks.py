@@ -22,6 +22,9 @@ CSV_DIALECT = {
 
 COMPRESSIONS = ("none", "gzip")
 
+# One task must read all of a file that is gzipped or may hold quoted line breaks, so no file may grow with the data.
+ROWS_PER_FILE = 250_000
+
 
 def as_text(df: DataFrame) -> DataFrame:
     """Every column as the text that the exports show. Instants are in UTC, and nested values become JSON."""
@@ -45,7 +48,8 @@ def partitioned(df: DataFrame, column: str) -> DataFrameWriter:
 
 def _text_writer(df: DataFrame, compression: str) -> DataFrameWriter:
     """Exported text repeats itself so much that the fastest level of gzip already saves most of its size."""
-    writer = df.write.mode("overwrite").option("compression", compression)
+    rows = int(df.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or ROWS_PER_FILE
+    writer = df.write.mode("overwrite").options(compression=compression, maxRecordsPerFile=rows)
     return writer.option("zlib.compress.level", "BEST_SPEED")
 
 

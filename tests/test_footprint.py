@@ -10,6 +10,7 @@ import pytest
 from gridflow.operators.filters import filter_candidates
 from gridflow.plans.exports import queries as exports
 from gridflow.plans.quality import reporting
+from gridflow.sources import sinks
 from tests.builders import numbered, reading, square, typed, write_tables
 from tests.compare import at, rows_of
 from tests.plans import operators
@@ -65,3 +66,11 @@ def test_the_enriched_export_is_compressed_with_its_text_intact(spark, tmp_path,
     records = csv.DictReader(inflated_lines(tmp_path / "out"))
     assert records.fieldnames == export.columns
     assert [(record["Geo_Location"], record["Top_10_Countries"]) for record in records] == [(square(0, 0), LIST)] * 200
+
+
+def test_what_one_large_task_exports_is_read_back_by_several(small_splits, tmp_path):
+    rows = small_splits.range(600_000, numPartitions=1)
+    sinks.write_csv(rows, str(tmp_path))
+    stored = sinks.read_csv_export(small_splits, str(tmp_path), rows.schema)
+    summary = stored.selectExpr("id", "spark_partition_id() AS task").groupBy("task").agg({"id": "count"})
+    assert sorted(count for _, count in summary.collect()) == [100_000, 250_000, 250_000]
