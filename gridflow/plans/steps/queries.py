@@ -229,7 +229,7 @@ def write_csv_per_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_json(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw readings, written as JSON objects and read back."""
+    """The raw readings, written as gzipped JSON objects and read back."""
     raw, output = Tables(spark, folder).raw_readings, run_folder(spark, "readings-json")
-    sinks.write_json(raw, output)
+    sinks.write_json(raw, output, compression="gzip")
     return spark.read.json(output, schema=raw.schema)

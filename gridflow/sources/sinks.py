@@ -86,9 +86,9 @@ def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> Dat
     return text.select(*(named(column.name).cast(column.dataType) for column in schema))
 
 
-def write_json(df: DataFrame, folder: str) -> None:
+def write_json(df: DataFrame, folder: str, compression: str = "none") -> None:
     """UTF-8 JSON Lines: one object per row, null values included."""
-    df.write.mode("overwrite").json(folder, ignoreNullFields=False)
+    _text_writer(df, compression).json(folder, ignoreNullFields=False)
 
 
 def write_table(df: DataFrame, folder: str, partition: str | None = None) -> DataFrame:

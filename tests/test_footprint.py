@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import json
 from functools import partial
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pytest
 from gridflow.operators.filters import filter_candidates
 from gridflow.plans.exports import queries as exports
 from gridflow.plans.quality import reporting
+from gridflow.plans.steps import queries as steps
 from gridflow.sources import sinks
 from tests.builders import numbered, reading, square, typed, write_tables
 from tests.compare import at, rows_of
@@ -74,3 +76,10 @@ def test_what_one_large_task_exports_is_read_back_by_several(small_splits, tmp_p
     stored = sinks.read_csv_export(small_splits, str(tmp_path), rows.schema)
     summary = stored.selectExpr("id", "spark_partition_id() AS task").groupBy("task").agg({"id": "count"})
     assert sorted(count for _, count in summary.collect()) == [100_000, 250_000, 250_000]
+
+
+def test_the_readings_survive_compressed_json(spark, tmp_path, monkeypatch):
+    stored = run_into(spark, steps, "write_json", tmp_path, monkeypatch)
+    objects = list(map(json.loads, inflated_lines(tmp_path / "out")))
+    assert [(record["d1"], record["c4"]) for record in objects] == [(LIST, None)] * 200
+    assert [row.asDict() for row in stored.collect()] == objects
