@@ -18,8 +18,14 @@ from gridflow.session import materialize
 
 
 def counted_lists(readings: DataFrame, *keys: str | Column) -> DataFrame:
-    """`keys, countries, readings`: how many active readings hold each list that names at least one country."""
+    """`keys, countries, readings`: how many active readings hold each list that names at least one country.
+
+    The lists of one key are brought together before they are taken apart, though a very busy key may fill several
+    tasks. A task that sums by key and country then holds a few keys' countries, and not an entry for every mention.
+    """
     lists = active(readings).groupBy(*keys, "d1").agg(F.count("*").alias("readings"))
+    if keys:
+        lists = lists.hint("rebalance", *lists.columns[: len(keys)])
     parsed = lists.withColumn("countries", country_list(F.col("d1"))).drop("d1")
     return filter_parsed(parsed, F.array_size("countries") > 0, "countries")
 

@@ -3,19 +3,21 @@
 import csv
 import gzip
 import json
+import re
 from functools import partial
 from pathlib import Path
 
 import pytest
 
 from gridflow.operators.filters import filter_candidates
+from gridflow.plans.countries import presence
 from gridflow.plans.exports import queries as exports
 from gridflow.plans.quality import reporting
 from gridflow.plans.steps import queries as steps
 from gridflow.sources import sinks
 from tests.builders import numbered, reading, square, typed, write_tables
 from tests.compare import at, rows_of
-from tests.plans import operators
+from tests.plans import operators, plan_of
 
 LIST = 'Côte; "A", B\nC'
 
@@ -83,3 +85,16 @@ def test_the_readings_survive_compressed_json(spark, tmp_path, monkeypatch):
     objects = list(map(json.loads, inflated_lines(tmp_path / "out")))
     assert [(record["d1"], record["c4"]) for record in objects] == [(LIST, None)] * 200
     assert [row.asDict() for row in stored.collect()] == objects
+
+
+def shuffle_keys(df, reason: str) -> list[list[str]]:
+    """The columns of each hash shuffle that the plan has for this `reason`."""
+    found = re.findall(rf"hashpartitioning\((.*)\), {reason}", plan_of(df))
+    return [re.findall(r"(\w+)#", keys) for keys in found]
+
+
+def test_a_cell_s_lists_meet_before_they_are_taken_apart(spark):
+    rows = [reading(1, "2022-07-01", 5, d1=countries) for countries in ("ES;FR", "ES;FR", "de", ";")]
+    lists = presence.counted_lists(typed(spark, rows), "grid_id")
+    assert shuffle_keys(lists, "REBALANCE") == [["grid_id"]]
+    assert sorted(rows_of(lists.select("readings", "countries"))) == [(1, ["de"]), (2, ["es", "fr"])]
