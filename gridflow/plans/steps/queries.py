@@ -221,10 +221,10 @@ def write_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_csv_per_source(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed readings, written as one CSV output per monthly file and read back."""
+    """The typed readings, written as one gzipped CSV output per monthly file and read back."""
     readings = csv_files.tag_source_file(_measurements(spark, folder, "source_file")).drop("source_file")
     output = run_folder(spark, "readings-per-source")
-    sinks.write_csv_per_source(readings, output)
+    sinks.write_csv_per_source(readings, output, compression="gzip")
     return sinks.read_csv_export(spark, output, readings.schema)
 
 

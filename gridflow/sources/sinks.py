@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridflow.functions.times import as_utc_clock
 from gridflow.operators.columns import named, quoted
-from gridflow.session import shuffle_tasks
+from gridflow.session import open_output_files, shuffle_tasks
 from gridflow.sources.filesystem import Storage, escape_glob
 
 # Left to its defaults, Spark would trim text and escape quotes with a backslash.
@@ -25,6 +27,8 @@ COMPRESSIONS = ("none", "gzip")
 # One task must read all of a file that is gzipped or may hold quoted line breaks, so no file may grow with the data.
 ROWS_PER_FILE = 250_000
 
+_OPEN_FILES = 32
+
 
 def as_text(df: DataFrame) -> DataFrame:
     """Every column as the text that the exports show. Instants are in UTC, and nested values become JSON."""
@@ -59,24 +63,31 @@ def write_csv(df: DataFrame, folder: str, compression: str = "none") -> None:
 
 
 def write_csv_per_source(
-    df: DataFrame, folder: str, source: str = "source", all_sources: DataFrame | None = None
+    df: DataFrame, folder: str, source: str = "source", all_sources: DataFrame | None = None, compression: str = "none"
 ) -> None:
     """Like `write_csv`, with one subfolder per value of `source`. Other sources' subfolders are left alone.
 
     A source that is in `all_sources` but has no rows gets a bare header, so that its earlier rows do not live on.
     """
-    _replace_sources(as_text(df), folder, source, header=True)
+    _replace_sources(as_text(df), folder, source, compression, header=True)
     if all_sources is not None:
         emptied = all_sources.select(source).distinct().join(df.select(source).distinct(), source, "left_anti")
         names = emptied.select(source, *(F.lit(name).alias(name) for name in df.columns if name != source))
-        _replace_sources(names, folder, source, header=False)
+        _replace_sources(names, folder, source, compression, header=False)
 
 
-def _replace_sources(text: DataFrame, folder: str, source: str, header: bool) -> None:
-    """Ranges split a large source between tasks. Their number is fixed, since many tiny sources are much work too."""
-    spread = text.repartitionByRange(shuffle_tasks(text.sparkSession), source, F.hash(*map(quoted, text.columns)))
-    writer = spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(source)
-    writer.csv(folder, header=header, **CSV_DIALECT)
+def _replace_sources(text: DataFrame, folder: str, source: str, compression: str, header: bool) -> None:
+    """The rows of a few sources are written by the tasks that hold them. Those of many are gathered, to save files.
+
+    Ranges split a large source between tasks. Their number is fixed, since many tiny sources are much work too.
+    """
+    spark = text.sparkSession
+    many = text.select(source).distinct().limit(_OPEN_FILES).count() == _OPEN_FILES
+    if many:
+        text = text.repartitionByRange(shuffle_tasks(spark), source, F.hash(*map(quoted, text.columns)))
+    writer = _text_writer(text, compression).option("partitionOverwriteMode", "dynamic").partitionBy(source)
+    with nullcontext() if many else open_output_files(spark, _OPEN_FILES):
+        writer.csv(folder, header=header, **CSV_DIALECT)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -98,3 +98,17 @@ def test_a_cell_s_lists_meet_before_they_are_taken_apart(spark):
     lists = presence.counted_lists(typed(spark, rows), "grid_id")
     assert shuffle_keys(lists, "REBALANCE") == [["grid_id"]]
     assert sorted(rows_of(lists.select("readings", "countries"))) == [(1, ["de"]), (2, ["es", "fr"])]
+
+
+def test_the_readings_survive_one_compressed_file_per_task_and_source(spark, tmp_path, monkeypatch):
+    stored = run_into(spark, steps, "write_csv_per_source", tmp_path, monkeypatch)
+    records = csv.DictReader(inflated_lines(tmp_path / "out/source=July2022"))
+    assert [int(record["record_id"]) for record in records] == list(range(1, 201))
+    assert rows_of(stored.select("source", "d1")) == [("July2022", LIST)] * 200
+
+
+def test_the_rows_of_many_sources_are_still_gathered(spark, tmp_path):
+    rows = spark.range(160, numPartitions=4).selectExpr("id", "concat('s', id % 40) AS source")
+    sinks.write_csv_per_source(rows, str(tmp_path))
+    assert 40 <= len(list(tmp_path.rglob("part-*"))) < 50
+    assert sorted(rows_of(sinks.read_csv_export(spark, str(tmp_path), rows.schema))) == rows_of(rows)
