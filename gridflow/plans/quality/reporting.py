@@ -13,7 +13,7 @@ from gridflow.operators.joins import lookup
 from gridflow.operators.levels import reading_date
 from gridflow.operators.ordered import max_before, number_runs
 from gridflow.plans.exports.calendar import STUDY_END, STUDY_START
-from gridflow.session import materialize_as_table
+from gridflow.session import materialize_as_table, shuffle_tasks
 
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
@@ -117,24 +117,37 @@ def stuck_counter_runs(
     that touch the edge of their slot, at most two each, are then put together per cell.
     """
     step = minutes(max_step_minutes)
+    # These rows compress so well that tasks merged by their shuffled size would each sort millions of them.
+    tasks = shuffle_tasks(readings.sparkSession)
     in_slot = Window.partitionBy("grid_id", "slot").orderBy("clock_time")
     follows = (F.col("c2") == F.lag("c2").over(in_slot)) & (
         F.col("clock_time") - F.lag("clock_time").over(in_slot) <= step
     )
-    at_edge = F.lag("clock_time").over(in_slot).isNull() | F.lead("clock_time").over(in_slot).isNull()
+    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pieces = (
         located(readings)
         .groupBy("grid_id", "clock_time")
         .agg(F.max_by("c2", "record_id").alias("c2"))
         .withColumn("slot", slot_number(F.col("clock_time"), slot_minutes))
-        .withColumns({"at_edge": at_edge, "follows": follows})
-        .transform(number_runs, in_slot, F.col("follows"))
-        .groupBy("grid_id", "slot", "run", "c2")
-        .agg(
-            F.min("clock_time").alias("run_start"),
-            F.max("clock_time").alias("run_end"),
-            F.count("*").alias("readings"),
-            F.bool_or("at_edge").alias("at_edge"),
+        .repartition(tasks, "grid_id", "slot")
+        .withColumns({"opens": ~follows.eqNullSafe(True), "place": F.row_number().over(in_slot)})
+        .withColumns(
+            {
+                "run_start": F.max(F.when(F.col("opens"), F.col("clock_time"))).over(so_far),
+                "first_place": F.max(F.when(F.col("opens"), F.col("place"))).over(so_far),
+                "next_opens": F.lead("opens").over(in_slot),
+            }
+        )
+        # The last reading of a piece knows all about it, so no task needs a table of its pieces.
+        .where(F.col("next_opens").isNull() | F.col("next_opens"))
+        .select(
+            "grid_id",
+            "slot",
+            "c2",
+            "run_start",
+            F.col("clock_time").alias("run_end"),
+            (F.col("place") - F.col("first_place") + 1).alias("readings"),
+            ((F.col("first_place") == 1) | F.col("next_opens").isNull()).alias("at_edge"),
         )
         .where(F.col("at_edge") | (F.col("readings") >= min_readings))
     )
@@ -147,6 +160,7 @@ def stuck_counter_runs(
     )
     return (
         pieces.withColumn("complete", F.when(~F.col("at_edge"), F.col("run_start")))
+        .repartition(tasks, "grid_id", "complete")
         .transform(number_runs, in_cell, joins)
         .groupBy("grid_id", "complete", "run", "c2")
         .agg(

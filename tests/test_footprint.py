@@ -112,3 +112,14 @@ def test_the_rows_of_many_sources_are_still_gathered(spark, tmp_path):
     sinks.write_csv_per_source(rows, str(tmp_path))
     assert 40 <= len(list(tmp_path.rglob("part-*"))) < 50
     assert sorted(rows_of(sinks.read_csv_export(spark, str(tmp_path), rows.schema))) == rows_of(rows)
+
+
+def test_frozen_runs_are_found_by_tasks_that_are_never_merged(spark):
+    counts = [7] * 6 + [None] + [7] * 8 + [0] * 6 + [3] * 5
+    rows = [reading(1, f"2022-07-01 0{4 + step // 6}:{step % 6}0", count) for step, count in enumerate(counts)]
+    runs = reporting.stuck_counter_runs(typed(spark, rows))
+    assert shuffle_keys(runs, "REPARTITION_BY_NUM") == [["grid_id", "slot"], ["grid_id", "complete"]]
+    assert sorted(rows_of(runs)) == [
+        (1, at("2022-07-01 04:00"), at("2022-07-01 04:50"), 6, 7),
+        (1, at("2022-07-01 05:10"), at("2022-07-01 06:20"), 8, 7),
+    ]
