@@ -17,7 +17,7 @@ from gridflow.operators.dimensions import daily_weather
 from gridflow.operators.joins import flag_holidays, lookup
 from gridflow.operators.levels import CROWDED_LEVEL, hourly_levels
 from gridflow.operators.regression import fit_linear
-from gridflow.session import materialize
+from gridflow.session import materialize, shuffle_tasks
 
 CUTOFF = dt.date(2023, 5, 1)
 
@@ -27,9 +27,14 @@ _MAX_EXPONENT = 700.0
 
 
 def _described_hours(readings: DataFrame, weather: DataFrame, holidays: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Hourly levels with their weather and `habit`: the log level that the cell's training hours suggest."""
+    """Hourly levels with their weather and `habit`: the log level that the cell's training hours suggest.
+
+    Cells are dealt out while their rows are still narrow, and to a stated number of tasks: merged by their shuffled
+    size, tasks would each sort millions of rows several times over.
+    """
     hours = (
         hourly_levels(readings)
+        .repartition(shuffle_tasks(readings.sparkSession), "grid_id")
         .withColumn("hour_start", start_of_hour(F.col("hour")))
         .withColumns({"reading_date": date_of(F.col("hour_start")), "hour_of_day": hour_of(F.col("hour_start"))})
         .transform(lookup, daily_weather(weather), "reading_date")
@@ -43,6 +48,8 @@ def _described_hours(readings: DataFrame, weather: DataFrame, holidays: DataFram
                 "part_of_day": F.floor(F.col("hour_of_day") / 3),
             }
         )
+        # This one order serves the windows by cell, by part of day and by hour of day.
+        .sortWithinPartitions("grid_id", "part_of_day", "hour_of_day")
     )
     known = F.when(F.col("training"), F.col("log_level"))
     hours = hours.withColumn("habit", F.avg(known).over(Window.partitionBy("grid_id")))

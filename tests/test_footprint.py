@@ -12,9 +12,11 @@ import pytest
 from gridflow.operators.filters import filter_candidates
 from gridflow.plans.countries import presence
 from gridflow.plans.exports import queries as exports
+from gridflow.plans.models import forecast
 from gridflow.plans.quality import reporting
 from gridflow.plans.steps import queries as steps
 from gridflow.sources import sinks
+from gridflow.sources.tables import Tables
 from tests.builders import numbered, reading, square, typed, write_tables
 from tests.compare import at, rows_of
 from tests.plans import operators, plan_of
@@ -123,3 +125,24 @@ def test_frozen_runs_are_found_by_tasks_that_are_never_merged(spark):
         (1, at("2022-07-01 04:00"), at("2022-07-01 04:50"), 6, 7),
         (1, at("2022-07-01 05:10"), at("2022-07-01 06:20"), 8, 7),
     ]
+
+
+def stored_by(model, spark, tmp_path, monkeypatch):
+    """The rows that a model stores to learn from."""
+    readings = numbered(reading(1, f"2022-07-01 1{hour}:00", 5 + hour) for hour in range(4))
+    tables, stored = Tables(spark, write_tables(tmp_path, {"readings": readings})), []
+    store = forecast.materialize
+
+    def watched(rows):
+        stored.append(rows.select("*"))
+        return store(rows)
+
+    monkeypatch.setattr(forecast, "materialize", watched)
+    model(tables.readings, tables.weather, tables.holidays)
+    return stored[0]
+
+
+def test_crowding_cases_share_their_sorts_in_tasks_that_are_never_merged(spark, tmp_path, monkeypatch):
+    cases = stored_by(forecast.predict_crowding, spark, tmp_path, monkeypatch)
+    assert shuffle_keys(cases, "REPARTITION_BY_NUM") == [["grid_id"]]
+    assert operators(cases).count("Sort") == 3
