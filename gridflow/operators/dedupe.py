@@ -36,6 +36,9 @@ def first_per_hour(df: DataFrame, keys: Sequence[str], time: str, order: str | C
     return first_per_group(df, [*keys, hour_number(named(time))], order)
 
 
-def current_readings(readings: DataFrame) -> DataFrame:
-    """Of all records for one cell and clock time, the one that arrived last."""
-    return first_per_group(readings, ["grid_id", "clock_time"], F.desc("record_id"))
+def current_readings(readings: DataFrame, periods: Sequence[str] = ()) -> DataFrame:
+    """Of all records for one cell and clock time, the one that arrived last.
+
+    `periods` are columns that follow from the clock time. Naming those by which the rows are dealt out saves a shuffle.
+    """
+    return first_per_group(readings, [*periods, "grid_id", "clock_time"], F.desc("record_id"))

@@ -25,7 +25,12 @@ def merge_readings(table: MergedTable, readings: DataFrame) -> None:
     """Merge typed readings into the table, rewriting only the periods in which they fall.
 
     The highest `record_id` of a key wins whether it is stored or new. The order of merges therefore does not matter,
-    and repeating one changes nothing.
+    and repeating one changes nothing. One shuffle serves both to find the winners and to lay out the files.
     """
     arrived = located(readings).select(*table.columns)
-    table.revise(uuid.uuid4().hex, arrived, lambda stored: current_readings(stored.unionByName(arrived)))
+
+    def merged(stored: DataFrame) -> DataFrame:
+        records = table.gather(stored.unionByName(arrived), "grid_id", "clock_time")
+        return current_readings(records, [table.partition_column])
+
+    table.revise(uuid.uuid4().hex, arrived, merged, gathered=True)

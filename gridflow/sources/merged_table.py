@@ -107,20 +107,38 @@ class MergedTable(_VersionedTable):
         """The partitions in which `rows` belong."""
         return [value for (value,) in rows.select(self._partition).distinct().collect()]
 
+    @property
+    def partition_column(self) -> str:
+        """The column that `gather` adds."""
+        return self._part
+
+    def gather(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Add each row's partition, and deal the rows out in ranges of it and `keys`, so that they fill few files."""
+        return rows.withColumn(self._part, self._partition).repartitionByRange(self._part, *keys)
+
     def revise(
-        self, change: str | int, touched: DataFrame | Sequence[Any], revision: Callable[[DataFrame], DataFrame]
+        self,
+        change: str | int,
+        touched: DataFrame | Sequence[Any],
+        revision: Callable[[DataFrame], DataFrame],
+        gathered: bool = False,
     ) -> None:
         """Replace the rows of some partitions by `revision` of them, unless `change` has just been made.
 
-        `touched` lists those partitions, or holds rows that belong in them.
+        `touched` lists those partitions, or holds rows that belong in them. With `gathered`, the revision's rows come
+        from `gather` and are written by the tasks that hold them.
         """
         if self.is_last(change):
             return
         if isinstance(touched, DataFrame):
             touched = self.partitions_of(touched) if self._current["parts"] else []
         name, path = self._new_folder()
-        rows = revision(self.read(touched)).select(*self.columns)
-        partitioned(rows.withColumn(self._part, self._partition), self._part).parquet(path)
+        rows = revision(self.read(touched))
+        if gathered:
+            rows = rows.select(*self.columns, self._part)
+        else:
+            rows = rows.select(*self.columns).withColumn(self._part, self._partition)
+        partitioned(rows, self._part, gathered).parquet(path)
         filled = [folder.rpartition("=")[2] for folder in self._storage.folders(f"{escape_glob(path)}/{self._part}=*")]
         added = {value: f"{name}/{self._part}={value}" for value in filled}
         self._publish(change, path, list(map(str, touched)), added)

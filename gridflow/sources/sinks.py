@@ -41,12 +41,13 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.withColumns({name: render(named(name), kind) for name, kind in df.dtypes if kind != "string"})
 
 
-def partitioned(df: DataFrame, column: str) -> DataFrameWriter:
+def partitioned(df: DataFrame, column: str, gathered: bool = False) -> DataFrameWriter:
     """A writer that replaces its whole target, with one subfolder per value of `column`.
 
-    Rebalancing gathers a small value's rows in one file and spreads a large value over many tasks.
+    Rebalancing gathers a small value's rows in one file and spreads a large value over many tasks. Rows that are
+    `gathered` like that already are not shuffled again.
     """
-    writer = df.hint("rebalance", column).write.mode("overwrite")
+    writer = (df if gathered else df.hint("rebalance", column)).write.mode("overwrite")
     return writer.option("partitionOverwriteMode", "static").partitionBy(column)
 
 

@@ -12,10 +12,11 @@ import pytest
 from gridflow.operators.filters import filter_candidates
 from gridflow.plans.countries import presence
 from gridflow.plans.exports import queries as exports
+from gridflow.plans.loading.current import current_table, merge_readings
 from gridflow.plans.models import forecast
 from gridflow.plans.quality import reporting
 from gridflow.plans.steps import queries as steps
-from gridflow.sources import sinks
+from gridflow.sources import merged_table, sinks
 from gridflow.sources.tables import Tables
 from tests.builders import numbered, reading, square, typed, write_tables
 from tests.compare import at, rows_of
@@ -146,3 +147,20 @@ def test_crowding_cases_share_their_sorts_in_tasks_that_are_never_merged(spark,
     cases = stored_by(forecast.predict_crowding, spark, tmp_path, monkeypatch)
     assert shuffle_keys(cases, "REPARTITION_BY_NUM") == [["grid_id"]]
     assert operators(cases).count("Sort") == 3
+
+
+def test_a_merge_shuffles_and_sorts_its_records_once(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def watched(*arguments):
+        writer = sinks.partitioned(*arguments)
+        plans.append(operators(writer._df))
+        return writer
+
+    monkeypatch.setattr(merged_table, "partitioned", watched)
+    table = current_table(spark, str(tmp_path))
+    rows = [reading(1, "2022-07-01", 1), reading(1, "2022-08-01", 2), reading(1, "2022-07-01", 3)]
+    merge_readings(table, typed(spark, rows[:2]))
+    merge_readings(table, typed(spark, rows))
+    assert [(plan.count("Exchange"), plan.count("Sort")) for plan in plans] == [(1, 1), (1, 1)]
+    assert sorted(rows_of(table.read().select("clock_time", "c2"))) == [(at("2022-07-01"), 3), (at("2022-08-01"), 2)]
