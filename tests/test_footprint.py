@@ -164,3 +164,9 @@ def test_a_merge_shuffles_and_sorts_its_records_once(spark, tmp_path, monkeypatc
     merge_readings(table, typed(spark, rows))
     assert [(plan.count("Exchange"), plan.count("Sort")) for plan in plans] == [(1, 1), (1, 1)]
     assert sorted(rows_of(table.read().select("clock_time", "c2"))) == [(at("2022-07-01"), 3), (at("2022-08-01"), 2)]
+
+
+def test_forecast_hours_share_their_sorts_in_tasks_that_are_never_merged(spark, tmp_path, monkeypatch):
+    described = stored_by(forecast.forecast_hourly_flow, spark, tmp_path, monkeypatch)
+    assert shuffle_keys(described, "REPARTITION_BY_NUM") == [["grid_id"]]
+    assert operators(described).count("Sort") == 2
