@@ -15,6 +15,7 @@ from gridflow.functions.times import hour_number, hour_of, start_of_hour
 from gridflow.operators.filters import active
 from gridflow.operators.levels import CROWDED_LEVEL, hourly_levels, levels, reading_date
 from gridflow.operators.ordered import exact_percentiles
+from gridflow.session import shuffle_tasks
 
 
 def cell_hourly_flow(readings: DataFrame) -> DataFrame:
@@ -45,6 +46,8 @@ def band_averages(readings: DataFrame) -> DataFrame:
     countries = (
         banded.select(*keys, "d1")
         .distinct()
+        # With a band's lists in one task, their tokens, which are many times as many rows, are never shuffled.
+        .repartition(shuffle_tasks(readings.sparkSession), *keys)
         .select(*keys, F.explode(tokens(F.col("d1"))).alias("token"))
         .groupBy(*keys)
         .agg(F.count_distinct(F.nullif(country_of(F.col("token")), F.lit(""))).alias("countries"))

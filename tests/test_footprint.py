@@ -12,6 +12,7 @@ import pytest
 from gridflow.operators.filters import filter_candidates
 from gridflow.plans.countries import presence
 from gridflow.plans.exports import queries as exports
+from gridflow.plans.flow import hours
 from gridflow.plans.loading.current import current_table, merge_readings
 from gridflow.plans.models import forecast
 from gridflow.plans.quality import reporting
@@ -170,3 +171,11 @@ def test_forecast_hours_share_their_sorts_in_tasks_that_are_never_merged(spark,
     described = stored_by(forecast.forecast_hourly_flow, spark, tmp_path, monkeypatch)
     assert shuffle_keys(described, "REPARTITION_BY_NUM") == [["grid_id"]]
     assert operators(described).count("Sort") == 2
+
+
+def test_a_band_s_countries_are_counted_where_its_lists_are_taken_apart(spark):
+    rows = [reading(1, "2022-07-01 10:00", 4, d1=countries) for countries in ("ES;FR", " es;;DE", None)]
+    averages = hours.band_averages(typed(spark, rows))
+    plan = operators(averages)
+    assert "Exchange" not in plan[len(plan) - plan[::-1].index("Generate") :]
+    assert rows_of(averages.select("readings", "mean_c2", "countries")) == [(3, 4, 3)]
