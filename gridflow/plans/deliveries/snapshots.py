@@ -16,7 +16,7 @@ from gridflow.session import materialize_as_table, scratch_scope
 from gridflow.sources.deliveries import is_listing
 from gridflow.sources.filesystem import Storage
 from gridflow.sources.listing import with_digest
-from gridflow.sources.sinks import empty_table, read_csv_export, read_table_or_empty, write_csv_per_source
+from gridflow.sources.sinks import empty_table, read_csv_per_source, read_table_or_empty, write_csv_per_source
 
 LEDGER_SCHEMA = "file_id long, file_name string, status string, reason string, path string, digest string"
 SNAPSHOT_SCHEMA = (
@@ -28,7 +28,7 @@ SNAPSHOT_SCHEMA = (
 class FileSnapshots:
     """CSV outputs under `<folder>/snapshots`, one per file name, and a ledger of the deliveries dealt with.
 
-    Spark moves an output into place only once it is whole, and the ledger is written after that. A delivery that
+    An output is moved into place only once it is whole, and the ledger is written after that. A delivery that
     the ledger lacks is simply done again, which gives the same output.
 
     A delivery in a table is known by its id. A file on storage is new if its contents differ from the last that the
@@ -45,11 +45,12 @@ class FileSnapshots:
         return read_table_or_empty(self._spark, self._ledger, StructType.fromDDL(LEDGER_SCHEMA))
 
     def rows(self) -> DataFrame:
-        """The rows of all outputs."""
+        """The stored rows of every file name that has a finished delivery."""
         schema = StructType.fromDDL(SNAPSHOT_SCHEMA)
         if not Storage(self._spark).exists(self._outputs):
             return empty_table(self._spark, schema)
-        return read_csv_export(self._spark, self._outputs, schema)
+        finished = self.ledger().where(F.col("status") == "finished")
+        return read_csv_per_source(finished, self._outputs, schema, "file_name")
 
     def update(self, files: DataFrame, cells: DataFrame | Iterable[int], waves: int = 1) -> None:
         """Deal with every delivery that the ledger lacks.

@@ -91,9 +91,9 @@ class Storage:
         if not system.rename(self._path_class(source), location):
             raise OSError(f"Could not rename {source} to {target}")
 
-    def new_folder(self, parent: str) -> OwnFolder:
+    def new_folder(self, parent: str, prefix: str = "") -> OwnFolder:
         """Make a folder with a fresh name under `parent`."""
-        path = f"{parent}/{uuid.uuid4().hex}"
+        path = f"{parent}/{prefix}{uuid.uuid4().hex}"
         system, location = self._locate(path)
         system.mkdirs(location)
         return OwnFolder(path, lambda: system.delete(location, True))

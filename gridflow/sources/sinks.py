@@ -10,8 +10,10 @@ from pyspark.sql.types import StructType
 
 from gridflow.functions.times import as_utc_clock
 from gridflow.operators.columns import named, quoted
-from gridflow.session import open_output_files, shuffle_tasks
+from gridflow.operators.joins import lookup
+from gridflow.session import materialize_as_table, open_output_files, scratch_scope, shuffle_tasks
 from gridflow.sources.filesystem import Storage, escape_glob
+from gridflow.sources.source_folders import create_outputs, read_outputs, source_label, tasks_can_reach
 
 # Left to its defaults, Spark would trim text and escape quotes with a backslash.
 CSV_DIALECT = {
@@ -51,9 +53,13 @@ def partitioned(df: DataFrame, column: str, gathered: bool = False) -> DataFrame
     return writer.option("partitionOverwriteMode", "static").partitionBy(column)
 
 
+def _rows_per_file(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.files.maxRecordsPerFile")) or ROWS_PER_FILE
+
+
 def _text_writer(df: DataFrame, compression: str) -> DataFrameWriter:
     """Exported text repeats itself so much that the fastest level of gzip already saves most of its size."""
-    rows = int(df.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile")) or ROWS_PER_FILE
+    rows = _rows_per_file(df.sparkSession)
     writer = df.write.mode("overwrite").options(compression=compression, maxRecordsPerFile=rows)
     return writer.option("zlib.compress.level", "BEST_SPEED")
 
@@ -70,20 +76,44 @@ def write_csv_per_source(
 
     A source that is in `all_sources` but has no rows gets a bare header, so that its earlier rows do not live on.
     """
-    _replace_sources(as_text(df), folder, source, compression, header=True)
-    if all_sources is not None:
-        emptied = all_sources.select(source).distinct().join(df.select(source).distinct(), source, "left_anti")
-        names = emptied.select(source, *(F.lit(name).alias(name) for name in df.columns if name != source))
-        _replace_sources(names, folder, source, compression, header=False)
-
-
-def _replace_sources(text: DataFrame, folder: str, source: str, compression: str, header: bool) -> None:
+    text = as_text(df)
+    listed = text.select(source).limit(0) if all_sources is None else as_text(all_sources.select(source))
+    many = text.select(source).union(listed).distinct().limit(_OPEN_FILES).count() == _OPEN_FILES
+    with scratch_scope():
+        if many and compression == "none" and tasks_can_reach(Storage(df.sparkSession), folder):
+            text, listed = (rows.withColumn(source, source_label(named(source))) for rows in (text, listed))
+            listed = _create_small_sources(text, listed, folder, source)
+            if listed.isEmpty():
+                return
+            text = lookup(text, listed, source, "left_semi")
+        _replace_sources(text, folder, source, compression, many, header=True)
+        if all_sources is not None:
+            emptied = listed.distinct().join(text.select(source).distinct(), source, "left_anti")
+            names = emptied.select(source, *(F.lit(name).alias(name) for name in df.columns if name != source))
+            _replace_sources(names, folder, source, compression, many, header=False)
+
+
+def _create_small_sources(text: DataFrame, listed: DataFrame, folder: str, source: str) -> DataFrame:
+    """Write the outputs that are new and fit into one file. Returns the other sources, for Spark's writer."""
+    spark = text.sparkSession
+    columns = [name for name in text.columns if name != source]
+    (header,) = spark.range(1, numPartitions=1).select(F.to_csv(F.struct(*map(F.lit, columns)), CSV_DIALECT)).first()
+    sizes = text.groupBy(source).agg(F.count("*").alias("_rows"))
+    large = materialize_as_table(sizes.where(F.col("_rows") > _rows_per_file(spark)).select(source))
+    lines = (
+        text.select(source, F.to_csv(F.struct(*map(named, columns)), CSV_DIALECT).alias("_line"))
+        .union(listed.distinct().withColumn("_line", F.lit(None)))
+        .transform(lookup, large, source, "left_anti")
+    )
+    return large.union(create_outputs(lines.toDF("source", "line"), folder, source, header))
+
+
+def _replace_sources(text: DataFrame, folder: str, source: str, compression: str, many: bool, header: bool) -> None:
     """The rows of a few sources are written by the tasks that hold them. Those of many are gathered, to save files.
 
     Ranges split a large source between tasks. Their number is fixed, since many tiny sources are much work too.
     """
     spark = text.sparkSession
-    many = text.select(source).distinct().limit(_OPEN_FILES).count() == _OPEN_FILES
     if many:
         text = text.repartitionByRange(shuffle_tasks(spark), source, F.hash(*map(quoted, text.columns)))
     writer = _text_writer(text, compression).option("partitionOverwriteMode", "dynamic").partitionBy(source)
@@ -93,8 +123,26 @@ def _replace_sources(text: DataFrame, folder: str, source: str, compression: str
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back what `write_csv` or `write_csv_per_source` wrote from a frame with this `schema`."""
-    all_text = ", ".join(f"{quoted(name)} string" for name in schema.names)
+    all_text = _all_text(schema.names)
     text = spark.read.csv(escape_glob(folder), schema=all_text, header=True, multiLine=True, **CSV_DIALECT)
+    return _as_typed(text, schema)
+
+
+def read_csv_per_source(sources: DataFrame, folder: str, schema: StructType, source: str = "source") -> DataFrame:
+    """Read back what `write_csv_per_source` wrote for the names in `sources`, however many there are."""
+    spark = sources.sparkSession
+    if not tasks_can_reach(Storage(spark), folder):
+        return lookup(read_csv_export(spark, folder, schema), sources.select(source), source, "left_semi")
+    fields = F.from_csv("line", _all_text([name for name in schema.names if name != source]), CSV_DIALECT)
+    lines = read_outputs(sources, folder, source)
+    return _as_typed(lines.select(F.col("source").alias(source), F.inline(F.array(fields))), schema)
+
+
+def _all_text(names: list[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in names)
+
+
+def _as_typed(text: DataFrame, schema: StructType) -> DataFrame:
     return text.select(*(named(column.name).cast(column.dataType) for column in schema))
 
 
