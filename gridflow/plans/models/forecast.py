@@ -17,7 +17,7 @@ from gridflow.operators.dimensions import daily_weather
 from gridflow.operators.joins import flag_holidays, lookup
 from gridflow.operators.levels import CROWDED_LEVEL, hourly_levels
 from gridflow.operators.regression import fit_linear
-from gridflow.session import materialize, shuffle_tasks
+from gridflow.session import bounded_tasks, materialize, shuffle_tasks
 
 CUTOFF = dt.date(2023, 5, 1)
 
@@ -30,7 +30,8 @@ def _described_hours(readings: DataFrame, weather: DataFrame, holidays: DataFram
     """Hourly levels with their weather and `habit`: the log level that the cell's training hours suggest.
 
     Cells are dealt out while their rows are still narrow, and to a stated number of tasks: merged by their shuffled
-    size, tasks would each sort millions of rows several times over.
+    size, tasks would each sort millions of rows several times over. Inside `bounded_tasks`, that number grows with
+    the readings.
     """
     hours = (
         hourly_levels(readings)
@@ -72,8 +73,9 @@ def forecast_hourly_flow(
     The forecast combines the cell's habit with the day's weather. A new cell is taken for an average one.
     """
     training_level = F.when(F.col("training"), F.col("level"))
-    hours = _described_hours(readings, weather, holidays, cutoff)
-    hours = materialize(hours.withColumn("cell_mean", F.avg(training_level).over(Window.partitionBy("grid_id"))))
+    with bounded_tasks(readings):
+        hours = _described_hours(readings, weather, holidays, cutoff)
+        hours = materialize(hours.withColumn("cell_mean", F.avg(training_level).over(Window.partitionBy("grid_id"))))
     (overall_mean,) = hours.agg(F.avg(training_level)).first()
     model = fit_linear(hours.where("training"), "log_level", ["habit", "temp", "wet"])
     return hours.where(~F.col("training")).select(
@@ -94,14 +96,16 @@ def predict_crowding(
     the chance that a logistic error, as wide as the training errors, carries it over the line.
     """
     series = Window.partitionBy("grid_id").orderBy("hour")
-    cases = materialize(
-        _described_hours(readings, weather, holidays, cutoff)
-        .withColumns({f"previous_{name}": F.lag(name).over(series) for name in ("hour", "level", "log_level", "habit")})
-        .where(F.col("previous_hour") == F.col("hour") - 1)
-        .withColumn("crowded", F.col("level") >= CROWDED_LEVEL)
-        # Without a history, the best guess at a cell's habit is its last hour.
-        .withColumns({name: F.coalesce(name, "previous_log_level") for name in ("habit", "previous_habit")})
-    )
+    previous = {f"previous_{name}": F.lag(name).over(series) for name in ("hour", "level", "log_level", "habit")}
+    with bounded_tasks(readings):
+        cases = materialize(
+            _described_hours(readings, weather, holidays, cutoff)
+            .withColumns(previous)
+            .where(F.col("previous_hour") == F.col("hour") - 1)
+            .withColumn("crowded", F.col("level") >= CROWDED_LEVEL)
+            # Without a history, the best guess at a cell's habit is its last hour.
+            .withColumns({name: F.coalesce(name, "previous_log_level") for name in ("habit", "previous_habit")})
+        )
     training = cases.where("training")
     (base_rate,) = training.agg(F.avg(F.col("crowded").cast("double"))).first()
     probability = F.lit(None)

@@ -5,6 +5,7 @@ Every job leaves the session as it found it: results are the same in any session
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -36,6 +37,9 @@ SQL_DEFAULTS = {
     ),
 }
 
+# A task that groups or sorts this many narrow rows needs a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 # With this on, Spark deletes a query's shuffle files when it ends, and not at some later garbage collection.
 _PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -72,6 +76,35 @@ def open_output_files(spark: SparkSession, count: int) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+@contextmanager
+def bounded_tasks(df: DataFrame) -> Iterator[None]:
+    """Jobs that run inside scan and shuffle with at least one task per `ROWS_PER_TASK` rows of `df`, which is counted.
+
+    More rows then mean more tasks instead of larger ones. Adaptive execution may not merge them again, since it goes
+    by compressed bytes, which for narrow rows are a small part of what a hash table or a sort takes.
+    """
+    spark = df.sparkSession
+    tasks = math.ceil(df.count() / ROWS_PER_TASK)
+    scans = int(spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.minPartitionNum": max(tasks, scans),
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_tasks(spark)),
+    }
+    if tasks > 1:
+        settings["spark.sql.adaptive.coalescePartitions.enabled"] = False
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 

@@ -20,7 +20,7 @@ from gridflow.plans.steps import queries as steps
 from gridflow.sources import merged_table, sinks
 from gridflow.sources.tables import Tables
 from tests.builders import numbered, reading, square, typed, write_tables
-from tests.compare import at, rows_of
+from tests.compare import assert_same_rows, at, rows_of
 from tests.plans import operators, plan_of
 
 LIST = 'Côte; "A", B\nC'
@@ -179,3 +179,17 @@ def test_a_band_s_countries_are_counted_where_its_lists_are_taken_apart(spark):
     plan = operators(averages)
     assert "Exchange" not in plan[len(plan) - plan[::-1].index("Generate") :]
     assert rows_of(averages.select("readings", "mean_c2", "countries")) == [(3, 4, 3)]
+
+
+@pytest.mark.parametrize("model", [forecast.forecast_hourly_flow, forecast.predict_crowding])
+def test_more_readings_give_a_model_more_tasks_and_the_same_rows(spark, tmp_path, monkeypatch, model):
+    times = [f"{date} 1{hour}:00" for date in ("2022-07-01", "2023-06-01") for hour in range(5)]
+    rows = [reading(cell, time, 70 + cell + step % 3) for cell in range(60) for step, time in enumerate(times)]
+    tables = Tables(spark, write_tables(tmp_path, {"readings": numbered(rows)}))
+    expected = rows_of(model(tables.readings, tables.weather, tables.holidays))
+    settings = spark.conf.getAll
+    monkeypatch.setattr("gridflow.session.ROWS_PER_TASK", 20, raising=False)
+    result = model(tables.readings, tables.weather, tables.holidays)
+    assert result.rdd.getNumPartitions() == 30
+    assert_same_rows(rows_of(result), expected)
+    assert spark.conf.getAll == settings
