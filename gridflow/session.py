@@ -64,6 +64,16 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_own_session(df: DataFrame) -> DataFrame:
+    """`df` in a copy of its session, whose settings can be changed without other threads seeing it."""
+    spark, view = df.sparkSession, f"rows_{uuid.uuid4().hex}"
+    df.select("*").createTempView(view)
+    try:
+        return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession()).table(view)
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 @contextmanager
 def open_output_files(spark: SparkSession, count: int) -> Iterator[None]:
     """Inside, a task that writes to subfolders keeps up to `count` files open instead of sorting its rows first."""

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from gridflow.functions.times import as_utc_clock
 from gridflow.operators.columns import named, quoted
 from gridflow.operators.joins import lookup
-from gridflow.session import materialize_as_table, open_output_files, scratch_scope, shuffle_tasks
+from gridflow.session import in_own_session, materialize_as_table, open_output_files, scratch_scope, shuffle_tasks
 from gridflow.sources.filesystem import Storage, escape_glob
 from gridflow.sources.source_folders import create_outputs, read_outputs, source_label, tasks_can_reach
 
@@ -116,8 +116,11 @@ def _replace_sources(text: DataFrame, folder: str, source: str, compression: str
     spark = text.sparkSession
     if many:
         text = text.repartitionByRange(shuffle_tasks(spark), source, F.hash(*map(quoted, text.columns)))
+    else:
+        # Another thread's write would fail if the number of open files changed between its planning and its run.
+        text = in_own_session(text)
     writer = _text_writer(text, compression).option("partitionOverwriteMode", "dynamic").partitionBy(source)
-    with nullcontext() if many else open_output_files(spark, _OPEN_FILES):
+    with nullcontext() if many else open_output_files(text.sparkSession, _OPEN_FILES):
         writer.csv(folder, header=header, **CSV_DIALECT)
 
 

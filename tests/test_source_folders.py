@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import DataFrameWriter
 
 from gridflow.plans.deliveries import jobs, snapshots
 from gridflow.sources import sinks
@@ -101,3 +102,16 @@ def test_many_sources_on_storage_that_only_spark_can_reach(spark, tmp_path):
     df = session.createDataFrame([(name, 1, "a") for name in NAMES], SCHEMA)
     sinks.write_csv_per_source(df, "viewfs://outputs/out/all")
     assert sorted(rows_of(sinks.read_csv_per_source(df, "viewfs://outputs/out/all", df.schema))) == sorted(rows_of(df))
+
+
+def test_writing_a_few_sources_changes_no_setting_that_other_threads_see(spark, tmp_path, monkeypatch):
+    write, seen = DataFrameWriter.csv, []
+
+    def watched(*arguments, **options):
+        seen.append(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", watched)
+    sinks.write_csv_per_source(spark.createDataFrame([("a", 1)], "source string, id long"), str(tmp_path))
+    assert seen == ["0"]
+    assert contents(tmp_path) == {"source=a": [b"id\n1\n"]}
