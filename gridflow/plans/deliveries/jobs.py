convert_csv_to_json: write many short JSON files inside tasks

Symptom: Converting many short CSV files took far more CPU than their records need.
Evidence: On 6,000 files, Spark's partitioned writer took 59 of 65 task seconds and 10 of 13 JVM CPU seconds; it pays a fixed price for every output folder, a high one on a local disk without Hadoop's native library.
Fix: Tasks create the folders of a new output through PyArrow, with the same names, lines and order. Few or long files, replacing an earlier output and storage that only Spark reaches keep Spark's writer and its cost.
Effect: at 1 GB of input CPU 889 -> 225 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4874 -> 480 s, shuffle 0.62 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.52 GB, longest task 45 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 1088 -> 202 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.10 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from gridflow.plans.deliveries import audit, json_records, records
 from gridflow.plans.deliveries.snapshots import FileSnapshots
 from gridflow.plans.exports.flows import enriched_readings
-from gridflow.session import materialize, shuffle_tasks
+from gridflow.session import materialize
 from gridflow.sources.csv_files import UTF_8, scan_headers
 from gridflow.sources.deliveries import SPLIT_ABOVE, is_csv_name, list_deliveries, with_header
 from gridflow.sources.inputs import REQUIRED_COLUMNS, is_table, open_deliveries, open_dimension
-from gridflow.sources.sinks import as_text, write_csv, write_json, write_table
+from gridflow.sources.sinks import as_text, write_csv, write_json, write_lines_per_source, write_table
 
 log = logging.getLogger(__name__)
 
@@ -83,8 +83,5 @@ def convert_csv_to_json(spark: SparkSession, files: str, output: str, split_abov
     objects, problems = json_records.convert(deliveries)
     write_csv(problems, f"{output}/problems")
     labelled = objects.withColumn("file", F.concat_ws("@", "file_name", "file_id"))
-    in_order = labelled.repartitionByRange(shuffle_tasks(spark), "file", "record_no")
-    lines = in_order.sortWithinPartitions("file", "record_no").select("file", "json")
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("file").text(f"{output}/json")
+    write_lines_per_source(labelled, f"{output}/json", "file", "record_no", "json")
     return objects

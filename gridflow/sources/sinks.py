@@ -13,7 +13,7 @@ from gridflow.operators.columns import named, quoted
 from gridflow.operators.joins import lookup
 from gridflow.session import in_own_session, materialize_as_table, open_output_files, scratch_scope, shuffle_tasks
 from gridflow.sources.filesystem import Storage, escape_glob
-from gridflow.sources.source_folders import create_outputs, read_outputs, source_label, tasks_can_reach
+from gridflow.sources.source_folders import create_outputs, create_parts, read_outputs, source_label, tasks_can_reach
 
 # Left to its defaults, Spark would trim text and escape quotes with a backslash.
 CSV_DIALECT = {
@@ -31,6 +31,9 @@ ROWS_PER_FILE = 250_000
 
 _OPEN_FILES = 32
 
+# Passing about this many lines through Python costs what Spark's writer spends on one subfolder.
+_LINES_PER_SUBFOLDER = 250
+
 
 def as_text(df: DataFrame) -> DataFrame:
     """Every column as the text that the exports show. Instants are in UTC, and nested values become JSON."""
@@ -154,6 +157,22 @@ def write_json(df: DataFrame, folder: str, compression: str = "none") -> None:
     _text_writer(df, compression).json(folder, ignoreNullFields=False)
 
 
+def write_lines_per_source(df: DataFrame, folder: str, source: str, number: str, line: str) -> None:
+    """The column `line` as UTF-8 text, with one subfolder per value of `source`.
+
+    `number` counts each source's lines from 1, and its part files, taken by name, are in that order. If the sources are
+    many and short on average, tasks fill a new folder themselves. Only Spark's writer replaces an earlier output.
+    """
+    spark, storage = df.sparkSession, Storage(df.sparkSession)
+    if not storage.exists(folder) and tasks_can_reach(storage, folder):
+        lines, sources = df.agg(F.count("*"), F.count_if(named(number) == 1)).first()
+        if sources >= _OPEN_FILES and lines < sources * _LINES_PER_SUBFOLDER:
+            create_parts(df.select(source, number, line).toDF("source", "number", "line"), folder, source)
+            return
+    in_order = df.repartitionByRange(shuffle_tasks(spark), source, number).sortWithinPartitions(source, number)
+    partitioned(in_order.select(source, line), source, gathered=True).text(folder)
+
+
 def write_table(df: DataFrame, folder: str, partition: str | None = None) -> DataFrame:
     """Write a Parquet table, with one subfolder per value of `partition` if given, and return the stored rows."""
     writer = partitioned(df, partition) if partition else df.write.mode("overwrite")

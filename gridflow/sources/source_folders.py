@@ -1,4 +1,4 @@
-"""Create and read very many small CSV outputs, one subfolder per source, from within tasks.
+"""Create and read very many small text outputs, one subfolder per source, from within tasks.
 
 The layout is that of `DataFrameWriter.partitionBy`. Spark's writer and reader spend milliseconds on each subfolder,
 and move or index all of them in one process. Here a subfolder concerns only the task to which its source is dealt.
@@ -25,6 +25,7 @@ from gridflow.sources.filesystem import Storage, arrow_location
 _NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _BATCH_ROWS = 4096
+_PART_LINES = 10_000
 
 
 def tasks_can_reach(storage: Storage, folder: str) -> bool:
@@ -60,6 +61,22 @@ def create_outputs(lines: DataFrame, folder: str, column: str, header: str) -> D
         staging.remove()
 
 
+def create_parts(lines: DataFrame, folder: str, column: str) -> None:
+    """Fill a new `folder` from rows of `source, number, line`. A source's part files, by name, follow the numbers.
+
+    A long source is cut into parts that go to different tasks. A part is a hidden file until it is whole, so another
+    attempt of a task gives the same files again. `_SUCCESS` appears when all tasks are done.
+    """
+    spark = lines.sparkSession
+    storage = Storage(spark)
+    source, part = source_label(F.col("source")), F.floor(F.col("number") / _PART_LINES)
+    placed = lines.withColumns({"source": source, "part": part}).fillna({"line": ""})
+    gathered = placed.repartition(shuffle_tasks(spark), "source", "part").sortWithinPartitions("source", "number")
+    create = partial(_create_parts, folder=storage.qualified(folder), column=column)
+    gathered.select("source", "part", "line").foreachPartition(create)
+    storage.write_text(f"{folder}/_SUCCESS", "")
+
+
 def read_outputs(sources: DataFrame, folder: str, column: str) -> DataFrame:
     """`source, line` for each record in the outputs of the distinct sources in `column`, headers left out.
 
@@ -94,6 +111,17 @@ def _create(
     return _batches(existing, "source")
 
 
+def _create_parts(lines: Iterator[tuple], folder: str, column: str) -> None:
+    system, location = arrow_location(folder)
+    draft = f".draft-{uuid.uuid4().hex}"
+    for (source, part), rows in groupby(lines, itemgetter(0, 1)):
+        target = f"{location}/{_subfolder(column, source)}"
+        system.create_dir(target)
+        with system.open_output_stream(f"{target}/{draft}", compression=None, buffer_size=1 << 16) as output:
+            output.writelines(f"{line}\n".encode() for _, _, line in rows)
+        system.move(f"{target}/{draft}", f"{target}/part-{part:09d}.txt")
+
+
 def _find_parts(batches: Iterator[pa.RecordBatch], folder: str, column: str) -> Iterator[pa.RecordBatch]:
     system, location = arrow_location(folder)
 
