@@ -36,9 +36,10 @@ def first_per_hour(df: DataFrame, keys: Sequence[str], time: str, order: str | C
     return first_per_group(df, [*keys, hour_number(named(time))], order)
 
 
-def current_readings(readings: DataFrame, periods: Sequence[str] = ()) -> DataFrame:
+def current_readings(readings: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """Of all records for one cell and clock time, the one that arrived last.
 
-    `periods` are columns that follow from the clock time. Naming those by which the rows are dealt out saves a shuffle.
+    Naming the columns by which the rows are dealt out saves a shuffle. They must follow from the cell and clock time.
     """
-    return first_per_group(readings, [*periods, "grid_id", "clock_time"], F.desc("record_id"))
+    keys = list(dict.fromkeys([*dealt_by, "grid_id", "clock_time"]))
+    return first_per_group(readings, keys, F.desc("record_id"))

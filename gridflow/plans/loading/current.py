@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridflow.functions.times import hour_number
 from gridflow.operators.dedupe import current_readings
 from gridflow.operators.filters import located
 from gridflow.sources.merged_table import MergedTable, by_period
@@ -30,7 +32,8 @@ def merge_readings(table: MergedTable, readings: DataFrame) -> None:
     arrived = located(readings).select(*table.columns)
 
     def merged(stored: DataFrame) -> DataFrame:
-        records = table.gather(stored.unionByName(arrived), "grid_id", "clock_time")
-        return current_readings(records, [table.partition_column])
+        # A cell's readings of one hour compress well together, and a busy cell's hours still go to all tasks.
+        records = stored.unionByName(arrived).withColumn("hour", hour_number(F.col("clock_time")))
+        return current_readings(table.gather(records, "grid_id", "hour"), [table.partition_column, "grid_id", "hour"])
 
     table.revise(uuid.uuid4().hex, arrived, merged, gathered=True)

@@ -113,8 +113,14 @@ class MergedTable(_VersionedTable):
         return self._part
 
     def gather(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """Add each row's partition, and deal the rows out in ranges of it and `keys`, so that they fill few files."""
-        return rows.withColumn(self._part, self._partition).repartitionByRange(self._part, *keys)
+        """Add each row's partition, and deal the rows out evenly by it and `keys`.
+
+        A hash needs no look at the rows, but every task then writes to every partition, and only months are few enough
+        for that. Other partitions are dealt out in ranges, for whose bounds Spark computes all rows a second time.
+        """
+        placed = rows.withColumn(self._part, self._partition)
+        deal = placed.repartition if self._part == "month" else placed.repartitionByRange
+        return deal(self._part, *keys)
 
     def revise(
         self,

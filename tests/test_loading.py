@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from gridflow.cli import main
 from gridflow.expected_sql import expected_sql
 from gridflow.plans.loading import jobs, queries
+from gridflow.plans.loading.current import current_table, merge_readings
 from gridflow.sources.filesystem import Storage
 from gridflow.sources.merged_table import LayeredTable, MergedTable, Partitioning
-from gridflow.sources.tables import Tables
-from tests.builders import numbered, reading, write_tables
-from tests.compare import assert_matches_sql, rows_of
+from gridflow.sources.tables import Tables, typed_readings
+from tests.builders import frame, numbered, reading, typed, write_tables
+from tests.compare import assert_matches_sql, at, rows_of
 from tests.files import HEADER, csv_records, listing, put
 from tests.odd_tables import OTHER_FILES, STRICT_FILES
 
@@ -57,6 +58,48 @@ def test_merging_files_in_any_order_and_twice_gives_the_same_table(spark, odd_fo
     assert_matches_sql(merged, expected_sql(queries.upsert_readings), odd_folder)
 
 
+def test_a_merge_computes_each_record_once(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("double", useArrow=False)
+    def watched(count):
+        calls.add(1)
+        return count
+
+    readings = typed(spark, [reading(cell, f"2022-0{7 + cell % 2}-01", cell) for cell in range(50)])
+    table = current_table(spark, str(tmp_path))
+    for merges in (1, 2):
+        merge_readings(table, readings.withColumn("c2", watched("c2")))
+        assert calls.value == 50 * merges
+    assert sorted(rows_of(table.read().select("grid_id", "c2"))) == [(cell, cell) for cell in range(50)]
+
+
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_a_merge_of_null_keys_repeated_ids_and_no_records(spark, tmp_path, grain):
+    times = ("2022-07-31 23:59", "2022-07-31 23:30", "2022-08-01")
+    earlier = numbered(reading(1, time, 5, d1="ES") for time in times)
+    keyless = [reading(None, times[0], 6), reading(1, None, 6), reading(1, "soon", 6)]
+    later = numbered([reading(1, "2022-07-31T23:59:00Z", None), *keyless], first_id=4)
+    table = current_table(spark, str(tmp_path), grain)
+    for rows in (earlier * 2, [], later * 2):
+        merge_readings(table, typed_readings(frame(spark, "readings", rows)))
+    assert sorted(rows_of(table.read().select("record_id", "clock_time", "c2", "d1"))) == [
+        (2, at(times[1]), 5, "ES"),
+        (3, at(times[2]), 5, "ES"),
+        (4, at(times[0]), None, None),
+    ]
+
+
+@pytest.mark.parametrize("grain, periods", [("month", 1), ("day", 20)])
+def test_a_busy_cell_is_merged_by_all_tasks_into_few_files(spark, tmp_path, grain, periods):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [reading(1, at("2022-07-01") + dt.timedelta(minutes=30 * step), 1) for step in range(20 * 48)]
+    merge_readings(current_table(session, str(tmp_path), grain), typed(session, rows))
+    tasks = [part.name.split("-")[1] for part in tmp_path.rglob("part-*")]
+    assert len(set(tasks)) == 8 and len(tasks) < 8 + periods
+
+
 TOTALS = "key int, total long"
 
 
