neighbour_lead_lag: match each pair of neighbours once, in one task

Symptom: The query shuffled three times as many bytes as it read.
Evidence: Of 406 MB shuffled for 0.13 GB of input, 183 MB were hourly levels copied for both directions of every pair, 100 MB were levels copied once per lag, and 59 MB were partial sums of pairs that the join on the hour had scattered.
Fix: Of each pair, only the cell with more neighbours sends its levels to the other. A window there finds all leads and lags, the sums need no further shuffle, and the result is mirrored. No broadcast is added.
Effect: at 1 GB of input CPU 1037 -> 600 s, shuffle 5.33 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 445 -> 302 MB; at 6 GB of input CPU 4350 -> 2755 s, shuffle 34.94 -> 9.71 GB, spill 1.76 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 38 -> 12 s, peak JVM execution memory of a task 940 -> 604 MB; with hot keys, at 1 GB of input CPU 837 -> 761 s, shuffle 4.63 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 512 -> 201 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.aggregates import correlation, varies
@@ -11,7 +11,7 @@ from gridflow.operators.dimensions import cell_outlines
 from gridflow.operators.joins import lookup
 from gridflow.operators.levels import hourly_levels, monthly_levels
 from gridflow.plans.spatial.shapes import neighbour_pairs, touching_groups
-from gridflow.session import materialize, materialize_as_table
+from gridflow.session import materialize, materialize_as_table, shuffle_tasks
 
 
 def study_catchments(readings: DataFrame, grid: DataFrame, study_cells: DataFrame, radius_m: int = 500) -> DataFrame:
@@ -86,18 +86,52 @@ def hot_spots(readings: DataFrame, grid: DataFrame) -> DataFrame:
 
 
 def neighbour_lead_lag(readings: DataFrame, grid: DataFrame, max_lag_hours: int = 2, min_hours: int = 5) -> DataFrame:
-    """The correlation of each cell's hourly level with each neighbour's level 0 to `max_lag_hours` later."""
+    """The correlation of each cell's hourly level with each neighbour's level 0 to `max_lag_hours` later.
+
+    One cell's lead is the other's lag, so each pair is matched once, at lags of both signs, and then mirrored.
+    """
     hourly = materialize(hourly_levels(readings))
-    later = hourly.select(
-        F.col("grid_id").alias("neighbour_id"),
-        "hour",
-        F.col("level").alias("later_level"),
-        F.explode(F.sequence(F.lit(0), F.lit(max_lag_hours))).alias("lag_hours"),
-    ).withColumn("hour", F.col("hour") - F.col("lag_hours"))
+    pairs = _guests_and_hosts(neighbour_pairs(cell_outlines(grid)))
+    lag = F.col("lag_hours")
+    both_ways = F.stack(F.lit(2), "guest", "host", lag, "host", "guest", -lag)
     return (
-        hourly.join(neighbour_pairs(cell_outlines(grid)), "grid_id")
-        .join(later, ["neighbour_id", "hour"])
-        .groupBy("grid_id", "neighbour_id", "lag_hours")
-        .agg(F.count("*").alias("hours"), correlation("level", "later_level").alias("correlation"))
+        _matched_levels(hourly, pairs, max_lag_hours)
+        .groupBy("host", "guest", "lag_hours")
+        .agg(F.count("*").alias("hours"), correlation("level", "host_level").alias("correlation"))
         .where(F.col("hours") >= min_hours)
+        .select(both_ways.alias("grid_id", "neighbour_id", "lag_hours"), "hours", "correlation")
+        .where(lag >= 0)
+    )
+
+
+def _guests_and_hosts(pairs: DataFrame) -> DataFrame:
+    """Each pair of neighbours once. Its `host` has fewer neighbours, so a cell that borders many is only a `guest`."""
+    ours, theirs = (F.count("*").over(Window.partitionBy(cell)) for cell in ("grid_id", "neighbour_id"))
+    return (
+        pairs.withColumn("theirs", theirs)
+        .withColumn("ours", ours)
+        .where("ours > theirs OR ours = theirs AND grid_id > neighbour_id")
+        .select(F.col("grid_id").alias("guest"), F.col("neighbour_id").alias("host"))
+    )
+
+
+def _matched_levels(hourly: DataFrame, pairs: DataFrame, reach: int) -> DataFrame:
+    """Each guest's `level` with each `host_level` that is `lag_hours` later, from `-reach` to `reach`.
+
+    Only the guests' levels move, once for all lags. They are sorted in among their host's, where a window finds the
+    matches. A join on the hour would scatter a pair over all tasks, and its sums would need another shuffle.
+    """
+    tasks = shuffle_tasks(hourly.sparkSession)
+    by_cell = hourly.repartition(tasks, "grid_id")
+    guests = by_cell.join(pairs, F.col("grid_id") == F.col("guest")).select("host", "guest", "hour", "level")
+    hosts = by_cell.select(F.col("grid_id").alias("host"), F.lit(None).alias("guest"), "hour", "level")
+    is_host = F.col("guest").isNull()
+    around = Window.partitionBy("host").orderBy("hour").rangeBetween(-reach, reach)
+    return (
+        guests.repartition(tasks, "host")
+        .unionByName(hosts)
+        .withColumn("nearby", F.collect_list(F.when(is_host, F.struct("hour", "level"))).over(around))
+        .where(~is_host)
+        .select("host", "guest", "hour", "level", F.inline("nearby").alias("host_hour", "host_level"))
+        .withColumn("lag_hours", (F.col("host_hour") - F.col("hour")).cast("int"))
     )
